@@ -46,8 +46,9 @@ def csv_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED})"?(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightlag.jobs import JobResult
 from nightlag.jobs.exports import Targets, as_targets
-from nightlag.jobs.ingest import EDGES, RUNS
+from nightlag.jobs.ingest import EDGES, RUNS, open_tables
 from nightlag.plans import critical_paths, flow_text, folder_flows
 from nightlag.plans import runs as run_history
 from nightlag.session import run_together
@@ -16,7 +16,7 @@ from nightlag.sources import filesystem
 from nightlag.sources.files import Files, read_files, spread
 from nightlag.sources.scratch import pin, write_table
 from nightlag.sources.sinks import report_problems, write_csv, write_text_files
-from nightlag.sources.store import Store, Version
+from nightlag.sources.store import Version
 
 _log = logging.getLogger(__name__)
 
@@ -51,11 +51,8 @@ def report_stored_flows(
 
     The report goes under ``output``, or else under ``<location>/reports``.
     """
-    store = Store(spark, location)
-    version = store.current()
-    if not version.holds(EDGES):
-        raise FileNotFoundError(f"there are no stored tables at {store.location!r}; load some exports first")
-    folder = filesystem.new_folder(output or f"{store.location}/reports", "analysis")
+    version = open_tables(spark, location)
+    folder = filesystem.new_folder(output or f"{version.location}/reports", "analysis")
     return write_flow_report(version, as_targets(spark, targets), baseline_runs, folder)
 
 

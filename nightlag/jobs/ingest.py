@@ -33,6 +33,14 @@ RUNS_WITHOUT_START = Table("runs_without_start", tables.RUNS)
 TAKEN_FILES = Table("taken_files", "kind string, file_path string, modified_at timestamp_ntz")
 
 
+def open_tables(spark: SparkSession, location: str) -> Version:
+    """The current stored tables; raises ``FileNotFoundError`` if nothing has been stored there."""
+    version = Store(spark, location).current()
+    if not version.holds(EDGES) and not version.holds(RUNS):
+        raise FileNotFoundError(f"there are no stored tables at {location!r}; load some exports first")
+    return version
+
+
 def adopt_tables(spark: SparkSession, location: str, edges: str | None = None, runs: str | None = None) -> None:
     """Start the edge and run tables from Parquet tables that exist already, without copying those."""
     with Store(spark, location).change() as change:
