@@ -25,7 +25,7 @@ from nightlag.sources.sinks import report_problems, warn_of
 from nightlag.sources.store import Change, Store, Table, Version
 
 EDGES = Table("job_dependencies", tables.EDGES)
-RUNS = Table("job_runs", tables.RUNS, keys=tuple(RUN_KEY))
+RUNS = Table("job_runs", tables.REPORTED_RUNS, keys=tuple(RUN_KEY))
 LOGS = Table("job_logs", tables.LOGS)
 RUNS_WITHOUT_START = Table("runs_without_start", tables.RUNS)
 

@@ -10,6 +10,7 @@ from nightlag.operators.ordered import ascending, descending, first_per_group, t
 from nightlag.operators.rolling import RollingNames, with_zscores
 from nightlag.operators.skew import Groups
 from nightlag.settings import BASELINE_RUNS, DEFAULT_RULE, TOP_JOBS, SpikeRule, require_count
+from nightlag.sources.tables import REPORTED_RUNS, conform
 
 RUN_KEY = ["job", "start_time"]
 
@@ -121,23 +122,25 @@ def duration_spikes(runs: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFram
 def merge(stored: DataFrame, reported: DataFrame) -> DataFrame:
     """One row for each job and start, with the ``outcome`` of merging reported runs into stored ones.
 
-    The newest report wins over older ones and over what is stored; among stored rows, the one that
-    ended last. Reports don't tell when a run became eligible, so that stays. Rows without a start
-    are left out. Both sides go through one aggregation, which thins out repeats before the shuffle.
+    The newest report wins, and the row remembers that report, so that an older one which comes later
+    cannot displace it. Among rows of no known report, the one that ended last wins. These reports
+    don't tell when a run became eligible, so that stays. Rows without a start are left out. Both sides
+    go through one aggregation, which thins out repeats before the shuffle.
     """
-    facts = ["end_time", "duration_seconds", "status"]
-    held = stored.select(*RUN_KEY, F.struct(*facts, "eligible_time").alias("held"))
-    told = reported.select(*RUN_KEY, F.struct("modified_at", "file_path", "run_no", *facts).alias("told"))
-    best = (
-        held.unionByName(told, allowMissingColumns=True)
-        .where(F.col("start_time").isNotNull())
+    held, told = (conform(rows, REPORTED_RUNS) for rows in (stored, reported))
+    rivals = held.withColumn("held", F.lit(True)).unionByName(told.withColumn("held", F.lit(False)))
+    outcome = F.when(F.bool_and("held"), "kept").when(F.bool_or("held"), "replaced").otherwise("inserted")
+    return (
+        rivals.where(F.col("start_time").isNotNull())
         .groupBy(*RUN_KEY)
-        .agg(F.max("held").alias("held"), F.max("told").alias("told"), F.max("held.eligible_time").alias("eligible"))
-    )
-    unreported = F.col("told").isNull()
-    return best.select(
-        *RUN_KEY,
-        *(F.when(unreported, F.col("held")[fact]).otherwise(F.col("told")[fact]).alias(fact) for fact in facts),
-        F.coalesce("held.eligible_time", "eligible").alias("eligible_time"),
-        F.when(unreported, "kept").when(F.col("held").isNull(), "inserted").otherwise("replaced").alias("outcome"),
+        .agg(best_account().alias("run"), F.max("eligible_time").alias("ever_eligible"), outcome.alias("outcome"))
+        .select(*RUN_KEY, "run.*", "ever_eligible", "outcome")
+        .withColumn("eligible_time", F.coalesce("eligible_time", "ever_eligible"))
+        .select(*held.columns, "outcome")
     )
+
+
+def best_account() -> Column:
+    """Aggregate: a struct of the other columns of the most trusted among the rows of one run."""
+    report = ["modified_at", "file_path", "run_no"]
+    return F.max(F.struct(*report, "end_time", "duration_seconds", "status", "eligible_time"))

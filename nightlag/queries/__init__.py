@@ -4,3 +4,25 @@ Queries that are whole jobs write their outputs into a new folder under ``spark.
 the job in ``nightlag.jobs`` to choose the place. A constant ``<QUERY>_SQL`` beside a query states its
 result in DuckDB's SQL. The library never runs that SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+GRID_MODULES = ("batches", "slow_trades", "diagnostics", "grid_files")
+SCHEDULER_MODULES = ("scheduler_files", "ingest", "runs", "lineage", "paths")
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in (*GRID_MODULES, *SCHEDULER_MODULES, "streams")]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightlag.jobs import ingest, nightly
 from nightlag.plans.flow_files import DEPENDENCY_JSON, RUNS_CSV
+from nightlag.plans.run_reports import RUN_COLUMNS
 from nightlag.queries import flow_sql, text_sql
 from nightlag.queries.inputs import crawl_files, stored_tables, targets
 from nightlag.queries.scheduler_files import LOAD_DEPENDENCY_JSON_SQL, LOAD_JOB_LOGS_SQL, LOAD_RUNS_CSV_SQL
@@ -32,7 +33,8 @@ INGEST_EXPORTS_SQL = f"""
 def merge_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the overlapping run exports into the run table, so that it holds each run once."""
     reports = read_table(spark, data_dir, "run_reports")
-    return ingest.merge_run_reports(spark, stored_tables(spark, data_dir), reports).rows.drop("eligible_time")
+    merged = ingest.merge_run_reports(spark, stored_tables(spark, data_dir), reports).rows
+    return merged.select(*RUN_COLUMNS, "outcome")
 
 
 MERGE_JOB_RUNS_SQL = f"""

@@ -13,6 +13,8 @@ RUNS = (
     "job string, start_time timestamp_ntz, end_time timestamp_ntz, duration_seconds double, "
     "status string, eligible_time timestamp_ntz"
 )
+# A run together with the report that it was taken from, and its number there.
+REPORTED_RUNS = f"{RUNS}, modified_at timestamp_ntz, file_path string, run_no int"
 LOGS = "file_path string, job string, run_date timestamp_ntz, log_text string"
 FILES = "file_path string, folder string, file_name string, modified_at timestamp_ntz, body string"
 

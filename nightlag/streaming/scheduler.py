@@ -9,19 +9,18 @@ from nightlag.functions.scoring import delay
 from nightlag.operators.ordered import descending, first_per_group
 from nightlag.operators.skew import with_keys_of
 from nightlag.plans import definitions, run_reports
-from nightlag.plans.runs import RUN_KEY, distinct_timed_runs
+from nightlag.plans.runs import RUN_KEY, best_account, distinct_timed_runs
 from nightlag.session import run_together
 from nightlag.settings import BASELINE_RUNS, require_count
 from nightlag.sources.files import spread
 from nightlag.sources.scratch import pin
 from nightlag.sources.sinks import warn_of
 from nightlag.sources.store import Change, Table
-from nightlag.sources.tables import EDGES, RUNS
+from nightlag.sources.tables import EDGES, REPORTED_RUNS
 from nightlag.streaming.runner import Upkeep
 
-# A run's last three columns tell which report it was taken from.
-CURRENT_RUNS = Table("current_runs", f"{RUNS}, modified_at timestamp_ntz, file_path string, run_no int", keys=tuple(RUN_KEY))
-RUNS_WITHOUT_START = Table("reported_runs_without_start", CURRENT_RUNS.schema)
+CURRENT_RUNS = Table("current_runs", REPORTED_RUNS, keys=tuple(RUN_KEY))
+RUNS_WITHOUT_START = Table("reported_runs_without_start", REPORTED_RUNS)
 UNPARSED_REPORTS = Table("unparsed_reports", "file_path string, job string, modified_at timestamp_ntz, reason string")
 
 CURRENT_EDGES = Table("current_dependencies", f"{EDGES}, modified_at timestamp_ntz", keys=("job",))
@@ -47,11 +46,10 @@ def _take_in_reports(change: Change, files: DataFrame) -> None:
     rivals = reported.where(started)
     if change.holds(CURRENT_RUNS):
         rivals = rivals.unionByName(with_keys_of(stored, rivals, RUN_KEY))
-    source = ["modified_at", "file_path", "run_no"]
-    newest = F.max(F.struct(*source, *stored.drop(*RUN_KEY, *source).columns)).alias("run")
+    newest = rivals.groupBy(*RUN_KEY).agg(best_account().alias("run")).select(*RUN_KEY, "run.*")
     _, keyless, unparsed = run_together(
         change.spark,
-        lambda: change.upsert(CURRENT_RUNS, rivals.groupBy(*RUN_KEY).agg(newest).select(*RUN_KEY, "run.*")),
+        lambda: change.upsert(CURRENT_RUNS, newest),
         lambda: change.append(RUNS_WITHOUT_START, reported.where(~started)),
         lambda: change.append(UNPARSED_REPORTS, run_reports.reports_without_runs(entries)),
     )

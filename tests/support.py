@@ -2,18 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightlag.sources import filesystem
 from nightlag.sources.tables import FILES, SCHEMAS, table_path
 
 
@@ -78,6 +82,33 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def stopping_before_publishing() -> AbstractContextManager[None]:
+    """Expect the block to be stopped when it has written its data but not yet published it."""
+    return _stopping(lambda *_: None)
+
+
+def stopping_after_publishing() -> AbstractContextManager[None]:
+    """Expect the block to be stopped right after it has published a change."""
+    return _stopping(filesystem.publish_text)
+
+
+@contextmanager
+def _stopping(publish: Callable[..., None]) -> Iterator[None]:
+    def stop(*arguments: object) -> None:
+        publish(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(filesystem, "publish_text", stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan of a DataFrame."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows as plain tuples."""
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
