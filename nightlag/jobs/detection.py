@@ -3,12 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightlag.jobs import JobResult
-from nightlag.plans import batches, daily_report, drilldown, instruments
+from nightlag.plans import batches, daily_report, drilldown
 from nightlag.plans.drilldown import MeasurementSource
-from nightlag.plans.instruments import History
+from nightlag.plans.instruments import Evidence, History
+from nightlag.plans.measurements import slices_without
 from nightlag.session import run_together
 from nightlag.settings import DEFAULT_RULE, SpikeRule
 from nightlag.sources import filesystem
@@ -19,7 +19,7 @@ from nightlag.sources.sinks import report_problems
 _log = logging.getLogger(__name__)
 
 
-def detect_in_two_stages(
+def load_flagged_slices(
     spark: SparkSession,
     feed: DataFrame | str,
     output: str,
@@ -28,30 +28,30 @@ def detect_in_two_stages(
     dump: DataFrame | str | None = None,
     rule: SpikeRule = DEFAULT_RULE,
 ) -> JobResult:
-    """Flag unusual batches, fetch only their instruments, and find the slow trades within each.
+    """Flag unusual batches and fetch only their measurements, each with its ``origin``.
 
     ``feed`` and ``dump`` are DataFrames or CSV files with a header. The dump serves the slices that
-    ``primary`` lacks, or all of them if that fails. Besides the report's tables, the job writes
-    ``flagged_batches`` and ``batches_without_instruments``.
+    ``primary`` lacks, or all of them if that fails. The job writes the tables ``flagged_batches`` and
+    ``batches_without_instruments``.
     """
-    folder = filesystem.new_folder(output, "two_stage")
-    anomalies = _find_anomalies(_open_feed(spark, feed), rule)
-    flagged = write_table(batches.flagged_slices(anomalies), f"{folder}/flagged_batches")
-    _log.info("%d batches are flagged; see %s", flagged.count, flagged.path)
-
-    fetched = drilldown.fetch_slices(flagged, primary, _open_dump(spark, dump))
-    unserved = drilldown.slice_origins(flagged.rows, fetched).where(F.col("origin") == drilldown.NOWHERE)
+    folder = filesystem.new_folder(output, "drill_down")
+    return JobResult(_drill_down(_find_anomalies(_open_feed(spark, feed), rule), primary, dump, folder), folder)
 
-    def report_trades() -> DataFrame:
-        trades = instruments.slow_trades(instruments.judge(fetched, History.SAME_SLICE, rule))
-        return _write_report(folder, anomalies, trades)
 
-    def report_gaps() -> int:
-        path = f"{folder}/batches_without_instruments"
-        return report_problems(unserved.drop("origin"), path, "flagged batches have no instrument data")
-
-    trades, _ = run_together(spark, report_trades, report_gaps)
-    return JobResult(trades, folder)
+def detect_in_two_stages(
+    spark: SparkSession,
+    feed: DataFrame | str,
+    output: str,
+    *,
+    primary: MeasurementSource | None = None,
+    dump: DataFrame | str | None = None,
+    rule: SpikeRule = DEFAULT_RULE,
+) -> JobResult:
+    """Do what ``load_flagged_slices`` does, find the slow trades within each slice, and write the report."""
+    folder = filesystem.new_folder(output, "two_stage")
+    anomalies = _find_anomalies(_open_feed(spark, feed), rule)
+    evidence = Evidence.gather(_drill_down(anomalies, primary, dump, folder), History.SAME_SLICE, rule)
+    return JobResult(_write_report(folder, anomalies, evidence.slow_trades()), folder)
 
 
 def detect_over_full_history(
@@ -65,12 +65,10 @@ def detect_over_full_history(
     """Judge every instrument against its peers and its own history in each phase, flagged batch or not."""
     folder = filesystem.new_folder(output, "full_history")
     summaries, rows = _open_feed(spark, feed), drilldown.open_measurements(spark, measurements, repeatable=True)
-    anomalies, judged = run_together(
-        spark, lambda: _find_anomalies(summaries, rule), lambda: instruments.judge(rows, History.SAME_PHASE, rule)
-    )
-    trades = instruments.with_batch_flag(
-        instruments.slow_trades(judged), batches.flagged_slices(anomalies), sized_like=rows
+    anomalies, evidence = run_together(
+        spark, lambda: _find_anomalies(summaries, rule), lambda: Evidence.gather(rows, History.SAME_PHASE, rule)
     )
+    trades = evidence.slow_trades_marked(batches.flagged_slices(anomalies))
     return JobResult(_write_report(folder, anomalies, trades), folder)
 
 
@@ -93,6 +91,17 @@ def _find_anomalies(feed: DataFrame, rule: SpikeRule) -> DataFrame:
     return pin(batches.anomalies(batches.judge_feed(feed, rule))).rows
 
 
+def _drill_down(
+    anomalies: DataFrame, primary: MeasurementSource | None, dump: DataFrame | str | None, folder: str
+) -> DataFrame:
+    flagged = write_table(batches.flagged_slices(anomalies), f"{folder}/flagged_batches")
+    _log.info("%d batches are flagged; see %s", flagged.count, flagged.path)
+    fetched = drilldown.fetch_slices(flagged, primary, _open_dump(anomalies.sparkSession, dump))
+    unserved = slices_without(flagged.rows, fetched)
+    report_problems(unserved, f"{folder}/batches_without_instruments", "flagged batches have no instrument data")
+    return fetched
+
+
 def _write_report(folder: str, anomalies: DataFrame, trades: DataFrame) -> DataFrame:
     """Write the report's four tables, computing the slow trades once, and return those."""
     written = write_table(trades, f"{folder}/slow_trades")

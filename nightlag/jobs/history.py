@@ -19,7 +19,7 @@ from nightlag.sources.tables import MEASUREMENTS
 
 _log = logging.getLogger(__name__)
 
-HISTORY = Table("measurement_history", f"{MEASUREMENTS}, origin string")
+HISTORY = Table("measurement_history", f"{MEASUREMENTS}, origin string", keys=tuple(SLICE))
 
 
 def summarise_batches(spark: SparkSession, source: MeasurementSource) -> DataFrame:
@@ -29,19 +29,26 @@ def summarise_batches(spark: SparkSession, source: MeasurementSource) -> DataFra
 
 
 def backfill(spark: SparkSession, primary: MeasurementSource, dump: DataFrame | str, location: str) -> JobResult:
-    """Add to the stored history the whole slices that it lacks: the primary source's, then the dump's.
+    """Make the stored history hold the primary source, plus the dump's whole slices that this lacks.
 
-    The slices appear all at once or, after a stop, not at all, and a second run finds none to add.
-    Returns the totals of each slice of the history.
+    The slices appear all at once or, after a stop, not at all. A later run writes only the slices for
+    which the primary source has other row counts by then, and the dump's new ones. Returns the totals
+    of each slice of the history.
     """
     dumped = dump if isinstance(dump, DataFrame) else read_csv(spark, dump, INSTRUMENT_CSV)
+    measured, spare = (
+        measurements.in_any_slice(open_measurements(spark, source, repeatable=True)).withColumn("origin", F.lit(origin))
+        for source, origin in ((primary, DATABASE), (dumped, DUMP))
+    )
     store = Store(spark, location)
     with store.change() as change:
-        for origin, source in ((DATABASE, primary), (DUMP, dumped)):
-            rows = measurements.in_any_slice(open_measurements(spark, source)).withColumn("origin", F.lit(origin))
-            if change.holds(HISTORY):
-                rows = join_lookup(rows, measurements.slices_of(change.read(HISTORY)), SLICE, "left_anti")
-            _log.info("%d rows are added from the %s", change.append(HISTORY, rows).count, origin)
+        if change.holds(HISTORY):
+            sizes, stored_sizes = (rows.groupBy(*SLICE, "origin").count() for rows in (measured, change.read(HISTORY)))
+            measured = join_lookup(measured, sizes.subtract(stored_sizes).select(*SLICE), SLICE, "left_semi")
+        restated = change.upsert(HISTORY, measured)
+        held = measurements.slices_of(change.read(HISTORY))
+        inserted = change.append(HISTORY, join_lookup(spare, held, SLICE, "left_anti"))
+    _log.info("%d rows are written from the primary source and %d from the dump", restated.count, inserted.count)
     return JobResult(measurements.slice_totals(store.read(HISTORY)), store.location)
 
 

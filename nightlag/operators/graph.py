@@ -1,26 +1,15 @@
-"""Reachability, longest paths and cycles of a directed graph, as repeated joins.
+"""Reachability, longest paths and cycles of a directed graph, at any depth.
 
 Edges are rows of ``src`` and ``dst``, and repeats don't matter. A node is any value that can be
 ordered, so nodes that are structs put many separate graphs through one traversal.
-
-Every traversal is a series of hops. A hop joins the current rows to the *links* that leave their nodes
-and aggregates what arrives at each node. The links are the edges, plus one from every node to itself
-on which a row stays in place. A hop therefore reads its input once and is a plain inner join, which
-Spark can broadcast from either side or split at a hub; and what converges on a hub is combined before
-the shuffle. Rows are written to shared storage as they go. There is no limit on depth.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.operators.skew import join_lookup
-from nightlag.sources.scratch import Written, pin
-
-# While the links fit a broadcast, a hop costs less than writing its rows, so this many share a write.
-HOPS_PER_WRITE = 6
+from nightlag.operators.traversal import Hop, Links, peel, read_all, spread_least
+from nightlag.sources.scratch import pin
 
 
 def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -29,10 +18,11 @@ def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     An edge is as long as its ``cost``, which must not be negative, or 1 if there is no such column.
     """
     weighted = "cost" in edges.columns
-    links = _links(edges, origins.select(F.col("origin").alias("node")))
     seeds = origins.select("origin", F.col("origin").alias("node"), F.lit(0.0 if weighted else 0).alias("value"))
-    found = _spread_least(seeds, links, ["origin"], F.col("value") + (F.col("cost") if weighted else 1))
+    further = F.col("value") + (F.col("cost") if weighted else 1)
+    found = spread_least(seeds, Links.of(edges, seeds.select("node")), ["origin"], further)
     if weighted:
+        # With equal costs, the first way to reach a node is already the shortest.
         found = found.groupBy("origin", "node").agg(F.min("value").alias("value"))
     return found.withColumnRenamed("value", "distance")
 
@@ -40,7 +30,7 @@ def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
 def least_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """For every ``node`` that a labelled node is or reaches, the least such ``label``."""
     seeds = labels.select("node", F.col("label").alias("value"))
-    found = _spread_least(seeds, _links(edges, labels.select("node")), [], F.col("value"))
+    found = spread_least(seeds, Links.of(edges, seeds.select("node")), [], F.col("value"))
     return found.groupBy("node").agg(F.min("value").alias("label"))
 
 
@@ -54,126 +44,91 @@ def longest_paths(edges: DataFrame, weights: DataFrame, *, whole_paths: bool = T
 
     A node sends its path on once it has heard from all its predecessors, so each edge is used once.
     """
-    links = _links(edges, weights)
     stay, waiting = F.col("stay"), F.col("waiting")
-    ready, settled = waiting == 0, waiting < 0
+    ready, done = waiting == 0, waiting < 0
 
-    # The least (negated total, path) is the heaviest path, and the first by name among equals.
+    # The least pair of negated total and path is the heaviest path, and the first by name among equals.
     def candidate(deficit: Column, path: Column) -> Column:
         return F.struct(deficit.alias("deficit"), path.alias("path"))
 
     path = F.coalesce(F.array_prepend("best.path", F.col("node")), F.array("node"))
-    extended = candidate(
-        F.coalesce("best.deficit", F.lit(0.0)) - F.col("own_weight"), path if whole_paths else F.slice(path, 1, 2)
-    )
+    deficit = F.coalesce("best.deficit", F.lit(0.0)) - F.col("own_weight")
+    extended = candidate(deficit, path if whole_paths else F.slice(path, 1, 2))
     arrivals = [
         F.max(F.when(stay, F.col("own_weight"))).alias("own_weight"),
         F.sum(F.when(ready, -1).otherwise(waiting)).alias("waiting"),
         F.max(F.col("level") + F.when(stay, 0).otherwise(1)).alias("level"),
         F.min(F.when(ready, extended).otherwise(F.col("best"))).alias("best"),
     ]
-    hop = _hop(stay | ready, [], arrivals)
 
-    unsettled = (
-        links.rows.groupBy(F.col("next").alias("node"))
+    links = Links.of(edges, weights)
+    nodes = (
+        links.table.rows.groupBy(F.col("next").alias("node"))
         .agg(F.coalesce(F.max("weight"), F.lit(0.0)).alias("own_weight"), F.count_if(~stay).alias("waiting"))
         .withColumns({"level": F.lit(0), "best": F.when(F.lit(False), candidate(F.lit(0.0), F.array("node")))})
     )
-    steps = []
-    while not steps or steps[-1].marked:
-        steps.append(pin(_advance(unsettled, links, hop), mark=ready))
-        unsettled = steps[-1].rows.where(~settled)
-
-    paths = _read_all(steps).where(settled)
-    return paths.select("node", (0.0 - F.col("best.deficit")).alias("total"), "best.path", "level").unionByName(
-        unsettled.select("node"), allowMissingColumns=True
-    )
+    settled, blocked = peel(nodes, links, Hop(stay | ready, arrivals), ready, done)
+    paths = settled.select("node", (0.0 - F.col("best.deficit")).alias("total"), "best.path", "level")
+    return paths.unionByName(blocked.select("node"), allowMissingColumns=True)
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Every ``node`` on a cycle, with the least node of its strongly connected component as ``leader``.
 
-    Each node learns the least node upstream and the least node downstream of it. Nodes of one component
-    agree on both, so edges between nodes that disagree are dropped; and where the two are the same
-    node, that node leads the component. This repeats on the edges that are left.
+    After the plainly acyclic parts are trimmed off, each node learns the least node upstream and the
+    least node downstream of it. Nodes of one component agree on both, so edges between nodes that
+    disagree are dropped; and where the two are the same node, that node leads the component. This
+    repeats on the edges that are left.
     """
-    found = []
-    open_edges = edges.select("src", "dst")
+    undecided = F.col("upstream") != F.col("downstream")
+    open_edges, found = _trimmed(edges), []
     while not found or found[-1].marked:
-        bounds = pin(_least_either_way(open_edges))
-        labelled = open_edges
-        for end in ("src", "dst"):
-            joined = join_lookup(labelled.withColumn("node", F.col(end)), bounds, ["node"])
-            labelled = joined.withColumnRenamed("bounds", f"{end}_bounds").drop("node")
-        inner = labelled.where(F.col("src_bounds") == F.col("dst_bounds")).select("src", "dst", "src_bounds.*")
-        undecided = F.col("upstream") != F.col("downstream")
+        labelled = _at_both_ends(open_edges, _least_either_way(open_edges))
+        inner = labelled.where(F.col("at_src") == F.col("at_dst")).select("src", "dst", "at_src.*")
         found.append(pin(inner, mark=undecided))
         open_edges = found[-1].rows.where(undecided).select("src", "dst")
-    decided = _read_all(found).where(F.col("upstream") == F.col("downstream"))
+    decided = read_all(found).where(~undecided)
     return decided.select(F.col("src").alias("node"), F.col("upstream").alias("leader")).distinct()
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """The edges left when nodes without a way in or without a way out are removed, over and over."""
+    stay, gone = F.col("stay"), F.col("gone")
+    ready = ~gone & ((F.col("ways_in") == 0) | (F.col("ways_out") == 0))
+    directions = {"ways_in": ("src", "dst"), "ways_out": ("dst", "src")}
+    forward, backward = (
+        edges.select(F.col(start).alias("src"), F.col(end).alias("dst"), F.lit(1).alias(f"of_{ways}"))
+        for ways, (start, end) in directions.items()
+    )
+    links = Links.of(forward.unionByName(backward, allowMissingColumns=True))
+
+    counted = [F.count(f"of_{ways}").alias(ways) for ways in directions]
+    nodes = links.table.rows.where(~stay).groupBy(F.col("next").alias("node")).agg(*counted, F.lit(False).alias("gone"))
+    remaining = [F.sum(F.when(stay, F.col(ways)).otherwise(-F.col(f"of_{ways}"))).alias(ways) for ways in directions]
+    hop = Hop(stay | ready, [*remaining, F.bool_and(~stay | gone | ready).alias("gone")])
+    _, core = peel(nodes, links, hop, ready, gone)
+    return pin(_at_both_ends(edges, core.select("node", gone.alias("fact"))).select("src", "dst").distinct()).rows
+
+
 def _least_either_way(edges: DataFrame) -> DataFrame:
     """The least node upstream and downstream of each node, from the graph and its mirror image together."""
 
-    def copy(forward: bool, src: str, dst: str) -> Column:
-        ends = (F.struct(F.lit(forward).alias("forward"), F.col(end).alias("name")) for end in (src, dst))
-        return F.struct(*(end.alias(name) for end, name in zip(ends, ("src", "dst"))))
+    def copy(forward: bool, start: str, end: str) -> Column:
+        src, dst = (F.struct(F.lit(forward).alias("forward"), F.col(name).alias("name")) for name in (start, end))
+        return F.struct(src.alias("src"), dst.alias("dst"))
 
     both = edges.select(F.inline(F.array(copy(True, "src", "dst"), copy(False, "dst", "src"))))
     nodes = both.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     labels = least_labels(nodes.withColumn("label", F.col("node.name")), both)
     upstream = F.min(F.when(F.col("node.forward"), F.col("label"))).alias("upstream")
     downstream = F.min(F.when(~F.col("node.forward"), F.col("label"))).alias("downstream")
-    return labels.groupBy(F.col("node.name").alias("node")).agg(F.struct(upstream, downstream).alias("bounds"))
+    return labels.groupBy(F.col("node.name").alias("node")).agg(F.struct(upstream, downstream).alias("fact"))
 
 
-def _spread_least(seeds: DataFrame, links: Written, keys: Sequence[str], passed_on: Column) -> DataFrame:
-    """Pass values along the links for as long as some node gets a lesser one than it has had.
-
-    Returns all such improvements per key and node, among which the least is final.
-    """
-    held = F.when(F.col("stay"), F.col("value"))
-    least = F.min(held.otherwise(passed_on))
-    improved = ~least.eqNullSafe(F.min(held))
-    hop = _hop(F.col("stay") | F.col("fresh"), keys, [least.alias("value"), improved.alias("fresh")])
-    no_better = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in (*keys, "node")]
-    no_better.append(F.col("new.value") >= F.col("old.value"))
-
-    steps = [pin(_advance(seeds.withColumn("fresh", F.lit(True)), links, hop), mark=F.col("fresh"))]
-    while steps[-1].marked:
-        reached = _advance(steps[-1].rows.where("fresh"), links, hop)
-        news = reached.alias("new").join(_read_all(steps).alias("old"), no_better, "left_anti")
-        steps.append(pin(news, mark=F.col("fresh")))
-    return _read_all(steps).drop("fresh")
-
-
-def _links(edges: DataFrame, nodes: DataFrame) -> Written:
-    """The distinct edges and a link to itself for each of their ends and of ``nodes``, with other columns."""
-    def link(node: str, target: str, stay: bool) -> Column:
-        return F.struct(F.col(node).alias("node"), F.col(target).alias("next"), F.lit(stay).alias("stay"))
-
-    of_edges = F.inline(F.array(link("src", "dst", False), link("src", "src", True), link("dst", "dst", True)))
-    of_nodes = nodes.withColumns({"next": F.col("node"), "stay": F.lit(True)})
-    links = edges.select("*", of_edges).drop("src", "dst").unionByName(of_nodes, allowMissingColumns=True)
-    ends = ["node", "next", "stay"]
-    carried = [F.min(name).alias(name) for name in links.columns if name not in ends]
-    return pin(links.groupBy(*ends).agg(*carried) if carried else links.distinct())
-
-
-def _hop(
-    travels: Column, keys: Sequence[str], arrivals: Sequence[Column]
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    destination = [*keys, F.col("next").alias("node")]
-    return lambda rows, links: rows.join(links, "node").where(travels).groupBy(*destination).agg(*arrivals)
-
-
-def _advance(rows: DataFrame, links: Written, hop: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    if links.fits_broadcast:
-        return reduce(hop, [F.broadcast(links.rows)] * HOPS_PER_WRITE, rows)
-    return hop(rows, links.rows)
-
-
-def _read_all(steps: Sequence[Written]) -> DataFrame:
-    rows = steps[0].rows
-    return rows.sparkSession.read.schema(rows.schema).parquet(*(step.path for step in steps))
+def _at_both_ends(edges: DataFrame, facts: DataFrame) -> DataFrame:
+    """The edges between nodes that have a ``fact``, with those facts as ``at_src`` and ``at_dst``."""
+    lookup = pin(facts)
+    for end in ("src", "dst"):
+        joined = join_lookup(edges.withColumn("node", F.col(end)), lookup, ["node"])
+        edges = joined.withColumnRenamed("fact", f"at_{end}").drop("node")
+    return edges

@@ -42,24 +42,37 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Estimate the group sizes in one scan of the key columns that shuffles only a thin sample."""
+        return cls.measure_each(rows, keys)[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, *groupings: Sequence[str]) -> list["Groups"]:
+        """Like ``measure``, for several groupings of the same rows in the same scan."""
         spark = rows.sparkSession
         limit = max_group_rows(spark)
         fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-        fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        fingerprints = ["xxhash64(`" + "`, `".join(keys) + "`)" for keys in groupings]
         largest = (
-            rows.select(*keys)
-            .sample(fraction=fraction, seed=1)
-            .groupBy(F.expr(fingerprint).alias("fingerprint"))
+            rows.sample(fraction=fraction, seed=1)
+            .select(F.posexplode(F.array(*map(F.expr, fingerprints))).alias("grouping", "fingerprint"))
+            .groupBy("grouping", "fingerprint")
             .agg((F.count("*") / fraction).alias("size"))
             .where(F.col("size") > limit)
             .orderBy(F.desc("size"))
             .take(MAX_HEAVY_GROUPS)
         )
-        if not largest:
-            return cls(tuple(keys))
-        heavy = F.expr(f"{fingerprint} IN ({', '.join(f'{group.fingerprint}L' for group in largest)})")
-        wanted = max(math.ceil(sum(group.size for group in largest) / limit), spark.sparkContext.defaultParallelism)
-        return cls(tuple(keys), heavy, min(wanted, shuffle_partitions(spark)), len(largest) < MAX_HEAVY_GROUPS)
+        complete = len(largest) < MAX_HEAVY_GROUPS
+        if not complete and len(groupings) > 1:
+            return [cls.measure(rows, keys) for keys in groupings]
+
+        def describe(grouping: int, keys: Sequence[str]) -> "Groups":
+            sizes = {group.fingerprint: group.size for group in largest if group.grouping == grouping}
+            if not sizes:
+                return cls(tuple(keys))
+            heavy = F.expr(f"{fingerprints[grouping]} IN ({', '.join(f'{key}L' for key in sizes)})")
+            wanted = max(math.ceil(sum(sizes.values()) / limit), spark.sparkContext.defaultParallelism)
+            return cls(tuple(keys), heavy, min(wanted, shuffle_partitions(spark)), complete)
+
+        return [describe(grouping, keys) for grouping, keys in enumerate(groupings)]
 
 
 def join_salted(rows: DataFrame, other: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
@@ -79,22 +92,18 @@ def join_salted(rows: DataFrame, other: DataFrame, groups: Groups, how: str = "i
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame | Written,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    sized_like: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame | Written, on: Sequence[str] | Groups, how: str = "inner"
 ) -> DataFrame:
     """Join a large, skewed table to one with few rows per key.
 
     The lookup is written out and measured. If it is small it is broadcast; otherwise the join is
-    salted. ``sized_like`` names a table with the keys of ``rows`` that is cheaper to sample.
+    salted. ``on`` names the keys, or gives the groups of ``rows`` if their sizes are known already.
     """
     written = lookup if isinstance(lookup, Written) else pin(lookup)
+    measured = isinstance(on, Groups)
     if written.fits_broadcast:
-        return rows.join(F.broadcast(written.rows), list(keys), how)
-    return join_salted(rows, written.rows, Groups.measure(rows if sized_like is None else sized_like, keys), how)
+        return rows.join(F.broadcast(written.rows), list(on.keys if measured else on), how)
+    return join_salted(rows, written.rows, on if measured else Groups.measure(rows, on), how)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -110,9 +110,9 @@ def slack(edges: DataFrame, durations: DataFrame, targets: DataFrame) -> DataFra
     """
     found = longest_paths(towards_children(edges), _weights(durations), whole_paths=False)
     finishes = pin(found.select(F.col("node").alias("parent"), F.col("total").alias("finish")))
-    arrivals = join_lookup(edges, finishes, ["parent"]).where(F.col("finish").isNotNull())
+    arrivals = pin(join_lookup(edges, finishes, ["parent"]).where(F.col("finish").isNotNull())).rows
     starts = arrivals.groupBy("job").agg(F.max("finish").alias("start"))
-    gaps = join_lookup(arrivals, starts, ["job"], sized_like=edges).select(
+    gaps = join_lookup(arrivals, starts, ["job"]).select(
         F.col("job").alias("src"), F.col("parent").alias("dst"), (F.col("start") - F.col("finish")).alias("cost")
     )
     roots = pin(
@@ -176,7 +176,7 @@ def longest_chains(edges: DataFrame, durations: DataFrame, targets: DataFrame) -
     shortfall = F.sum(F.when(F.col("job").isNotNull(), -F.coalesce("latest_duration", F.lit(0.0))))
     standings = weighed.groupBy("source").agg(F.struct(shortfall.alias("shortfall"), "source").alias("label"))
 
-    best = least_labels(standings.withColumnRenamed("source", "node"), towards_children(edges))
+    best = least_labels(pin(standings.withColumnRenamed("source", "node")).rows, towards_children(edges))
     chosen = (
         best.select(F.col("node").alias("root_job"), "label.*")
         .where(F.col("shortfall").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlag.functions.numbers import ratio, steady_sum
-from nightlag.plans.measurements import DATABASE, SLICE, as_measurements, fill_from_dump, in_slices
+from nightlag.plans.measurements import DATABASE, DUMP, SLICE, as_measurements, in_slices, slices_without
 from nightlag.sources.database import Database, narrow_to_slices
 from nightlag.sources.scratch import Written, pin
 from nightlag.sources.tables import MEASUREMENTS, empty_table
@@ -42,7 +42,8 @@ def fetch_slices(slices: Written, primary: MeasurementSource | None, dump: DataF
     fetched = _fetch_primary(slices, primary)
     if dump is None:
         return fetched
-    return fetched.unionByName(pin(fill_from_dump(fetched, as_measurements(dump), slices.rows)).rows)
+    missing = slices_without(slices.rows, fetched)
+    return fetched.unionByName(pin(in_slices(as_measurements(dump), missing, DUMP)).rows)
 
 
 def _fetch_primary(slices: Written, source: MeasurementSource | None) -> DataFrame:
@@ -58,11 +59,6 @@ def _fetch_primary(slices: Written, source: MeasurementSource | None) -> DataFra
     return empty_table(spark, f"{MEASUREMENTS}, origin string")
 
 
-def slice_origins(slices: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Each wanted slice with the ``origin`` of its rows, which is ``NOWHERE`` if none were found."""
-    return slices.join(fetched.select(*SLICE, "origin").distinct(), SLICE, "left").fillna(NOWHERE, ["origin"])
-
-
 def slow_cpu_shares(slices: DataFrame, judged: DataFrame) -> DataFrame:
     """For each wanted slice, how much of its CPU time went to slow trades."""
     found = judged.groupBy(*SLICE, "origin").agg(

@@ -1,5 +1,7 @@
 """Slow trades: measurements that stand out from their peers or from their instrument's own history."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -7,17 +9,17 @@ from pyspark.sql import functions as F
 
 from nightlag.functions.numbers import exceeds, steady_sum
 from nightlag.functions.scoring import slow_score
+from nightlag.functions.times import weekday_name
 from nightlag.operators.ordered import ascending, descending, number_within
 from nightlag.operators.quantiles import Quantile, estimated_quantiles, exact_quantiles
 from nightlag.operators.rolling import RollingNames, with_zscores
-from nightlag.operators.skew import Groups, join_lookup
-from nightlag.plans.measurements import COLUMNS, SLICE, in_any_slice, with_weekday
+from nightlag.operators.skew import MAX_HEAVY_GROUPS, Groups, join_lookup
+from nightlag.plans.measurements import COLUMNS, SLICE, in_any_slice
 from nightlag.session import run_together
 from nightlag.settings import DEFAULT_RULE, HIGH_CPU_QUANTILE, LOW_CALLS_QUANTILE, SpikeRule
 from nightlag.sources.scratch import Written, pin
 
-SERIES_ORDER = ["eod_date", "phase", "num_calls", "cpu_time"]
-
+_SERIES_ORDER = ["eod_date", "phase", "num_calls", "cpu_time"]
 _THRESHOLDS = {
     "calls_p25": Quantile("num_calls", LOW_CALLS_QUANTILE),
     "cpu_p90": Quantile("cpu_time", HIGH_CPU_QUANTILE),
@@ -33,18 +35,21 @@ class History(Enum):
     SAME_SLICE = ("sec_id", "phase", "eod_date")
 
 
-def peer_thresholds(measurements: DataFrame, *, exact: bool = True) -> DataFrame:
+def peer_thresholds(measurements: DataFrame) -> DataFrame:
     """Per slice, below how many calls and above how much CPU time a measurement stands out."""
     rows = in_any_slice(measurements)
-    if exact:
-        return exact_quantiles(rows, Groups.measure(rows, SLICE), _THRESHOLDS)
-    return estimated_quantiles(rows, SLICE, _THRESHOLDS)
+    return exact_quantiles(rows, Groups.measure(rows, SLICE), _THRESHOLDS)
+
 
+def estimated_peer_thresholds(measurements: DataFrame) -> DataFrame:
+    """The same thresholds from sketches, in a single scan."""
+    return estimated_quantiles(in_any_slice(measurements), SLICE, _THRESHOLDS)
 
-def peer_outliers(measurements: DataFrame, *, exact: bool = True) -> DataFrame:
+
+def peer_outliers(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The measurements that took much CPU time for few calls, with their slice's thresholds."""
-    thresholds = peer_thresholds(measurements, exact=exact).drop("row_count")
-    return join_lookup(in_any_slice(measurements), thresholds, SLICE).where(stands_out())
+    rows = in_any_slice(measurements)
+    return _with_thresholds(rows, pin(thresholds), SLICE, keep=stands_out())
 
 
 def stands_out(low_calls: str = "calls_p25", high_cpu: str = "cpu_p90") -> Column:
@@ -56,56 +61,82 @@ def with_cpu_history(
     measurements: DataFrame, history: History, rule: SpikeRule = DEFAULT_RULE, position: str | None = None
 ) -> DataFrame:
     """Add rolling statistics of CPU time and ``ts_anomaly``. Rows without an instrument have no history."""
-    rows = in_any_slice(measurements).withColumn("own_cpu", F.when(F.col("sec_id").isNotNull(), F.col("cpu_time")))
-    order = ascending(*(column for column in SERIES_ORDER if column not in history.value))
-    scored = with_zscores(rows, Groups.measure(rows, history.value), order, {"own_cpu": _ROLLING}, rule, position)
-    return scored.drop("own_cpu").withColumn("ts_anomaly", exceeds(F.col("zscore_cpu"), rule.threshold))
+    rows = in_any_slice(measurements)
+    return _with_cpu_history(rows, Groups.measure(rows, history.value), rule, position)
 
 
-def judge(measurements: DataFrame, history: History, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
-    """Every measurement that lies in a slice, with both kinds of anomaly, ``slow_trade`` and ``slow_score``."""
-    rows = in_any_slice(measurements)
-    thresholds, with_history = run_together(
-        rows.sparkSession,
-        lambda: pin(peer_thresholds(rows).drop("row_count")),
-        lambda: with_cpu_history(rows, history, rule),
-    )
-    judged = with_verdict(join_lookup(with_history, thresholds, SLICE, sized_like=rows))
-    return with_weekday(judged).select(
-        *rows.columns, "day_of_week", "cross_anomaly", *_ROLLING, "ts_anomaly", "slow_trade", "slow_score"
-    )
+def _with_cpu_history(rows: DataFrame, series: Groups, rule: SpikeRule, position: str | None = None) -> DataFrame:
+    own = rows.withColumn("own_cpu", F.when(F.col("sec_id").isNotNull(), F.col("cpu_time")))
+    order = ascending(*(column for column in _SERIES_ORDER if column not in series.keys))
+    scored = with_zscores(own, series, order, {"own_cpu": _ROLLING}, rule, position)
+    return scored.drop("own_cpu").withColumn("ts_anomaly", exceeds(F.col("zscore_cpu"), rule.threshold))
 
 
-def with_verdict(rows: DataFrame) -> DataFrame:
-    """Add ``cross_anomaly``, ``slow_trade`` and ``slow_score`` to rows that have history and thresholds."""
-    cross_anomaly, ts_anomaly = stands_out(), F.col("ts_anomaly")
-    return rows.withColumns(
-        {
-            "cross_anomaly": cross_anomaly,
-            "slow_trade": cross_anomaly | ts_anomaly,
-            "slow_score": slow_score(cross_anomaly, ts_anomaly, F.col("zscore_cpu")),
-        }
-    )
+@dataclass(frozen=True)
+class Evidence:
+    """All that a verdict needs: measurements with their history, and the thresholds of their slices."""
 
+    rows: DataFrame
+    thresholds: Written
+    slices: Groups
 
-def slow_trades(judged: DataFrame) -> DataFrame:
-    """The list of slow trades with their scores."""
-    return judged.where("slow_trade").select(*COLUMNS, "slow_score")
+    @classmethod
+    def gather(cls, measurements: DataFrame, history: History, rule: SpikeRule = DEFAULT_RULE) -> "Evidence":
+        """The evidence on every measurement that lies in a slice."""
+        rows = in_any_slice(measurements)
+        slices, series = Groups.measure_each(rows, SLICE, history.value)
+        with_history, thresholds = run_together(
+            rows.sparkSession,
+            lambda: _with_cpu_history(rows, series, rule),
+            lambda: pin(exact_quantiles(rows, slices, _THRESHOLDS)),
+        )
+        return cls(with_history, thresholds, slices)
+
+    def verdicts(self, *, only_slow: bool = False) -> DataFrame:
+        """The measurements with both kinds of anomaly, ``slow_trade`` if either holds, and ``slow_score``."""
+        cross_anomaly, ts_anomaly = stands_out(), F.col("ts_anomaly")
+        slow = cross_anomaly | ts_anomaly
+        return _with_thresholds(self.rows, self.thresholds, self.slices, keep=slow if only_slow else None).select(
+            *self.rows.drop(*_ROLLING, "ts_anomaly").columns,
+            weekday_name(F.col("eod_date")).alias("day_of_week"),
+            cross_anomaly.alias("cross_anomaly"),
+            *_ROLLING,
+            ts_anomaly,
+            slow.alias("slow_trade"),
+            slow_score(cross_anomaly, ts_anomaly, F.col("zscore_cpu")).alias("slow_score"),
+        )
+
+    def slow_trades(self) -> DataFrame:
+        """The list of slow trades with their scores."""
+        return self.verdicts(only_slow=True).select(*COLUMNS, "slow_score")
 
+    def slow_trades_marked(self, flagged: DataFrame) -> DataFrame:
+        """The same list with ``in_flagged_batch``: whether a trade's slice is one of the distinct flagged ones."""
+        marks = flagged.withColumn("in_flagged_batch", F.lit(True))
+        return join_lookup(self.slow_trades(), marks, self.slices, "left").fillna(False, ["in_flagged_batch"])
 
-def with_batch_flag(trades: DataFrame, flagged: DataFrame, *, sized_like: DataFrame | None = None) -> DataFrame:
-    """Add ``in_flagged_batch``: whether a trade's slice is among the distinct flagged ones."""
-    marks = flagged.withColumn("in_flagged_batch", F.lit(True))
-    return join_lookup(trades, marks, SLICE, "left", sized_like=sized_like).fillna(False, ["in_flagged_batch"])
+    def slow_trades_ranked(self, flagged: DataFrame | Written) -> DataFrame:
+        """The slow trades of the flagged slices only, numbered in ``place`` from the worst of each."""
+        facts = ["sec_id", "num_calls", "cpu_time", "cross_anomaly", "ts_anomaly", "slow_score"]
+        slow = self.verdicts(only_slow=True).select(*SLICE, *facts)
+        trades = pin(join_lookup(slow, flagged, self.slices, "left_semi")).rows
+        order = [*descending("slow_score", "cpu_time"), *ascending("sec_id", "num_calls")]
+        return number_within(trades, Groups.measure(trades, SLICE), order, "place").select(*SLICE, "place", *facts)
 
 
-def ranked_within_batches(judged: DataFrame, flagged: DataFrame | Written, *, sized_like: DataFrame | None = None) -> DataFrame:
-    """The slow trades of the flagged slices, numbered in ``place`` from the worst of each."""
-    slow = judged.where("slow_trade").select(*COLUMNS, "cross_anomaly", "ts_anomaly", "slow_score")
-    trades = pin(join_lookup(slow, flagged, SLICE, "left_semi", sized_like=sized_like)).rows
-    order = [*descending("slow_score", "cpu_time"), *ascending("sec_id", "num_calls")]
-    ranked = number_within(trades, Groups.measure(trades, SLICE), order, "place")
-    return ranked.select(*SLICE, "place", *trades.drop(*SLICE).columns)
+def _with_thresholds(
+    rows: DataFrame, thresholds: Written, slices: Sequence[str] | Groups, keep: Column | None
+) -> DataFrame:
+    """Join rows to the thresholds of their slices, and keep all or those that pass a test.
+
+    If there are too many slices to broadcast, most rows still lie in a few of them. A bounded number of
+    the largest is then broadcast first, so that their rows are tested before the shuffle.
+    """
+    if keep is not None and not thresholds.fits_broadcast:
+        largest = thresholds.rows.orderBy(F.desc("row_count"), *SLICE).limit(MAX_HEAVY_GROUPS)
+        rows = rows.join(F.broadcast(largest), SLICE, "left").where(F.col("row_count").isNull() | keep).select(*rows.columns)
+    joined = join_lookup(rows, thresholds, slices).drop("row_count")
+    return joined if keep is None else joined.where(keep)
 
 
 def repeat_offenders(trades: DataFrame) -> DataFrame:

@@ -58,9 +58,9 @@ def slices_of(rows: DataFrame) -> DataFrame:
     return in_any_slice(rows).select(*SLICE).distinct()
 
 
-def fill_from_dump(held: DataFrame, dump: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The dump's rows for those wanted slices of which no row is held, so that no slice mixes sources."""
-    return in_slices(dump, wanted.join(slices_of(held), SLICE, "left_anti"), DUMP)
+def slices_without(slices: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of some slices in which none of the rows lies."""
+    return slices.join(slices_of(rows), SLICE, "left_anti")
 
 
 def slice_totals(history: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlag.jobs.detection import detect_in_two_stages, detect_over_full_history
+from nightlag.jobs import detection
 from nightlag.plans import batches, charts, daily_report, drilldown, instruments
-from nightlag.plans.instruments import History
+from nightlag.plans.instruments import Evidence, History
 from nightlag.plans.measurements import COLUMNS, with_weekday
 from nightlag.queries import grid_sql as sql
 from nightlag.queries.inputs import dump, feed, measurements
@@ -16,7 +16,7 @@ from nightlag.sources.scratch import pin, shared_folder
 def two_stage_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly job: flag unusual batches, fetch only their instruments, and report the slow trades."""
     sources = {"primary": measurements(spark, data_dir), "dump": dump(spark, data_dir)}
-    return detect_in_two_stages(spark, feed(spark, data_dir), shared_folder(spark), **sources).rows
+    return detection.detect_in_two_stages(spark, feed(spark, data_dir), shared_folder(spark), **sources).rows
 
 
 TWO_STAGE_DETECTION_SQL = f"SELECT * FROM {sql.slow_trades(sql.JUDGED_IN_SLICE)}"
@@ -25,7 +25,7 @@ TWO_STAGE_DETECTION_SQL = f"SELECT * FROM {sql.slow_trades(sql.JUDGED_IN_SLICE)}
 def full_history_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-history job: report all slow trades, each judged within its phase, flagged batch or not."""
     rows = measurements(spark, data_dir)
-    return detect_over_full_history(spark, feed(spark, data_dir), rows, shared_folder(spark)).rows
+    return detection.detect_over_full_history(spark, feed(spark, data_dir), rows, shared_folder(spark)).rows
 
 
 FULL_HISTORY_DETECTION_SQL = f"""
@@ -35,7 +35,7 @@ FULL_HISTORY_DETECTION_SQL = f"""
 
 def detect_instrument_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement scored against its slice's peers and its instrument's history across phases."""
-    return instruments.judge(measurements(spark, data_dir), History.ALL_PHASES)
+    return Evidence.gather(measurements(spark, data_dir), History.ALL_PHASES).verdicts()
 
 
 DETECT_INSTRUMENT_ANOMALIES_SQL = f"SELECT * FROM {sql.judged_measurements(sql.SLICED, 'sec_id')}"
@@ -67,12 +67,13 @@ SLICE_QUANTILES_SQL = f"SELECT * FROM {sql.thresholds(sql.SLICED)}"
 
 def approx_slice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same thresholds from one scan with sketches, within 0.4% of the true rank."""
-    return instruments.peer_thresholds(measurements(spark, data_dir), exact=False)
+    return instruments.estimated_peer_thresholds(measurements(spark, data_dir))
 
 
 def cross_section_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that took much CPU time for few calls compared with their slice's peers."""
-    return instruments.peer_outliers(measurements(spark, data_dir))
+    rows = measurements(spark, data_dir)
+    return instruments.peer_outliers(rows, instruments.peer_thresholds(rows))
 
 
 CROSS_SECTION_ANOMALIES_SQL = f"""
@@ -82,12 +83,14 @@ CROSS_SECTION_ANOMALIES_SQL = f"""
 
 def approx_cross_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same screen with estimated thresholds, which are still exact for small slices."""
-    return instruments.peer_outliers(measurements(spark, data_dir), exact=False).select(*COLUMNS)
+    rows = measurements(spark, data_dir)
+    return instruments.peer_outliers(rows, instruments.estimated_peer_thresholds(rows)).select(*COLUMNS)
 
 
 def load_flagged_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements of flagged batches, from the database or, slice by slice, from the dump."""
-    _, fetched = _drill_down(spark, data_dir, batches.judge_feed(feed(spark, data_dir)))
+    sources = {"primary": measurements(spark, data_dir), "dump": dump(spark, data_dir)}
+    fetched = detection.load_flagged_slices(spark, feed(spark, data_dir), shared_folder(spark), **sources).rows
     return with_weekday(fetched).select(*COLUMNS, "day_of_week", "origin")
 
 
@@ -97,7 +100,7 @@ LOAD_FLAGGED_SLICES_SQL = f"SELECT * EXCLUDE (origin), dayname(eod_date) AS day_
 def slow_cpu_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged batch, where its instruments were found and how much of its CPU the slow ones took."""
     flagged, fetched = _drill_down(spark, data_dir, batches.judge_feed(feed(spark, data_dir)))
-    return drilldown.slow_cpu_shares(flagged, instruments.judge(fetched, History.SAME_SLICE))
+    return drilldown.slow_cpu_shares(flagged, Evidence.gather(fetched, History.SAME_SLICE).verdicts())
 
 
 SLOW_CPU_SHARE_SQL = f"""
@@ -112,7 +115,7 @@ def anomaly_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the diagnostic charts: all batches, and the instruments of the flagged ones."""
     judged = batches.judge_feed(feed(spark, data_dir))
     _, fetched = _drill_down(spark, data_dir, judged)
-    return charts.anomaly_points(judged, instruments.judge(fetched, History.SAME_SLICE))
+    return charts.anomaly_points(judged, Evidence.gather(fetched, History.SAME_SLICE).verdicts())
 
 
 ANOMALY_CHART_POINTS_SQL = f"""
@@ -128,12 +131,12 @@ ANOMALY_CHART_POINTS_SQL = f"""
 def flagged_batch_slow_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked slow trades of each unusual summed batch, judged by their history across phases."""
     rows = measurements(spark, data_dir)
-    flagged, judged = run_together(
+    flagged, evidence = run_together(
         spark,
         lambda: pin(batches.flagged_slices(batches.judge_measured(rows))),
-        lambda: instruments.judge(rows, History.ALL_PHASES),
+        lambda: Evidence.gather(rows, History.ALL_PHASES),
     )
-    return instruments.ranked_within_batches(judged, flagged, sized_like=rows)
+    return evidence.slow_trades_ranked(flagged)
 
 
 FLAGGED_BATCH_SLOW_TRADES_SQL = f"""
@@ -185,7 +188,7 @@ DAILY_REPORT_TOP_TRADES_SQL = f"""
 
 
 def _slow_in_phase(spark: SparkSession, data_dir: str) -> DataFrame:
-    return instruments.slow_trades(instruments.judge(measurements(spark, data_dir), History.SAME_PHASE))
+    return Evidence.gather(measurements(spark, data_dir), History.SAME_PHASE).slow_trades()
 
 
 def _drill_down(spark: SparkSession, data_dir: str, judged_batches: DataFrame) -> tuple[DataFrame, DataFrame]:

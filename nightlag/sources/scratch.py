@@ -3,10 +3,8 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
-from functools import cached_property
-from weakref import WeakKeyDictionary
+from functools import cached_property, lru_cache
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from nightlag.sources import filesystem
 # Parquet can pack very many rows into few bytes, so a broadcast is bounded in rows as well.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_temporary_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
-
 
 @dataclass(frozen=True)
 class Written:
@@ -51,9 +47,12 @@ def pin(rows: DataFrame, mark: Column | None = None) -> Written:
     Unlike a checkpoint, the written table tells the optimizer its true size and can be read by column.
     """
     spark = rows.sparkSession
-    if spark.sparkContext not in _temporary_folders:
-        _temporary_folders[spark.sparkContext] = filesystem.temporary_folder(spark, shared_folder(spark))
-    return write_table(rows, f"{_temporary_folders[spark.sparkContext]}/{uuid.uuid4().hex}", mark)
+    return write_table(rows, f"{_temporary_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}", mark)
+
+
+@lru_cache(maxsize=8)
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    return filesystem.temporary_folder(spark, parent)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

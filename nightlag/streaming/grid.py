@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from nightlag.functions.numbers import steady_sum
 from nightlag.operators.skew import join_lookup, with_keys_of
 from nightlag.plans import batches, instruments
-from nightlag.plans.instruments import History
+from nightlag.plans.instruments import Evidence, History
 from nightlag.plans.measurements import SLICE, as_measurements, in_any_slice, slices_of
-from nightlag.session import run_together
 from nightlag.settings import DEFAULT_RULE, SpikeRule
 from nightlag.sources.scratch import pin
 from nightlag.sources.store import Change, Table
@@ -24,7 +23,9 @@ FEED = Table("batch_feed", BATCHES)
 ALERTS = Table("batch_alerts", f"{BATCHES}, max_z double", keys=("phase",))
 
 ARRIVALS = Table("measurements", MEASUREMENTS)
-THRESHOLDS = Table("thresholds", "eod_date date, phase string, calls_p25 double, cpu_p90 double", keys=tuple(SLICE))
+THRESHOLDS = Table(
+    "thresholds", "eod_date date, phase string, row_count bigint, calls_p25 double, cpu_p90 double", keys=tuple(SLICE)
+)
 SLOW_TRADES = Table("slow_trades", f"{MEASUREMENTS}, slow_score int", keys=(*SLICE, "sec_id"))
 
 
@@ -87,18 +88,14 @@ def _revise_trades(change: Change, arrived: DataFrame, rule: SpikeRule) -> None:
     added = change.append(ARRIVALS, arrived).rows
     history = change.read(ARRIVALS)
     if not resumed:
-        thresholds, scored = run_together(
-            change.spark,
-            lambda: change.replace(THRESHOLDS, instruments.peer_thresholds(history)),
-            lambda: instruments.with_cpu_history(history, History.SAME_PHASE, rule),
-        )
-        judged = instruments.with_verdict(join_lookup(scored, thresholds, SLICE, sized_like=history))
-        change.replace(SLOW_TRADES, instruments.slow_trades(judged))
+        evidence = Evidence.gather(history, History.SAME_PHASE, rule)
+        change.replace(THRESHOLDS, evidence.thresholds.rows)
+        change.replace(SLOW_TRADES, evidence.slow_trades())
         return
 
     peers = join_lookup(history, slices_of(added), SLICE, "left_semi")
     moved = change.upsert(THRESHOLDS, instruments.peer_thresholds(peers)).rows.join(
-        earlier_thresholds.toDF(*SLICE, "earlier_calls", "earlier_cpu"), SLICE
+        earlier_thresholds.drop("row_count").toDF(*SLICE, "earlier_calls", "earlier_cpu"), SLICE
     )
     turned = join_lookup(history, moved, SLICE).where(
         instruments.stands_out() != instruments.stands_out("earlier_calls", "earlier_cpu")
@@ -113,6 +110,6 @@ def _revise_trades(change: Change, arrived: DataFrame, rule: SpikeRule) -> None:
     is_open = F.col("eod_date") >= F.col("since")
     affected = pin(of_restated_series(history)).rows
     scored = instruments.with_cpu_history(affected, History.SAME_PHASE, rule).where(is_open)
-    judged = instruments.with_verdict(join_lookup(scored, change.read(THRESHOLDS), SLICE, sized_like=affected))
+    evidence = Evidence(scored, pin(change.read(THRESHOLDS)), Groups.measure(affected, SLICE))
     outdated = of_restated_series(change.read(SLOW_TRADES)).where(is_open)
-    change.upsert(SLOW_TRADES, instruments.slow_trades(judged), keys=outdated)
+    change.upsert(SLOW_TRADES, evidence.slow_trades(), keys=outdated)

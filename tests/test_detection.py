@@ -8,9 +8,9 @@ import pytest
 from nightlag import SpikeRule
 from nightlag.jobs import history
 from nightlag.jobs.detection import detect_in_two_stages, detect_over_full_history
-from nightlag.plans import batches, daily_report, instruments
+from nightlag.plans import batches, daily_report
 from nightlag.plans.drilldown import open_measurements
-from nightlag.plans.instruments import History
+from nightlag.plans.instruments import Evidence, History
 from nightlag.plans.measurements import as_measurements, in_slice
 from nightlag.sources.database import Database, narrow_to_slices
 from nightlag.sources.scratch import pin
@@ -86,7 +86,7 @@ def test_the_last_row_of_short_series(spark):
         for name, (series, *_) in cases.items()
         for age, cpu in enumerate(reversed(series))
     ]
-    judged = instruments.judge(as_measurements(table(spark, MEASUREMENTS, rows)), History.ALL_PHASES)
+    judged = Evidence.gather(as_measurements(table(spark, MEASUREMENTS, rows)), History.ALL_PHASES).verdicts()
     last = judged.where(judged.eod_date == FRIDAY).select("sec_id", "zscore_cpu", "slow_trade", "slow_score")
     assert_same_rows(last, [(name, *verdict) for name, (_, *verdict) in cases.items()])
 
@@ -104,7 +104,7 @@ def test_what_counts_as_an_instruments_history(spark, history_of, slow):
     for step, cpu in enumerate([10, 10, 10, 10, 50]):
         rows += [(FRIDAY, f"P{step}", "across phases", 1, cpu), (FRIDAY + timedelta(step), "Q", "across days", 1, cpu)]
         rows += [(FRIDAY, "R", "in one slice", 1, cpu), (FRIDAY, "S", None, 1, cpu), (None, "T", "undated", 1, cpu)]
-    found = instruments.slow_trades(instruments.judge(table(spark, MEASUREMENTS, rows), history_of))
+    found = Evidence.gather(table(spark, MEASUREMENTS, rows), history_of).slow_trades()
     assert {row.sec_id for row in found.collect()} == slow
 
 
