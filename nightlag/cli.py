@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from nightlag.jobs import JobResult, detection, exports, flow_analysis, history, ingest, loading, nightly
 from nightlag.plans import uploads
 from nightlag.plans.drilldown import MeasurementSource
+from nightlag.queries import catalog
 from nightlag.session import build_session
 from nightlag.settings import BASELINE_RUNS, DEFAULT_RULE, EXPORTED_RUNS, SpikeRule
 from nightlag.sources import filesystem
 from nightlag.sources.csv import BATCH_CSV
 from nightlag.sources.database import Database
 from nightlag.sources.files import stream_files
+from nightlag.sources.scratch import write_table
 from nightlag.sources.sinks import write_csv
 from nightlag.sources.tables import FILES, SCHEMAS
 from nightlag.streaming import grid, scheduler
@@ -31,6 +33,8 @@ _OPTIONS = {
     "dump": {"help": "CSV file of instrument measurements"},
     "measurements": {"help": "Parquet table of measurements"},
     "database": {"help": "JSON file with the JDBC options of the measurement table, instead of --measurements"},
+    "name": {"choices": sorted(catalog()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "data": {"help": "folder of the input tables, each as <name>.parquet"},
     "input": {"help": "file or folder to read"},
     "kind": {"choices": list(uploads.LAYOUTS), "help": "which uploads to load"},
     "exports": {"help": "folder of the scheduler's exported files"},
@@ -214,6 +218,14 @@ def stream_delays(spark: SparkSession, args: Namespace) -> JobResult:
     return _keep_current(scheduler.job_delays(args.baseline_runs), _arrivals(spark, args, "job_runs"), args)
 
 
+@_job("name data output")
+def query(spark: SparkSession, args: Namespace) -> JobResult:
+    """Run one of the ready-made queries, and write its result as Parquet."""
+    filesystem.require(spark, args.data, "data folder")
+    written = write_table(catalog()[args.name](spark, args.data), filesystem.new_folder(args.output, args.name))
+    return JobResult(written.rows, written.path)
+
+
 def _rule(args: Namespace) -> SpikeRule:
     return SpikeRule(args.window, args.min_history, args.threshold)
 

@@ -35,7 +35,8 @@ def write_runtime_tables(runs: DataFrame, output: str, baseline_runs: int = BASE
 def write_critical_paths(edges: DataFrame, runs: DataFrame, targets: Targets, output: str) -> JobResult:
     """Write each target's critical path and its duration as a line of text."""
     folder = filesystem.new_folder(output, "critical_paths")
-    paths = critical_paths.to_targets(edges, run_history.latest_known_values(runs), as_targets(edges.sparkSession, targets))
+    roots = as_targets(edges.sparkSession, targets)
+    paths = critical_paths.to_targets(edges, run_history.latest_known_values(runs), roots)
     flow_text.path_lines(paths).write.text(folder)
     return JobResult(critical_paths.described(paths), folder)
 

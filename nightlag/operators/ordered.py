@@ -102,7 +102,7 @@ def with_trailing(
     ranked = number_all(rows.where(groups.heavy), [*groups.keys, *order], "_rank", groups.pieces)
     if position:
         ranked = _restart_per_group(ranked, groups.keys, position)
-    heavy = _over_blocks(ranked, groups.keys, size, columns).drop("_rank")
+    heavy = _over_blocks(ranked, groups, size, columns).drop("_rank")
     return rows.where(~groups.heavy).withColumns(added).unionByName(heavy)
 
 
@@ -118,15 +118,16 @@ def _restart_per_group(ranked: DataFrame, keys: Sequence[str], position: str) ->
 
 
 def _over_blocks(
-    ranked: DataFrame, keys: Sequence[str], size: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
+    ranked: DataFrame, groups: Groups, size: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
 ) -> DataFrame:
     """Run the window over blocks of consecutive rows, each with a copy of the rows that lead into it."""
     length = max(size, max_group_rows(ranked.sparkSession) // _BLOCKS_PER_GROUP_LIMIT)
     own_block = F.expr(f"_rank div {length}")
     last_block_reached = F.expr(f"(_rank + {size - 1}) div {length}")
-    frame = Window.partitionBy(*keys, "_block").orderBy("_rank").rowsBetween(1 - size, 0)
+    frame = Window.partitionBy("_block", *groups.keys).orderBy("_rank").rowsBetween(1 - size, 0)
     return (
         ranked.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
+        .repartition(groups.pieces, "_block")
         .withColumns(dict(columns(frame)))
         .where(F.col("_block") == own_block)
         .drop("_block")

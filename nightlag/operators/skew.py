@@ -1,13 +1,12 @@
 """Finding the groups that are too large for one task, and joining in spite of them."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightlag.session import max_group_rows, shuffle_partitions
+from nightlag.session import max_group_rows, tasks_for
 from nightlag.sources.scratch import Written, pin
 
 # At most this many heavy groups are singled out, which bounds every table with a row for each.
@@ -69,8 +68,7 @@ class Groups:
             if not sizes:
                 return cls(tuple(keys))
             heavy = F.expr(f"{fingerprints[grouping]} IN ({', '.join(f'{key}L' for key in sizes)})")
-            wanted = max(math.ceil(sum(sizes.values()) / limit), spark.sparkContext.defaultParallelism)
-            return cls(tuple(keys), heavy, min(wanted, shuffle_partitions(spark)), complete)
+            return cls(tuple(keys), heavy, tasks_for(spark, sum(sizes.values())), complete)
 
         return [describe(grouping, keys) for grouping, keys in enumerate(groupings)]
 

@@ -89,6 +89,24 @@ def hotspots(attribution: DataFrame) -> DataFrame:
     )
 
 
+def waits_along(paths: DataFrame, waits: DataFrame) -> DataFrame:
+    """For each path, how long its jobs waited to start, lately and on average, and which waited longest.
+
+    ``waits`` is as ``runs.waits`` gives it. A job without a known wait adds nothing.
+    """
+    steps = paths.select("root_job", "path_seconds", F.explode("path").alias("job"))
+    latest = F.col("latest_wait")
+    return (
+        join_lookup(steps, waits.select("job", "latest_wait", "avg_wait"), ["job"], "left")
+        .groupBy("root_job", "path_seconds")
+        .agg(
+            F.coalesce(F.sum(latest), F.lit(0.0)).alias("latest_wait_seconds"),
+            F.coalesce(F.sum("avg_wait"), F.lit(0.0)).alias("usual_wait_seconds"),
+            F.min(F.when(latest.isNotNull(), F.struct(-latest, "job")))["job"].alias("longest_wait_job"),
+        )
+    )
+
+
 def totals_of_all_jobs(edges: DataFrame, durations: DataFrame) -> DataFrame:
     """For each job in the graph that has a path: its total, the parent that decides it, and its level."""
     in_graph = edges.select(F.explode(F.array(*dependencies.EDGE)).alias("job")).distinct()

@@ -10,6 +10,7 @@ from nightlag.operators.graph import cycle_groups, shortest_distances
 from nightlag.operators.skew import Groups, join_lookup, join_salted
 from nightlag.plans import definitions
 from nightlag.plans.run_reports import REPORT_SUFFIXES
+from nightlag.session import run_together
 from nightlag.sources.files import files_of_jobs
 from nightlag.sources.scratch import pin
 
@@ -92,6 +93,13 @@ def cycles(edges: DataFrame) -> DataFrame:
     return join_lookup(members, sizes, ["group_job"]).select("job", "group_job", "group_size")
 
 
+def blocking_cycles(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each target, the groups of jobs on cycles that it lies in or waits for, and the ``hops`` to each."""
+    lineage, groups = run_together(edges.sparkSession, lambda: lineages(edges, targets), lambda: cycles(edges))
+    blocked = along_lineages(lineage, groups)
+    return blocked.groupBy("root_job", "group_job", "group_size").agg(F.min("hops").alias("hops"))
+
+
 def crawl(files: DataFrame, targets: DataFrame, rule: definitions.ParentRule) -> DataFrame:
     """Each target's lineage by the newest definitions, with each job's array of ``parents`` as written."""
     current = pin(definitions.newest(definitions.parse(files, rule)).select("job", "parents")).rows

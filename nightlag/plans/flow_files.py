@@ -6,8 +6,9 @@ The readers take a file table. The writers return rows for ``sinks.write_text_fi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightlag.functions.text import non_empty, words
+from nightlag.functions.text import before_suffix, non_empty, words
 from nightlag.sources.csv import RUN_CSV, parse_csv_files
+from nightlag.sources.files import numbered_lines
 
 # The names of the files, and the prefix of the folder ``deps_<root>`` that holds a root's lists.
 DEPENDENCY_JSON = "deps.json"
@@ -30,13 +31,13 @@ _DEPENDENCY_MAP = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?
 def json_edges(files: DataFrame) -> DataFrame:
     """The edges in files that each hold an object ``{job: [parents]}``. Of a repeated key, the last counts."""
     members = F.map_entries(F.from_json("body", "map<string,array<string>>"))
-    numbered = F.transform(members, lambda member, index: F.struct(member.key.alias("job"), index, member.value.alias("parents")))
+    numbered = F.transform(members, lambda member, index: F.struct(member.key.alias("job"), index, member.value))
     last_of_key = F.filter("members", lambda member, index: ~member.job.eqNullSafe(F.get("members", index + 1).job))
     return (
         files.where(F.col("body").rlike(_DEPENDENCY_MAP))
         .select("file_path", F.sort_array(numbered).alias("members"))
         .select("file_path", F.inline(last_of_key))
-        .select("file_path", "job", F.posexplode("parents").alias("parent_no", "parent"))
+        .select("file_path", "job", F.posexplode("value").alias("parent_no", "parent"))
         .withColumn("parent_no", F.col("parent_no") + 1)
     )
 
@@ -78,6 +79,18 @@ def listed_dependencies(files: DataFrame) -> DataFrame:
     )
 
 
+def mapped_dependencies(files: DataFrame) -> DataFrame:
+    """The edges on the ``JOB: P1 P2`` lines of parent maps; a job without parents has ``parent_no`` 0."""
+    return (
+        numbered_lines(files.where(F.col("file_name") == PARENT_MAP))
+        .withColumn("words", words(F.col("line")))
+        .withColumn("job", before_suffix(F.get("words", 0), ":"))
+        .where(F.col("job").isNotNull())
+        .select("*", F.posexplode_outer(F.slice("words", 2, F.size("words"))).alias("index", "parent"))
+        .select("file_path", "line_no", "job", F.coalesce(F.col("index") + 1, F.lit(0)).alias("parent_no"), "parent")
+    )
+
+
 def malformed_lines(files: DataFrame) -> DataFrame:
     """The lines of job lists and edge lists that are not blank but have the wrong number of words."""
     lines = _list_lines(files).where(~F.col("well_formed") & (F.size("words") > 0))
@@ -87,9 +100,8 @@ def malformed_lines(files: DataFrame) -> DataFrame:
 def _list_lines(files: DataFrame) -> DataFrame:
     expected = F.when(F.col("file_name") == EDGE_LIST, 2).otherwise(1)
     return (
-        files.where(F.col("file_name").isin(JOB_LIST, EDGE_LIST))
-        .select("file_path", "folder", "file_name", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-        .withColumns({"line_no": F.col("line_no") + 1, "words": words(F.col("line"))})
+        numbered_lines(files.where(F.col("file_name").isin(JOB_LIST, EDGE_LIST)))
+        .withColumn("words", words(F.col("line")))
         .withColumn("well_formed", F.size("words") == expected)
     )
 

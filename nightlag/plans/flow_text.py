@@ -27,7 +27,8 @@ def report_file_lines(paths: DataFrame, attribution: DataFrame) -> DataFrame:
         F.lit(0).alias("line_order"),
         F.format_string("Flow:  %s\n%s", "root_job", _unless_blocked(heading)).alias("line"),
     )
-    figures = F.format_string("%+10.1f %10.1f %10.1f  %s", "delay_seconds", "latest_duration", "baseline_duration", "job")
+    seconds = ["delay_seconds", "latest_duration", "baseline_duration"]
+    figures = F.format_string("%+10.1f %10.1f %10.1f  %s", *seconds, "job")
     return headings.union(attribution.select("root_job", "delay_rank", figures)).withColumns(
         {"folder": F.concat(F.lit(REPORT_FOLDER), "root_job"), "file_name": F.lit(REPORT_FILE)}
     )

@@ -134,7 +134,8 @@ def _with_thresholds(
     """
     if keep is not None and not thresholds.fits_broadcast:
         largest = thresholds.rows.orderBy(F.desc("row_count"), *SLICE).limit(MAX_HEAVY_GROUPS)
-        rows = rows.join(F.broadcast(largest), SLICE, "left").where(F.col("row_count").isNull() | keep).select(*rows.columns)
+        tested = rows.join(F.broadcast(largest), SLICE, "left").where(F.col("row_count").isNull() | keep)
+        rows = tested.select(*rows.columns)
     joined = join_lookup(rows, thresholds, slices).drop("row_count")
     return joined if keep is None else joined.where(keep)
 

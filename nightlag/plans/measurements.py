@@ -9,6 +9,7 @@ from nightlag.functions.numbers import finite, steady_sum
 from nightlag.functions.times import weekday_name
 from nightlag.operators.ordered import ascending, number_all
 from nightlag.operators.skew import join_lookup
+from nightlag.session import tasks_for
 from nightlag.sources.scratch import Written
 
 SLICE = ["eod_date", "phase"]
@@ -75,4 +76,5 @@ def slice_totals(history: DataFrame) -> DataFrame:
 def in_export_order(measurements: DataFrame) -> DataFrame:
     """All rows sorted by instrument and day, and numbered in ``row_no``."""
     order = ascending("sec_id", "eod_date", "phase", "num_calls", "cpu_time")
-    return number_all(measurements, order, "row_no").select("row_no", *COLUMNS)
+    pieces = tasks_for(measurements.sparkSession, measurements.count())
+    return number_all(measurements, order, "row_no", pieces).select("row_no", *COLUMNS)

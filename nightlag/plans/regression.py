@@ -45,7 +45,8 @@ def fit_lines(measurements: DataFrame) -> DataFrame:
         return lines.rows
 
     unsure = lines.rows.where(close_fit).drop("sigma")
-    refitted = join_lookup(points, unsure, SLICE).groupBy(*unsure.columns).agg(F.stddev_samp(_residual()).alias("sigma"))
+    spread = F.stddev_samp(_residual()).alias("sigma")
+    refitted = join_lookup(points, unsure, SLICE).groupBy(*unsure.columns).agg(spread)
     return lines.rows.where(~close_fit).unionByName(refitted)
 
 
@@ -66,6 +67,16 @@ def with_bands(measurements: DataFrame) -> DataFrame:
     return join_lookup(_points(measurements), lines, SLICE).select(*COLUMNS, *_snapped(figures))
 
 
+def above_outer_band(measurements: DataFrame) -> DataFrame:
+    """The points above their own slice's outer band, with the CPU time that their calls don't explain."""
+    lines = fit_lines(measurements).where(_has_line())
+    return (
+        join_lookup(_points(measurements), lines, SLICE)
+        .where(_above_outer_band())
+        .select(*COLUMNS, _residual().alias("excess_cpu"), ratio(_residual(), F.col("sigma")).alias("sigmas"))
+    )
+
+
 def check_against_earlier_line(measurements: DataFrame) -> DataFrame:
     """How well each slice is predicted by the latest earlier line of its phase, which has a slice a day."""
     line = F.struct(F.col("eod_date").alias("model_date"), "mean_calls", "mean_cpu", "slope", "sigma")
@@ -82,7 +93,7 @@ def check_against_earlier_line(measurements: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("point_count"),
             snap_to_zero(F.sqrt(F.avg(_residual() * _residual()))).alias("rmse"),
-            F.count_if(_residual() - max(BAND_WIDTHS) * F.col("sigma") > _BAND_MARGIN).alias("above_band"),
+            F.count_if(_above_outer_band()).alias("above_band"),
         )
     )
 
@@ -103,5 +114,9 @@ def _residual() -> Column:
     return F.col("cpu_time") - _predicted()
 
 
+def _above_outer_band() -> Column:
+    return _residual() - max(BAND_WIDTHS) * F.col("sigma") > _BAND_MARGIN
+
+
 def _snapped(figures: dict[str, Column]) -> list[Column]:
     return [snap_to_zero(figure).alias(name) for name, figure in figures.items()]

@@ -5,12 +5,12 @@ numbered per file in ``run_no``, and one row without a number for a file that ha
 the runs and the files without runs follow from the entries, so a job need parse the text only once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlag.functions.text import captures, non_empty
 from nightlag.functions.times import parse_time, seconds_between
-from nightlag.sources.files import files_of_jobs
+from nightlag.sources.files import files_of_jobs, numbered_lines
 
 REPORT_SUFFIXES = ("_detailed.txt", "_runs.txt")
 HISTORY_SUFFIX = "_run_history.txt"
@@ -30,6 +30,10 @@ _RUN_ON_ONE_LINE = "(?id)" + "".join(pattern.replace(r"\s", r"[^\S\n]") + ".*" f
 
 _EVENT = r"(?d)Event:\s*(\w+).*Event Time:\s*([0-9-]+ [0-9:]+)"
 
+# The events with which a run starts and ends.
+_STARTING_EVENT = "STARTED"
+_ENDING_EVENTS = ["SUCCESS", "FAILURE", "TERMINATED"]
+
 # A row of a history in columns: the job's name if it has a column, the start, the end or dashes,
 # the status code, and the run's number before that of the try.
 _COLUMN_TIME = r"(\d{2}/\d{2}/\d{4}\h+\d{2}:\d{2}:\d{2}|-{2,})"
@@ -115,13 +119,11 @@ def events(files: DataFrame) -> DataFrame:
     """The first timestamped event on each line of the reports. An impossible time is null."""
     line = F.col("line")
     return (
-        files_of_jobs(files, *REPORT_SUFFIXES)
-        .where(F.col("body").contains("Event Time:"))
-        .select("file_path", "job", F.posexplode(F.split("body", "\n")).alias("index", "line"))
+        numbered_lines(files_of_jobs(files, *REPORT_SUFFIXES).where(F.col("body").contains("Event Time:")))
         .where(line.contains("Event Time:") & line.rlike(_EVENT))
         .select(
             "file_path",
-            (F.col("index") + 1).alias("line_no"),
+            "line_no",
             "job",
             F.regexp_extract(line, _EVENT, 1).alias("event_name"),
             parse_time(F.regexp_extract(line, _EVENT, 2)).alias("event_time"),
@@ -129,6 +131,26 @@ def events(files: DataFrame) -> DataFrame:
     )
 
 
+def event_runs(events_of_files: DataFrame) -> DataFrame:
+    """A run for each ``STARTED`` event, ended by the next ending event unless another start comes first."""
+    following = F.lead(F.struct("event_name", "event_time")).over(Window.partitionBy("file_path").orderBy("line_no"))
+    ending = F.when(F.col("next.event_name").isin(_ENDING_EVENTS), F.col("next"))
+    return (
+        events_of_files.where(F.col("event_name").isin(_STARTING_EVENT, *_ENDING_EVENTS))
+        .withColumn("next", following)
+        .where(F.col("event_name") == _STARTING_EVENT)
+        .select(
+            "file_path",
+            "line_no",
+            "job",
+            F.col("event_time").alias("start_time"),
+            ending["event_time"].alias("end_time"),
+            seconds_between(F.col("event_time"), ending["event_time"]).alias("duration_seconds"),
+            ending["event_name"].alias("status"),
+        )
+    )
+
+
 def column_runs(files: DataFrame) -> DataFrame:
     """The runs of histories that are laid out in columns, in ``EXTENDED_COLUMNS``.
 

@@ -13,13 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-GRID_MODULES = ("batches", "slow_trades", "diagnostics", "grid_files")
-SCHEDULER_MODULES = ("scheduler_files", "ingest", "runs", "lineage", "paths")
+_MODULES = [
+    "batches",
+    "slow_trades",
+    "diagnostics",
+    "grid_files",
+    "scheduler_files",
+    "ingest",
+    "runs",
+    "lineage",
+    "paths",
+    "streams",
+]
 
 
 def catalog() -> dict[str, Query]:
     """Every query by its name."""
-    modules = [importlib.import_module(f"{__name__}.{name}") for name in (*GRID_MODULES, *SCHEDULER_MODULES, "streams")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
     return {
         name: query
         for module in modules

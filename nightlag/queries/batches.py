@@ -31,6 +31,14 @@ def detect_batch_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 DETECT_BATCH_ANOMALIES_SQL = f"SELECT * FROM {sql.JUDGED_FEED}"
 
 
+def flagged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct days and phases that the batch stage hands on for a look at their instruments."""
+    return batches.flagged_slices(detect_batch_anomalies(spark, data_dir))
+
+
+FLAGGED_BATCHES_SQL = f"SELECT * FROM {sql.FLAGGED}"
+
+
 def rollup_flagged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual batches straight from the measurements, for when there is no metered feed."""
     zscores = {"cpu_time_seconds_z": "cpu_z", "cpu_per_sec_id_z": "cpu_per_sec_id_z", "total_grid_calls_z": "calls_z"}

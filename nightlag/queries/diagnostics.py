@@ -65,6 +65,16 @@ RESIDUAL_BANDS_SQL = f"""
     FROM {_POINTS} p JOIN {_LINES} USING (eod_date, phase)"""
 
 
+def band_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements above their slice's three-sigma band: too dear for their calls, be those few or many."""
+    return regression.above_outer_band(measurements(spark, data_dir))
+
+
+BAND_OUTLIERS_SQL = f"""
+    SELECT p.*, cpu_time - {_PREDICTED} AS excess_cpu, excess_cpu / spread AS sigmas
+    FROM {_POINTS} p JOIN {_LINES} USING (eod_date, phase) WHERE excess_cpu - 3 * spread > 1e-6"""
+
+
 def next_day_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phase's fitted line tried on its next day, to see when the cost of a call has drifted."""
     return regression.check_against_earlier_line(measurements(spark, data_dir))

@@ -91,6 +91,16 @@ DEPENDENCY_CYCLES_SQL = f"""{sql.with_paths()}
     GROUP BY there.job"""
 
 
+def blocking_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cycles keep each blocked target from having a critical path, so that the right one is broken."""
+    return dependencies.blocking_cycles(edges(spark, data_dir), targets(spark, data_dir))
+
+
+BLOCKING_CYCLES_SQL = f"""
+    SELECT root_job, group_job, group_size, min(hops) AS hops
+    FROM ({UPSTREAM_LINEAGE_SQL}) JOIN ({DEPENDENCY_CYCLES_SQL}) USING (job) GROUP BY ALL"""
+
+
 def export_lineage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last 30 runs of every job in each target's lineage."""
     tables = (read(spark, data_dir) for read in (edges, runs, targets))

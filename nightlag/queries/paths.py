@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightlag.jobs import flow_analysis
 from nightlag.plans import critical_paths
-from nightlag.plans.runs import durations
+from nightlag.plans.runs import durations, waits
 from nightlag.queries import flow_sql as sql
 from nightlag.queries import text_sql
 from nightlag.queries.inputs import edges, runs, stored_tables, targets
+from nightlag.queries.runs import JOB_WAIT_TIMES_SQL
 from nightlag.sources.scratch import pin, shared_folder
 from nightlag.sources.tables import read_table
 
@@ -84,6 +85,19 @@ DELAY_HOTSPOTS_SQL = f"""{sql.with_paths()}
     FROM report GROUP BY job, delay_seconds"""
 
 
+def critical_path_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the jobs on each critical path stood eligible but unstarted, which durations don't show."""
+    paths = critical_paths.to_targets(*_weighted_graph(spark, data_dir))
+    return critical_paths.waits_along(paths, waits(runs(spark, data_dir)))
+
+
+CRITICAL_PATH_WAITS_SQL = f"""{sql.with_paths()}
+    SELECT root_job, path_seconds, coalesce(sum(latest_wait), 0) AS latest_wait_seconds,
+           coalesce(sum(avg_wait), 0) AS usual_wait_seconds,
+           first(job ORDER BY latest_wait DESC, job) FILTER (latest_wait IS NOT NULL) AS longest_wait_job
+    FROM steps LEFT JOIN ({JOB_WAIT_TIMES_SQL}) USING (job) GROUP BY root_job, path_seconds"""
+
+
 def critical_totals_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job as a target: the length of its critical path and the parent that decides it."""
     return critical_paths.totals_of_all_jobs(edges(spark, data_dir), durations(runs(spark, data_dir)))

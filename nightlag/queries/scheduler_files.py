@@ -76,6 +76,20 @@ EXTRACT_RUN_EVENTS_SQL = f"""
     FROM {sql.lines(sql.REPORTS)} WHERE regexp_matches(line, {_EVENT})"""
 
 
+def runs_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs put together from their start and end events, which recovers the reports that have only events."""
+    return run_reports.event_runs(extract_run_events(spark, data_dir))
+
+
+RUNS_FROM_EVENTS_SQL = f"""
+    WITH events AS (FROM ({EXTRACT_RUN_EVENTS_SQL}) WHERE event_name IN ('STARTED', 'SUCCESS', 'FAILURE', 'TERMINATED'))
+    SELECT s.file_path, s.line_no, s.job, s.event_time AS start_time,
+           if(e.event_name = 'STARTED', NULL, e.event_time) AS end_time,
+           epoch(end_time - start_time) AS duration_seconds, nullif(e.event_name, 'STARTED') AS status
+    FROM events s ASOF LEFT JOIN events e ON s.file_path = e.file_path AND s.line_no < e.line_no
+    WHERE s.event_name = 'STARTED'"""
+
+
 def load_dependency_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the JSON dependency maps; a broken file gives none."""
     maps = crawl_files(spark, data_dir, flow_files.DEPENDENCY_JSON)
@@ -124,6 +138,18 @@ def load_dependency_text(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_DEPENDENCY_TEXT_SQL = f"SELECT * EXCLUDE (folder) FROM {sql.LIST_LINES}"
 
 
+def load_parent_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawls' parent maps read back, with each job's parents in the order written."""
+    return flow_files.mapped_dependencies(read_table(spark, data_dir, "flow_files"))
+
+
+LOAD_PARENT_MAPS_SQL = f"""
+    SELECT file_path, line_no, words[1][:-2] AS job, parent_no::INT AS parent_no, words[2:][parent_no] AS parent
+    FROM (SELECT *, regexp_extract_all(line, '[^{sql.SPACE}]+') AS words FROM {sql.lines("flow_files")}),
+         unnest(range((len(words) > 1)::INT, len(words))) places(parent_no)
+    WHERE file_name = 'deps_map.txt' AND words[1] LIKE '_%:'"""
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_reports")
 

@@ -1,5 +1,6 @@
 """The Spark session and the few settings that the library reads from it."""
 
+import math
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -44,6 +45,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Over how many tasks to spread this many rows: all cores at least, and a whole shuffle's at most."""
+    wanted = max(math.ceil(rows / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which the session broadcasts a table; negative if it broadcasts none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

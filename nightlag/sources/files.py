@@ -3,7 +3,7 @@
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlag.functions.text import before_suffix
@@ -57,6 +57,12 @@ def files_of_jobs(files: DataFrame, *suffixes: str) -> DataFrame:
     return files.where(named).withColumn("job", job).where(F.col("job").isNotNull())
 
 
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """A row for each ``line`` of each file instead of its body. ``line_no`` counts from 1, blank lines too."""
+    lines = files.select("*", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("line_no") + 1).drop("body")
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Deal a scanned file table out to all cores if its scan would leave some idle.
 

@@ -37,7 +37,7 @@ def batch_summaries() -> Upkeep:
 def _add_to_summaries(change: Change, arrived: DataFrame) -> None:
     """Sums simply grow. The count grows by the instruments that a batch's member list did not have."""
     members = arrived.select(*SLICE, "sec_id").where(F.col("sec_id").isNotNull()).distinct()
-    increments = arrived.select(*SLICE, F.col("num_calls").alias("total_grid_calls"), F.col("cpu_time").alias("cpu_time_seconds"))
+    increments = arrived.select(*SLICE, "num_calls", "cpu_time").toDF(*SLICE, "total_grid_calls", "cpu_time_seconds")
     if change.holds(BATCH_SUMMARY):
         members = members.subtract(with_keys_of(change.read(BATCH_MEMBERS), arrived, SLICE))
         earlier = with_keys_of(change.read(BATCH_SUMMARY), arrived, SLICE)

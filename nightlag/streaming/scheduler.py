@@ -67,12 +67,14 @@ def current_dependencies() -> Upkeep:
 
 def _replace_edges(change: Change, updated: DataFrame) -> None:
     current = pin(updated).rows
-    change.upsert(CURRENT_EDGES, definitions.named_parents(current.withColumn("parents", F.array_distinct("parents"))), keys=current)
+    edges = definitions.named_parents(current.withColumn("parents", F.array_distinct("parents")))
+    change.upsert(CURRENT_EDGES, edges, keys=current)
 
 
 def job_delays(baseline_runs: int = BASELINE_RUNS) -> Upkeep:
     """Keep each job's latest duration, baseline and delay, from a stream of runs that may repeat."""
-    return Upkeep(DELAYS, lambda runs: runs, partial(_revise_delays, count=require_count("baseline_runs", baseline_runs)))
+    require_count("baseline_runs", baseline_runs)
+    return Upkeep(DELAYS, lambda runs: runs, partial(_revise_delays, count=baseline_runs))
 
 
 def _revise_delays(change: Change, arrived: DataFrame, count: int) -> None:

@@ -81,7 +81,8 @@ def test_nights_add_up_to_one_whole_load(spark, tmp_path, caplog):
     assert [len(rows) for rows in after_second_night] == [8, 15, 1]
     assert_same_rows(results[-1].rows, REPORT)
     assert rows_of(spark.read.parquet(f"{results[-1].folder}/blocked_roots")) == [("LOOP",)]
-    assert rows_of(spark.read.parquet(f"{results[-1].folder}/unparsed_reports").select("job", "reason")) == [("X", "empty")]
+    unparsed = spark.read.parquet(f"{results[-1].folder}/unparsed_reports")
+    assert rows_of(unparsed.select("job", "reason")) == [("X", "empty")]
     assert "1 targets are on or downstream of a cycle" in caplog.text
 
     results.append(run())
@@ -133,7 +134,8 @@ def test_crawl_parse_append_and_report_feed_one_another(spark, tmp_path):
         held = ingest.append_exports(spark, location, maps, runs, logs=str(tmp_path / "no logs")).rows
         assert_same_rows(held, [(job, len(PARENTS[job]), 3, 0, sum(DURATIONS[job]), night(2)) for job in "ABCDE"])
     assert_same_rows(flow_analysis.report_stored_flows(spark, location, ["E"]).rows, REPORT)
-    assert {row.delay_seconds for row in flow_analysis.report_stored_flows(spark, location, "E", 1).rows.collect()} == {0}
+    against_itself = flow_analysis.report_stored_flows(spark, location, "E", baseline_runs=1).rows
+    assert {row.delay_seconds for row in against_itself.collect()} == {0}
 
 
 def test_a_load_reports_what_it_cannot_use(spark, tmp_path, caplog):
@@ -157,7 +159,8 @@ def test_crawled_folders_are_analysed_each_on_its_own(spark, tmp_path):
     assert lists["deps_E/deps_edges.txt"] == "B E\nD E\nA B\nC D\nX D\nA C\n"
 
     result = flow_analysis.report_folder_flows(spark, crawls, folder, str(tmp_path / "out"))
-    without_runs = [(root, job, step, 0, 0, 0, step, 0) for root, job, step in [("A", "A", 1), ("B", "A", 1), ("B", "B", 2)]]
+    steps = [("A", "A", 1), ("B", "A", 1), ("B", "B", 2)]
+    without_runs = [(root, job, step, 0, 0, 0, step, 0) for root, job, step in steps]
     assert_same_rows(result.rows, REPORT + without_runs)
     assert rows_of(spark.read.parquet(f"{result.folder}/blocked_roots")) == [("LOOP",)]
     assert csv_lines(f"{result.folder}/delay") > {"root_job,job,delay_seconds", "E,D,-20.0"}
@@ -198,7 +201,8 @@ def test_merging_runs(spark, tmp_path):
     ]
     for outcomes in (["replaced", "inserted", "kept"], ["replaced", "replaced", "kept"]):
         result = ingest.merge_run_reports(spark, location, file_table(spark, files))
-        assert_same_rows(result.rows.select(*columns, "outcome"), [(*run, outcome) for run, outcome in zip(merged, outcomes)])
+        expected = [(*run, outcome) for run, outcome in zip(merged, outcomes)]
+        assert_same_rows(result.rows.select(*columns, "outcome"), expected)
         assert_same_rows(Store(spark, location).read(ingest.RUNS).select(*columns), merged)
         assert rows_of(Store(spark, location).read(ingest.RUNS_WITHOUT_START)) == [("A", None, None, 3.0, None, None)]
 
@@ -206,24 +210,28 @@ def test_merging_runs(spark, tmp_path):
 def test_an_older_report_that_comes_late_overwrites_nothing(spark, tmp_path):
     location = str(tmp_path / "tables")
     for folder, durations, written in [("new", [10], night(8)), ("old", [1, 2], night(7))]:
-        ingest.merge_run_reports(spark, location, file_table(spark, {f"{folder}/A_runs.txt": (report_text(durations), written)}))
+        files = {f"{folder}/A_runs.txt": (report_text(durations), written)}
+        ingest.merge_run_reports(spark, location, file_table(spark, files))
     assert_same_rows(Store(spark, location).read(ingest.RUNS).select("duration_seconds"), [(10.0,), (2.0,)])
 
 
 def test_runs_without_a_duration_use_places_in_the_baseline(spark, tmp_path):
-    rows = [("A", night(n), night(n, s), float(s)) for n, s in enumerate(DURATIONS["A"])] + [("A", night(3)), ("A", None, None, 1.0)]
+    rows = [("A", night(n), night(n, s), float(s)) for n, s in enumerate(DURATIONS["A"])]
+    rows += [("A", night(3)), ("A", None, None, 1.0)]
     rows += [("B", night(0), None, -4.0), ("B", night(1)), ("B", night(1)), ("B", night(2)), ("C",)]
     runs = table(spark, tables.RUNS, rows)
     result = flow_analysis.write_runtime_tables(runs, str(tmp_path), baseline_runs=3)
     assert_same_rows(result.rows, [("A", 115.0, 130.0, 15.0), ("B", None, -4.0, None), ("C", None, None, None)])
     assert csv_lines(f"{result.folder}/baseline") == {"job,baseline_duration", "A,115.0", "B,", "C,"}
-    assert rows_of(run_history.last_runs(runs)) == [("A", None, night(3), None), ("B", None, night(2), None), ("C", None, None, None)]
+    last_starts = {"A": night(3), "B": night(2), "C": None}
+    assert rows_of(run_history.last_runs(runs)) == [(job, None, start, None) for job, start in last_starts.items()]
     assert ("A", 130.0, night(3), night(2, 130)) in rows_of(run_history.latest_known_values(runs))
 
 
 def test_exports_of_the_stored_graph(spark, tmp_path):
     edges = table(spark, tables.EDGES, [(job, parent) for job in PARENTS for parent in PARENTS[job]] * 2)
-    runs = table(spark, tables.RUNS, [(job, night(n), None, s) for job in DURATIONS for n, s in enumerate(DURATIONS[job])])
+    history = [(job, night(n), None, s) for job in DURATIONS for n, s in enumerate(DURATIONS[job])]
+    runs = table(spark, tables.RUNS, history)
 
     lines = "".join(text_files(spark, exports.export_parent_map(edges, str(tmp_path)).folder).values()).splitlines()
     assert {job: parents for line in lines for job, parents in json.loads(line).items()} == PARENTS | {"X": []}
@@ -232,12 +240,14 @@ def test_exports_of_the_stored_graph(spark, tmp_path):
     assert sorted("".join(text_files(spark, paths).values()).splitlines()) == ["E\t970.0\tA > B > E", "Z\t0.0\tZ"]
 
     exported = exports.export_lineage_runs(edges, runs, ["B"], str(tmp_path), count=1)
-    assert_same_rows(spark.read.parquet(exported.folder).select("job", "duration_seconds"), [("A", 130.0), ("B", 800.0)])
+    written = spark.read.parquet(exported.folder)
+    assert_same_rows(written.select("job", "duration_seconds"), [("A", 130.0), ("B", 800.0)])
 
 
 def test_the_command_line(spark, tmp_path, capsys):
     folder = write_files(tmp_path / "in", definition_files() | report_files("export") | {"targets": "E\n"})
-    arguments = ["nightly-flows", "--exports", folder, "--tables", str(tmp_path / "tables"), "--targets", f"@{folder}/targets"]
+    arguments = ["nightly-flows", "--exports", folder, "--tables", str(tmp_path / "tables")]
+    arguments += ["--targets", f"@{folder}/targets"]
     assert main(arguments) == 0
     assert_same_rows(spark.read.parquet(f"{capsys.readouterr().out.strip()}/flow_report"), REPORT)
     assert main([*arguments, "--baseline-runs", "0"]) == 1

@@ -15,7 +15,7 @@ from nightlag.plans import batches, charts, regression
 from nightlag.sources.csv import INSTRUMENT_CSV, read_csv
 from nightlag.sources.store import Store
 from nightlag.sources.tables import MEASUREMENTS
-from tests.support import assert_same_rows, rows_of, settings, stopping_before_publishing, table
+from tests.support import assert_same_rows, rows_of, stopping_before_publishing, table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
 
@@ -87,8 +87,7 @@ def test_the_sorted_export_reads_back_exactly(spark, tmp_path):
     names = [None, " padded ", 'say "x", y', "back\\slash", "日次", "#1", "Z", "a"]
     choices = ([MONDAY, TUESDAY, None], names, names, [None, 0, 2**40], [None, -1.0, 1e-7, 0.1, 12345678.9])
     rows = [tuple(map(chance.choice, choices)) for _ in range(400)] + [(None,) * 5] * 3
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        result = history.export_sorted(spark, table(spark, MEASUREMENTS, rows), str(tmp_path))
+    result = history.export_sorted(spark, table(spark, MEASUREMENTS, rows), str(tmp_path))
 
     rows.sort(key=lambda row: [(row[place] is None, row[place]) for place in (2, 0, 1, 3, 4)])
     assert rows_of(result.rows) == [(number, *row) for number, row in enumerate(rows, start=1)]

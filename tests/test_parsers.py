@@ -1,4 +1,7 @@
-"""The parsers of definitions, reports, uploads and crawl files. All text here is made up, and much is damaged on purpose."""
+"""The parsers of definitions, reports, uploads and crawl files.
+
+All text here is made up for the tests, and much of it is damaged on purpose.
+"""
 
 from datetime import date, datetime
 
@@ -125,7 +128,8 @@ def test_dependency_maps_are_whole_or_unreadable(spark, tmp_path):
     files["none/deps.json"] = "{ }"
     files["long/deps.json"] = "{" + ",".join(f'"J{number}": ["long"]' for number in range(30_000)) + "}"
     result = loading.load_dependency_maps(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
-    expected = [("B", 1, " a"), ("B", 2, " a"), ('É"', 1, "x"), *((f"J{number}", 1, "long") for number in range(30_000))]
+    expected = [("B", 1, " a"), ("B", 2, " a"), ('É"', 1, "x")]
+    expected += [(f"J{number}", 1, "long") for number in range(30_000)]
     assert_same_rows(result.rows.drop("file_path"), expected)
     unreadable = spark.read.parquet(f"{result.folder}/unreadable_files").select("file_path")
     assert_same_rows(unreadable, [(path,) for path in files if path.startswith("broken")])

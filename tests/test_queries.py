@@ -1,10 +1,9 @@
 """Every query against its SQL statement or its stated error, and the shape of its plan."""
 
-import importlib
 import inspect
 import math
-import pkgutil
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-import nightlag.queries
-from nightlag.queries import batches, diagnostics, grid_sql, runs, scheduler_files, slow_trades
+from nightlag.plans import measurements
+from nightlag.queries import batches, catalog, diagnostics, grid_sql, runs, scheduler_files, slow_trades
 from nightlag.session import MAX_GROUP_ROWS
 from nightlag.sources.tables import FILES, SCHEMAS, table_path
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, physical_plan, rows_of, settings, sql_rows
@@ -23,17 +22,15 @@ NEVER_NULL = {"job", "parent", "root_job"}
 
 
 def stated_queries(*modules):
+    """The queries that have a SQL statement, in some modules or in all."""
     return [
-        pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-        for module in modules
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+        pytest.param(query, statement, id=name)
+        for name, query in catalog().items()
+        if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+        if not modules or inspect.getmodule(query) in modules
     ]
 
 
-ALL_MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(nightlag.queries.__path__, "nightlag.queries.")]
-
-
 @pytest.fixture(scope="module")
 def odd_tables(tmp_path_factory):
     """The smallest tables with more rows mixed in: repeats of their own rows, some with values blanked out."""
@@ -52,7 +49,7 @@ def odd_tables(tmp_path_factory):
 def slices():
     """The measurements of each slice."""
     grouped = {}
-    for row in sql_rows(f"FROM {grid_sql.SLICED}", data_dir("sf0.01"), ["eod_date", "phase", "sec_id", "num_calls", "cpu_time"]):
+    for row in sql_rows(f"FROM {grid_sql.SLICED}", data_dir("sf0.01"), measurements.COLUMNS):
         grouped.setdefault(row[:2], []).append(row)
     return grouped
 
@@ -61,7 +58,7 @@ def known(rows, place):
     return sorted(row[place] for row in rows if row[place] is not None)
 
 
-@pytest.mark.parametrize(("query", "statement"), stated_queries(*ALL_MODULES))
+@pytest.mark.parametrize(("query", "statement"), stated_queries())
 def test_query_matches_its_sql(spark, odd_tables, query, statement):
     result = query(spark, odd_tables)
     assert_matches_sql(result, statement, odd_tables)
@@ -109,7 +106,7 @@ def test_the_estimated_summary_is_exact_for_batches_of_this_size(spark, odd_tabl
 def test_runs_in_columns_print_back_to_their_lines(spark):
     histories = "SELECT file_path, body FROM run_reports WHERE ends_with(file_name, '_run_history.txt')"
     files = sql_rows(histories, data_dir("sf0.01"), ["file_path", "body"])
-    lines = [(path, line.rpartition("/")[0]) for path, body in files for line in body.splitlines() if line[:1].isdigit()]
+    lines = [(path, line) for path, body in files for line in re.findall(r"(?m)^(\d.*)/\d+$", body)]
     printed = [
         (run.file_path, f"{run.start_time:%m/%d/%Y %T}  {run.end_time:%m/%d/%Y %T}  {run.status[:2]}  {run.run_id}")
         for run in scheduler_files.parse_native_run_layouts(spark, data_dir("sf0.01")).collect()
@@ -121,7 +118,8 @@ def test_runs_in_columns_print_back_to_their_lines(spark):
 def test_filters_and_columns_reach_the_scan(spark):
     plan = physical_plan(slow_trades.slice_quantiles(spark, data_dir("sf0.001")))
     assert "IsNotNull(phase)" in plan and "sec_id" not in plan
-    assert "StringEndsWith(file_name,_def.txt)" in physical_plan(scheduler_files.extract_parents(spark, data_dir("sf0.001")))
+    plan = physical_plan(scheduler_files.extract_parents(spark, data_dir("sf0.001")))
+    assert "StringEndsWith(file_name,_def.txt)" in plan
 
 
 def test_the_newest_runs_are_picked_before_the_shuffle(spark):

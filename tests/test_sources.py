@@ -39,7 +39,7 @@ def test_a_missing_folder(spark, tmp_path):
 
 def test_written_text_files_read_back_even_when_split(spark, tmp_path, as_if_large):
     lengths = {"long #+%=": 200, "short": 3}
-    lines = [(folder, "list.txt", number, f"é {number}") for folder, count in lengths.items() for number in range(count)]
+    lines = [(folder, "list.txt", n, f"é {n}") for folder, count in lengths.items() for n in range(count)]
     rows = table(spark, "folder string, file_name string, line_order int, line string", reversed(lines))
     write_text_files(rows, str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/folder=short/*/part-*"))) == 1

@@ -78,7 +78,8 @@ def test_shuffled_deliveries_with_stops(spark, tmp_path, kind):
 
 def test_a_late_summary_withdraws_an_alert(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "alerts")
-    feed = [(date(2025, 1, day), phase, 1, cpu, 1) for phase in "AB" for day, cpu in enumerate([10] * 4 + [50], start=2)]
+    spiking = {2: 10, 3: 10, 4: 10, 5: 10, 6: 50}
+    feed = [(date(2025, 1, day), phase, 1, cpu, 1) for phase in "AB" for day, cpu in spiking.items()]
     assert_same_rows(inbox.deliver(feed).select("phase"), [("A",), ("B",)])
     assert rows_of(inbox.deliver([(date(2025, 1, 1), "A", 1, 90.0, 1)]).select("phase")) == [("B",)]
     assert rows_of(inbox.deliver([]).select("phase")) == [("B",)]
@@ -87,7 +88,8 @@ def test_a_late_summary_withdraws_an_alert(spark, tmp_path):
 def test_late_peers_turn_the_verdict_on_other_instruments(spark, tmp_path, any_size):
     inbox, day = Inbox(spark, tmp_path, "trades"), datetime(2025, 1, 6)
     peers = [(day, "A", f"S{number}", 10, 5.0) for number in range(20)]
-    assert rows_of(inbox.deliver([*peers, (day, "A", None, 1, 70.0), (day, "A", "next", 20, 300.0)]).select("sec_id")) == [(None,)]
+    dear = [(day, "A", None, 1, 70.0), (day, "A", "next", 20, 300.0)]
+    assert rows_of(inbox.deliver(peers + dear).select("sec_id")) == [(None,)]
     dearer = [(day, "A", "basket", 30, 80.0)] * 70
     assert rows_of(inbox.deliver(dearer).select("sec_id", "slow_score")) == [("next", 45)]
 
@@ -112,7 +114,9 @@ def test_reports_in_a_folder_complete_unfinished_runs(spark, tmp_path):
         return rows_of(upkeep.catch_up(stream, location).select("duration_seconds", "file_path"))
 
     started = "Start Time: 2025-01-02 01:00:00\n"
-    assert deliver({"1/A_runs.txt": f"{started}\nStart Time: -----", "1/B_runs.txt": "no job"}) == [(None, "1/A_runs.txt")]
+    first = {"1/A_runs.txt": f"{started}\nStart Time: -----", "1/B_runs.txt": "no job"}
+    assert deliver(first) == [(None, "1/A_runs.txt")]
     assert deliver({"2/A_runs.txt": f"{started}End Time: 2025-01-02 01:01:00"}) == [(60.0, "2/A_runs.txt")]
-    assert rows_of(Store(spark, location).read(scheduler.RUNS_WITHOUT_START).select("job", "run_no")) == [("A", 2)]
-    assert rows_of(Store(spark, location).read(scheduler.UNPARSED_REPORTS).select("job", "reason")) == [("B", "no_start")]
+    stored = Store(spark, location)
+    assert rows_of(stored.read(scheduler.RUNS_WITHOUT_START).select("job", "run_no")) == [("A", 2)]
+    assert rows_of(stored.read(scheduler.UNPARSED_REPORTS).select("job", "reason")) == [("B", "no_start")]
