@@ -92,16 +92,24 @@ def join_salted(rows: DataFrame, other: DataFrame, groups: Groups, how: str = "i
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Written, on: Sequence[str] | Groups, how: str = "inner"
 ) -> DataFrame:
-    """Join a large, skewed table to one with few rows per key.
+    """Join a large, skewed table to one with few rows per key, which is written out and measured.
 
-    The lookup is written out and measured. If it is small it is broadcast; otherwise the join is
-    salted. ``on`` names the keys, or gives the groups of ``rows`` if their sizes are known already.
+    A small lookup is broadcast. Of a large one, only the part for the heavy keys is, so that their rows
+    are never shuffled; that reads ``rows`` more than once. For rows that are costly to compute, give
+    their groups as ``on`` instead of the keys, and the join is salted instead.
     """
     written = lookup if isinstance(lookup, Written) else pin(lookup)
-    measured = isinstance(on, Groups)
+    keys = list(on.keys if isinstance(on, Groups) else on)
     if written.fits_broadcast:
-        return rows.join(F.broadcast(written.rows), list(on.keys if measured else on), how)
-    return join_salted(rows, written.rows, on if measured else Groups.measure(rows, on), how)
+        return rows.join(F.broadcast(written.rows), keys, how)
+    if isinstance(on, Groups):
+        return join_salted(rows, written.rows, on, how)
+    groups = Groups.measure(rows, keys)
+    of_heavy_keys = None if groups.heavy is None else pin(written.rows.where(groups.heavy))
+    if of_heavy_keys is None or not of_heavy_keys.fits_broadcast:
+        return join_salted(rows, written.rows, groups, how)
+    heavy = rows.where(groups.heavy).join(F.broadcast(of_heavy_keys.rows), keys, how)
+    return rows.where(~groups.heavy).join(written.rows, keys, how).unionByName(heavy)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,8 @@
 Repeated edges and repeated targets never add rows, and cycles end a traversal rather than hang it.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,18 +128,15 @@ def merge(stored: DataFrame, defined: DataFrame) -> DataFrame:
 
 def drift(stored: DataFrame, files: DataFrame) -> DataFrame:
     """The edges that a job's newest definition has ``added`` or ``removed`` against the stored ones."""
-    current = pin(definitions.newest(definitions.parse(files)).select("job", "parents")).rows
-    return (
-        _presence({"stored": stored, "defined": definitions.edges(current)}, EDGE)
-        .where(F.col("stored") != F.col("defined"))
-        .join(current, "job", "left_semi")
-        .select(*EDGE, F.when(F.col("defined"), "added").otherwise("removed").alias("drift"))
-    )
+    current = pin(definitions.newest(definitions.parse(files)).select("job", "parents"))
+    found = _presence({"stored": stored, "defined": definitions.edges(current.rows)}, EDGE)
+    differing = found.where(F.col("stored") != F.col("defined"))
+    of_defined_jobs = join_lookup(differing, current, ["job"], "left_semi")
+    return of_defined_jobs.select(*EDGE, F.when(F.col("defined"), "added").otherwise("removed").alias("drift"))
 
 
 def _presence(tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
     """Each key of any of the tables, with a boolean column for each table that tells if it has the key."""
-    first, *others = (rows.select(*keys, F.lit(name).alias("found_in")) for name, rows in tables.items())
-    for other in others:
-        first = first.unionByName(other)
-    return first.groupBy(*keys).agg(*(F.bool_or(F.col("found_in") == name).alias(name) for name in tables))
+    mentions = (rows.select(*keys, F.lit(name).alias("found_in")) for name, rows in tables.items())
+    flags = (F.bool_or(F.col("found_in") == name).alias(name) for name in tables)
+    return reduce(DataFrame.unionByName, mentions).groupBy(*keys).agg(*flags)

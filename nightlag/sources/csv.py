@@ -92,12 +92,9 @@ def parse_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
 
 def split_csv_files(files: DataFrame) -> DataFrame:
     """Each file's ``header`` fields, null for an empty file, and the non-empty ``lines`` after them."""
-    lines = F.array_remove(F.split("body", r"\r?\n"), "")
-    return files.select("file_path", lines.alias("lines")).select(
-        "file_path",
-        csv_fields(F.get("lines", 0)).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("lines"),
-    )
+    first_line = non_empty(F.regexp_extract("body", r"(?d)\A(?:\r?\n)*+(.*?)(?:\r?\n|\z)", 1))
+    lines = F.slice(F.array_remove(F.split("body", r"\r?\n"), ""), 2, F.octet_length("body"))
+    return files.select("file_path", csv_fields(first_line).alias("header"), lines.alias("lines"))
 
 
 def place_in_header(names: Sequence[str]) -> Column:

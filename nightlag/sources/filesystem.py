@@ -1,6 +1,8 @@
 """The few file operations that Spark's DataFrame API lacks, through the session's Hadoop file systems."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -79,10 +81,22 @@ def new_folder(parent: str, label: str) -> str:
     return f"{str(parent).rstrip('/')}/{label}_{datetime.now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent`` that is removed again when the application ends."""
     path = new_folder(parent, "temporary")
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` that is removed again when the block ends."""
+    path = new_folder(parent, "temporary")
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

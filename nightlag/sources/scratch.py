@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -14,6 +17,8 @@ from nightlag.sources import filesystem
 # Parquet can pack very many rows into few bytes, so a broadcast is bounded in rows as well.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_scoped_folder: ContextVar[str] = ContextVar("scoped_folder")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -47,12 +52,24 @@ def pin(rows: DataFrame, mark: Column | None = None) -> Written:
     Unlike a checkpoint, the written table tells the optimizer its true size and can be read by column.
     """
     spark = rows.sparkSession
-    return write_table(rows, f"{_temporary_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}", mark)
+    folder = _scoped_folder.get(None) or _lasting_folder(spark, shared_folder(spark))
+    return write_table(rows, f"{folder}/{uuid.uuid4().hex}", mark)
+
+
+@contextmanager
+def short_lived_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove what is pinned within the block when the block ends, for applications that run on and on."""
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
 
 
 @lru_cache(maxsize=8)
-def _temporary_folder(spark: SparkSession, parent: str) -> str:
-    return filesystem.temporary_folder(spark, parent)
+def _lasting_folder(spark: SparkSession, parent: str) -> str:
+    return filesystem.folder_until_exit(spark, parent)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from nightlag.sources.tables import conform, empty_table
 # Every upsert lays a layer over a table. With more layers than this, it is rewritten as one.
 MAX_LAYERS = 8
 
+# Every append adds a folder. This many of them are gathered into one, which is then left alone.
+APPENDS_PER_FOLDER = 64
+
 
 @dataclass(frozen=True)
 class Table:
@@ -90,7 +93,11 @@ class Change(Version):
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows by column name, with null for absent columns, creating the table if need be."""
         folder, written = self._write(table, rows)
-        self.layers.setdefault(table.name, [_layer([])])[-1]["rows"].append(folder)
+        folders = self.layers.setdefault(table.name, [_layer([])])[-1]["rows"]
+        folders.append(folder)
+        recent = folders[1:][-APPENDS_PER_FOLDER:]
+        if len(recent) == APPENDS_PER_FOLDER and not any("_gathered_" in name for name in recent):
+            folders[-APPENDS_PER_FOLDER:] = [self._write(table, self._scan(table, recent), "gathered")[0]]
         return written
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
@@ -107,14 +114,14 @@ class Change(Version):
         if not self.holds(table):
             return self.replace(table, rows)
         folder, written = self._write(table, rows)
-        key_folder = folder if keys is None else self._write(table, keys.select(*table.keys).distinct())[0]
+        key_folder = folder if keys is None else self._write(table, keys.select(*table.keys).distinct(), "keys")[0]
         self.layers[table.name].append(_layer([folder], [key_folder]))
         if len(self.layers[table.name]) > MAX_LAYERS:
             self.replace(table, self.read(table))
         return written
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, Written]:
-        folder = filesystem.new_folder(table.name, f"v{self.number:08d}")
+    def _write(self, table: Table, rows: DataFrame, kind: str = "rows") -> tuple[str, Written]:
+        folder = filesystem.new_folder(table.name, f"v{self.number:08d}_{kind}")
         return folder, write_table(conform(rows, table.schema), f"{self.location}/{folder}")
 
 
@@ -130,6 +137,7 @@ class Store:
             raise ValueError("a table location is required")
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._newest_seen = 0
 
     def current(self) -> Version:
         """The newest published version."""
@@ -145,8 +153,7 @@ class Store:
         listing = self._newest_listing()
         listing["number"] += 1
         yield Change(self.spark, self.location, listing)
-        path = f"{self.location}/_versions/{listing['number']:08d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(listing, indent=1))
+        filesystem.publish_text(self.spark, self._listing_path(listing["number"]), json.dumps(listing, indent=1))
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that only older versions or stopped jobs refer to, for a retention job."""
@@ -155,9 +162,16 @@ class Store:
         names = filesystem.names_in(self.spark, f"{self.location}/{table.name}")
         return [f"{self.location}/{table.name}/{name}" for name in names if f"{table.name}/{name}" not in used]
 
+    def _listing_path(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:08d}.json"
+
     def _newest_listing(self) -> dict[str, Any]:
-        folder = f"{self.location}/_versions"
-        published = [name for name in filesystem.names_in(self.spark, folder) if name.endswith(".json")]
-        if not published:
+        if not self._newest_seen:
+            names = filesystem.names_in(self.spark, f"{self.location}/_versions")
+            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+            self._newest_seen = max(numbers, default=0)
+        while filesystem.exists(self.spark, self._listing_path(self._newest_seen + 1)):
+            self._newest_seen += 1
+        if not self._newest_seen:
             return {"number": 0, "notes": {}, "layers": {}}
-        return json.loads(filesystem.read_text(self.spark, f"{folder}/{published[-1]}"))
+        return json.loads(filesystem.read_text(self.spark, self._listing_path(self._newest_seen)))

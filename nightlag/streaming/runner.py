@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nightlag.sources import filesystem
+from nightlag.sources.scratch import short_lived_pins
 from nightlag.sources.store import Change, Store, Table
 
 _LAST_BATCH = "stream.last_batch"
@@ -37,7 +38,7 @@ class Upkeep:
                 # Stateful operators save their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.change() as change:
+            with short_lived_pins(store.spark), store.change() as change:
                 self.apply(change, batch)
                 change.notes[_LAST_BATCH] = number
 

@@ -15,7 +15,7 @@ from nightlag.operators.quantiles import Quantile, estimated_quantiles, exact_qu
 from nightlag.operators.rolling import RollingNames, with_zscores
 from nightlag.operators.skew import Groups, join_lookup, with_keys_of
 from nightlag.session import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, rows_of, settings, table
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, table
 
 SCHEMA = "key string, step int, value double"
 SHARES = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "greatest": 1.0}
@@ -135,6 +135,16 @@ def test_lookup_join_gives_the_rows_of_a_plain_join(spark, skewed, any_size, how
     assert_same_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_of_a_large_lookup_only_the_heavy_keys_are_broadcast(spark, skewed, how):
+    notes = [("hot", 1), ("a", 2), (None, 3), *((f"other {number}", number) for number in range(5000))]
+    lookup = table(spark, "key string, note int", notes)
+    with settings(spark, {MAX_GROUP_ROWS: 25, "spark.sql.autoBroadcastJoinThreshold": "4KB"}):
+        joined = join_lookup(skewed, lookup, ["key"], how)
+        assert all(kind in physical_plan(joined) for kind in ("BroadcastHashJoin", "SortMergeJoin"))
+        assert_same_rows(joined, skewed.join(lookup, "key", how))
+
+
 def test_matching_keys_treat_null_as_a_value(spark, skewed, any_size):
     wanted = table(spark, "key string", [(None,), (None,), ("a",)])
     assert_same_rows(with_keys_of(skewed, wanted, ["key"]), [row for row in skewed_rows() if row[0] in (None, "a")])

@@ -9,9 +9,9 @@ import pytest
 
 from nightlag.jobs.loading import load_logs
 from nightlag.session import broadcast_bytes, run_together
-from nightlag.sources import store
+from nightlag.sources import filesystem, store
 from nightlag.sources.files import read_files
-from nightlag.sources.scratch import pin, shared_folder
+from nightlag.sources.scratch import pin, shared_folder, short_lived_pins
 from nightlag.sources.sinks import write_text_files
 from nightlag.sources.store import Store, Table
 from tests.support import assert_same_rows, rows_of, settings, table, write_files
@@ -56,6 +56,15 @@ def test_pinned_rows_lie_in_the_shared_folder_and_know_their_size(spark):
     assert few.path.startswith(shared_folder(spark))
 
 
+def test_short_lived_pins_are_removed_and_no_others(spark):
+    lasting = pin(spark.range(1))
+    with short_lived_pins(spark):
+        (brief,) = run_together(spark, lambda: pin(spark.range(1)))
+        assert brief.rows.count() == 1
+    assert not filesystem.exists(spark, brief.path)
+    assert lasting.rows.count() == pin(spark.range(1)).rows.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -92,6 +101,16 @@ def test_upserts_deletes_and_appends_through_a_rewrite(spark, tmp_path, monkeypa
     assert unused and not unused & {Path(file).parent.name for file in tables.read(NOTES).inputFiles()}
 
 
+def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "APPENDS_PER_FOLDER", 3)
+    for value in range(8):
+        with Store(spark, str(tmp_path)).change() as change:
+            change.append(NOTES, table(spark, NOTES.schema, [("a", value)]))
+    stored = Store(spark, str(tmp_path)).read(NOTES)
+    assert_same_rows(stored, [("a", value) for value in range(8)])
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 4
+
+
 def test_of_two_changes_at_once_only_the_first_is_published(spark, tmp_path):
     tables = Store(spark, str(tmp_path))
     with pytest.raises(FileExistsError), tables.change() as slower:
