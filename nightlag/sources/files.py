@@ -18,6 +18,9 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 # How ``sinks.write_text_files`` lays out one part of the file ``<folder>/<file_name>``.
 _WRITTEN_PART = r"/folder=([^/]*)/file_name=([^/]*)/part-[^/]*$"
 
+# The table into which it packs the lines of very many files instead.
+PACKED_FILES = "packed_files"
+
 
 def read_files(spark: SparkSession, source: Files | None, *, optional: bool = False) -> DataFrame:
     """The file table of everything under a path, at any depth; a file table is returned as it is.
@@ -31,6 +34,8 @@ def read_files(spark: SparkSession, source: Files | None, *, optional: bool = Fa
         return empty_table(spark, FILES)
     path = str(source or "")
     filesystem.require(spark, path, "input file or folder")
+    if filesystem.exists(spark, f"{path}/{PACKED_FILES}"):
+        return _unpacked(spark.read.parquet(f"{path}/{PACKED_FILES}"))
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("length")
     listed = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
     if found.count() < len(listed):
@@ -99,6 +104,14 @@ def _with_parts_joined(found: DataFrame) -> DataFrame:
     return found.where(~path.rlike(_WRITTEN_PART)).union(joined)
 
 
+def _unpacked(lines: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_order", "line")))["line"]
+    return lines.groupBy(F.concat_ws("/", "folder", "file_name").alias("file_path"), "folder", "file_name").agg(
+        F.max("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("body"),
+    )
+
+
 def _as_file_table(found: DataFrame, root: str) -> DataFrame:
     path = F.col("path")
     below_root = F.substring(path, len(root.rstrip("/")) + 2, F.length(path))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.operators.skew import Groups
-from nightlag.session import shuffle_partitions
+from nightlag.session import MAX_TEXT_FILES, max_text_files, shuffle_partitions
+from nightlag.sources.files import PACKED_FILES
 from nightlag.sources.scratch import Written, write_table
 
 _log = logging.getLogger(__name__)
@@ -33,8 +34,16 @@ def write_text_files(lines: DataFrame, path: str) -> None:
     Each becomes ``folder=<folder>/file_name=<file_name>/part-*.txt``, which ``files.read_files`` knows
     by its folder and name again. A file has one part unless it is too long for one task; its parts
     then hold its lines in the order of their names.
+
+    More files than ``spark.nightlag.maxTextFiles`` would swamp a file system. The same lines are then
+    written as the Parquet table ``packed_files``, which ``read_files`` reads as those files.
     """
     file = ["folder", "file_name"]
+    count = lines.select(*file).distinct().count()
+    if count > max_text_files(lines.sparkSession):
+        _log.warning("%d text files are more than %s, so they are packed into one table", count, MAX_TEXT_FILES)
+        lines.select(*file, "line_order", "line").write.parquet(f"{path}/{PACKED_FILES}")
+        return
     too_long = Groups.measure(lines, file).heavy
     cuts = file if too_long is None else [*file, F.when(too_long, F.col("line_order"))]
     (

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from nightlag.jobs.loading import load_logs
-from nightlag.session import broadcast_bytes, run_together
+from nightlag.session import MAX_TEXT_FILES, broadcast_bytes, run_together
 from nightlag.sources import filesystem, store
 from nightlag.sources.files import read_files
 from nightlag.sources.scratch import pin, shared_folder, short_lived_pins
@@ -37,13 +37,15 @@ def test_a_missing_folder(spark, tmp_path):
     assert load_logs(spark, str(tmp_path / "absent")).count() == load_logs(spark, str(tmp_path)).count() == 0
 
 
-def test_written_text_files_read_back_even_when_split(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("packed", [False, True])
+def test_written_text_files_read_back_whether_split_or_packed(spark, tmp_path, as_if_large, packed):
     lengths = {"long #+%=": 200, "short": 3}
     lines = [(folder, "list.txt", n, f"é {n}") for folder, count in lengths.items() for n in range(count)]
     rows = table(spark, "folder string, file_name string, line_order int, line string", reversed(lines))
-    write_text_files(rows, str(tmp_path / "out"))
-    assert len(list(tmp_path.glob("out/folder=short/*/part-*"))) == 1
-    assert len(list(tmp_path.glob("out/folder=long*/*/part-*"))) > 1
+    with settings(spark, {MAX_TEXT_FILES: 1 if packed else 2}):
+        write_text_files(rows, str(tmp_path / "out"))
+    short, long = (len(list(tmp_path.glob(f"out/folder={name}*/*/part-*"))) for name in ("short", "long"))
+    assert (short, long > 1) == ((0, False) if packed else (1, True))
     expected = [(f"{name}/list.txt", "".join(f"é {n}\n" for n in range(count))) for name, count in lengths.items()]
     assert_same_rows(read_files(spark, str(tmp_path / "out")).select("file_path", "body"), expected)
 
