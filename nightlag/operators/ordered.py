@@ -16,7 +16,7 @@ from nightlag.session import max_group_rows
 from nightlag.sources.scratch import checkpoint
 
 # Blocks are much smaller than a task's share of rows, so that hashing deals them out evenly.
-_BLOCKS_PER_GROUP_LIMIT = 32
+_BLOCKS_PER_GROUP_LIMIT = 500
 
 
 def ascending(*names: str) -> list[Column]:

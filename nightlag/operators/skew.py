@@ -6,15 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightlag.session import max_group_rows, tasks_for
+from nightlag.session import max_group_rows, shuffle_partitions, tasks_for
 from nightlag.sources.scratch import Written, pin
 
 # At most this many heavy groups are singled out, which bounds every table with a row for each.
 MAX_HEAVY_GROUPS = 10_000
 
-# A group at the size limit leaves this many rows in the sample. One of twice the size is then ten
-# standard deviations away from being overlooked.
-_SAMPLED_AT_LIMIT = 200
+# A group below the size limit is still heavy if it would hold up its stage: if it has this part of the
+# limit, and this part of the rows that an average task of a shuffle gets.
+_PART_OF_LIMIT = 0.1
+_PART_OF_TASK = 0.5
+
+# The smallest group that can be heavy leaves this many rows in the sample. One of twice its size is
+# then ten standard deviations away from being overlooked.
+_SAMPLED_ROWS = 200
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,29 +53,37 @@ class Groups:
         """Like ``measure``, for several groupings of the same rows in the same scan."""
         spark = rows.sparkSession
         limit = max_group_rows(spark)
-        fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
         fingerprints = ["xxhash64(`" + "`, `".join(keys) + "`)" for keys in groupings]
-        largest = (
-            rows.sample(fraction=fraction, seed=1)
-            .select(F.posexplode(F.array(*map(F.expr, fingerprints))).alias("grouping", "fingerprint"))
-            .groupBy("grouping", "fingerprint")
-            .agg((F.count("*") / fraction).alias("size"))
-            .where(F.col("size") > limit)
-            .orderBy(F.desc("size"))
-            .take(MAX_HEAVY_GROUPS)
-        )
-        complete = len(largest) < MAX_HEAVY_GROUPS
+        whole, *largest = _largest_groups(rows, ["0L", *fingerprints], _PART_OF_LIMIT * limit)
+        bar = min(limit, _PART_OF_TASK * sum(whole.values()) / shuffle_partitions(spark))
+        heavy = [{key: size for key, size in sizes.items() if size > bar} for sizes in largest]
+        complete = sum(map(len, heavy)) < MAX_HEAVY_GROUPS
         if not complete and len(groupings) > 1:
             return [cls.measure(rows, keys) for keys in groupings]
 
-        def describe(grouping: int, keys: Sequence[str]) -> "Groups":
-            sizes = {group.fingerprint: group.size for group in largest if group.grouping == grouping}
+        def describe(keys: Sequence[str], fingerprint: str, sizes: dict[int, float]) -> "Groups":
             if not sizes:
                 return cls(tuple(keys))
-            heavy = F.expr(f"{fingerprints[grouping]} IN ({', '.join(f'{key}L' for key in sizes)})")
-            return cls(tuple(keys), heavy, tasks_for(spark, sum(sizes.values())), complete)
-
-        return [describe(grouping, keys) for grouping, keys in enumerate(groupings)]
+            member = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in sizes)})")
+            pieces = tasks_for(spark, sum((sizes if complete else whole).values()))
+            return cls(tuple(keys), member, pieces, complete)
+
+        return list(map(describe, groupings, fingerprints, heavy))
+
+
+def _largest_groups(rows: DataFrame, fingerprints: Sequence[str], above: float) -> list[dict[int, float]]:
+    """For each SQL expression, the estimated sizes of its most frequent values; a bounded number in all."""
+    fraction = min(1.0, _SAMPLED_ROWS / above)
+    found = (
+        rows.sample(fraction=fraction, seed=1)
+        .select(F.posexplode(F.array(*map(F.expr, fingerprints))).alias("grouping", "key"))
+        .groupBy("grouping", "key")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > above)
+        .orderBy(F.desc("size"), "grouping")
+        .take(MAX_HEAVY_GROUPS + 1)
+    )
+    return [{row.key: row.size for row in found if row.grouping == place} for place in range(len(fingerprints))]
 
 
 def join_salted(rows: DataFrame, other: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:

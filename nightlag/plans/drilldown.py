@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightlag.functions.numbers import ratio, steady_sum
 from nightlag.plans.measurements import DATABASE, DUMP, SLICE, as_measurements, in_slices, slices_without
+from nightlag.sources import filesystem
 from nightlag.sources.database import Database, narrow_to_slices
 from nightlag.sources.scratch import Written, pin
 from nightlag.sources.tables import MEASUREMENTS, empty_table
@@ -30,7 +31,10 @@ def open_measurements(spark: SparkSession, source: MeasurementSource, *, repeata
     if isinstance(source, Database):
         rows = as_measurements(source.read(spark))
         return pin(rows).rows if repeatable else rows
-    return as_measurements(source if isinstance(source, DataFrame) else spark.read.parquet(source))
+    if isinstance(source, DataFrame):
+        return as_measurements(source)
+    filesystem.require(spark, source, "measurement table")
+    return as_measurements(spark.read.parquet(source))
 
 
 def fetch_slices(slices: Written, primary: MeasurementSource | None, dump: DataFrame | None) -> DataFrame:
@@ -54,7 +58,7 @@ def _fetch_primary(slices: Written, source: MeasurementSource | None) -> DataFra
             if isinstance(source, Database):
                 rows = narrow_to_slices(rows, slices)
             return pin(in_slices(rows, slices, DATABASE)).rows
-        except (PySparkException, Py4JJavaError) as error:
+        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
             _log.warning("the primary source cannot be read, so only the dump is used: %s", error)
     return empty_table(spark, f"{MEASUREMENTS}, origin string")
 

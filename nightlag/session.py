@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 # Groups with more rows than this setting allows are spread over several tasks.
 MAX_GROUP_ROWS = "spark.nightlag.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 # A job that would write more separate text files than this setting allows packs them into a table.
 MAX_TEXT_FILES = "spark.nightlag.maxTextFiles"
@@ -41,7 +41,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is split over several tasks."""
+    """The number of rows above which a group is always split over several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 

@@ -51,11 +51,13 @@ def file_table(spark: SparkSession, files: Mapping[str, str | tuple[str, datetim
     return table(spark, FILES, file_rows(files))
 
 
-def write_files(root: Path, files: Mapping[str, str]) -> str:
-    """Write text files under a folder, exactly as given, and return the folder."""
-    for name, text in files.items():
+def write_files(root: Path, files: Mapping[str, str | tuple[str, datetime]]) -> str:
+    """Write text files under a folder, exactly as given and with their times if given, and return the folder."""
+    for name, content in files.items():
+        body, modified_at = (content, datetime.now()) if isinstance(content, str) else content
         (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(text.encode())
+        (root / name).write_bytes(body.encode())
+        os.utime(root / name, (modified_at.timestamp(),) * 2)
     return str(root)
 
 

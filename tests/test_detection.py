@@ -48,7 +48,7 @@ def inputs(tmp_path):
 def database(spark, tmp_path_factory):
     """An embedded, in-memory database, which needs no server. S005 is quick in it and S003 slow."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
-    options = {"url": "jdbc:derby:memory:grid;create=true", "dbtable": "calcStatistics"}
+    options = {"url": "jdbc:derby:memory:grid;create=true", "dbtable": "measurements"}
     costs = {**COSTS, "S003": (2, 90.0), "S005": (8, 9.0)}
     rows = [(datetime(2024, 1, 5, 18, 30), "A", sec_id, *cost) for sec_id, cost in costs.items()]
     rows += [(datetime(2024, 1, 4), "B", "S001", 1, 2.0)] * 2

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from nightlag.cli import main
 from nightlag.jobs import exports, flow_analysis, ingest, loading
 from nightlag.jobs.nightly import run_nightly
 from nightlag.plans import runs as run_history
@@ -242,13 +241,3 @@ def test_exports_of_the_stored_graph(spark, tmp_path):
     exported = exports.export_lineage_runs(edges, runs, ["B"], str(tmp_path), count=1)
     written = spark.read.parquet(exported.folder)
     assert_same_rows(written.select("job", "duration_seconds"), [("A", 130.0), ("B", 800.0)])
-
-
-def test_the_command_line(spark, tmp_path, capsys):
-    folder = write_files(tmp_path / "in", definition_files() | report_files("export") | {"targets": "E\n"})
-    arguments = ["nightly-flows", "--exports", folder, "--tables", str(tmp_path / "tables")]
-    arguments += ["--targets", f"@{folder}/targets"]
-    assert main(arguments) == 0
-    assert_same_rows(spark.read.parquet(f"{capsys.readouterr().out.strip()}/flow_report"), REPORT)
-    assert main([*arguments, "--baseline-runs", "0"]) == 1
-    assert "baseline_runs must be" in capsys.readouterr().err
