@@ -40,21 +40,23 @@ def with_zscores(
 
     def over(frame: WindowSpec) -> dict[str, Column]:
         columns = {}
-        for measure, names in measures.items():
-            value = F.col(measure).cast("double")
-            columns[f"_{measure}_recent"] = F.sort_array(F.collect_list(value).over(frame))
-            columns[names.deviation] = F.stddev_samp(value).over(frame)
+        for measure in measures:
+            columns[f"_{measure}_recent"] = F.sort_array(F.collect_list(measure).over(frame))
+            columns[f"_{measure}_spread"] = F.stddev_samp(measure).over(frame)
         return columns
 
-    statistics = {}
+    statistics, zscores = [], {}
     for measure, names in measures.items():
         recent = F.col(f"_{measure}_recent")
         enough = F.size(recent) >= rule.min_history
-        median = F.when(enough, sorted_quantile(recent, 0.5))
-        zscore = ratio(F.col(measure) - median, F.col(names.deviation))
-        statistics[names.median] = median
-        statistics[names.deviation] = F.when(enough, F.col(names.deviation))
-        statistics[names.zscore] = F.rint(zscore * _Z_SCALE) / _Z_SCALE + 0.0
-
+        statistics.append(F.when(enough, sorted_quantile(recent, 0.5)).alias(names.median))
+        statistics.append(F.when(enough, F.col(f"_{measure}_spread")).alias(names.deviation))
+        zscore = ratio(F.col(measure) - F.col(names.median), F.col(names.deviation))
+        zscores[names.zscore] = F.rint(zscore * _Z_SCALE) / _Z_SCALE + 0.0
+
+    # Spark pushes no filter through a generator. Otherwise a filter on the z-score would be given
+    # its own copies of these expressions, and would sort each window many times over.
+    once = F.inline(F.array(F.struct(*statistics)))
+    added = [*([position] if position else []), *(name for names in measures.values() for name in names)]
     windowed = with_trailing(rows, series, order, rule.window, over, position)
-    return windowed.withColumns(statistics).select(*rows.columns, *([position] if position else []), *statistics)
+    return windowed.select("*", once).withColumns(zscores).select(*rows.columns, *added)

@@ -66,10 +66,12 @@ def with_cpu_history(
 
 
 def _with_cpu_history(rows: DataFrame, series: Groups, rule: SpikeRule, position: str | None = None) -> DataFrame:
-    own = rows.withColumn("own_cpu", F.when(F.col("sec_id").isNotNull(), F.col("cpu_time")))
     order = ascending(*(column for column in _SERIES_ORDER if column not in series.keys))
-    scored = with_zscores(own, series, order, {"own_cpu": _ROLLING}, rule, position)
-    return scored.drop("own_cpu").withColumn("ts_anomaly", exceeds(F.col("zscore_cpu"), rule.threshold))
+    return (
+        with_zscores(rows, series, order, {"cpu_time": _ROLLING}, rule, position)
+        .withColumns({name: F.when(F.col("sec_id").isNotNull(), F.col(name)) for name in _ROLLING})
+        .withColumn("ts_anomaly", exceeds(F.col("zscore_cpu"), rule.threshold))
+    )
 
 
 @dataclass(frozen=True)
