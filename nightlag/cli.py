@@ -46,6 +46,7 @@ _OPTIONS = {
     "output": {"help": "folder in which a new folder is made for the results"},
     "targets": {"nargs": "+", "metavar": "JOB", "help": "the jobs to analyse"},
     "every": {"help": "keep running at an interval such as '5 minutes', instead of stopping when caught up"},
+    "max-bytes": {"type": int, "help": "most bytes of input to take into one micro-batch"},
     "window": {"type": int, "default": DEFAULT_RULE.window, "help": "rows of recent history"},
     "min-history": {"type": int, "default": DEFAULT_RULE.min_history, "help": "values needed for a z-score"},
     "threshold": {"type": float, "default": DEFAULT_RULE.threshold, "help": "z-score above which to flag"},
@@ -53,6 +54,7 @@ _OPTIONS = {
     "runs": {"type": int, "default": EXPORTED_RUNS, "help": "runs to export for each job"},
 }
 _SOURCE = "measurements? database?"
+_STREAM = "input tables every? max-bytes?"
 _RULE = "window? min-history? threshold?"
 
 _JOBS: dict[str, tuple[Job, list[str]]] = {}
@@ -182,37 +184,37 @@ def nightly_flows(spark: SparkSession, args: Namespace) -> JobResult:
     return nightly.run_nightly(spark, args.exports, args.tables, args.targets, args.baseline_runs, args.output)
 
 
-@_job("input tables every?")
+@_job(_STREAM)
 def stream_summaries(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep batch summaries current from a folder of Parquet measurements."""
     return _keep_current(grid.batch_summaries(), _arrivals(spark, args, "calc_statistics"), args)
 
 
-@_job(f"input tables every? {_RULE}")
+@_job(f"{_STREAM} {_RULE}")
 def stream_alerts(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep batch alerts current from a folder of Parquet batch summaries."""
     return _keep_current(grid.batch_alerts(_rule(args)), _arrivals(spark, args, "batch_feed"), args)
 
 
-@_job(f"input tables every? {_RULE}")
+@_job(f"{_STREAM} {_RULE}")
 def stream_trades(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep slow trades current from a folder of Parquet measurements."""
     return _keep_current(grid.slow_trades(_rule(args)), _arrivals(spark, args, "calc_statistics"), args)
 
 
-@_job("input tables every?")
+@_job(_STREAM)
 def stream_runs(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep runs current from a folder of run reports."""
     return _keep_current(scheduler.current_runs(), _arrivals(spark, args, "run_reports"), args)
 
 
-@_job("input tables every?")
+@_job(_STREAM)
 def stream_dependencies(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep dependencies current from a folder of job definitions."""
     return _keep_current(scheduler.current_dependencies(), _arrivals(spark, args, "job_definitions"), args)
 
 
-@_job("input tables every? baseline-runs?")
+@_job(f"{_STREAM} baseline-runs?")
 def stream_delays(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep job delays current from a folder of Parquet runs."""
     return _keep_current(scheduler.job_delays(args.baseline_runs), _arrivals(spark, args, "job_runs"), args)
@@ -238,10 +240,11 @@ def _source(args: Namespace, *, required: bool = True) -> MeasurementSource | No
 
 
 def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    options = {"maxBytesPerTrigger": str(args.max_bytes)} if args.max_bytes else {}
     if SCHEMAS[table] == FILES:
-        return stream_files(spark, args.input)
+        return stream_files(spark, args.input, options)
     filesystem.require(spark, args.input, "input folder")
-    return spark.readStream.schema(SCHEMAS[table]).parquet(args.input)
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(args.input)
 
 
 def _keep_current(upkeep: Upkeep, stream: DataFrame, args: Namespace) -> JobResult:

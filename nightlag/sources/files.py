@@ -1,6 +1,7 @@
 """Folders of text files as *file tables*: one row per file, with its name, time and whole text."""
 
 import re
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,11 @@ def read_files(spark: SparkSession, source: Files | None, *, optional: bool = Fa
     return _as_file_table(found, filesystem.qualified(spark, path))
 
 
-def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """A folder as a stream of file-table rows. Spark's file source passes over files of zero bytes."""
     filesystem.require(spark, folder, "input folder")
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    found = reader.options(recursiveFileLookup="true", **options).load(folder)
+    found = reader.options(recursiveFileLookup="true", **(options or {})).load(folder)
     return _as_file_table(found, filesystem.qualified(spark, folder))
 
 

@@ -57,7 +57,7 @@ WRITING = {
     "stream-summaries --input {in}/calc_statistics --tables {new}": "batch_summary/*",
     "stream-alerts --input {in}/batch_feed --tables {new} --threshold 1.5": "batch_alerts/*",
     "stream-trades --input {in}/calc_statistics --tables {new}": "slow_trades/*",
-    "stream-runs --input {in}/run_reports --tables {new}": "current_runs/*",
+    "stream-runs --input {in}/run_reports --tables {new} --max-bytes 100000": "current_runs/*",
     "stream-dependencies --input {in}/job_definitions --tables {new}": "current_dependencies/*",
     "stream-delays --input {in}/job_runs --tables {new}": "job_delays/*",
 }
