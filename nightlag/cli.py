@@ -3,7 +3,7 @@
 import json
 import logging
 import sys
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -33,7 +33,7 @@ _OPTIONS = {
     "dump": {"help": "CSV file of instrument measurements"},
     "measurements": {"help": "Parquet table of measurements"},
     "database": {"help": "JSON file with the JDBC options of the measurement table, instead of --measurements"},
-    "name": {"choices": sorted(catalog()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(catalog()), "metavar": "QUERY", "help": "one of the queries below"},
     "data": {"help": "folder of the input tables, each as <name>.parquet"},
     "input": {"help": "file or folder to read"},
     "kind": {"choices": list(uploads.LAYOUTS), "help": "which uploads to load"},
@@ -258,12 +258,15 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, options) in _JOBS.items():
         command = commands.add_parser(
-            name, help=job.__doc__, description=job.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+            name, help=job.__doc__, description=job.__doc__, formatter_class=RawDescriptionHelpFormatter
         )
         command.set_defaults(job=job)
         for option in options:
             flag = option.removesuffix("?")
-            command.add_argument(f"--{flag}", required=flag == option, **_OPTIONS[flag])
+            argument = command.add_argument(f"--{flag}", required=flag == option, **_OPTIONS[flag])
+            if argument.default is not None:
+                argument.help += " (default: %(default)s)"
+    commands.choices["query"].epilog = "\n".join(f"{name}\n    {ready.__doc__}" for name, ready in catalog().items())
     return parser
 
 

@@ -18,7 +18,7 @@ def load_uploads(spark: SparkSession, files: Files, file_name: str, output: str)
         raise ValueError(f"uploads are called {' or '.join(uploads.LAYOUTS)}, not {file_name}")
     folder, found = filesystem.new_folder(output, "uploads"), read_files(spark, files)
     report_problems(uploads.rejections(found, file_name), f"{folder}/rejected_files", "uploads are rejected")
-    return JobResult(uploads.records(found, file_name), folder)
+    return JobResult(uploads.records(spread(found), file_name), folder)
 
 
 def load_dependency_maps(spark: SparkSession, files: Files, output: str) -> JobResult:
@@ -37,7 +37,7 @@ def load_dependency_lists(spark: SparkSession, files: Files, output: str) -> Job
 
 def load_run_files(spark: SparkSession, files: Files) -> DataFrame:
     """The runs of ``.csv`` files, whose columns may differ."""
-    return flow_files.csv_runs(with_extension(spark, files, ".csv"))
+    return flow_files.csv_runs(spread(with_extension(spark, files, ".csv")))
 
 
 def load_logs(spark: SparkSession, files: Files | None) -> DataFrame:

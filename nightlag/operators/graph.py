@@ -44,6 +44,7 @@ def longest_paths(edges: DataFrame, weights: DataFrame, *, whole_paths: bool = T
 
     A node sends its path on once it has heard from all its predecessors, so each edge is used once.
     """
+    # A ready node's rows each count -1: one predecessor less for the next node, and "done" for itself.
     stay, waiting = F.col("stay"), F.col("waiting")
     ready, done = waiting == 0, waiting < 0
 
@@ -62,10 +63,11 @@ def longest_paths(edges: DataFrame, weights: DataFrame, *, whole_paths: bool = T
     ]
 
     links = Links.of(edges, weights)
+    no_candidate = F.when(F.lit(False), candidate(F.lit(0.0), F.array("node")))
     nodes = (
         links.table.rows.groupBy(F.col("next").alias("node"))
         .agg(F.coalesce(F.max("weight"), F.lit(0.0)).alias("own_weight"), F.count_if(~stay).alias("waiting"))
-        .withColumns({"level": F.lit(0), "best": F.when(F.lit(False), candidate(F.lit(0.0), F.array("node")))})
+        .withColumns({"level": F.lit(0), "best": no_candidate})
     )
     settled, blocked = peel(nodes, links, Hop(stay | ready, arrivals), ready, done)
     paths = settled.select("node", (0.0 - F.col("best.deficit")).alias("total"), "best.path", "level")

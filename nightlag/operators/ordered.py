@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightlag.operators.skew import Groups
 from nightlag.session import max_group_rows
-from nightlag.sources.scratch import checkpoint
+from nightlag.sources.scratch import checkpoint, pin
 
 # Blocks are much smaller than a task's share of rows, so that hashing deals them out evenly.
 _BLOCKS_PER_GROUP_LIMIT = 500
@@ -46,25 +46,35 @@ def first_per_group(
     return numbered.where(F.col(position) <= count)
 
 
-def sorted_chunks(rows: DataFrame, order: Sequence[str | Column], pieces: int | None = None) -> DataFrame:
+def sorted_chunks(
+    rows: DataFrame, order: Sequence[str | Column], pieces: int | None = None, *, keep_order: bool = False
+) -> DataFrame:
     """Sort rows across tasks, and add ``_chunk``, the task's number, and ``_serial``, which counts within it.
 
-    Copies of one row are told apart by their input partition, so that even they can be divided.
+    Copies of one row are told apart by their input partition, so that even they can be divided. The
+    cuts come from a sample, so the chunks are stored for every later reader to see the same ones. With
+    ``keep_order`` they are stored less compactly, but come back as partitions that lie in order.
     """
     marked = rows.withColumn("_input", F.spark_partition_id())
-    ranges = marked.repartitionByRange(*([pieces] if pieces else []), *order, "_input")
-    return checkpoint(
-        ranges.sortWithinPartitions(*order)
+    chunks = (
+        marked.repartitionByRange(*([pieces] if pieces else []), *order, "_input")
+        .sortWithinPartitions(*order)
         .drop("_input")
         .withColumns({"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+    return checkpoint(chunks) if keep_order else pin(chunks).rows
 
 
 def number_all(
-    rows: DataFrame, order: Sequence[str | Column], position: str, pieces: int | None = None
+    rows: DataFrame,
+    order: Sequence[str | Column],
+    position: str,
+    pieces: int | None = None,
+    *,
+    keep_order: bool = False,
 ) -> DataFrame:
-    """Sort a whole table and number its rows from 1. The result's partitions lie in that order."""
-    chunks = sorted_chunks(rows, order, pieces)
+    """Number the rows of a whole table from 1. Only one count for each task is collected."""
+    chunks = sorted_chunks(rows, order, pieces, keep_order=keep_order)
     per_task = chunks.groupBy("_chunk").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     tasks = sorted(per_task.collect())
     shifts = [0] * (tasks[-1]["_chunk"] + 1 if tasks else 1)

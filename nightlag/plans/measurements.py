@@ -77,4 +77,4 @@ def in_export_order(measurements: DataFrame) -> DataFrame:
     """All rows sorted by instrument and day, and numbered in ``row_no``."""
     order = ascending("sec_id", "eod_date", "phase", "num_calls", "cpu_time")
     pieces = tasks_for(measurements.sparkSession, measurements.count())
-    return number_all(measurements, order, "row_no", pieces).select("row_no", *COLUMNS)
+    return number_all(measurements, order, "row_no", pieces, keep_order=True).select("row_no", *COLUMNS)

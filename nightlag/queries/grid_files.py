@@ -6,6 +6,7 @@ from nightlag.jobs import history, loading
 from nightlag.plans import uploads
 from nightlag.queries import grid_sql, text_sql
 from nightlag.queries.inputs import dump, measurements
+from nightlag.sources.files import spread
 from nightlag.sources.scratch import shared_folder, work_folder
 from nightlag.sources.tables import read_table
 
@@ -66,7 +67,7 @@ LOAD_BATCH_CSV_SQL = f"""
 
 def check_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploads have a usable date column, and how many of their dates are missing or unreadable."""
-    return uploads.date_checks(read_table(spark, data_dir, "csv_uploads"))
+    return uploads.date_checks(spread(read_table(spark, data_dir, "csv_uploads")))
 
 
 CHECK_CSV_UPLOADS_SQL = f"""

@@ -47,7 +47,7 @@ PARSE_EXTENDED_RUNS_SQL = f"SELECT * EXCLUDE (folder, modified_at) FROM {sql.BLO
 
 def parse_native_run_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same extended records from the run histories that the scheduler lays out in columns."""
-    runs = run_reports.column_runs(_reports(spark, data_dir))
+    runs = run_reports.column_runs(spread(_reports(spark, data_dir)))
     return runs.select("file_path", "run_no", *run_reports.EXTENDED_COLUMNS)
 
 
@@ -65,7 +65,7 @@ UNPARSED_REPORTS_SQL = f"""
 
 def extract_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduler's timestamped events in the run reports."""
-    return run_reports.events(_reports(spark, data_dir))
+    return run_reports.events(spread(_reports(spark, data_dir)))
 
 
 _EVENT = rf"'Event:[{sql.SPACE}]*(\w+).*Event Time:[{sql.SPACE}]*([0-9-]+ [0-9:]+)'"
@@ -155,5 +155,5 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _named_parents(spark: SparkSession, data_dir: str, rule: definitions.ParentRule) -> DataFrame:
-    parsed = definitions.parse(read_table(spark, data_dir, "job_definitions"), rule)
+    parsed = definitions.parse(spread(read_table(spark, data_dir, "job_definitions")), rule)
     return definitions.named_parents(parsed).select("file_path", "parent_no", "job", "parent")

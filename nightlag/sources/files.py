@@ -76,7 +76,7 @@ def spread(files: DataFrame) -> DataFrame:
     enough splits of its own and is not shuffled.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_path")
+    return files if files.rdd.getNumPartitions() > 2 * cores else files.repartition(cores, "file_path")
 
 
 def _with_empty_files(found: DataFrame, listed: list[str]) -> DataFrame:

@@ -84,32 +84,37 @@ def _revise_trades(change: Change, arrived: DataFrame, rule: SpikeRule) -> None:
     it enters the windows of the later rows of its series. So each series with a new or turned row is
     restated from the first day of such a row; its earlier rows only fill the windows.
     """
-    resumed, earlier_thresholds = change.holds(ARRIVALS), change.read(THRESHOLDS)
+    resumed, earlier = change.holds(ARRIVALS), change.read(THRESHOLDS)
     added = change.append(ARRIVALS, arrived).rows
-    history = change.read(ARRIVALS)
     if not resumed:
-        evidence = Evidence.gather(history, History.SAME_PHASE, rule)
+        evidence = Evidence.gather(added, History.SAME_PHASE, rule)
         change.replace(THRESHOLDS, evidence.thresholds.rows)
         change.replace(SLOW_TRADES, evidence.slow_trades())
         return
 
+    history = change.read(ARRIVALS)
     peers = join_lookup(history, slices_of(added), SLICE, "left_semi")
-    moved = change.upsert(THRESHOLDS, instruments.peer_thresholds(peers)).rows.join(
-        earlier_thresholds.drop("row_count").toDF(*SLICE, "earlier_calls", "earlier_cpu"), SLICE
-    )
-    turned = join_lookup(history, moved, SLICE).where(
-        instruments.stands_out() != instruments.stands_out("earlier_calls", "earlier_cpu")
-    )
+    moved = change.upsert(THRESHOLDS, instruments.peer_thresholds(peers)).rows
+    _restate_series(change, added.unionByName(_turned(history, earlier, moved)), rule)
+
+
+def _turned(history: DataFrame, earlier: DataFrame, moved: DataFrame) -> DataFrame:
+    """The measurements that stand out by either their slice's earlier thresholds or its new ones, not both."""
+    before = earlier.select(*SLICE, F.col("calls_p25").alias("earlier_calls"), F.col("cpu_p90").alias("earlier_cpu"))
+    differs = instruments.stands_out() != instruments.stands_out("earlier_calls", "earlier_cpu")
+    return join_lookup(history, moved.join(before, SLICE), SLICE).where(differs).select(*history.columns)
+
+
+def _restate_series(change: Change, causes: DataFrame, rule: SpikeRule) -> None:
+    """Replace the slow trades of each series among the causes, from the first day of such a cause."""
     series = F.struct(*History.SAME_PHASE.value).alias("series")
-    causes = added.unionByName(turned.select(*added.columns))
     restated = pin(causes.groupBy(series).agg(F.min("eod_date").alias("since")))
 
-    def of_restated_series(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows.select("*", series), restated, ["series"]).drop("series")
+    def of_restated_series(table: Table) -> DataFrame:
+        return join_lookup(change.read(table).select("*", series), restated, ["series"]).drop("series")
 
     is_open = F.col("eod_date") >= F.col("since")
-    affected = pin(of_restated_series(history)).rows
+    affected = pin(of_restated_series(ARRIVALS)).rows
     scored = instruments.with_cpu_history(affected, History.SAME_PHASE, rule).where(is_open)
     evidence = Evidence(scored, pin(change.read(THRESHOLDS)), Groups.measure(affected, SLICE))
-    outdated = of_restated_series(change.read(SLOW_TRADES)).where(is_open)
-    change.upsert(SLOW_TRADES, evidence.slow_trades(), keys=outdated)
+    change.upsert(SLOW_TRADES, evidence.slow_trades(), keys=of_restated_series(SLOW_TRADES).where(is_open))

@@ -6,13 +6,20 @@ from nightlag import build_session
 from nightlag.session import MAX_GROUP_ROWS
 from tests.support import settings
 
+SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 # With these, a few rows take the plans that are meant for very large and skewed data.
 AS_IF_LARGE = {MAX_GROUP_ROWS: 12, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[4]", SESSION)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -81,7 +81,7 @@ def test_numbering_within_groups_in_descending_order(skewed, any_size):
 
 
 def test_numbering_a_whole_table_keeps_it_in_order(skewed):
-    numbered = number_all(skewed, ascending("key", "step", "value"), "place", pieces=8)
+    numbered = number_all(skewed, ascending("key", "step", "value"), "place", pieces=8, keep_order=True)
     assert numbered.rdd.getNumPartitions() > 4
     assert rows_of(numbered) == [(*row, place) for place, row in enumerate(sorted(skewed_rows(), key=nulls_last), 1)]
     assert number_all(skewed.limit(0), ["key"], "place").count() == 0
