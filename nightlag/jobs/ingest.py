@@ -4,7 +4,6 @@ Each job publishes all its changes at once. If it stops, the earlier tables stay
 it again neither loses nor doubles a row.
 """
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,9 @@ RUNS_WITHOUT_START = Table("runs_without_start", tables.RUNS)
 # The files that have been taken in. A file that is written again counts as a new one.
 TAKEN_FILES = Table("taken_files", "kind string, file_path string, modified_at timestamp_ntz")
 
+# The note on how the last merge left the run table. While that still holds, it has no repeats.
+_LAST_MERGE = "job_runs.last_merge"
+
 
 def open_tables(spark: SparkSession, location: str) -> Version:
     """The current stored tables; raises ``FileNotFoundError`` if nothing has been stored there."""
@@ -107,8 +109,8 @@ def merge_runs(change: Change, reported: DataFrame) -> DataFrame:
     a start to ``RUNS_WITHOUT_START``. Later merges shuffle and write only the reported runs.
     """
     stored = change.read(RUNS)
-    with_outcome = replace(RUNS, schema=f"{RUNS.schema}, outcome string")
-    if is_merged(change, RUNS):
+    with_outcome = RUNS.with_extra("outcome string")
+    if change.notes.get(_LAST_MERGE) == change.stamp(RUNS):
         reported = pin(reported).rows
         affected = join_lookup(stored, reported.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
         changed = change.upsert(with_outcome, run_history.merge(affected, reported)).rows
@@ -121,25 +123,14 @@ def merge_runs(change: Change, reported: DataFrame) -> DataFrame:
         )
         warn_of(keyless, "stored runs have no start and are set aside")
         merged = written.rows
-    _note_merged(change, RUNS)
+    change.notes[_LAST_MERGE] = change.stamp(RUNS)
     return merged
 
 
 def merge_edges(change: Change, definition_files: DataFrame) -> DataFrame:
     """Leave the edge table with each stored or defined edge once. No edge is ever removed."""
     merged = dependencies.merge(change.read(EDGES), definitions.edges(definitions.parse(definition_files)))
-    written = change.replace(replace(EDGES, schema=f"{EDGES.schema}, is_new boolean"), merged)
-    _note_merged(change, EDGES)
-    return written.rows
-
-
-def is_merged(version: Version, table: Table) -> bool:
-    """Whether a merge made the last change to the table, which then has no repeats."""
-    return version.notes.get(f"{table.name}.merged") == version.stamp(table)
-
-
-def _note_merged(change: Change, table: Table) -> None:
-    change.notes[f"{table.name}.merged"] = change.stamp(table)
+    return change.replace(EDGES.with_extra("is_new boolean"), merged).rows
 
 
 def take_new_files(change: Change, offered: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -34,10 +34,17 @@ class Table:
     schema: str
     keys: tuple[str, ...] = ()
 
+    def with_extra(self, columns: str) -> "Table":
+        """The same table with further columns to write, which its ordinary readers pass over."""
+        return Table(self.name, f"{self.schema}, {columns}", self.keys)
+
 
 class Version:
     """The tables of a store as they were at one moment.
 
+    A table is a list of layers, oldest first. Each names the folders of its ``rows``, and those with the
+    keys whose older rows it ``replaces``.
+
     ``notes`` holds small facts that are published together with the data, such as a stream's position.
     """
 
@@ -156,7 +163,7 @@ class Store:
         filesystem.publish_text(self.spark, self._listing_path(listing["number"]), json.dumps(listing, indent=1))
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that only older versions or stopped jobs refer to, for a retention job."""
+        """The table's folders that the newest version does not use. A running job's are among them."""
         layers = self.current().layers.get(table.name, [])
         used = {folder for layer in layers for folder in layer["rows"] + layer["replaces"]}
         names = filesystem.names_in(self.spark, f"{self.location}/{table.name}")

@@ -61,7 +61,7 @@ def batch_alerts(rule: SpikeRule = DEFAULT_RULE) -> Upkeep:
     def with_phase(feed: DataFrame) -> DataFrame:
         return batches.as_batches(feed).where(F.col("phase").isNotNull())
 
-    return Upkeep(ALERTS, with_phase, partial(_revise_alerts, rule=rule))
+    return Upkeep(ALERTS, with_phase, partial(_revise_alerts, rule=rule), repr(rule))
 
 
 def _revise_alerts(change: Change, arrived: DataFrame, rule: SpikeRule) -> None:
@@ -74,7 +74,8 @@ def _revise_alerts(change: Change, arrived: DataFrame, rule: SpikeRule) -> None:
 
 def slow_trades(rule: SpikeRule = DEFAULT_RULE) -> Upkeep:
     """Keep the scored slow trades of a stream of measurements, each judged within its phase."""
-    return Upkeep(SLOW_TRADES, lambda raw: in_any_slice(as_measurements(raw)), partial(_revise_trades, rule=rule))
+    revise = partial(_revise_trades, rule=rule)
+    return Upkeep(SLOW_TRADES, lambda raw: in_any_slice(as_measurements(raw)), revise, repr(rule))
 
 
 def _revise_trades(change: Change, arrived: DataFrame, rule: SpikeRule) -> None:

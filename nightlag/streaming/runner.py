@@ -10,8 +10,6 @@ from nightlag.sources import filesystem
 from nightlag.sources.scratch import short_lived_pins
 from nightlag.sources.store import Change, Store, Table
 
-_LAST_BATCH = "stream.last_batch"
-
 
 @dataclass(frozen=True)
 class Upkeep:
@@ -19,28 +17,31 @@ class Upkeep:
 
     ``prepare`` transforms the stream, and ``apply`` brings one micro-batch of that into the tables.
     The batch's number is published together with its changes, so a batch that Spark replays after a
-    stop is known and changes nothing.
+    stop is known and changes nothing. The tables hold good only for the ``parameters`` they began with.
     """
 
     result: Table
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Change, DataFrame], None]
+    parameters: str = ""
 
     def start(self, stream: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream: at an interval such as ``"5 minutes"``, or else until it has caught up."""
         store = Store(stream.sparkSession, location)
-        progress = f"{store.location}/_stream"
-        if _LAST_BATCH in store.current().notes and not filesystem.exists(store.spark, progress):
-            raise FileNotFoundError(f"{progress} is gone, so it is unknown which input the tables hold")
+        name, progress = self.result.name, f"{store.location}/_streams/{self.result.name}"
+        if earlier := store.current().notes.get(name):
+            if earlier["parameters"] != self.parameters:
+                raise ValueError(f"{name} is kept with {earlier['parameters']}; other parameters need a new location")
+            filesystem.require(store.spark, progress, "the record of which input the tables hold is")
 
         def take(batch: DataFrame, number: int) -> None:
-            if number <= store.current().notes.get(_LAST_BATCH, -1):
+            if number <= store.current().notes.get(name, {}).get("last_batch", -1):
                 # Stateful operators save their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
                 return
             with short_lived_pins(store.spark), store.change() as change:
                 self.apply(change, batch)
-                change.notes[_LAST_BATCH] = number
+                change.notes[name] = {"last_batch": number, "parameters": self.parameters}
 
         writer = self.prepare(stream).writeStream.outputMode("update").option("checkpointLocation", progress)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -73,8 +73,8 @@ def _replace_edges(change: Change, updated: DataFrame) -> None:
 
 def job_delays(baseline_runs: int = BASELINE_RUNS) -> Upkeep:
     """Keep each job's latest duration, baseline and delay, from a stream of runs that may repeat."""
-    require_count("baseline_runs", baseline_runs)
-    return Upkeep(DELAYS, lambda runs: runs, partial(_revise_delays, count=baseline_runs))
+    revise = partial(_revise_delays, count=require_count("baseline_runs", baseline_runs))
+    return Upkeep(DELAYS, lambda runs: runs, revise, f"baseline_runs={baseline_runs}")
 
 
 def _revise_delays(change: Change, arrived: DataFrame, count: int) -> None:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -76,6 +77,30 @@ def test_shuffled_deliveries_with_stops(spark, tmp_path, kind):
     assert_matches_sql(inbox.catch_up(), inbox.statement, data_dir("sf0.001"))
 
 
+def test_a_stream_does_not_resume_on_tables_that_it_cannot_trust(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "delays")
+    inbox.deliver([("A", datetime(2025, 1, 1), None, 5.0)])
+    stream = stream_table(spark, str(tmp_path), inbox.name)
+    with pytest.raises(ValueError, match="kept with baseline_runs=10"):
+        scheduler.job_delays(baseline_runs=20).catch_up(stream, inbox.location)
+    without_progress = shutil.copytree(inbox.location, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="which input the tables hold"):
+        inbox.upkeep.catch_up(stream, str(without_progress))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "delays")
+    query = inbox.upkeep.start(stream_table(spark, str(tmp_path), inbox.name), inbox.location, every="1 second")
+    try:
+        for day, seconds in [(2, 30.0), (1, 10.0)]:
+            run = ("A", datetime(2025, 1, day), None, seconds)
+            os.link(write_parquet(tmp_path / f"day{day}", SCHEMAS[inbox.name], [run]), inbox.next_file())
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(inbox.upkeep.read(spark, inbox.location)) == [("A", datetime(2025, 1, 2), 30.0, 20.0, 2, 10.0)]
+
+
 def test_a_late_summary_withdraws_an_alert(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "alerts")
     spiking = {2: 10, 3: 10, 4: 10, 5: 10, 6: 50}
