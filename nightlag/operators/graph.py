@@ -1,4 +1,4 @@
-"""Reachability, longest paths and cycles of a directed graph, at any depth.
+"""Reachability and cycles of a directed graph, at any depth.
 
 Edges are rows of ``src`` and ``dst``, and repeats don't matter. A node is any value that can be
 ordered, so nodes that are structs put many separate graphs through one traversal.
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.operators.skew import join_lookup
-from nightlag.operators.traversal import Hop, Links, peel, read_all, spread_least
+from nightlag.operators.traversal import USUAL_DEPTH, Hop, Links, read_all, spread_least
 from nightlag.sources.scratch import pin
 
 
@@ -17,61 +17,18 @@ def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     An edge is as long as its ``cost``, which must not be negative, or 1 if there is no such column.
     """
-    weighted = "cost" in edges.columns
-    seeds = origins.select("origin", F.col("origin").alias("node"), F.lit(0.0 if weighted else 0).alias("value"))
-    further = F.col("value") + (F.col("cost") if weighted else 1)
-    found = spread_least(seeds, Links.of(edges, seeds.select("node")), ["origin"], further)
-    if weighted:
-        # With equal costs, the first way to reach a node is already the shortest.
-        found = found.groupBy("origin", "node").agg(F.min("value").alias("value"))
+    counting_hops = "cost" not in edges.columns
+    costed = edges.withColumn("cost", F.lit(1)) if counting_hops else edges
+    zero = F.lit(0).cast(costed.schema["cost"].dataType)
+    seeds = origins.select("origin", F.col("origin").alias("node"), zero.alias("value"))
+    found = spread_least(seeds, costed, ["origin"], nearest_is_least=counting_hops)
     return found.withColumnRenamed("value", "distance")
 
 
 def least_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """For every ``node`` that a labelled node is or reaches, the least such ``label``."""
     seeds = labels.select("node", F.col("label").alias("value"))
-    found = spread_least(seeds, Links.of(edges, seeds.select("node")), [], F.col("value"))
-    return found.groupBy("node").agg(F.min("value").alias("label"))
-
-
-def longest_paths(edges: DataFrame, weights: DataFrame, *, whole_paths: bool = True) -> DataFrame:
-    """For every ``node``, the heaviest path that leads to it from a node without incoming edges.
-
-    ``weights`` has ``node`` and ``weight``, which may be negative; other nodes weigh 0. The result has
-    the path's ``total``, the ``path`` read back from the node, which is the least such list on ties,
-    and ``level``, the most edges on any path to the node. All three are null on or after a cycle.
-    Without ``whole_paths``, ``path`` holds only the node and the one before it.
-
-    A node sends its path on once it has heard from all its predecessors, so each edge is used once.
-    """
-    # A ready node's rows each count -1: one predecessor less for the next node, and "done" for itself.
-    stay, waiting = F.col("stay"), F.col("waiting")
-    ready, done = waiting == 0, waiting < 0
-
-    # The least pair of negated total and path is the heaviest path, and the first by name among equals.
-    def candidate(deficit: Column, path: Column) -> Column:
-        return F.struct(deficit.alias("deficit"), path.alias("path"))
-
-    path = F.coalesce(F.array_prepend("best.path", F.col("node")), F.array("node"))
-    deficit = F.coalesce("best.deficit", F.lit(0.0)) - F.col("own_weight")
-    extended = candidate(deficit, path if whole_paths else F.slice(path, 1, 2))
-    arrivals = [
-        F.max(F.when(stay, F.col("own_weight"))).alias("own_weight"),
-        F.sum(F.when(ready, -1).otherwise(waiting)).alias("waiting"),
-        F.max(F.col("level") + F.when(stay, 0).otherwise(1)).alias("level"),
-        F.min(F.when(ready, extended).otherwise(F.col("best"))).alias("best"),
-    ]
-
-    links = Links.of(edges, weights)
-    no_candidate = F.when(F.lit(False), candidate(F.lit(0.0), F.array("node")))
-    nodes = (
-        links.table.rows.groupBy(F.col("next").alias("node"))
-        .agg(F.coalesce(F.max("weight"), F.lit(0.0)).alias("own_weight"), F.count_if(~stay).alias("waiting"))
-        .withColumns({"level": F.lit(0), "best": no_candidate})
-    )
-    settled, blocked = peel(nodes, links, Hop(stay | ready, arrivals), ready, done)
-    paths = settled.select("node", (0.0 - F.col("best.deficit")).alias("total"), "best.path", "level")
-    return paths.unionByName(blocked.select("node"), allowMissingColumns=True)
+    return spread_least(seeds, edges.select("src", "dst")).withColumnRenamed("value", "label")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -94,7 +51,10 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
-    """The edges left when nodes without a way in or without a way out are removed, over and over."""
+    """The edges left when nodes without a way in or without a way out are removed, over and over.
+
+    This only saves work, so it gives up on a long chain instead of following that to its end.
+    """
     stay, gone = F.col("stay"), F.col("gone")
     ready = ~gone & ((F.col("ways_in") == 0) | (F.col("ways_out") == 0))
     directions = {"ways_in": ("src", "dst"), "ways_out": ("dst", "src")}
@@ -108,8 +68,12 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     nodes = links.table.rows.where(~stay).groupBy(F.col("next").alias("node")).agg(*counted, F.lit(False).alias("gone"))
     remaining = [F.sum(F.when(stay, F.col(ways)).otherwise(-F.col(f"of_{ways}"))).alias(ways) for ways in directions]
     hop = Hop(stay | ready, [*remaining, F.bool_and(~stay | gone | ready).alias("gone")])
-    _, core = peel(nodes, links, hop, ready, gone)
-    return pin(_at_both_ends(edges, core.select("node", gone.alias("fact"))).select("src", "dst").distinct()).rows
+    for _ in range(USUAL_DEPTH // links.hops_per_write):
+        step = pin(links.advance(nodes, hop), mark=ready)
+        nodes = step.rows.where(~gone)
+        if not step.marked:
+            break
+    return pin(_at_both_ends(edges, nodes.select("node", gone.alias("fact"))).select("src", "dst").distinct()).rows
 
 
 def _least_either_way(edges: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Finding the groups that are too large for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlag.session import max_group_rows, shuffle_partitions, tasks_for
@@ -86,6 +86,20 @@ def _largest_groups(rows: DataFrame, fingerprints: Sequence[str], above: float)
     return [{row.key: row.size for row in found if row.grouping == place} for place in range(len(fingerprints))]
 
 
+def with_group_values(rows: DataFrame, groups: Groups, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates of each row's group, whose keys must not be null.
+
+    Heavy groups go around the window: they are aggregated, and their few results are broadcast back.
+    """
+    windowed = {name: aggregate.over(Window.partitionBy(*groups.keys)) for name, aggregate in aggregates.items()}
+    if groups.heavy is None:
+        return rows.withColumns(windowed)
+    heavy = rows.where(groups.heavy)
+    values = heavy.groupBy(*groups.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    light = rows.where(~groups.heavy).withColumns(windowed)
+    return light.unionByName(heavy.join(F.broadcast(values), list(groups.keys)))
+
+
 def join_salted(rows: DataFrame, other: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
     """Join on the group keys, spreading each heavy group of ``rows`` over several tasks.
 

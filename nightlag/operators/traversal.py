@@ -13,12 +13,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightlag.operators.ordered import ascending, first_per_group
 from nightlag.operators.skew import Groups, join_salted
 from nightlag.sources.scratch import Written, pin
 
 # While the links fit a broadcast, a hop costs less than writing its rows, so this many share a write.
 HOPS_PER_WRITE = 6
 
+# A traversal that is still going after this many hops starts to take shortcuts, of which it lays this
+# many from each node, and ever longer ones. All edges stay in use, so the choice affects only speed.
+USUAL_DEPTH = 30
+SHORTCUTS_PER_NODE = 4
+
 
 @dataclass(frozen=True, eq=False)
 class Hop:
@@ -51,6 +57,11 @@ class Links:
         carried = [F.min(name).alias(name) for name in links.columns if name not in ends]
         return cls(pin(links.groupBy(*ends).agg(*carried) if carried else links.distinct()))
 
+    @property
+    def hops_per_write(self) -> int:
+        """How many hops ``advance`` takes."""
+        return HOPS_PER_WRITE if self.table.fits_broadcast else 1
+
     @cached_property
     def _hubs(self) -> Groups:
         return Groups.measure(self.table.rows, ["node"])
@@ -68,48 +79,57 @@ class Links:
             rows = arrive(rows.join(everywhere, "node"))
         return rows
 
-    def leaving(self, nodes: DataFrame) -> "Links":
-        """Only the links that leave the given nodes."""
-        return Links(pin(join_salted(self.table.rows, nodes.select("node"), self._hubs, "left_semi")))
-
 
-def peel(nodes: DataFrame, links: Links, hop: Hop, ready: Column, done: Column) -> tuple[DataFrame, DataFrame]:
-    """Hop until no node is ``ready``; return the rows that are ``done`` and those that never will be.
+def spread_least(
+    seeds: DataFrame, edges: DataFrame, keys: Sequence[str] = (), *, nearest_is_least: bool = False
+) -> DataFrame:
+    """Per key, the least ``value`` that reaches each ``node`` from the seeds.
 
-    There is a row for each node, and a hop must leave every ready one done. Those rows drop out, and
-    whenever half of a large graph is done, its links drop out too, so the hops get ever cheaper.
+    A value grows by an edge's ``cost`` if there is such a column, and else is passed on as it is. A node
+    passes a value on only when it is less than any it has had, so cycles end by themselves. If the
+    value that comes over the fewest edges is always the least, saying so saves a last aggregation.
     """
-    steps, linked_nodes = [], None
-    while not steps or steps[-1].marked:
-        step = pin(links.advance(nodes, hop), mark=ready)
-        steps.append(step)
-        nodes, linked_nodes = step.rows.where(~done), linked_nodes or step.count
-        if step.marked and 2 * step.count <= linked_nodes and not links.table.fits_broadcast:
-            links, linked_nodes = links.leaving(nodes), step.count
-    return read_all(steps).where(done), nodes
-
-
-def spread_least(seeds: DataFrame, links: Links, keys: Sequence[str], passed_on: Column) -> DataFrame:
-    """Pass each row's ``value`` along the links for as long as some node gets a lesser one than it has had.
-
-    ``passed_on`` is the value at the far end of a link. Returns all such improvements per key and
-    node, among which the least is final.
-    """
-    held = F.when(F.col("stay"), F.col("value"))
-    least, fresh = F.min(held.otherwise(passed_on)), F.col("fresh")
+    value, fresh = F.col("value"), F.col("fresh")
+    held = F.when(F.col("stay"), value)
+    least = F.min(held.otherwise(value + F.col("cost") if "cost" in edges.columns else value))
     hop = Hop(F.col("stay") | fresh, [least.alias("value"), (~least.eqNullSafe(F.min(held))).alias("fresh")], keys)
-    same_place = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in (*keys, "node")]
-    no_better = [*same_place, F.col("new.value") >= F.col("old.value")]
 
-    steps = [pin(links.advance(seeds.withColumn("fresh", F.lit(True)), hop), mark=fresh)]
+    links = Links.of(edges, seeds.select("node"))
+    steps, hops = [pin(links.advance(seeds.withColumn("fresh", F.lit(True)), hop), mark=fresh)], 0
+    shortcuts: list[Written] = []
     while steps[-1].marked:
-        frontier, known = steps[-1].rows.where(fresh), read_all(steps)
-        if keys and steps[-1].fits_broadcast and not all(step.fits_broadcast for step in steps):
-            # A few deep searches go on, and need not shuffle all that the others have found.
-            known = known.join(F.broadcast(frontier.select(*keys)), list(keys), "left_semi")
-        news = links.advance(frontier, hop).alias("new").join(known.alias("old"), no_better, "left_anti")
-        steps.append(pin(news, mark=fresh))
-    return read_all(steps).drop("fresh")
+        hops += links.hops_per_write
+        longer_ones_may_help = 2 ** len(shortcuts) < links.table.count and all(laid.count for laid in shortcuts)
+        if hops >= USUAL_DEPTH and longer_ones_may_help:
+            shortcuts.append(pin(_twice_as_long(shortcuts[-1].rows if shortcuts else edges)))
+            links = Links.of(edges.unionByName(read_all(shortcuts)))
+        steps.append(pin(_improvements(links.advance(steps[-1].rows.where(fresh), hop), steps, keys), mark=fresh))
+    found = read_all(steps).drop("fresh")
+    if nearest_is_least and not shortcuts:
+        return found
+    return found.groupBy(*keys, "node").agg(F.min(value).alias("value"))
+
+
+def _improvements(reached: DataFrame, steps: Sequence[Written], keys: Sequence[str]) -> DataFrame:
+    """The reached rows whose value is less than any that the earlier steps found for their key and node."""
+    known, last = read_all(steps), steps[-1]
+    if keys and last.fits_broadcast and not all(step.fits_broadcast for step in steps):
+        # A few deep searches go on, and need not shuffle all that the others have found.
+        known = known.join(F.broadcast(last.rows.select(*keys)), list(keys), "left_semi")
+    same_place = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in (*keys, "node")]
+    no_better = [*same_place, F.col("new.value") >= F.col("old.value")]
+    return reached.alias("new").join(known.alias("old"), no_better, "left_anti")
+
+
+def _twice_as_long(edges: DataFrame) -> DataFrame:
+    """Edges that each stand for two in a row, made from only a few of each node's edges that lead further."""
+    costs = [name for name in edges.columns if name == "cost"]
+    ends = Groups.measure(edges, ["dst"])
+    onward = join_salted(edges, edges.select(F.col("src").alias("dst")).distinct(), ends, "left_semi").distinct()
+    few = first_per_group(onward, ["src"], ascending(*costs, "dst"), SHORTCUTS_PER_NODE, "place")
+    second = few.select(F.col("src").alias("dst"), F.struct("dst", *costs).alias("second"))
+    summed = ((F.col(cost) + F.col("second")[cost]).alias(cost) for cost in costs)
+    return join_salted(few, second, ends).select("src", "second.dst", *summed)
 
 
 def read_all(steps: Sequence[Written]) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlag.functions.scoring import delay
-from nightlag.operators.graph import least_labels, longest_paths, shortest_distances
+from nightlag.operators.graph import least_labels, shortest_distances
+from nightlag.operators.longest_paths import longest_paths
 from nightlag.operators.skew import join_lookup
 from nightlag.plans import dependencies
 from nightlag.plans.dependencies import towards_children, towards_parents

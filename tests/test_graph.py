@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from nightlag.operators import longest_paths
 from nightlag.plans import critical_paths, dependencies
 from nightlag.sources.tables import EDGES
 from tests.support import assert_same_rows, rows_of, table
@@ -159,13 +160,48 @@ def test_longest_chains(edges, durations, targets, any_size):
 
 
 def test_depth_has_no_limit(spark):
-    jobs = [f"J{number:02d}" for number in range(60)]
-    chain, target = table(spark, EDGES, pairwise(jobs)), table(spark, "root_job string", [("J00",)])
-    assert_same_rows(dependencies.lineages(chain, target), [("J00", job, hops) for hops, job in enumerate(jobs)])
+    jobs = [f"J{number:03d}" for number in range(600)]
+    side_branches = [(job, f"A{number}") for job in jobs for number in range(5)]
+    detours = list(zip(jobs[::7], jobs[3::7]))
+    edges = [*pairwise(jobs), *side_branches, *detours]
+    parents = defaultdict(set)
+    for job, parent in edges:
+        parents[job].add(parent)
+
+    graph, target = table(spark, EDGES, edges), table(spark, "root_job string", [("J000",)])
+    assert_same_rows(dependencies.lineages(graph, target).drop("root_job"), Flows.hops("J000", parents).items())
+
+    ring = [f"R{number}" for number in range(3)]
+    blocked = table(spark, EDGES, [*pairwise(["after", *ring, ring[0]]), ("loop", "loop")])
+    targets = table(spark, "root_job string", [("J000",), ("after",), ("loop",)])
     one_each = table(spark, DURATIONS, [(job, 1.0) for job in jobs])
-    assert rows_of(critical_paths.to_targets(chain, one_each, target)) == [("J00", jobs[::-1], 60.0)]
-    ring = table(spark, EDGES, pairwise([*jobs[:25], jobs[0]]))
-    assert_same_rows(dependencies.cycles(ring), [(job, "J00", 25) for job in jobs[:25]])
+    paths = critical_paths.to_targets(graph.union(blocked), one_each, targets)
+    assert sorted(rows_of(paths)) == [("J000", ["A0", *jobs[::-1]], 600.0), ("after", None, None), ("loop", None, None)]
+
+
+def test_a_long_cycle_behind_a_long_chain(spark):
+    jobs = [f"J{number:03d}" for number in random.Random(11).sample(range(500), 500)]
+    ring = jobs[100:]
+    found = dependencies.cycles(table(spark, EDGES, pairwise([*jobs, ring[0]])))
+    assert_same_rows(found, [(job, min(ring), len(ring)) for job in ring])
+
+
+def test_paths_through_a_dense_graph_with_a_hub(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(longest_paths, "MAX_BROADCAST_ROWS", 0)
+    chance = random.Random(12)
+    layers = [[f"L{layer}_{number}" for number in range(size)] for layer, size in enumerate([9, 40, 1, 40, 9, 9, 9])]
+    weights = {job: float(chance.randint(-3, 9)) for layer in layers for job in layer}
+    best, edges = {job: (-weights[job], [job]) for job in layers[0]}, []
+    for earlier, later in pairwise(layers):
+        for job in later:
+            parents = earlier if 1 in (len(earlier), len(later)) else chance.sample(earlier, 3)
+            edges += [(parent, job) for parent in parents]
+            deficit, path = min(best[parent] for parent in parents)
+            best[job] = (deficit - weights[job], [job, *path])
+
+    graph = table(spark, "src string, dst string", edges), table(spark, "node string, weight double", weights.items())
+    found = longest_paths.longest_paths(*graph)
+    assert_same_rows(found, [(job, -deficit, path, len(path) - 1) for job, (deficit, path) in best.items()])
 
 
 def test_a_graph_without_edges(spark):
