@@ -10,10 +10,14 @@ from nightlag.llm.license_rules import FAMILY_NAMES, RULES
 from nightlag.llm.licenses import scan_licenses
 from nightlag.llm.mixing import Mix, plan_mix
 from nightlag.llm.neighbours import nearest_neighbours
+from nightlag.llm.pii import PiiModel, describe_spans, find_pii, fit_pii
+from nightlag.llm.pii_examples import made_up_examples
 from nightlag.llm.sentence_dedup import remove_repeated_spans
 from nightlag.llm.simhash import near_duplicate_groups
 from nightlag.llm.suffix_dedup import remove_repeated_strings
-from nightlag.llm.tables import read_documents, read_embeddings
+from nightlag.llm.tables import read_documents, read_embeddings, read_labels
+from nightlag.llm.toxicity import ToxicityModel, score_toxicity
+from nightlag.llm.toxicity_training import fit_toxicity
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +68,30 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the certain ones."""
+    certain = F.filter("pii_spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_pii(read_documents(spark, data_dir), standard_pii_model(spark)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(describe_spans(certain), 256).alias("base_sha256"),
+        describe_spans(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    score = F.col("toxicity")
+    return score_toxicity(docs, standard_toxicity_model(docs, data_dir)).select(
+        "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def mix_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's size and target."""
     return standard_mix(read_documents(spark, data_dir)).ledger()
@@ -74,6 +102,16 @@ def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(read_documents(spark, data_dir), span_sentences=3).drop("removed")
 
 
+def standard_pii_model(spark: SparkSession) -> PiiModel:
+    """The model for corpora without annotated spans, which is fitted to made-up sentences."""
+    return fit_pii(made_up_examples(spark))
+
+
+def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model that the data folder's labels give, but for the fifth of them that is held out to judge it."""
+    return fit_toxicity(docs, read_labels(docs.sparkSession, data_dir).where(~_held_out()))
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none read more than twice."""
     return plan_mix(docs, weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -91,3 +129,7 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
         ids,
     )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
