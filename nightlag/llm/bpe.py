@@ -1,16 +1,17 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions, without any shuffle.
 
-Each task splits a block of documents into words and lists the block's distinct words. Spark folds the
-ranked merges over each of those once, looking ranks up in a literal map, and puts every document's ids
-together from its words. Decoding concatenates the ids' binary pieces from a literal array.
+Each task splits its texts into words and numbers the distinct ones. Spark folds the ranked merges over the
+bytes of each word when the task first meets it, looking ranks up in a literal map. Every document's ids are
+then gathered by the numbers of its words. Decoding concatenates the ids' binary pieces from a literal array.
 """
 
 import base64
 import heapq
 import os
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from nightlag.llm.batches import each_value, slices_by_size
+from nightlag.llm.batches import slices_by_size
 from nightlag.llm.frames import let, table_literal, whole_text
 
 # The pattern by which the public byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The fold takes time quadratic in a word's length. Words from this length on are merged with a heap instead.
-_OFFSET_BITS = 8
-_LONG_WORD = 2**_OFFSET_BITS
-_NO_MERGE = 2 ** (31 - _OFFSET_BITS) - 1
+_POSITION_BITS = 8
+_LONG_WORD = 2**_POSITION_BITS - 1
+_NO_MERGE = 2 ** (31 - _POSITION_BITS) - 1
+
+_BYTES_AT_ONCE = 6_000_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte strings whose ranks are both their merge priority and their ids, and the pattern that finds words."""
+    """Byte strings whose ranks are both their merge priority and their ids, and the pattern that finds words.
+
+    As in all public vocabularies, no word of the pattern may hold a space right after a visible character.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -59,42 +65,36 @@ class Vocabulary:
         return [by_id.get(token, b"") for token in range(max(by_id) + 1)]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = 20_000_000) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): doc_id and ``token_ids``.
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, max_known_words: int = 1_500_000) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): doc_id, ``token_ids``, and ``packed_ids`` as little-endian uint32.
 
     Each word is encoded by itself: as one id if the vocabulary has it, and otherwise by merging, again and again,
     the leftmost of the lowest-ranked pairs of neighbouring pieces. There are no special tokens. Null and empty
     texts give no ids. Null and repeated ids and rows are encoded like any other, and other columns are ignored.
-    Larger blocks share more words; ``block_bytes`` bounds the memory that one takes.
+
+    Larger partitions share more words. A task that knows ``max_known_words`` starts afresh, which bounds its memory.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    document = StructType([texts.schema["doc_id"], *StructType.fromDDL("words array<int>")])
-    schema = StructType.fromDDL("short_words array<binary>, long_ids array<array<int>>").add("docs", ArrayType(document))
-
-    def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in slices_by_size(batch["text"], block_bytes):
-                yield _index_words(batch[block], vocabulary)
-
-    assembled = let(
-        """transform(docs, doc -> named_struct(
-            'doc_id', doc.doc_id, 'token_ids', flatten(transform(doc.words, word -> ids[word]))))""",
-        ranks="rank_map",
-        ids=f"concat(transform(short_words, word -> {_merged(len(vocabulary.ranks))}), long_ids)",
+    numbered, encoded = (
+        StructType([texts.schema["doc_id"], *StructType.fromDDL(fields)])
+        for fields in ("words array<int>", "token_ids array<int>, packed_ids binary")
+    )
+    block = StructType.fromDDL("n_known int, short_words array<binary>, long_ids array<array<int>>")
+    number = partial(_number_words, vocabulary=vocabulary, max_known=max_known_words)
+    blocks = texts.mapInArrow(number, block.add("docs", ArrayType(numbered)))
+
+    folded = let(f"transform(short_words, word -> {_merged(len(vocabulary.ranks))})", ranks="rank_map")
+    with_ids = blocks.withColumn("rank_map", _rank_map(vocabulary.ranks)).selectExpr(
+        "n_known", f"{folded} AS short_ids", "long_ids", "docs"
     )
-    blocks = texts.mapInArrow(index_blocks, schema).withColumn("rank_map", _rank_map(vocabulary.ranks))
-    return blocks.select(F.expr(assembled).alias("encoded")).select(F.inline("encoded"))
+    return with_ids.mapInArrow(_gather_ids, encoded)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null and unknown ids stand for none, and a null array gives null."""
-    return concatenate(token_ids, vocabulary.pieces)
-
-
-def concatenate(indexes: Column, pieces: Sequence[bytes]) -> Column:
-    """The binary pieces at these indexes, joined in time linear in their length."""
-    table = table_literal([_base64(piece) for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(indexes, lambda index: F.get(table, index)), "").cast("binary")
+    pieces = table_literal(list(map(_base64, vocabulary.pieces)), "array<binary>")
+    # Spark joins only strings in linear time. The casts leave the bytes as they are, valid UTF-8 or not.
+    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)).cast("array<string>"), "").cast("binary")
 
 
 def _base64(piece: bytes) -> str:
@@ -105,61 +105,112 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
     """The ranks as a literal. Spark searches a map entry by entry, so this is many tiny maps, chosen by CRC-32."""
     buckets = [[] for _ in ranks]
     for piece, rank in ranks.items():
-        buckets[zlib.crc32(piece) % len(ranks)].append({"k": _base64(piece), "v": rank})
-    return F.transform(table_literal(buckets, "array<array<struct<k: binary, v: int>>>"), lambda entries: F.map_from_entries(entries))
+        buckets[zlib.crc32(piece) % len(ranks)].append(f"{piece.hex()}:{rank}")
+
+    def as_map(entries: Column) -> Column:
+        return F.transform_keys(F.str_to_map(entries).cast("map<string, int>"), lambda piece, _: F.unhex(piece))
+
+    # One text is far cheaper to plan with and to send to tasks than an object for each entry.
+    return F.transform(F.array(F.lit(";".join(map(",".join, buckets)))), lambda text: F.transform(F.split(text, ";"), as_map))[0]
 
 
 def _merged(buckets: int) -> str:
     """SQL for the ids of ``word``.
 
-    The fold's state has an integer for each piece: the rank of merging it with the next piece, above its offset
+    The fold's state has an integer for each piece: the rank of merging it with the next piece, above its position
     in the word. The least of them is thus the next merge. One more entry marks the end of the word.
     """
 
     def rank(piece: str) -> str:
         return f"ranks[crc32({piece}) % {buckets}][{piece}]"
 
-    def between(start: str, stop: str) -> str:
-        return rank(f"substring(word, {start} + 1, {stop} - {start})")
-
-    def entry(start: str, merge_rank: str) -> str:
-        return f"shiftleft(coalesce({merge_rank}, {_NO_MERGE}), {_OFFSET_BITS}) | {start}"
+    def entry(position: str, merge_rank: str) -> str:
+        return f"shiftleft(coalesce({merge_rank}, {_NO_MERGE}), {_POSITION_BITS}) | {position}"
 
-    def offset(place: str) -> str:
-        return f"(get(pieces, {place}) & {_LONG_WORD - 1})"
+    def rank_up_to(place: str) -> str:
+        return rank(f"substring(word, {position}, (get(pieces, {place}) - piece) & {2**_POSITION_BITS - 1})")
 
-    # Once the piece at ``best`` has taken in the next, it and the piece before it have new pairs to rank.
-    own = f"(piece & {_LONG_WORD - 1})"
+    # Once the piece before ``taken`` has taken that one in, it and its left neighbour have new pairs to rank.
+    position = f"(piece & {2**_POSITION_BITS - 1})"
     step = let(
-        f"""transform(array_remove(pieces, pieces[best + 1]), (piece, place) ->
-            if(place <= best AND place >= best - 1, {entry(own, between(own, offset("place + 3")))}, piece))""",
-        best="int(array_position(pieces, array_min(pieces))) - 1",
+        f"""transform(array_remove(pieces, pieces[taken]), (piece, place) ->
+            if(place < taken AND place + 3 > taken, {entry(position, rank_up_to("place + 3"))}, piece))""",
+        taken="int(array_position(pieces, array_min(pieces)))",
     )
-    of_byte_pair = f"if(start + 2 <= length(word), {rank('substring(word, start + 1, 2)')}, NULL)"
+    of_bytes = entry("start", rank("substring(word, start, 2)"))
+    ends = ", ".join(entry(f"(length(word) + {beyond})", "NULL") for beyond in (0, 1))
     folded = f"""aggregate(
-        array_repeat(0, length(word) - 1),
-        transform(sequence(0, length(word)), start -> {entry("start", of_byte_pair)}),
-        (pieces, turn) -> if(array_min(pieces) < {_NO_MERGE << _OFFSET_BITS}, {step}, pieces),
-        pieces -> transform(slice(pieces, 1, size(pieces) - 1), (piece, place) -> {between(own, offset("place + 1"))}))"""
+        array_repeat(0, length(word) - 2),
+        concat(transform(sequence(1, length(word) - 1), start -> {of_bytes}), array({ends})),
+        (pieces, turn) -> if(array_min(pieces) < {_NO_MERGE << _POSITION_BITS}, {step}, pieces),
+        pieces -> transform(slice(pieces, 1, size(pieces) - 1), (piece, place) -> {rank_up_to("place + 1")}))"""
     return f"if({rank('word')} IS NULL, {folded}, array({rank('word')}))"
 
 
-def _index_words(block: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """One row with a block's distinct words, the short ones first, and each document as places in that list."""
-    split = regex.compile(vocabulary.pattern).findall
-    words = pa.chunked_array([pa.array(split(text), pa.string()) for text in each_value(block["text"])])
-    offsets = np.cumsum([0, *map(len, words.chunks)], dtype=np.int32)
-    indexed = words.combine_chunks().dictionary_encode()
-    distinct = indexed.dictionary.cast(pa.binary())
-    is_long = pc.binary_length(distinct).to_numpy() >= _LONG_WORD
-    places = np.argsort(np.argsort(is_long, kind="stable")).astype(np.int32)[indexed.indices.to_numpy()]
-    long_ids = [_merge_with_heap(word, vocabulary.ranks) for word in distinct.filter(is_long).to_pylist()]
-    columns = {
-        "short_words": distinct.filter(~is_long),
-        "long_ids": pa.array(long_ids, pa.list_(pa.int32())),
-        "docs": pa.StructArray.from_arrays([block["doc_id"], pa.ListArray.from_arrays(offsets, places)], ["doc_id", "words"]),
-    }
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()})
+def _number_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, max_known: int) -> Iterator[pa.RecordBatch]:
+    """A row for each block of texts: the words that are new to the task, and each text as numbers of words."""
+    known = pa.array([], pa.binary())
+    for batch in batches:
+        for block in slices_by_size(batch["text"], _BYTES_AT_ONCE):
+            known = known if len(known) < max_known else known[:0]
+            distinct, texts = _distinct_words(batch["text"][block], vocabulary.pattern)
+            places = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+            numbers = np.full(len(distinct), -1, np.int32)
+            numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+            is_long = pc.binary_length(distinct).to_numpy() >= _LONG_WORD
+            short, long = (np.flatnonzero((numbers < 0) & kind) for kind in (~is_long, is_long))
+            numbers[np.append(short, long)] = len(known) + np.arange(len(short) + len(long))
+            words = pa.ListArray.from_arrays(texts.offsets, numbers[texts.values.to_numpy()])
+            long_ids = [_merge_with_heap(word, vocabulary.ranks) for word in distinct.take(long).to_pylist()]
+            lists = {
+                "short_words": distinct.take(short),
+                "long_ids": pa.array(long_ids, pa.list_(pa.int32())),
+                "docs": pa.StructArray.from_arrays([batch["doc_id"][block], words], ["doc_id", "words"]),
+            }
+            row = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+            yield pa.record_batch({"n_known": pa.array([len(known)], pa.int32()), **row})
+            known = pa.concat_arrays([known, distinct.take(short), distinct.take(long)])
+
+
+def _distinct_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of some texts, and each text as places among them.
+
+    The texts are first cut before each space that follows a visible character, so that the pattern need only read
+    the distinct chunks. No white space has a lead byte from 0xC3 to 0xDF, or from 0xE4 on.
+    """
+    contents = texts.cast(pa.binary()).to_pylist()
+    joined, borders = b"".join(contents), np.cumsum([0, *map(len, contents)])
+    data = np.frombuffer(bytes(3) + joined + b" ", np.uint8)
+    third, second, last = data[:-3], data[1:-2], data[2:-1]
+    is_cut = (data[3:] == 0x20) & ((last > 0x20) & (last < 0x7F) | (last >= 0x80) & ((second >= 0xC3) | (third >= 0xE4)))
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
+
+    split = pa.array(map(regex.compile(pattern).findall, chunks.dictionary.to_numpy(False)), pa.list_(pa.binary()))
+    words = split.values.dictionary_encode()
+    of_texts = pa.ListArray.from_arrays(np.searchsorted(cuts, borders).astype(np.int32), chunks.indices)
+    return words.dictionary, _expanded(of_texts, pa.ListArray.from_arrays(split.offsets, words.indices))
+
+
+def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the ids of the task's words as they come, and put each document's together."""
+    known = pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        for n_known, short_ids, long_ids, docs in zip(*batch.columns):
+            known = pa.concat_arrays([known[: n_known.as_py()], *(new.values.cast(known.type) for new in (short_ids, long_ids))])
+            doc_ids, words = docs.values.flatten()
+            ids = _expanded(words, known)
+            buffers = pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy().astype("<u4"))
+            packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *buffers])
+            yield pa.record_batch({"doc_id": doc_ids, "token_ids": ids, "packed_ids": packed})
+
+
+def _expanded(lists: pa.ListArray, meanings: pa.ListArray) -> pa.ListArray:
+    """Replace each number in the lists by all the items that it stands for."""
+    taken = meanings.take(lists.flatten())
+    return pa.ListArray.from_arrays(taken.offsets.take(pc.subtract(lists.offsets, lists.offsets[0])), taken.values)
 
 
 def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -1,6 +1,7 @@
 """Small DataFrame and SQL helpers that the corpus operators share."""
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,6 +49,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.drop(*replaced) if replaced else widened
 
 
+def with_large_partitions(rows: DataFrame, partition_bytes: int = 128 * 2**20) -> DataFrame:
+    """Join the splits of a scan, without a shuffle, into partitions of about this size, but one for each core."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(cores * max(1, math.ceil(size / partition_bytes / cores)), 2**31 - 1))
+
+
 def settle(rows: DataFrame, mark: Column | None = None) -> Written:
     """Pin rows on shared storage and free the shuffle files that went into them, which no retry needs."""
     settings = rows.sparkSession.conf

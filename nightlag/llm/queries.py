@@ -1,11 +1,10 @@
 """Reports of the corpus operators over the whole tables of a data folder, as functions of ``(spark, data_dir)``."""
 
-import struct
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlag.llm import bpe
+from nightlag.llm.frames import with_large_partitions
 from nightlag.llm.license_rules import FAMILY_NAMES, RULES
 from nightlag.llm.licenses import scan_licenses
 from nightlag.llm.mixing import Mix, plan_mix
@@ -121,11 +120,10 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Token ids with their number, the SHA-256 of them as 32-bit little-endian integers, and that of their bytes."""
     vocabulary = bpe.Vocabulary.load()
     ids = F.col("token_ids")
-    packed = bpe.concatenate(ids, [struct.pack("<I", token) for token in range(len(vocabulary.pieces))])
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(with_large_partitions(docs), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(packed, 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
         ids,
     )
