@@ -54,7 +54,7 @@ class Mix:
         pieces = F.split("row.text", r"(?<=\s)(?=\S)")
         wanted = F.col("words").cast("int") + F.col("row.text").rlike(r"^\s").cast("int")
         taken = F.col("row").withField("text", F.array_join(F.slice(pieces, 1, wanted), ""))
-        return rows.join(passes, [*_ROW, "copy"]).select(F.inline(F.array(taken)))
+        return rows.join(passes, [*_ROW, "copy"]).withColumn("row", taken).select("row.*")
 
 
 def plan_mix(

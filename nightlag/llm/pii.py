@@ -146,7 +146,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """The same rows and columns, with the spans of ``find_pii`` replaced in ``text``."""
     found = find_pii(docs.select("text", F.struct("*").alias("row")), model)
-    return found.select(F.inline(F.array(F.col("row").withField("text", F.col("redacted_text")))))
+    return found.withColumn("row", F.col("row").withField("text", F.col("redacted_text"))).select("row.*")
 
 
 def describe_spans(spans: Column) -> Column:
