@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightlag.llm.batches import use_small_batches
 from nightlag.llm.frames import let, with_fields
 from nightlag.llm.learning import Split, fit_boosted_trees, fit_logistic, predict, sigmoid, tree_sql
 from nightlag.llm.pii_candidates import KINDS, find_candidates
@@ -125,6 +126,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     A null text has no spans and stays null. Repeated rows are treated alike, and other columns pass through
     unless they have one of these names.
     """
+    use_small_batches(docs.sparkSession)
     intercept, slope = model.calibration
     leaves = ", ".join(tree_sql(tree, "features") for tree in model.trees)
     margin = let(f"aggregate(array({leaves}), 0D, (total, leaf) -> total + leaf)", features=_FEATURE_ARRAY)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightlag.llm.batches import each_value, whole_groups
+from nightlag.llm.batches import each_value, use_small_batches, whole_groups
 from nightlag.llm.components import connected_components, join_trees
 from nightlag.llm.frames import document_key, settle, whole_text
 from nightlag.operators.ordered import first_per_group
@@ -88,6 +88,7 @@ def drop_near_duplicates(
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = settle(docs.select(document_key().alias("document"), fingerprint)).rows
     seniority = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document")

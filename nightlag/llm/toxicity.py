@@ -5,7 +5,6 @@ quoted, reported or denied, and more if somebody is addressed. The weighted sum,
 text, goes through a logistic curve. ``toxicity_training`` learns the terms, their weights and the curve.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightlag.llm.batches import slices_by_size
+from nightlag.llm.batches import slices_by_size, use_small_batches
 from nightlag.llm.frames import table_literal, with_fields
 from nightlag.llm.lexicon_automaton import LexiconAutomaton, Term
 
@@ -82,6 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
         logit = sum((slope * value for slope, value in zip(slopes, features(evidence, scan["n_words"]))), intercept)
         return F.struct((1 / (1 + F.exp(-logit))).alias("toxicity"), terms.alias("toxic_terms"))
 
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, F.transform(F.array(find_terms(F.col("text"), model)), judged)[0])
 
 
