@@ -18,22 +18,19 @@ from nightlag.plans import runs as run_history
 from nightlag.plans.runs import RUN_KEY
 from nightlag.session import run_together
 from nightlag.sources import filesystem, tables
-from nightlag.sources.files import Files, read_files, spread
+from nightlag.sources.files import Files, list_files, read_files, spread, with_bodies
 from nightlag.sources.scratch import pin
 from nightlag.sources.sinks import report_problems, warn_of
-from nightlag.sources.store import Change, Store, Table, Version
+from nightlag.sources.store import Change, Store, Table, Version, by_week
 
 EDGES = Table("job_dependencies", tables.EDGES)
-RUNS = Table("job_runs", tables.REPORTED_RUNS, keys=tuple(RUN_KEY))
+RUNS = Table("job_runs", tables.REPORTED_RUNS, tuple(RUN_KEY), by_week("start_time"))
 LOGS = Table("job_logs", tables.LOGS)
 RUNS_WITHOUT_START = Table("runs_without_start", tables.RUNS)
 
 # The files that have been taken in. A file that is written again counts as a new one.
 TAKEN_FILES = Table("taken_files", "kind string, file_path string, modified_at timestamp_ntz")
 
-# The note on how the last merge left the run table. While that still holds, it has no repeats.
-_LAST_MERGE = "job_runs.last_merge"
-
 
 def open_tables(spark: SparkSession, location: str) -> Version:
     """The current stored tables; raises ``FileNotFoundError`` if nothing has been stored there."""
@@ -64,7 +61,7 @@ def append_exports(
     offered = {
         "map": with_extension(spark, dependency_json, ".json"),
         "runs": with_extension(spark, runs_csv, ".csv"),
-        "log": read_files(spark, logs, optional=True),
+        "log": list_files(spark, logs, optional=True),
     }
     with store.change() as change:
         new = take_new_files(change, offered)
@@ -110,9 +107,10 @@ def merge_runs(change: Change, reported: DataFrame) -> DataFrame:
     """
     stored = change.read(RUNS)
     with_outcome = RUNS.with_extra("outcome string")
-    if change.notes.get(_LAST_MERGE) == change.stamp(RUNS):
+    if _is_as_merged(change, RUNS):
         reported = pin(reported).rows
-        affected = join_lookup(stored, reported.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+        nearby = change.read(RUNS, near=reported)
+        affected = join_lookup(nearby, reported.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
         changed = change.upsert(with_outcome, run_history.merge(affected, reported)).rows
         merged = changed.unionByName(stored.join(changed, RUN_KEY, "left_anti").withColumn("outcome", F.lit("kept")))
     else:
@@ -123,36 +121,56 @@ def merge_runs(change: Change, reported: DataFrame) -> DataFrame:
         )
         warn_of(keyless, "stored runs have no start and are set aside")
         merged = written.rows
-    change.notes[_LAST_MERGE] = change.stamp(RUNS)
+    _note_merge(change, RUNS)
     return merged
 
 
 def merge_edges(change: Change, definition_files: DataFrame) -> DataFrame:
-    """Leave the edge table with each stored or defined edge once. No edge is ever removed."""
-    merged = dependencies.merge(change.read(EDGES), definitions.edges(definitions.parse(definition_files)))
-    return change.replace(EDGES.with_extra("is_new boolean"), merged).rows
+    """Leave the edge table with each stored or defined edge once. No edge is ever removed.
+
+    The first merge, and the first after a plain append, rewrites the table. Later merges append the new edges.
+    """
+    stored, defined = change.read(EDGES), definitions.edges(definitions.parse(definition_files))
+    if _is_as_merged(change, EDGES):
+        offered = pin(defined.distinct())
+        known = join_lookup(stored, offered, dependencies.EDGE, "left_semi")
+        added = change.append(EDGES, offered.rows.join(known, dependencies.EDGE, "left_anti")).rows
+        merged = stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+    else:
+        merged = change.replace(EDGES.with_extra("is_new boolean"), dependencies.merge(stored, defined)).rows
+    _note_merge(change, EDGES)
+    return merged
+
+
+def _note_merge(change: Change, table: Table) -> None:
+    change.notes[f"{table.name}.last_merge"] = change.stamp(table)
+
+
+def _is_as_merged(change: Change, table: Table) -> bool:
+    """Whether the table is as the last merge left it, and so has no repeats."""
+    return change.notes.get(f"{table.name}.last_merge") == change.stamp(table)
 
 
 def take_new_files(change: Change, offered: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Of the offered files of each kind, record and return those that have not been taken in before.
 
-    Only names and times are compared. The time of the oldest new file then becomes a filter that the
-    scan applies itself, so that the text of older files is not even read.
+    Only names and times are compared, so the other files of a folder are never opened. For a file table in
+    Parquet, the time of the oldest new file becomes a filter that the scan applies itself.
     """
     identity = ["file_path", "modified_at"]
     listings = (files.select(F.lit(kind).alias("kind"), *identity) for kind, files in offered.items())
     unseen = reduce(DataFrame.unionByName, listings).join(change.read(TAKEN_FILES), ["kind", *identity], "left_anti")
     first_load = not change.holds(TAKEN_FILES)
     taken = change.append(TAKEN_FILES, unseen).rows
-    if first_load:
-        return offered
-    oldest = dict(taken.groupBy("kind").agg(F.min("modified_at").cast("string")).collect())
-    return {
-        kind: files.where(F.col("modified_at") >= F.lit(oldest.get(kind)).cast("timestamp_ntz")).join(
-            taken.where(F.col("kind") == kind), identity, "left_semi"
-        )
-        for kind, files in offered.items()
-    }
+    if not first_load:
+        oldest = dict(taken.groupBy("kind").agg(F.min("modified_at").cast("string")).collect())
+        offered = {
+            kind: files.where(F.col("modified_at") >= F.lit(oldest.get(kind)).cast("timestamp_ntz")).join(
+                taken.where(F.col("kind") == kind), identity, "left_semi"
+            )
+            for kind, files in offered.items()
+        }
+    return {kind: with_bodies(files) for kind, files in offered.items()}
 
 
 def holdings(version: Version) -> DataFrame:

@@ -14,14 +14,14 @@ from nightlag.plans.definitions import DEFINITION_SUFFIX
 from nightlag.session import run_together
 from nightlag.settings import BASELINE_RUNS, require_count
 from nightlag.sources import filesystem
-from nightlag.sources.files import files_of_jobs, read_files, spread
+from nightlag.sources.files import files_of_jobs, list_files, spread
 from nightlag.sources.scratch import pin
 from nightlag.sources.store import Store
 
 
 @dataclass(frozen=True)
 class Exports:
-    """The scheduler's exported files, as a file table for each kind."""
+    """The scheduler's exported files, as a file table or a listing for each kind."""
 
     definitions: DataFrame
     reports: DataFrame
@@ -30,7 +30,7 @@ class Exports:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Exports":
         """Sort a folder's files by their names; logs also by lying in a folder ``logs`` or ``logs_*``."""
-        files = read_files(spark, folder)
+        files = list_files(spark, folder)
         is_log = F.col("file_name").endswith(flow_files.LOG_SUFFIX) | F.col("folder").rlike(r"\Alogs(_|\z)")
         return cls(
             definitions=files_of_jobs(files, DEFINITION_SUFFIX),

@@ -11,6 +11,7 @@ from nightlag.operators.ordered import ascending, number_all
 from nightlag.operators.skew import join_lookup
 from nightlag.session import tasks_for
 from nightlag.sources.scratch import Written
+from nightlag.sources.tables import standard_name
 
 SLICE = ["eod_date", "phase"]
 COLUMNS = [*SLICE, "sec_id", "num_calls", "cpu_time"]
@@ -18,13 +19,10 @@ COLUMNS = [*SLICE, "sec_id", "num_calls", "cpu_time"]
 # Where a measurement came from.
 DATABASE, DUMP = "database", "dump"
 
-# What sources call the columns, in lower case, and what they are called here.
-_SOURCE_NAMES = {"eoddate": "eod_date", "secid": "sec_id", "calls": "num_calls", "cputime": "cpu_time"}
-
 
 def as_measurements(raw: DataFrame) -> DataFrame:
     """Rows of the database or a dump in ``COLUMNS``, with times cut to the day and only finite CPU times."""
-    named = raw.toDF(*(_SOURCE_NAMES.get(name.lower(), name.lower()) for name in raw.columns))
+    named = raw.toDF(*map(standard_name, raw.columns))
     return named.select(
         F.col("eod_date").cast("date"),
         "phase",

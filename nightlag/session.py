@@ -14,10 +14,6 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.nightlag.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
-# A job that would write more separate text files than this setting allows packs them into a table.
-MAX_TEXT_FILES = "spark.nightlag.maxTextFiles"
-DEFAULT_MAX_TEXT_FILES = 5_000
-
 # Results never depend on these; they only help speed and housekeeping.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -45,11 +41,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def max_text_files(spark: SparkSession) -> int:
-    """The number of text files above which a job packs them into one table."""
-    return int(spark.conf.get(MAX_TEXT_FILES, str(DEFAULT_MAX_TEXT_FILES)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,57 +1,103 @@
 """Folders of text files as *file tables*: one row per file, with its name, time and whole text."""
 
-import re
-from collections.abc import Mapping
-from urllib.parse import unquote
+import math
+from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightlag.functions.text import before_suffix
-from nightlag.sources import filesystem
+from nightlag.sources import filesystem, folders
+from nightlag.sources.scratch import pin
 from nightlag.sources.tables import FILES, empty_table
 
 # A file table, or the path of a file or folder to read as one.
 Files = DataFrame | str
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-# How ``sinks.write_text_files`` lays out one part of the file ``<folder>/<file_name>``.
-_WRITTEN_PART = r"/folder=([^/]*)/file_name=([^/]*)/part-[^/]*$"
-
-# The table into which it packs the lines of very many files instead.
-PACKED_FILES = "packed_files"
+# A task reads about this many bytes, where opening a file counts as the second number.
+_TASK_BYTES, _OPENING_BYTES = 64_000_000, 16_000
 
 
 def read_files(spark: SparkSession, source: Files | None, *, optional: bool = False) -> DataFrame:
     """The file table of everything under a path, at any depth; a file table is returned as it is.
 
-    A missing path raises ``FileNotFoundError``, or counts as empty if it is ``optional``. Bytes that
-    are not UTF-8 become U+FFFD. Like every Spark reader, this skips names that start with ``_`` or ``.``.
+    Every file is a row, whatever its name, size or age, but for the markers and checksums that Spark and Hadoop
+    write. A missing path raises ``FileNotFoundError``, or counts as empty if it is ``optional``. A file that
+    cannot be read fails the job. Bytes that are not UTF-8 become U+FFFD.
+
+    A list that ``sinks.write_text_files`` had to split comes back as a row for each part, with ``//2``, ``//3``
+    and so on after the ``file_path`` of all but the first.
     """
+    return with_bodies(list_files(spark, source, optional=optional))
+
+
+def list_files(spark: SparkSession, source: Files | None, *, optional: bool = False) -> DataFrame:
+    """Like ``read_files``, but no file is opened yet. Choose among the rows, and then call ``with_bodies``."""
     if isinstance(source, DataFrame):
         return source
     if optional and not (source and filesystem.exists(spark, str(source))):
         return empty_table(spark, FILES)
     path = str(source or "")
     filesystem.require(spark, path, "input file or folder")
-    if filesystem.exists(spark, f"{path}/{PACKED_FILES}"):
-        return _unpacked(spark.read.parquet(f"{path}/{PACKED_FILES}"))
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("length")
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
-    if found.count() < len(listed):
-        found = _with_empty_files(found, listed)
-    if any(re.search(_WRITTEN_PART, name) for name in listed):
-        found = _with_parts_joined(found)
-    return _as_file_table(found, filesystem.qualified(spark, path))
-
-
-def stream_files(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """A folder as a stream of file-table rows. Spark's file source passes over files of zero bytes."""
+    return pin(listing(spark, path)).rows
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The names, times and sizes of the files under a path. Its upper levels are dealt out to all cores."""
+    address, root = folders.split_location(filesystem.qualified(spark, path))
+    schema, cores = from_arrow_schema(folders.ENTRY), spark.sparkContext.defaultParallelism
+    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": root}], folders.ENTRY))
+    for _ in range(2):
+        one_level = partial(folders.list_folders, address=address, levels=1)
+        entries = entries.mapInArrow(one_level, schema).repartition(cores, "path")
+    entries = entries.mapInArrow(partial(folders.list_folders, address=address, levels=-1), schema)
+
+    whole = F.col("path")
+    plain = F.substring_index(whole, "//", 1)
+    folder_and_name = F.substring_index(plain, "/", -2)
+    skipped = F.least(F.lit(len(root) + 1), F.length(plain) - F.length(folder_and_name))
+    return entries.select(
+        F.substring(whole, skipped + 1, F.length(whole)).alias("file_path"),
+        F.substring_index(folder_and_name, "/", 1).alias("folder"),
+        F.substring_index(plain, "/", -1).alias("file_name"),
+        F.timestamp_millis("modified_millis").cast("timestamp_ntz").alias("modified_at"),
+        "size",
+        F.lit(address).alias("address"),
+        "parts",
+    )
+
+
+def with_bodies(files: DataFrame) -> DataFrame:
+    """The file table of some listed files, which are opened only if their ``body`` is used."""
+    if "body" in files.columns:
+        return files
+    work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
+    body = F.make_valid_utf8(F.arrow_udf(folders.read_bytes, "binary")("address", "parts").cast("string"))
+    return files.repartition(tasks, "file_path").withColumn("body", body).drop("size", "address", "parts")
+
+
+def stream_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> "FolderStream":
+    """A folder as the input of a stream, which takes in about ``max_bytes`` at a time if that is given."""
     filesystem.require(spark, folder, "input folder")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    found = reader.options(recursiveFileLookup="true", **(options or {})).load(folder)
-    return _as_file_table(found, filesystem.qualified(spark, folder))
+    return FolderStream(spark, filesystem.qualified(spark, folder), max_bytes)
+
+
+@dataclass(frozen=True)
+class FolderStream:
+    """A folder that a stream watches."""
+
+    spark: SparkSession
+    folder: str
+    max_bytes: int | None = None
+
+    def changes(self) -> DataFrame:
+        """A stream that has a micro-batch whenever a file has come, gone or been written again."""
+        self.spark.dataSource.register(folders.FolderChanges)
+        return self.spark.readStream.format(folders.FolderChanges.name()).load(folder=self.folder)
 
 
 def files_of_jobs(files: DataFrame, *suffixes: str) -> DataFrame:
@@ -77,50 +123,3 @@ def spread(files: DataFrame) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.rdd.getNumPartitions() > 2 * cores else files.repartition(cores, "file_path")
-
-
-def _with_empty_files(found: DataFrame, listed: list[str]) -> DataFrame:
-    """Add the files of zero bytes, which Spark lists but never scans; a failed export leaves such files."""
-    spark = found.sparkSession
-    paths = spark.createDataFrame([(path,) for path in listed], "path string")
-    unscanned = paths.join(found.select("path"), "path", "left_anti").toLocalIterator()
-    stamps = [(file.path, filesystem.modified_millis(spark, file.path)) for file in unscanned]
-    empty = spark.createDataFrame(stamps, "path string, millis bigint").select(
-        "path", F.timestamp_millis("millis").alias("modificationTime"), F.lit(b"").alias("content")
-    )
-    return found.unionByName(empty)
-
-
-def _with_parts_joined(found: DataFrame) -> DataFrame:
-    """Give the files of ``sinks.write_text_files`` their own names again, each with all its parts."""
-    path = F.col("path")
-    names = F.regexp_replace(F.regexp_extract(path, _WRITTEN_PART, 0), _WRITTEN_PART, "/$1/$2")
-    unescaped = F.url_decode(F.replace(names, F.lit("+"), F.lit("%2B")))
-    parts = F.sort_array(F.collect_list(F.struct(path, F.col("content").cast("string").alias("text"))))
-    joined = (
-        found.where(path.rlike(_WRITTEN_PART))
-        .groupBy(F.concat(F.regexp_replace(path, _WRITTEN_PART, ""), unescaped))
-        .agg(F.max("modificationTime"), F.array_join(parts["text"], "").cast("binary"))
-    )
-    return found.where(~path.rlike(_WRITTEN_PART)).union(joined)
-
-
-def _unpacked(lines: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("line_order", "line")))["line"]
-    return lines.groupBy(F.concat_ws("/", "folder", "file_name").alias("file_path"), "folder", "file_name").agg(
-        F.max("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("body"),
-    )
-
-
-def _as_file_table(found: DataFrame, root: str) -> DataFrame:
-    path = F.col("path")
-    below_root = F.substring(path, len(root.rstrip("/")) + 2, F.length(path))
-    folder_and_name = F.substring_index(path, "/", -2)
-    return found.select(
-        F.when(below_root.contains("/"), below_root).otherwise(folder_and_name).alias("file_path"),
-        F.substring_index(folder_and_name, "/", 1).alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )

@@ -45,12 +45,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since 1970."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -99,4 +93,10 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application has made under a random name."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class Written:
     path: str
     count: int
     marked: int = 0
+    is_pin: bool = False
 
     @cached_property
     def fits_broadcast(self) -> bool:
@@ -38,11 +40,12 @@ class Written:
         return filesystem.size_in_bytes(spark, self.path) <= broadcast_bytes(spark)
 
 
-def write_table(rows: DataFrame, path: str, mark: Column | None = None) -> Written:
+def write_table(rows: DataFrame, path: str, mark: Column | None = None, partitioned_by: Sequence[str] = ()) -> Written:
     """Write Parquet to a new folder, counting on the way all rows and those for which ``mark`` holds."""
     counts = Observation()
     marked = F.count_if(F.lit(False) if mark is None else mark)
-    rows.observe(counts, F.count("*").alias("count"), marked.alias("marked")).write.parquet(path)
+    observed = rows.observe(counts, F.count("*").alias("count"), marked.alias("marked"))
+    observed.write.parquet(path, partitionBy=list(partitioned_by) or None)
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), path, **counts.get)
 
 
@@ -53,7 +56,14 @@ def pin(rows: DataFrame, mark: Column | None = None) -> Written:
     """
     spark = rows.sparkSession
     folder = _scoped_folder.get(None) or _lasting_folder(spark, shared_folder(spark))
-    return write_table(rows, f"{folder}/{uuid.uuid4().hex}", mark)
+    return replace(write_table(rows, f"{folder}/{uuid.uuid4().hex}", mark), is_pin=True)
+
+
+def unpin(*tables: Written) -> None:
+    """Remove pinned tables that nothing will read again. Only folders that ``pin`` has made are touched."""
+    for table in tables:
+        if table.is_pin:
+            filesystem.remove_own_folder(table.rows.sparkSession, table.path)
 
 
 @contextmanager
@@ -86,12 +96,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors see, which the cluster names in ``spark.checkpoint.dir``."""
+    """The folder that all executors see, which the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nightlag-"))
+    context.setCheckpointDir(filesystem.folder_until_exit(spark, Path(tempfile.gettempdir()).as_uri()))
     return context.getCheckpointDir()

@@ -6,37 +6,53 @@ Nothing is rewritten in place or removed.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightlag.session import max_group_rows
 from nightlag.sources import filesystem
 from nightlag.sources.scratch import Written, write_table
 from nightlag.sources.tables import conform, empty_table
 
-# Every upsert lays a layer over a table. With more layers than this, it is rewritten as one.
+# Every upsert lays a layer over a table. With more layers than this, those above the first are merged.
 MAX_LAYERS = 8
 
 # Every append adds a folder. This many of them are gathered into one, which is then left alone.
 APPENDS_PER_FOLDER = 64
 
+# A partitioned table's folders are ``write=<name>/part=<number>``, so that Spark reads any of them in one scan.
+_WRITE, _PART = "write", "part"
+
+Layer = dict[str, list[str]]
+
+
+def by_week(column: str) -> str:
+    """The partitioning of a table by the week of a date or time."""
+    return f"coalesce(unix_date(date({column})) div 7, 0)"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. An upsert replaces all rows that share a value of ``keys``."""
+    """A stored table. An upsert replaces all rows that share a value of ``keys``.
+
+    ``partitioning`` is SQL for a whole number that follows from the keys and has few values. The rows of each
+    value lie in folders of their own, so that a small change need not scan the others.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    partitioning: str | None = None
 
     def with_extra(self, columns: str) -> "Table":
         """The same table with further columns to write, which its ordinary readers pass over."""
-        return Table(self.name, f"{self.schema}, {columns}", self.keys)
+        return replace(self, schema=f"{self.schema}, {columns}")
 
 
 class Version:
@@ -53,7 +69,7 @@ class Version:
         self.location = location
         self.number: int = listing["number"]
         self.notes: dict[str, Any] = listing["notes"]
-        self.layers: dict[str, list[dict[str, list[str]]]] = listing["layers"]
+        self.layers: dict[str, list[Layer]] = listing["layers"]
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -63,28 +79,45 @@ class Version:
         """A text that differs after any change to the table."""
         return self.layers[table.name][-1]["rows"][-1] if self.holds(table) else ""
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has not been created."""
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only its partitions in which the rows ``near`` would lie; none if it is absent."""
         layers = self.layers.get(table.name)
         if not layers:
             return empty_table(self.spark, table.schema)
-        if len(layers) == 1:
-            return self._scan(table, layers[0]["rows"])
-        rows, replaced = self._stack(table, "rows"), self._stack(table, "replaces")
-        superseded = [rows[key].eqNullSafe(replaced[key]) for key in table.keys]
-        return rows.join(replaced, [*superseded, rows["_layer"] < replaced["_layer"]], "left_anti").drop("_layer")
+        if near is None or not table.partitioning:
+            return self._live_rows(table, layers)
+        return self._live_rows(table, layers, [row[0] for row in near.selectExpr(table.partitioning).distinct().collect()])
 
-    def _stack(self, table: Table, part: str) -> DataFrame:
+    def _live_rows(self, table: Table, layers: list[Layer], parts: Sequence[int] | None = None) -> DataFrame:
+        if len(layers) == 1:
+            return self._scan(table, layers[0]["rows"], parts)
+        rows = self._stack(table, layers, "rows", parts)
+        keys = self._stack(table, layers, "replaces", parts)
+        replaced = keys.groupBy(F.struct(*table.keys).alias("_key")).agg(F.max("_layer").alias("_last"))
+        superseded = (F.struct(*table.keys) == F.col("_key")) & (F.col("_layer") < F.col("_last"))
+        return rows.join(replaced, superseded, "left_anti").drop("_layer")
+
+    def _stack(self, table: Table, layers: list[Layer], kind: str, parts: Sequence[int] | None = None) -> DataFrame:
         scans = [
-            self._scan(table, layer[part]).withColumn("_layer", F.lit(number))
-            for number, layer in enumerate(self.layers[table.name])
-            if layer[part]
+            self._scan(table, layer[kind], parts).withColumn("_layer", F.lit(number))
+            for number, layer in enumerate(layers)
+            if layer[kind]
         ]
         return reduce(DataFrame.unionByName, scans)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        paths = [folder if ":/" in folder else f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def _scan(self, table: Table, folders: list[str], parts: Sequence[int] | None = None) -> DataFrame:
+        partitioned = [folder for folder in folders if folder.startswith(f"{table.name}/{_WRITE}=")]
+        scans = []
+        if partitioned:
+            reader = self.spark.read.schema(f"{table.schema}, {_PART} bigint")
+            reader = reader.option("basePath", f"{self.location}/{table.name}")
+            rows = reader.parquet(*(f"{self.location}/{folder}" for folder in partitioned))
+            scans.append((rows if parts is None else rows.where(F.col(_PART).isin(parts))).drop(_WRITE, _PART))
+        if plain := [folder for folder in folders if folder not in partitioned]:
+            paths = (folder if ":/" in folder else f"{self.location}/{folder}" for folder in plain)
+            rows = self.spark.read.schema(table.schema).parquet(*paths)
+            scans.append(rows if parts is None else rows.where(F.expr(table.partitioning).isin(parts)))
+        return reduce(DataFrame.unionByName, scans)
 
 
 class Change(Version):
@@ -100,6 +133,8 @@ class Change(Version):
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows by column name, with null for absent columns, creating the table if need be."""
         folder, written = self._write(table, rows)
+        if self.holds(table) and not written.count:
+            return written
         folders = self.layers.setdefault(table.name, [_layer([])])[-1]["rows"]
         folders.append(folder)
         recent = folders[1:][-APPENDS_PER_FOLDER:]
@@ -121,18 +156,37 @@ class Change(Version):
         if not self.holds(table):
             return self.replace(table, rows)
         folder, written = self._write(table, rows)
-        key_folder = folder if keys is None else self._write(table, keys.select(*table.keys).distinct(), "keys")[0]
-        self.layers[table.name].append(_layer([folder], [key_folder]))
+        key_folder, replaced = folder, written
+        if keys is not None:
+            key_folder, replaced = self._write(table, keys.select(*table.keys).distinct(), "keys")
+        if replaced.count or written.count:
+            self.layers[table.name].append(_layer([folder], [key_folder]))
         if len(self.layers[table.name]) > MAX_LAYERS:
-            self.replace(table, self.read(table))
+            self._merge_layers(table)
         return written
 
+    def _merge_layers(self, table: Table) -> None:
+        """Make one layer of all but the first, which is only rewritten once a large part of it may be out of date."""
+        base, *upper = self.layers[table.name]
+        keys = self._stack(table, upper, "replaces").select(*table.keys).distinct()
+        key_folder, _ = self._write(table, keys, "keys")
+        folder, merged = self._write(table, self._live_rows(table, upper))
+        self.layers[table.name] = [base, _layer([folder], [key_folder])]
+        if merged.count > max_group_rows(self.spark) and 2 * merged.count > self._scan(table, base["rows"]).count():
+            self.replace(table, self.read(table))
+
     def _write(self, table: Table, rows: DataFrame, kind: str = "rows") -> tuple[str, Written]:
-        folder = filesystem.new_folder(table.name, f"v{self.number:08d}_{kind}")
-        return folder, write_table(conform(rows, table.schema), f"{self.location}/{folder}")
+        label, rows = f"v{self.number:08d}_{kind}", conform(rows, table.schema)
+        if not table.partitioning:
+            folder = filesystem.new_folder(table.name, label)
+            return folder, write_table(rows, f"{self.location}/{folder}")
+        folder = filesystem.new_folder(table.name, f"{_WRITE}={label}")
+        dealt = rows.withColumn(_PART, F.expr(table.partitioning)).hint("rebalance", _PART)
+        written = write_table(dealt, f"{self.location}/{folder}", partitioned_by=[_PART])
+        return folder, replace(written, rows=written.rows.drop(_PART))
 
 
-def _layer(rows: list[str], replaces: list[str] | None = None) -> dict[str, list[str]]:
+def _layer(rows: list[str], replaces: list[str] | None = None) -> Layer:
     return {"rows": rows, "replaces": replaces or []}
 
 

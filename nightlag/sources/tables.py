@@ -30,8 +30,20 @@ SCHEMAS = {
     "run_reports": FILES,
     "log_files": FILES,
     "flow_files": FILES,
+    "run_histories": FILES,
 }
 
+# By default, Spark's file streams silently pass over a file dated a week before the newest one that they have seen.
+_ANY_AGE = {"maxFileAge": "365000d"}
+
+# What sources call the columns of measurements, in lower case, and what they are called here.
+_SOURCE_NAMES = {"eoddate": "eod_date", "secid": "sec_id", "calls": "num_calls", "cputime": "cpu_time"}
+
+
+def standard_name(column: str) -> str:
+    """The name in ``MEASUREMENTS`` of a source's column."""
+    return _SOURCE_NAMES.get(column.lower(), column.lower())
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file, or a folder of them."""
@@ -48,8 +60,12 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream of its files, with source options such as ``maxBytesPerTrigger``."""
     # A file stream accepts a folder or a pattern, but not a single file; the braces make a pattern.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**(options or {})).parquet(pattern)
+    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name], options)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """A stream of the Parquet files at a path, however old a file is dated when it lands."""
+    return spark.readStream.schema(schema).options(**{**_ANY_AGE, **(options or {})}).parquet(path)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -12,17 +12,19 @@ from nightlag.plans.instruments import Evidence, History
 from nightlag.plans.measurements import SLICE, as_measurements, in_any_slice, slices_of
 from nightlag.settings import DEFAULT_RULE, SpikeRule
 from nightlag.sources.scratch import pin
-from nightlag.sources.store import Change, Table
+from nightlag.sources.store import Change, Table, by_week
 from nightlag.sources.tables import BATCHES, MEASUREMENTS
 from nightlag.streaming.runner import Upkeep
 
-BATCH_SUMMARY = Table("batch_summary", BATCHES, keys=tuple(SLICE))
-BATCH_MEMBERS = Table("batch_members", "eod_date date, phase string, sec_id string")
+_WEEK = by_week("eod_date")
+
+BATCH_SUMMARY = Table("batch_summary", BATCHES, tuple(SLICE), _WEEK)
+BATCH_MEMBERS = Table("batch_members", "eod_date date, phase string, sec_id string", partitioning=_WEEK)
 
 FEED = Table("batch_feed", BATCHES)
 ALERTS = Table("batch_alerts", f"{BATCHES}, max_z double", keys=("phase",))
 
-ARRIVALS = Table("measurements", MEASUREMENTS)
+ARRIVALS = Table("measurements", MEASUREMENTS, partitioning=_WEEK)
 THRESHOLDS = Table(
     "thresholds", "eod_date date, phase string, row_count bigint, calls_p25 double, cpu_p90 double", keys=tuple(SLICE)
 )
@@ -39,8 +41,8 @@ def _add_to_summaries(change: Change, arrived: DataFrame) -> None:
     members = arrived.select(*SLICE, "sec_id").where(F.col("sec_id").isNotNull()).distinct()
     increments = arrived.select(*SLICE, "num_calls", "cpu_time").toDF(*SLICE, "total_grid_calls", "cpu_time_seconds")
     if change.holds(BATCH_SUMMARY):
-        members = members.subtract(with_keys_of(change.read(BATCH_MEMBERS), arrived, SLICE))
-        earlier = with_keys_of(change.read(BATCH_SUMMARY), arrived, SLICE)
+        members = members.subtract(with_keys_of(change.read(BATCH_MEMBERS, near=arrived), arrived, SLICE))
+        earlier = with_keys_of(change.read(BATCH_SUMMARY, near=arrived), arrived, SLICE)
         increments = increments.unionByName(earlier, allowMissingColumns=True)
     newcomers = change.append(BATCH_MEMBERS, members).rows.select(*SLICE, F.lit(1).alias("cnt"))
     totals = (
@@ -93,10 +95,9 @@ def _revise_trades(change: Change, arrived: DataFrame, rule: SpikeRule) -> None:
         change.replace(SLOW_TRADES, evidence.slow_trades())
         return
 
-    history = change.read(ARRIVALS)
-    peers = join_lookup(history, slices_of(added), SLICE, "left_semi")
+    peers = pin(join_lookup(change.read(ARRIVALS, near=added), slices_of(added), SLICE, "left_semi")).rows
     moved = change.upsert(THRESHOLDS, instruments.peer_thresholds(peers)).rows
-    _restate_series(change, added.unionByName(_turned(history, earlier, moved)), rule)
+    _restate_series(change, added.unionByName(_turned(peers, earlier, moved)), rule)
 
 
 def _turned(history: DataFrame, earlier: DataFrame, moved: DataFrame) -> DataFrame:

@@ -1,15 +1,22 @@
 """Applying each micro-batch of a stream to stored tables exactly once."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightlag.sources import filesystem
-from nightlag.sources.scratch import short_lived_pins
+from nightlag.sources.files import FolderStream, listing, with_bodies
+from nightlag.sources.scratch import pin, short_lived_pins
 from nightlag.sources.store import Change, Store, Table
 
+# A file that is written again counts as a new one.
+_FILE_VERSION = "file_path string, modified_at timestamp_ntz, size bigint"
+
 
 @dataclass(frozen=True)
 class Upkeep:
@@ -17,7 +24,8 @@ class Upkeep:
 
     ``prepare`` transforms the stream, and ``apply`` brings one micro-batch of that into the tables.
     The batch's number is published together with its changes, so a batch that Spark replays after a
-    stop is known and changes nothing. The tables hold good only for the ``parameters`` they began with.
+    stop is known and changes nothing. For a folder of raw files, the names of those taken in are published
+    instead. The tables hold good only for the ``parameters`` they began with.
     """
 
     result: Table
@@ -25,33 +33,53 @@ class Upkeep:
     apply: Callable[[Change, DataFrame], None]
     parameters: str = ""
 
-    def start(self, stream: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame | FolderStream, location: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream: at an interval such as ``"5 minutes"``, or else until it has caught up."""
-        store = Store(stream.sparkSession, location)
+        of_folder = isinstance(stream, FolderStream)
+        batches = stream.changes() if of_folder else self.prepare(stream)
+        store = Store(batches.sparkSession, location)
         name, progress = self.result.name, f"{store.location}/_streams/{self.result.name}"
         if earlier := store.current().notes.get(name):
             if earlier["parameters"] != self.parameters:
                 raise ValueError(f"{name} is kept with {earlier['parameters']}; other parameters need a new location")
             filesystem.require(store.spark, progress, "the record of which input the tables hold is")
 
-        def take(batch: DataFrame, number: int) -> None:
-            if number <= store.current().notes.get(name, {}).get("last_batch", -1):
-                # Stateful operators save their state only when their output is read.
-                batch.write.format("noop").mode("append").save()
-                return
-            with short_lived_pins(store.spark), store.change() as change:
-                self.apply(change, batch)
-                change.notes[name] = {"last_batch": number, "parameters": self.parameters}
-
-        writer = self.prepare(stream).writeStream.outputMode("update").option("checkpointLocation", progress)
+        take = partial(self._take_new_files, stream, store) if of_folder else partial(self._take_batch, store)
+        writer = batches.writeStream.outputMode("update").option("checkpointLocation", progress)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.foreachBatch(take).start()
 
-    def catch_up(self, stream: DataFrame, location: str) -> DataFrame:
+    def catch_up(self, stream: DataFrame | FolderStream, location: str) -> DataFrame:
         """Take in all input that has arrived, and return the result table."""
         self.start(stream, location).awaitTermination()
-        return self.read(stream.sparkSession, location)
+        return self.read(stream.spark if isinstance(stream, FolderStream) else stream.sparkSession, location)
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """The result table as of the last finished micro-batch."""
         return Store(spark, location).read(self.result)
+
+    def _take_batch(self, store: Store, batch: DataFrame, number: int) -> None:
+        if number <= store.current().notes.get(self.result.name, {}).get("last_batch", -1):
+            # Stateful operators save their state only when their output is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with short_lived_pins(store.spark), store.change() as change:
+            self._apply_and_note(change, batch, number)
+
+    def _take_new_files(self, stream: FolderStream, store: Store, signal: DataFrame, number: int) -> None:
+        """List the folder, and open only the files that the tables don't hold yet."""
+        taken = Table(f"{self.result.name}_files", _FILE_VERSION)
+        with short_lived_pins(store.spark):
+            known = store.read(taken)
+            new = pin(listing(store.spark, stream.folder).join(known, known.columns, "left_anti"))
+            size = new.rows.agg(F.sum("size")).first()[0] if stream.max_bytes else None
+            portions = min(new.count, math.ceil(size / stream.max_bytes) if size else 1)
+            for portion in range(portions):
+                files = new.rows.where(F.pmod(F.xxhash64("file_path"), F.lit(portions)) == portion)
+                with store.change() as change:
+                    change.append(taken, files)
+                    self._apply_and_note(change, self.prepare(with_bodies(files)), number)
+
+    def _apply_and_note(self, change: Change, batch: DataFrame, number: int) -> None:
+        self.apply(change, batch)
+        change.notes[self.result.name] = {"last_batch": number, "parameters": self.parameters}

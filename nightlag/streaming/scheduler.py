@@ -15,15 +15,18 @@ from nightlag.settings import BASELINE_RUNS, require_count
 from nightlag.sources.files import spread
 from nightlag.sources.scratch import pin
 from nightlag.sources.sinks import warn_of
-from nightlag.sources.store import Change, Table
-from nightlag.sources.tables import EDGES, REPORTED_RUNS
+from nightlag.sources.store import Change, Table, by_week
+from nightlag.sources.tables import EDGES, REPORTED_RUNS, conform
 from nightlag.streaming.runner import Upkeep
 
-CURRENT_RUNS = Table("current_runs", REPORTED_RUNS, keys=tuple(RUN_KEY))
+CURRENT_RUNS = Table("current_runs", REPORTED_RUNS, tuple(RUN_KEY), by_week("start_time"))
 RUNS_WITHOUT_START = Table("reported_runs_without_start", REPORTED_RUNS)
 UNPARSED_REPORTS = Table("unparsed_reports", "file_path string, job string, modified_at timestamp_ntz, reason string")
 
 CURRENT_EDGES = Table("current_dependencies", f"{EDGES}, modified_at timestamp_ntz", keys=("job",))
+NEWEST_DEFINITIONS = Table(
+    "newest_definitions", "job string, modified_at timestamp_ntz, file_path string, parents array<string>", ("job",)
+)
 
 RECENT_RUNS = Table("recent_runs", "job string, start_time timestamp_ntz, duration_seconds double", keys=("job",))
 DELAYS = Table(
@@ -41,11 +44,10 @@ def current_runs() -> Upkeep:
 
 def _take_in_reports(change: Change, files: DataFrame) -> None:
     entries = pin(run_reports.block_entries(spread(files))).rows
-    stored = change.read(CURRENT_RUNS)
-    reported, started = run_reports.runs(entries).select(*stored.columns), F.col("start_time").isNotNull()
+    reported, started = conform(run_reports.runs(entries), REPORTED_RUNS), F.col("start_time").isNotNull()
     rivals = reported.where(started)
     if change.holds(CURRENT_RUNS):
-        rivals = rivals.unionByName(with_keys_of(stored, rivals, RUN_KEY))
+        rivals = rivals.unionByName(with_keys_of(change.read(CURRENT_RUNS, near=rivals), rivals, RUN_KEY))
     newest = rivals.groupBy(*RUN_KEY).agg(best_account().alias("run")).select(*RUN_KEY, "run.*")
     _, keyless, unparsed = run_together(
         change.spark,
@@ -60,13 +62,16 @@ def _take_in_reports(change: Change, files: DataFrame) -> None:
 def current_dependencies() -> Upkeep:
     """Keep the edges of each job's newest definition, from a stream of definition files.
 
-    The stream's own state holds one definition per job, so a late older file restores nothing.
+    That definition is stored even if it names no parent, so a late older file restores nothing.
     """
-    return Upkeep(CURRENT_EDGES, lambda files: definitions.newest(definitions.parse(files)), _replace_edges)
+    return Upkeep(CURRENT_EDGES, definitions.parse, _replace_edges)
 
 
-def _replace_edges(change: Change, updated: DataFrame) -> None:
-    current = pin(updated).rows
+def _replace_edges(change: Change, arrived: DataFrame) -> None:
+    if change.holds(NEWEST_DEFINITIONS):
+        arrived = pin(arrived).rows
+        arrived = arrived.unionByName(with_keys_of(change.read(NEWEST_DEFINITIONS), arrived, ["job"]))
+    current = change.upsert(NEWEST_DEFINITIONS, definitions.newest(arrived)).rows
     edges = definitions.named_parents(current.withColumn("parents", F.array_distinct("parents")))
     change.upsert(CURRENT_EDGES, edges, keys=current)
 

@@ -3,9 +3,8 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -17,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightlag.sources import filesystem
+from nightlag.sources import filesystem, scratch, store
 from nightlag.sources.tables import FILES, SCHEMAS, table_path
 
 
 def data_dir(name: str) -> str:
     """A folder of test tables, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -106,9 +107,21 @@ def _stopping(publish: Callable[..., None]) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     """The formatted plan of a DataFrame."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def watching_writes() -> Iterator[list[tuple[str, scratch.Written]]]:
+    """Gather the plan and the outcome of every table that is pinned or stored within the block."""
+    seen, write_table = [], scratch.write_table
+
+    def watched(rows: DataFrame, *arguments: object, **options: object) -> scratch.Written:
+        plan, written = physical_plan(rows), write_table(rows, *arguments, **options)
+        seen.append((plan, written))
+        return written
+
+    with patch.object(scratch, "write_table", watched), patch.object(store, "write_table", watched):
+        yield seen
 
 
 def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

@@ -20,6 +20,7 @@ from tests.support import (
     rows_of,
     stopping_before_publishing,
     table,
+    watching_writes,
     write_files,
     write_parquet,
 )
@@ -106,6 +107,17 @@ def test_files_taken_in_before_are_not_read_again(spark, tmp_path):
     assert "GreaterThanOrEqual(modificationTime" in physical_plan(new)
 
 
+def test_a_night_without_new_files_rewrites_no_table(spark, tmp_path):
+    files = {"1/B_def.txt": "condition: s(A)", "1/B_runs.txt": report_text([5]), "1/B_logs.txt": "done"}
+    folder, store = write_files(tmp_path / "exports", files), Store(spark, str(tmp_path / "tables"))
+    run_nightly(spark, folder, store.location, ["B"], output=str(tmp_path))
+    layers = store.current().layers
+    with watching_writes() as writes:
+        assert run_nightly(spark, folder, store.location, ["B"], output=str(tmp_path)).rows.count() == 2
+    assert store.current().layers == layers
+    assert not [written.path for _, written in writes if written.count and written.path.startswith(store.location)]
+
+
 def test_arguments_are_checked_before_any_work(spark, tmp_path):
     folder, location = write_files(tmp_path / "in", definition_files()), str(tmp_path / "tables")
     with pytest.raises(FileNotFoundError):

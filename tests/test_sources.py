@@ -1,6 +1,7 @@
 """Reading folders, writing many files, shared scratch space and stored tables."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,13 +9,14 @@ from types import SimpleNamespace
 import pytest
 
 from nightlag.jobs.loading import load_logs
-from nightlag.session import MAX_TEXT_FILES, broadcast_bytes, run_together
+from nightlag.session import broadcast_bytes, run_together
 from nightlag.sources import filesystem, store
-from nightlag.sources.files import read_files
-from nightlag.sources.scratch import pin, shared_folder, short_lived_pins
+from nightlag.sources.files import list_files, read_files, with_bodies
+from nightlag.sources.scratch import pin, shared_folder, short_lived_pins, unpin, write_table
 from nightlag.sources.sinks import write_text_files
 from nightlag.sources.store import Store, Table
-from tests.support import assert_same_rows, rows_of, settings, table, write_files
+from nightlag.sources.tables import FILES
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, table, write_files
 
 NOTES = Table("notes", "key string, value int", keys=("key",))
 
@@ -31,23 +33,45 @@ def test_a_folder_is_read_with_odd_names_and_empty_files(spark, tmp_path):
     assert_same_rows(load_logs(spark, root), [(path, job, None, files[path]) for path, job in zip(files, jobs)])
 
 
+def test_no_name_hides_a_file(spark, tmp_path):
+    files = {"a/_J_logs.txt": "j", "a/.K_logs.txt": "k", "_b/.c/d/e/L_logs.txt": "", "a/[x]{y}*.gz": "plain"}
+    root = write_files(tmp_path, {**files, "a/_SUCCESS": "", "a/._J_logs.txt.crc": "sum"})
+    found = read_files(spark, root)
+    assert found.dtypes == table(spark, FILES, []).dtypes
+    assert dict(rows_of(found.select("file_path", "body"))) == files
+    assert rows_of(read_files(spark, f"{root}/a/_J_logs.txt").select("file_path", "body")) == [("a/_J_logs.txt", "j")]
+
+
+def test_only_wanted_files_are_opened_and_an_unreadable_one_fails_the_job(spark, tmp_path):
+    listed = list_files(spark, write_files(tmp_path, {"a/kept.txt": "k", "a/gone.txt": "g"}))
+    found = with_bodies(listed)
+    (tmp_path / "a/gone.txt").unlink()
+    assert "Python" not in physical_plan(found.drop("body"))
+    wanted = table(spark, "file_path string", [("a/kept.txt",)])
+    for chosen in (found.where("file_name = 'kept.txt'"), with_bodies(listed.join(wanted, "file_path", "left_semi"))):
+        assert rows_of(chosen.select("body")) == [("k",)]
+    with pytest.raises(Exception, match="gone.txt"):
+        found.collect()
+
+
 def test_a_missing_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         read_files(spark, str(tmp_path / "absent"))
     assert load_logs(spark, str(tmp_path / "absent")).count() == load_logs(spark, str(tmp_path)).count() == 0
 
 
-@pytest.mark.parametrize("packed", [False, True])
-def test_written_text_files_read_back_whether_split_or_packed(spark, tmp_path, as_if_large, packed):
-    lengths = {"long #+%=": 200, "short": 3}
-    lines = [(folder, "list.txt", n, f"é {n}") for folder, count in lengths.items() for n in range(count)]
+def test_written_text_files_read_back_from_any_folder_above(spark, tmp_path, as_if_large):
+    lengths = {("long #+%=", "list.txt"): 200, ("long", "map.json"): 200, ("short", "list.txt"): 3}
+    lines = [(*file, n, f"é {n}") for file, count in lengths.items() for n in range(count)]
     rows = table(spark, "folder string, file_name string, line_order int, line string", reversed(lines))
-    with settings(spark, {MAX_TEXT_FILES: 1 if packed else 2}):
-        write_text_files(rows, str(tmp_path / "out"))
-    short, long = (len(list(tmp_path.glob(f"out/folder={name}*/*/part-*"))) for name in ("short", "long"))
-    assert (short, long > 1) == ((0, False) if packed else (1, True))
-    expected = [(f"{name}/list.txt", "".join(f"é {n}\n" for n in range(count))) for name, count in lengths.items()]
-    assert_same_rows(read_files(spark, str(tmp_path / "out")).select("file_path", "body"), expected)
+    write_text_files(rows, str(tmp_path / "out"))
+    for folder, prefix in ((tmp_path / "out", ""), (tmp_path, "out/")):
+        found = sorted(read_files(spark, str(folder)).collect())
+        for file, count in lengths.items():
+            parts = [row for row in found if (row.folder, row.file_name) == file]
+            assert parts[0].file_path == prefix + "/".join(file)
+            assert "".join(part.body for part in parts) == "".join(f"é {n}\n" for n in range(count))
+            assert (len(parts) > 1) == (file == ("long #+%=", "list.txt"))
 
 
 def test_pinned_rows_lie_in_the_shared_folder_and_know_their_size(spark):
@@ -67,6 +91,12 @@ def test_short_lived_pins_are_removed_and_no_others(spark):
     assert lasting.rows.count() == pin(spark.range(1)).rows.count() == 1
 
 
+def test_unpinning_removes_pins_and_no_other_table(spark, tmp_path):
+    pinned, output = pin(spark.range(1)), write_table(spark.range(1), str(tmp_path / "output"))
+    unpin(pinned, output)
+    assert [filesystem.exists(spark, written.path) for written in (pinned, output)] == [False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -80,7 +110,9 @@ def test_actions_run_together_report_their_errors(spark):
         run_together(spark, spark.range(2).count, lambda: 1 / 0)
 
 
-def test_upserts_deletes_and_appends_through_a_rewrite(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("partitioning", [None, "coalesce(ascii(key), 0)"])
+def test_upserts_deletes_and_appends_through_a_merge_of_layers(spark, tmp_path, monkeypatch, partitioning):
+    notes = replace(NOTES, partitioning=partitioning)
     monkeypatch.setattr(store, "MAX_LAYERS", 3)
     tables, expected = Store(spark, str(tmp_path)), []
     changes = [
@@ -93,14 +125,33 @@ def test_upserts_deletes_and_appends_through_a_rewrite(spark, tmp_path, monkeypa
     for rows, keys in changes:
         with tables.change() as change:
             given = keys and table(spark, "key string", [(key,) for key in keys])
-            change.upsert(NOTES, table(spark, NOTES.schema, rows), given)
-            change.append(NOTES, table(spark, "other int, key string", [(0, "a")]))
+            change.upsert(notes, table(spark, NOTES.schema, rows), given)
+            change.append(notes, table(spark, "other int, key string", [(0, "a")]))
         replaced = keys or [key for key, _ in rows]
         expected = [row for row in expected if row[0] not in replaced] + rows + [("a", None)]
-        assert_same_rows(tables.read(NOTES), expected)
-    assert len(tables.current().layers[NOTES.name]) == 2
-    unused = {Path(folder).name for folder in tables.unused_folders(NOTES)}
-    assert unused and not unused & {Path(file).parent.name for file in tables.read(NOTES).inputFiles()}
+        assert_same_rows(tables.read(notes), expected)
+    assert len(tables.current().layers[NOTES.name]) == 3
+    unused = [Path(folder).name for folder in tables.unused_folders(notes)]
+    assert unused and not any(name in file for name in unused for file in tables.read(notes).inputFiles())
+
+
+def test_small_upserts_leave_the_base_alone(spark, tmp_path):
+    with Store(spark, str(tmp_path)).change() as change:
+        change.replace(NOTES, table(spark, NOTES.schema, [(str(key), 0) for key in range(100)]))
+        base = change.layers[NOTES.name][0]
+        for key in range(20):
+            change.upsert(NOTES, table(spark, NOTES.schema, [(str(key), 1)]))
+        assert change.layers[NOTES.name][0] is base and len(change.layers[NOTES.name]) <= store.MAX_LAYERS
+        assert_same_rows(change.read(NOTES), [(str(key), int(key < 20)) for key in range(100)])
+
+
+def test_a_base_that_is_mostly_out_of_date_is_rewritten(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+    with Store(spark, str(tmp_path)).change() as change:
+        for value in range(3):
+            change.upsert(NOTES, table(spark, NOTES.schema, [(str(key), value) for key in range(20)]))
+        assert len(change.layers[NOTES.name]) == 1
+        assert_same_rows(change.read(NOTES), [(str(key), 2) for key in range(20)])
 
 
 def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):

@@ -2,12 +2,14 @@
 
 import os
 import random
+import re
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from nightlag.cli import main
 from nightlag.queries import streams
 from nightlag.sources.files import stream_files
 from nightlag.sources.store import Store
@@ -21,6 +23,7 @@ from tests.support import (
     rows_of,
     stopping_after_publishing,
     stopping_before_publishing,
+    watching_writes,
     write_files,
     write_parquet,
 )
@@ -34,6 +37,13 @@ STREAMS = {
     "delays": (scheduler.job_delays(), "job_runs", streams.STREAM_JOB_DELAYS_SQL),
 }
 
+LONG_AGO = datetime.now() - timedelta(days=60)
+
+
+def dated_long_ago(path):
+    os.utime(path, (LONG_AGO.timestamp(),) * 2)
+    return path
+
 
 class Inbox:
     """A table that grows by deliveries, and a stream that is started anew each time to catch up with it."""
@@ -58,7 +68,7 @@ class Inbox:
 
 
 @pytest.mark.parametrize("kind", STREAMS)
-def test_shuffled_deliveries_with_stops(spark, tmp_path, kind):
+def test_shuffled_deliveries_with_stops_and_a_file_dated_long_ago(spark, tmp_path, kind):
     inbox = Inbox(spark, tmp_path, kind)
     whole = pq.read_table(table_path(data_dir("sf0.001"), inbox.name))
     shuffled = whole.take(random.Random(9).sample(range(len(whole)), len(whole)))
@@ -73,7 +83,9 @@ def test_shuffled_deliveries_with_stops(spark, tmp_path, kind):
     with stopping_after_publishing():
         inbox.catch_up()
 
-    pq.write_table(shuffled[-9:], inbox.next_file())
+    late = inbox.next_file()
+    pq.write_table(shuffled[-9:], late)
+    dated_long_ago(late)
     assert_matches_sql(inbox.catch_up(), inbox.statement, data_dir("sf0.001"))
 
 
@@ -88,13 +100,14 @@ def test_a_stream_does_not_resume_on_tables_that_it_cannot_trust(spark, tmp_path
         inbox.upkeep.catch_up(stream, str(without_progress))
 
 
-def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+def test_a_running_stream_picks_up_files_of_any_date(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "delays")
     query = inbox.upkeep.start(stream_table(spark, str(tmp_path), inbox.name), inbox.location, every="1 second")
     try:
         for day, seconds in [(2, 30.0), (1, 10.0)]:
             run = ("A", datetime(2025, 1, day), None, seconds)
-            os.link(write_parquet(tmp_path / f"day{day}", SCHEMAS[inbox.name], [run]), inbox.next_file())
+            file = write_parquet(tmp_path / f"day{day}", SCHEMAS[inbox.name], [run])
+            os.link(dated_long_ago(file) if day == 1 else file, inbox.next_file())
             query.processAllAvailable()
     finally:
         query.stop()
@@ -139,9 +152,60 @@ def test_reports_in_a_folder_complete_unfinished_runs(spark, tmp_path):
         return rows_of(upkeep.catch_up(stream, location).select("duration_seconds", "file_path"))
 
     started = "Start Time: 2025-01-02 01:00:00\n"
-    first = {"1/A_runs.txt": f"{started}\nStart Time: -----", "1/B_runs.txt": "no job"}
+    first = {"1/A_runs.txt": f"{started}\nStart Time: -----", "1/B_runs.txt": "no job", "1/_C_runs.txt": ""}
     assert deliver(first) == [(None, "1/A_runs.txt")]
     assert deliver({"2/A_runs.txt": f"{started}End Time: 2025-01-02 01:01:00"}) == [(60.0, "2/A_runs.txt")]
     stored = Store(spark, location)
     assert rows_of(stored.read(scheduler.RUNS_WITHOUT_START).select("job", "run_no")) == [("A", 2)]
-    assert rows_of(stored.read(scheduler.UNPARSED_REPORTS).select("job", "reason")) == [("B", "no_start")]
+    unparsed = stored.read(scheduler.UNPARSED_REPORTS).select("job", "reason")
+    assert_same_rows(unparsed, [("B", "no_start"), ("_C", "empty")])
+
+
+def test_a_running_stream_over_a_folder_takes_old_hidden_and_empty_files(spark, tmp_path):
+    upkeep, location, folder = scheduler.current_dependencies(), str(tmp_path / "tables"), tmp_path / "in"
+    folder.mkdir()
+    query = upkeep.start(stream_files(spark, str(folder)), location, every="1 second")
+
+    def deliver(name, files):
+        os.rename(write_files(tmp_path / name, files), folder / name)
+        query.processAllAvailable()
+        return sorted(rows_of(upkeep.read(spark, location).select("job", "parent")))
+
+    try:
+        assert deliver("1", {"J_def.txt": "condition: s(A)"}) == [("J", "A")]
+        assert deliver("2", {"J_def.txt": "", ".K_def.txt": ("condition: s(B)", LONG_AGO)}) == [(".K", "B")]
+    finally:
+        query.stop()
+
+
+def test_a_stopped_stream_over_a_folder_takes_each_file_once(spark, tmp_path):
+    upkeep, location = scheduler.current_runs(), str(tmp_path / "tables")
+    for job, stopping in (("A", stopping_before_publishing), ("B", stopping_after_publishing)):
+        with stopping():
+            upkeep.catch_up(stream_files(spark, write_files(tmp_path / "in", {f"1/{job}_runs.txt": ""})), location)
+    upkeep.catch_up(stream_files(spark, write_files(tmp_path / "in", {"0/C_runs.txt": ("", LONG_AGO)})), location)
+    assert_same_rows(Store(spark, location).read(scheduler.UNPARSED_REPORTS).select("job"), zip("ABC"))
+
+
+def test_the_command_line_takes_a_file_dated_long_ago(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "summaries")
+    for date_file in (str, dated_long_ago):
+        date_file(write_parquet(inbox.next_file(), SCHEMAS[inbox.name], [(datetime(2025, 1, 6), "A", "x", 1, 2.0)]))
+        assert main(["stream-summaries", "--input", str(inbox.table), "--tables", inbox.location]) == 0
+    assert rows_of(inbox.upkeep.read(spark, inbox.location)) == [(date(2025, 1, 6), "A", 2, 4.0, 1)]
+
+
+@pytest.mark.parametrize("kind", ["summaries", "runs"])
+def test_a_delivery_for_one_day_reads_only_that_week_of_the_stored_tables(spark, tmp_path, kind):
+    def delivery(number, *days):
+        if kind == "summaries":
+            return [(day, "A", "x", 1, 2.0) for day in days]
+        return file_rows({f"{number}/A_runs.txt": "\n\n".join(f"Start Time: {day}" for day in days)})
+
+    inbox, days = Inbox(spark, tmp_path, kind), [datetime(2025, month, 6) for month in (1, 2, 3)]
+    inbox.deliver(delivery(1, *days))
+    with watching_writes() as writes:
+        assert inbox.deliver(delivery(2, days[1])).count() == 3
+    scans = [scan for plan, _ in writes for scan in plan.split("\n\n") if re.search("Location:.*write=v00000001", scan)]
+    week = (days[1] - datetime(1970, 1, 1)).days // 7
+    assert scans and all(re.search(rf"PartitionFilters:.*part#\w+ = {week}", scan) for scan in scans)
