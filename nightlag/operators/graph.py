@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightlag.operators.skew import join_lookup
 from nightlag.operators.traversal import USUAL_DEPTH, Hop, Links, read_all, spread_least
-from nightlag.sources.scratch import pin
+from nightlag.sources.scratch import pin, unpin
 
 
 def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -25,6 +25,25 @@ def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     return found.withColumnRenamed("value", "distance")
 
 
+def edges_within_reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that leave any node which some ``origin`` is or reaches, found in one search for all origins.
+
+    Up to the usual depth each hop only scans the edges, so that nothing is stored or shuffled of the rest of the
+    graph. A search that goes deeper is handed to the traversal that takes shortcuts.
+    """
+    levels = [pin(origins.select(F.col("origin").alias("src")).distinct())]
+    while levels[-1].count and len(levels) <= USUAL_DEPTH:
+        onward = join_lookup(edges, levels[-1], ["src"], "left_semi").select(F.col("dst").alias("src"))
+        levels.append(pin(onward.subtract(read_all(levels))))
+    reached = read_all(levels)
+    if levels[-1].count:
+        deeper = least_labels(levels[-1].rows.selectExpr("src AS node", "0 AS label"), edges)
+        reached = reached.union(deeper.select("node"))
+    found = pin(join_lookup(edges, reached, ["src"], "left_semi").distinct())
+    unpin(*levels)
+    return found.rows
+
+
 def least_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """For every ``node`` that a labelled node is or reaches, the least such ``label``."""
     seeds = labels.select("node", F.col("label").alias("value"))
@@ -68,12 +87,16 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     nodes = links.table.rows.where(~stay).groupBy(F.col("next").alias("node")).agg(*counted, F.lit(False).alias("gone"))
     remaining = [F.sum(F.when(stay, F.col(ways)).otherwise(-F.col(f"of_{ways}"))).alias(ways) for ways in directions]
     hop = Hop(stay | ready, [*remaining, F.bool_and(~stay | gone | ready).alias("gone")])
+    last = []
     for _ in range(USUAL_DEPTH // links.hops_per_write):
-        step = pin(links.advance(nodes, hop), mark=ready)
-        nodes = step.rows.where(~gone)
+        step = pin(links.advance(nodes, hop, *last), mark=ready)
+        unpin(*last)
+        nodes, last = step.rows.where(~gone), [step]
         if not step.marked:
             break
-    return pin(_at_both_ends(edges, nodes.select("node", gone.alias("fact"))).select("src", "dst").distinct()).rows
+    kept = pin(_at_both_ends(edges, nodes.select("node", gone.alias("fact"))).select("src", "dst").distinct())
+    unpin(links.table, *last)
+    return kept.rows
 
 
 def _least_either_way(edges: DataFrame) -> DataFrame:

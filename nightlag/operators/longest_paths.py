@@ -8,12 +8,18 @@ ends only the heaviest stays. A node is settled when all it has left is a segmen
 Segments thus double in length, and the number of steps grows with the logarithm of the graph's depth.
 To keep them from multiplying in a dense graph, a step continues only through nodes with few segments;
 the others wait until their ``via`` has fewer. At worst the graph is then settled level by level.
+
+A segment remembers only its ``last`` step, and a settled node is written once and then only read. Whole
+paths are traced afterwards, for just the nodes that need them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.operators.skew import Groups, join_salted, with_group_values
+from nightlag.operators.traversal import follow, read_all
 from nightlag.session import tasks_for
 from nightlag.sources.scratch import MAX_BROADCAST_ROWS, Written, pin
 
@@ -23,38 +29,51 @@ MAX_GROWTH = 4
 # No segment is ever replaced by more than this many.
 MAX_CONTINUATIONS = 16
 
-# Segments circle a cycle ever more often, so their count of edges stops at the first of these numbers,
-# and paths of more nodes than the second are checked for repeats.
+# Segments circle a cycle ever more often, so their count of edges stops at this number.
 _MAX_LEVEL = 10**9
-_UNCHECKED_NODES = 20
 
 _ENDS = ["node", "via"]
+_SETTLED = "via IS NULL AND width = 1"
 
 
-def longest_paths(edges: DataFrame, weights: DataFrame, *, whole_paths: bool = True) -> DataFrame:
+def longest_paths(edges: DataFrame, weights: DataFrame) -> DataFrame:
     """For every ``node``, the heaviest path that leads to it from a node without incoming edges.
 
     ``edges`` lead from ``src`` to ``dst``. ``weights`` has ``node`` and ``weight``, which may be negative;
-    other nodes weigh 0. The result has the path's ``total``, the ``path`` read back from the node, which
-    is the least such list on ties, and ``level``, the most edges on any path to the node. All three are
-    null on or after a cycle. Without ``whole_paths``, ``path`` holds only the node and the one before it.
+    other nodes weigh 0. The result has the path's ``total``; the node that comes ``last`` before the node on
+    it, which is the least such node on ties and null if there is none; and ``level``, the most edges on any
+    path to the node. All three are null on or after a cycle.
     """
-    settled = F.col("via").isNull() & (F.col("width") == 1)
-    segments, settled_before = pin(_first_segments(edges, weights), mark=settled), 0
-    budget = max(MAX_GROWTH * segments.count, MAX_BROADCAST_ROWS)
-    while settled_before < segments.marked < segments.count:
-        widest = min(budget // segments.count, MAX_CONTINUATIONS)
-        segments, settled_before = pin(_doubled(segments, widest, whole_paths), mark=settled), segments.marked
+    steps = [pin(_first_segments(edges, weights), mark=F.expr(_SETTLED))]
+    budget = max(MAX_GROWTH * steps[0].count, MAX_BROADCAST_ROWS)
+    while 0 < steps[-1].marked < steps[-1].count:
+        widest = min(budget // steps[-1].count, MAX_CONTINUATIONS)
+        steps.append(pin(_doubled(steps, widest), mark=F.expr(_SETTLED)))
+
+    paths = read_all(steps).where(_SETTLED).select("node", (0.0 - F.col("deficit")).alias("total"), "last", "level")
+    blocked = steps[-1].rows.where(f"NOT ({_SETTLED})").select("node").distinct()
+    return paths.unionByName(blocked, allowMissingColumns=True)
 
-    paths = segments.rows.where(settled).select("node", (0.0 - F.col("deficit")).alias("total"), "path", "level")
-    return paths.unionByName(segments.rows.where(~settled).select("node").distinct(), allowMissingColumns=True)
+
+def trace_paths(found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For some distinct nodes, ``total`` and the ``path`` that ``longest_paths`` found, read back from the ``node``.
+
+    Both are null on or after a cycle. A node that is not in the graph is its own path, and weighs 0.
+    """
+    ends = pin(found.select("node", F.col("last").alias("next"), "total"))
+    in_order = F.sort_array(F.collect_list(F.struct("hops", "node")))["node"]
+    ways = follow(nodes.select(F.col("node").alias("start")), ends).groupBy("start").agg(in_order.alias("path"))
+    total = F.when(F.col("node").isNull(), 0.0).otherwise(F.col("total"))
+    return ways.join(ends.rows, F.col("start") == F.col("node"), "left").select(
+        F.col("start").alias("node"), total.alias("total"), F.when(total.isNotNull(), F.col("path")).alias("path")
+    )
 
 
 def _first_segments(edges: DataFrame, weights: DataFrame) -> DataFrame:
     """A segment for each distinct edge, and one without a ``via`` for each node that no edge leads to.
 
     ``deficit`` is a segment's weight negated, not counting its ``via``, so that the least pair of deficit
-    and path is the heaviest segment and the first by name among equals. ``width`` is the number of
+    and last step is the heaviest segment and the first by name among equals. ``width`` is the number of
     segments that its node has.
     """
     arrivals = edges.select(F.col("dst").alias("node"), F.col("src").alias("via"))
@@ -68,46 +87,35 @@ def _first_segments(edges: DataFrame, weights: DataFrame) -> DataFrame:
         .select(
             *_ENDS,
             (-F.coalesce("own_weight", F.lit(0.0))).alias("deficit"),
-            F.array_compact(F.array(*_ENDS)).alias("path"),
+            F.col("via").alias("last"),
             F.col("via").isNotNull().cast("int").alias("level"),
             F.greatest("ways_in", F.lit(1)).alias("width"),
         )
     )
 
 
-def _doubled(segments: Written, widest: int, whole_paths: bool) -> DataFrame:
-    """Continue every segment whose ``via`` has at most ``widest`` segments, and keep the heaviest."""
-    rows = segments.rows
-    before = F.struct("via", "deficit", "path", "level").alias("before")
-    offered = rows.where(F.col("width") <= widest).select(F.col("node").alias("via"), before)
-    if segments.fits_broadcast:
+def _doubled(steps: Sequence[Written], widest: int) -> DataFrame:
+    """Continue every open segment whose ``via`` has at most ``widest`` segments, and keep the heaviest."""
+    rows = steps[-1].rows.where(f"NOT ({_SETTLED})")
+    usable = rows.where(F.col("width") <= widest).union(read_all(steps).where(_SETTLED))
+    offered = usable.select(F.col("node").alias("via"), F.struct("via", "deficit", "level").alias("before"))
+    # The first step has a row for every node, so the settled rows of all steps together are no larger.
+    if steps[0].fits_broadcast and steps[-1].fits_broadcast:
         nodes, pairs = Groups.bounded(["node"]), rows.join(F.broadcast(offered), "via", "left")
     else:
         nodes, vias = Groups.measure_each(rows, ["node"], ["via"])
         pairs = join_salted(rows, offered, vias, "left")
 
-    longer = pairs.select("node", _continued(whole_paths).alias("segment")).select("node", "segment.*")
+    longer = pairs.selectExpr(
+        "node",
+        "if(before IS NULL, via, before.via) AS via",
+        "deficit + coalesce(before.deficit, 0) AS deficit",
+        "last",
+        f"least(level + coalesce(before.level, 0), {_MAX_LEVEL}) AS level",
+    )
     if nodes.heavy is None:
         # One shuffle then serves both the choice of segments and their count.
-        longer = longer.repartition(tasks_for(rows.sparkSession, segments.count * widest), "node")
-    best = F.min(F.struct("deficit", "path")).alias("best")
+        longer = longer.repartition(tasks_for(rows.sparkSession, steps[-1].count * widest), "node")
+    best = F.min(F.struct("deficit", "last")).alias("best")
     heaviest = longer.groupBy(*_ENDS).agg(best, F.max("level").alias("level")).select(*_ENDS, "best.*", "level")
     return with_group_values(heaviest, nodes, {"width": F.count("*")})
-
-
-def _continued(whole_paths: bool) -> Column:
-    """A segment joined to the one ``before`` it, if there is one."""
-
-    def segment(via: Column, deficit: Column, path: Column, level: Column) -> Column:
-        return F.struct(via.alias("via"), deficit.alias("deficit"), path.alias("path"), level.alias("level"))
-
-    before, deficit, path, level = map(F.col, ("before", "deficit", "path", "level"))
-    choice, joined_path = F.when(before.isNull(), segment(F.col("via"), deficit, path, level)), path
-    if whole_paths:
-        # A path that meets itself would grow without end. A loop at its node blocks that just as well.
-        up_to_via = F.slice(path, 1, F.size(path) - 1)
-        circling = (F.size(path) > _UNCHECKED_NODES) & F.arrays_overlap(up_to_via, before.path)
-        choice = choice.when(circling, segment(F.col("node"), deficit, F.array("node", "node"), level))
-        joined_path = F.concat(up_to_via, before.path)
-    edge_count = F.least(level + before.level, F.lit(_MAX_LEVEL))
-    return choice.otherwise(segment(before.via, deficit + before.deficit, joined_path, edge_count))

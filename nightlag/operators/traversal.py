@@ -8,14 +8,15 @@ hub is combined before the shuffle. Rows are written to shared storage as they g
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.operators.ordered import ascending, first_per_group
-from nightlag.operators.skew import Groups, join_salted
-from nightlag.sources.scratch import Written, pin
+from nightlag.operators.skew import Groups, join_lookup, join_salted
+from nightlag.session import run_together
+from nightlag.sources.scratch import Written, pin, unpin
 
 # While the links fit a broadcast, a hop costs less than writing its rows, so this many share a write.
 HOPS_PER_WRITE = 6
@@ -66,18 +67,29 @@ class Links:
     def _hubs(self) -> Groups:
         return Groups.measure(self.table.rows, ["node"])
 
-    def advance(self, rows: DataFrame, hop: Hop) -> DataFrame:
-        """The rows after several hops if the links fit a broadcast, or else after one, salted at the hubs."""
+    def advance(self, rows: DataFrame, hop: Hop, stored: Written | None = None) -> DataFrame:
+        """The rows after several hops if the links fit a broadcast, or else after one.
+
+        ``stored`` is the table that the rows are read from, if any. If that is small, the rows are broadcast
+        and the links stay where they are. Otherwise both sides are shuffled, each salted at its own hubs.
+        """
 
         def arrive(pairs: DataFrame) -> DataFrame:
             return pairs.where(hop.travels).groupBy(*hop.keys, F.col("next").alias("node")).agg(*hop.arrivals)
 
-        if not self.table.fits_broadcast:
-            return arrive(join_salted(self.table.rows, rows, self._hubs))
-        everywhere = F.broadcast(self.table.rows)
-        for _ in range(HOPS_PER_WRITE):
-            rows = arrive(rows.join(everywhere, "node"))
-        return rows
+        links = self.table.rows
+        if self.table.fits_broadcast:
+            for _ in range(HOPS_PER_WRITE):
+                rows = arrive(rows.join(F.broadcast(links), "node"))
+            return rows
+        if stored and stored.fits_broadcast:
+            return arrive(links.join(F.broadcast(rows), "node"))
+        # Without keys, a node has one row at most.
+        crowds = Groups.measure(rows, ["node"]) if stored and hop.keys else Groups.bounded(["node"])
+        if crowds.heavy is None:
+            return arrive(join_salted(links, rows, self._hubs))
+        at_crowds = join_salted(rows.where(crowds.heavy), links.where(crowds.heavy), crowds)
+        return arrive(join_salted(links, rows.where(~crowds.heavy), self._hubs).unionByName(at_crowds))
 
 
 def spread_least(
@@ -95,30 +107,74 @@ def spread_least(
     hop = Hop(F.col("stay") | fresh, [least.alias("value"), (~least.eqNullSafe(F.min(held))).alias("fresh")], keys)
 
     links = Links.of(edges, seeds.select("node"))
-    steps, hops = [pin(links.advance(seeds.withColumn("fresh", F.lit(True)), hop), mark=fresh)], 0
+    start = None if links.table.fits_broadcast else pin(seeds)
+    first = links.advance((start.rows if start else seeds).withColumn("fresh", F.lit(True)), hop, start)
+    steps, hops = [pin(first, mark=fresh)], 0
     shortcuts: list[Written] = []
     while steps[-1].marked:
         hops += links.hops_per_write
         longer_ones_may_help = 2 ** len(shortcuts) < links.table.count and all(laid.count for laid in shortcuts)
         if hops >= USUAL_DEPTH and longer_ones_may_help:
             shortcuts.append(pin(_twice_as_long(shortcuts[-1].rows if shortcuts else edges)))
+            unpin(links.table)
             links = Links.of(edges.unionByName(read_all(shortcuts)))
-        steps.append(pin(_improvements(links.advance(steps[-1].rows.where(fresh), hop), steps, keys), mark=fresh))
+        reached = links.advance(steps[-1].rows.where(fresh), hop, steps[-1])
+        steps.append(_improvements(reached, steps, keys))
+    unpin(links.table, *shortcuts)
     found = read_all(steps).drop("fresh")
     if nearest_is_least and not shortcuts:
         return found
     return found.groupBy(*keys, "node").agg(F.min(value).alias("value"))
 
 
-def _improvements(reached: DataFrame, steps: Sequence[Written], keys: Sequence[str]) -> DataFrame:
+def _improvements(reached: DataFrame, steps: Sequence[Written], keys: Sequence[str]) -> Written:
     """The reached rows whose value is less than any that the earlier steps found for their key and node."""
-    known, last = read_all(steps), steps[-1]
-    if keys and last.fits_broadcast and not all(step.fits_broadcast for step in steps):
-        # A few deep searches go on, and need not shuffle all that the others have found.
-        known = known.join(F.broadcast(last.rows.select(*keys)), list(keys), "left_semi")
-    same_place = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in (*keys, "node")]
-    no_better = [*same_place, F.col("new.value") >= F.col("old.value")]
-    return reached.alias("new").join(known.alias("old"), no_better, "left_anti")
+    known, place, interim = read_all(steps), [*keys, "node"], []
+    if steps[-1].fits_broadcast and not all(step.fits_broadcast for step in steps):
+        # A few deep searches go on, and need not shuffle all that has been found.
+        interim = [pin(reached)]
+        reached = interim[0].rows
+        if interim[0].fits_broadcast:
+            known = known.join(F.broadcast(reached.select(*place)), place, "left_semi")
+    no_better = [*(F.col(f"new.{key}") == F.col(f"old.{key}") for key in place), F.expr("new.value >= old.value")]
+    better = pin(reached.alias("new").join(known.alias("old"), no_better, "left_anti"), mark=F.col("fresh"))
+    unpin(*interim)
+    return better
+
+
+def follow(starts: DataFrame, pointers: Written) -> DataFrame:
+    """Every ``node`` on the way from each ``start`` along ``pointers`` (node, next), with its ``hops`` from 0.
+
+    A node has one pointer at most, and no way may run in a circle. Each round multiplies both the length of the
+    ways known and the reach of the pointers, so nothing but the result grows with the depth.
+    """
+    places = starts.selectExpr("start", "start AS node", "0L AS hops")
+    jumps, reach, spent = pointers, 1, []
+    while True:
+        stride = HOPS_PER_WRITE if jumps.fits_broadcast else 2
+        passed = _with_stops(places, jumps, stride - 1).selectExpr("start", "hops", "posexplode(stops) AS (jump, node)")
+        longer = passed.where("node IS NOT NULL").selectExpr("start", "node", f"hops + jump * {reach}L AS hops")
+        farther = _with_stops(jumps.rows.selectExpr("node AS start", "next AS node"), jumps, stride - 1)
+        farther = farther.selectExpr("start AS node", "element_at(stops, -1) AS next").where("next IS NOT NULL")
+        reach *= stride
+        written, jumps = run_together(
+            starts.sparkSession, partial(pin, longer, F.col("hops") == reach - 1), partial(pin, farther)
+        )
+        unpin(*spent)
+        if not written.marked:
+            unpin(jumps)
+            return written.rows
+        places, spent = written.rows, [written, jumps]
+
+
+def _with_stops(rows: DataFrame, jumps: Written, count: int) -> DataFrame:
+    """Add ``stops``: each row's ``node``, and where 1 to ``count`` jumps from it end, or null beyond the last."""
+    carried = rows.drop("node").columns
+    rows = rows.withColumn("stops", F.array("node"))
+    for _ in range(count):
+        arrived = join_lookup(rows, jumps, ["node"], "left")
+        rows = arrived.selectExpr(*carried, "next AS node", "concat(stops, array(next)) AS stops")
+    return rows
 
 
 def _twice_as_long(edges: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A job's critical path leads to it from a job without parents and has the largest sum of durations;
 waits between jobs don't count. On ties it is the path whose names, read backwards, sort first. That
-path is the same whichever target lies downstream, so one pass over the graph serves all targets. A job
-on or downstream of a cycle has no path.
+path is the same whichever target lies downstream, so one pass over what the targets wait for serves them
+all. A job on or downstream of a cycle has no path.
 
 ``durations`` is a table with a row for each ``job``, as ``runs.durations`` gives; a job that it lacks,
 or has no duration for, takes no time.
@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlag.functions.scoring import delay
-from nightlag.operators.graph import least_labels, shortest_distances
-from nightlag.operators.longest_paths import longest_paths
+from nightlag.operators.graph import edges_within_reach, least_labels, shortest_distances
+from nightlag.operators.longest_paths import longest_paths, trace_paths
 from nightlag.operators.skew import join_lookup
 from nightlag.plans import dependencies
 from nightlag.plans.dependencies import towards_children, towards_parents
+from nightlag.session import run_together
 from nightlag.sources.scratch import Written, pin
 
 PATH_SEPARATOR = " > "
 
+# A graph with no more edges than this for each target is hardly more than their flows, and not worth cutting.
+EDGES_PER_TARGET = 100
+
 _DURATIONS = ["latest_duration", "baseline_duration"]
 
 
@@ -33,25 +37,38 @@ def weigh_all_jobs(edges: DataFrame, durations: DataFrame, targets: DataFrame) -
 
 def to_targets(edges: DataFrame, durations: DataFrame, targets: DataFrame) -> DataFrame:
     """For each ``root_job``, its critical ``path`` as an array and ``path_seconds``; null if a cycle blocks it."""
-    found = longest_paths(towards_children(edges), _weights(durations))
-    unknown = F.col("node").isNull()
-    return (
-        targets.select("root_job")
-        .distinct()
-        .join(found, F.col("root_job") == F.col("node"), "left")
-        .select(
-            "root_job",
-            F.when(unknown, F.array("root_job")).otherwise(F.reverse("path")).alias("path"),
-            F.when(unknown, 0.0).otherwise(F.col("total")).alias("path_seconds"),
-        )
+    return within(edges_above(edges, targets), durations, targets)
+
+
+def within(edges: DataFrame, durations: DataFrame, targets: DataFrame) -> DataFrame:
+    """Like ``to_targets``, for edges that have been cut to the targets' flows already."""
+    roots = targets.select(F.col("root_job").alias("node")).distinct()
+    return trace_paths(_longest_paths(edges, durations, targets), roots).select(
+        F.col("node").alias("root_job"), F.reverse("path").alias("path"), F.col("total").alias("path_seconds")
     )
 
 
+def edges_above(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The edges upstream of any target, with at most ``EDGES_PER_TARGET`` others for each."""
+    n_edges, n_targets = run_together(edges.sparkSession, edges.count, targets.count)
+    if n_edges <= EDGES_PER_TARGET * n_targets:
+        return edges
+    origins = targets.select(F.col("root_job").alias("origin"))
+    return edges_within_reach(origins, towards_parents(edges)).selectExpr("src AS job", "dst AS parent")
+
+
 def blocked_roots(paths: DataFrame) -> DataFrame:
     """The targets that lie on or downstream of a cycle."""
     return paths.where(F.col("path").isNull()).select("root_job")
 
 
+def unblocked(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct targets that lie neither on nor downstream of a cycle."""
+    weightless = edges.limit(0).selectExpr("job AS node", "0D AS weight")
+    blocked = longest_paths(towards_children(edges), weightless).where(F.col("total").isNull())
+    return targets.select("root_job").subtract(blocked.select("node"))
+
+
 def described(paths: DataFrame) -> DataFrame:
     """Each target's path as text, with its number of jobs, its total and whether a cycle blocks it."""
     return paths.select(
@@ -110,13 +127,11 @@ def waits_along(paths: DataFrame, waits: DataFrame) -> DataFrame:
 
 def totals_of_all_jobs(edges: DataFrame, durations: DataFrame) -> DataFrame:
     """For each job in the graph that has a path: its total, the parent that decides it, and its level."""
-    in_graph = edges.select(F.explode(F.array(*dependencies.EDGE)).alias("job")).distinct()
-    weights = _weights(durations.join(in_graph, "job", "left_semi"))
-    found = longest_paths(towards_children(edges), weights, whole_paths=False).where(F.col("path").isNotNull())
+    found = _longest_paths(edges, durations).where(F.col("total").isNotNull())
     return found.select(
         F.col("node").alias("job"),
         F.col("total").alias("path_seconds"),
-        F.get("path", 1).alias("critical_parent"),
+        F.col("last").alias("critical_parent"),
         F.col("level").alias("level_no"),
     )
 
@@ -127,7 +142,8 @@ def slack(edges: DataFrame, durations: DataFrame, targets: DataFrame) -> DataFra
     On each edge, a parent has as much slack as it finishes before the job's last parent does. A job's
     slack for a target is the least sum of these on any way to the target: a shortest distance.
     """
-    found = longest_paths(towards_children(edges), _weights(durations), whole_paths=False)
+    edges = edges_above(edges, targets)
+    found = _longest_paths(edges, durations, targets)
     finishes = pin(found.select(F.col("node").alias("parent"), F.col("total").alias("finish")))
     arrivals = pin(join_lookup(edges, finishes, ["parent"]).where(F.col("finish").isNotNull())).rows
     starts = arrivals.groupBy("job").agg(F.max("finish").alias("start"))
@@ -184,10 +200,15 @@ def longest_chains(edges: DataFrame, durations: DataFrame, targets: DataFrame) -
     sources leads into a cycle. Each source passes its chain's standing down the graph, where only the
     best survives, so that the pairs of sources and targets are never listed.
     """
-    one_each = dependencies.all_jobs(edges, targets).select(F.col("job").alias("node"), F.lit(1.0).alias("weight"))
-    onward = longest_paths(towards_parents(edges), one_each).select(F.col("node").alias("source"), "path")
-    starts = dependencies.sources(edges, targets).select(F.col("job").alias("source"))
-    chains = pin(onward.join(starts, "source", "left_semi"))
+    above = edges_above(edges, targets)
+    starts = pin(dependencies.sources(above, targets).select(F.col("job").alias("node"))).rows
+    below = edges
+    if above is not edges:
+        reached = edges_within_reach(starts.toDF("origin"), towards_children(edges))
+        below = reached.selectExpr("dst AS job", "src AS parent")
+    one_each = dependencies.all_jobs(below, targets).select(F.col("job").alias("node"), F.lit(1.0).alias("weight"))
+    onward = trace_paths(longest_paths(towards_parents(below), one_each), starts)
+    chains = pin(onward.select(F.col("node").alias("source"), "path"))
 
     # A source that leads into a cycle has no standing, and null sorts before every number.
     steps = chains.rows.select("source", F.explode_outer("path").alias("job"))
@@ -195,7 +216,7 @@ def longest_chains(edges: DataFrame, durations: DataFrame, targets: DataFrame) -
     shortfall = F.sum(F.when(F.col("job").isNotNull(), -F.coalesce("latest_duration", F.lit(0.0))))
     standings = weighed.groupBy("source").agg(F.struct(shortfall.alias("shortfall"), "source").alias("label"))
 
-    best = least_labels(pin(standings.withColumnRenamed("source", "node")).rows, towards_children(edges))
+    best = least_labels(pin(standings.withColumnRenamed("source", "node")).rows, towards_children(above))
     chosen = (
         best.select(F.col("node").alias("root_job"), "label.*")
         .where(F.col("shortfall").isNotNull())
@@ -209,8 +230,13 @@ def longest_chains(edges: DataFrame, durations: DataFrame, targets: DataFrame) -
     )
 
 
-def _weights(durations: DataFrame) -> DataFrame:
-    return durations.select(F.col("job").alias("node"), F.col("latest_duration").alias("weight"))
+def _longest_paths(edges: DataFrame, durations: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """The longest paths to the jobs of the edges and to the targets. The durations of other jobs are left out."""
+    jobs = edges.select(F.explode(F.array(*dependencies.EDGE)).alias("job"))
+    wanted = jobs if targets is None else jobs.union(targets.select("root_job"))
+    known = durations.join(wanted.distinct(), "job", "left_semi")
+    weights = known.selectExpr("job AS node", "latest_duration AS weight")
+    return longest_paths(towards_children(edges), weights)
 
 
 def _with_delay(jobs: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from nightlag.operators.graph import cycle_groups, shortest_distances
 from nightlag.operators.skew import Groups, join_lookup, join_salted
+from nightlag.operators.traversal import spread_least
 from nightlag.plans import definitions
 from nightlag.plans.run_reports import REPORT_SUFFIXES
-from nightlag.session import run_together
 from nightlag.sources.files import files_of_jobs
 from nightlag.sources.scratch import pin
 
@@ -97,9 +97,12 @@ def cycles(edges: DataFrame) -> DataFrame:
 
 def blocking_cycles(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For each target, the groups of jobs on cycles that it lies in or waits for, and the ``hops`` to each."""
-    lineage, groups = run_together(edges.sparkSession, lambda: lineages(edges, targets), lambda: cycles(edges))
-    blocked = along_lineages(lineage, groups)
-    return blocked.groupBy("root_job", "group_job", "group_size").agg(F.min("hops").alias("hops"))
+    group = F.struct("group_job", "group_size").alias("group")
+    members = pin(cycles(edges).select(group, F.col("job").alias("node"), F.lit(0).alias("value"))).rows
+    downstream = towards_children(edges).withColumn("cost", F.lit(1))
+    blocked = spread_least(members, downstream, ["group"], nearest_is_least=True)
+    named = blocked.select(F.col("node").alias("root_job"), "group.*", F.col("value").alias("hops"))
+    return named.join(targets.select("root_job").distinct(), "root_job", "left_semi")
 
 
 def crawl(files: DataFrame, targets: DataFrame, rule: definitions.ParentRule) -> DataFrame:

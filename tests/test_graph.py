@@ -5,11 +5,14 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightlag.operators import longest_paths
+from nightlag.operators.traversal import Hop, Links
 from nightlag.plans import critical_paths, dependencies
+from nightlag.sources.scratch import pin
 from nightlag.sources.tables import EDGES
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, table, watching_writes
 
 DURATIONS = "job string, latest_duration double, baseline_duration double"
 
@@ -201,7 +204,37 @@ def test_paths_through_a_dense_graph_with_a_hub(spark, as_if_large, monkeypatch)
 
     graph = table(spark, "src string, dst string", edges), table(spark, "node string, weight double", weights.items())
     found = longest_paths.longest_paths(*graph)
-    assert_same_rows(found, [(job, -deficit, path, len(path) - 1) for job, (deficit, path) in best.items()])
+    assert_same_rows(found, [(job, -deficit, [*path, None][1], len(path) - 1) for job, (deficit, path) in best.items()])
+    traced = longest_paths.trace_paths(found, found.select("node"))
+    assert_same_rows(traced, [(job, -deficit, path) for job, (deficit, path) in best.items()])
+
+
+def test_what_is_stored_for_a_target_does_not_grow_with_the_graph_below_it(spark):
+    jobs = [f"J{number}" for number in range(20_000)]
+    chain, target = table(spark, EDGES, zip(jobs[1:], jobs)), table(spark, "root_job string", [("J2",)])
+    with watching_writes() as writes:
+        paths = critical_paths.to_targets(chain, table(spark, DURATIONS, [(job, 1.0) for job in jobs]), target)
+    assert rows_of(paths) == [("J2", jobs[:3], 3.0)]
+    assert max(written.count for _, written in writes) <= 3
+
+
+def test_chains_and_slack_in_a_graph_that_is_cut_to_the_target(spark, monkeypatch):
+    monkeypatch.setattr(critical_paths, "EDGES_PER_TARGET", 0)
+    graph = table(spark, EDGES, [("T", "S"), ("A", "S"), ("B", "A"), ("B", "other"), ("X", "X")])
+    given = graph, table(spark, DURATIONS, [(job, 1.0) for job in "STAB"]), table(spark, "root_job string", [("T",)])
+    assert rows_of(critical_paths.longest_chains(*given)) == [("T", "S > A > B", 3, 3.0)]
+    assert_same_rows(critical_paths.slack(*given), [("T", "T", 2.0, 0.0), ("T", "S", 2.0, 0.0)])
+
+
+def test_a_hop_broadcasts_a_small_frontier_and_spreads_a_crowded_one(spark, as_if_large):
+    hop = Hop(~F.col("stay"), [F.count("*").alias("ways")], ["origin"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB"}):
+        links = Links.of(spark.range(3000).selectExpr("id AS src", "id + 1 AS dst"))
+        few, crowd = (pin(spark.range(count).selectExpr("id AS origin", "7L AS node")) for count in (1, 3000))
+        small, crowded = (links.advance(frontier.rows, hop, frontier) for frontier in (few, crowd))
+    assert "hashpartitioning(node" not in physical_plan(small) and rows_of(small) == [(0, 8, 1)]
+    assert "_salt" in physical_plan(crowded)
+    assert_same_rows(crowded, [(origin, 8, 1) for origin in range(3000)])
 
 
 def test_a_graph_without_edges(spark):
