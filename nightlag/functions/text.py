@@ -9,6 +9,8 @@ from nightlag.functions.numbers import finite
 
 _WHITE_SPACE = " \t\n\x0b\f\r"
 
+_BIGINT_BITS = 63
+
 # The inside of a double-quoted CSV field, in which a quote is written twice.
 _QUOTED = r'(?:[^"]++|"")*+'
 
@@ -76,4 +78,24 @@ def two_decimals(value: Column, missing: str = "N/A") -> Column:
     cents = F.rint(cents_below + 0.5 + F.signum(past_half) / 4).cast("int")
     units = F.abs(value) - fraction + F.floor(cents / 100)
     sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    return F.when(value.isNull(), missing).otherwise(F.format_string("%s%.0f.%02d", sign, units, cents % 100))
+    shown = F.format_string("%s%s.%02d", sign, _digits(units), cents % 100)
+    return F.when(finite(value).isNull(), missing).otherwise(shown)
+
+
+def _digits(whole: Column) -> Column:
+    """All digits of a whole, non-negative double, however large: a bigint, doubled as often as it takes."""
+
+    def doubled(digits: Column, _: Column) -> Column:
+        def digit(own: Column, place: Column) -> Column:
+            return own * 2 % 10 + F.when(F.get(digits, place) >= 5, 1).otherwise(0)
+
+        return F.transform(F.concat(F.array(F.lit(0)), digits), digit)
+
+    def written_out(number: Column) -> Column:
+        doublings = F.floor(F.log2(number)).cast("int") - _BIGINT_BITS + 2
+        start = F.split((number / F.pow(2.0, doublings)).cast("bigint").cast("string"), "").cast("array<int>")
+        digits = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
+        return F.ltrim(F.array_join(digits.cast("array<string>"), ""), F.lit("0"))
+
+    beyond_bigint = F.transform(F.array(whole), written_out)[0]
+    return F.when(whole < 2.0**_BIGINT_BITS, whole.cast("bigint").cast("string")).otherwise(beyond_bigint)

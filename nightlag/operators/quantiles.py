@@ -98,8 +98,8 @@ def estimated_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[st
     """Like ``exact_quantiles``, from mergeable sketches in one scan, within 0.4% of the true rank.
 
     A sketch returns observed values only, and in a small group the step from one to the next is a large
-    error. But there the sketch has lost nothing, so it is asked at shares ever further from the wanted
-    one; these take in the two neighbouring ranks, between which the result is interpolated exactly.
+    error. So it is asked at shares ever further from the wanted one, and the result is interpolated between
+    the nearest answers on either side. In a small group those are the two neighbouring values themselves.
     """
     sketches, estimates = [], {}
     for name, (column, share) in wanted.items():
@@ -112,9 +112,13 @@ def estimated_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[st
 
 
 def _read_sketch(found: Column, size: Column, probes: list[float], share: float) -> Column:
-    ranks = F.transform(F.lit(probes), lambda probe: F.greatest(F.ceil(probe * size) - 1, F.lit(0)))
-    place = (size - 1) * share
-    below, above = (
-        F.get(found, (F.array_position(ranks, rank) - 1).cast("int")) for rank in (F.floor(place), F.ceil(place))
-    )
-    return F.when(size < _LOSSLESS_VALUES, interpolate(below, above, place)).otherwise(found[probes.index(share)])
+    """Interpolate by rank between the last probe at or before the wanted place and the one after it."""
+
+    def rank(probe: Column) -> Column:
+        return F.greatest(F.ceil(probe * size) - 1, F.lit(0))
+
+    shares, place = F.lit(probes), (size - 1) * share
+    before = F.size(F.filter(shares, lambda probe: rank(probe) <= place)) - 1
+    after = F.least(before + 1, F.lit(len(probes) - 1))
+    first, last = rank(F.get(shares, before)), rank(F.get(shares, after))
+    return interpolate(F.get(found, before), F.get(found, after), (place - first) / F.greatest(last - first, F.lit(1)))

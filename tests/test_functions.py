@@ -26,7 +26,8 @@ def test_two_decimals_follow_the_exact_binary_value(spark):
     chance = random.Random(1)
     near_ties = [thousandths / 1000 for thousandths in range(-3005, 30005, 10)]
     scattered = [chance.uniform(-1, 1) * 10 ** chance.randint(-6, 15) for _ in range(3000)]
-    values = [0.125, 0.375, 2.675, 0.995, 99.999, -0.001, -0.0, 0.0, 1234567.891, *near_ties, *scattered]
+    huge = [2.0**62, 2.0**63, -(2.0**64) + 2048, 1e22, 1e23, 1.7976931348623157e308]
+    values = [0.125, 0.375, 2.675, 0.995, 99.999, -0.001, -0.0, 0.0, 1234567.891, *near_ties, *scattered, *huge]
     assert evaluate(spark, text.two_decimals, "double", [*values, None]) == [f"{v:.2f}" for v in values] + ["N/A"]
 
 

@@ -120,6 +120,12 @@ def test_estimated_quantiles_are_exact_for_every_small_size(spark):
     assert_same_rows(estimated_quantiles(table(spark, SCHEMA, rows), ["key"], WANTED), true_quantiles(rows))
 
 
+def test_estimated_quantiles_are_interpolated_at_every_size(spark):
+    rows = table(spark, "size int, value int", [(size, value) for size in (510, 514, 600) for value in range(size)])
+    estimates = estimated_quantiles(rows.coalesce(1), ["size"], {"middle": Quantile("value", 0.5)})
+    assert all(middle % 1 and abs(middle - (size - 1) / 2) <= 1 for size, _, middle in estimates.collect())
+
+
 def test_estimated_quantiles_keep_their_rank_error_in_large_groups(spark):
     sizes = table(spark, "size int", [(512,), (513,), (700,), (1024,), (3001,), (400_000,)])
     rows = sizes.select("size", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("value")).repartition(8)
