@@ -16,12 +16,12 @@ from nightlag.queries import catalog
 from nightlag.session import build_session
 from nightlag.settings import BASELINE_RUNS, DEFAULT_RULE, EXPORTED_RUNS, SpikeRule
 from nightlag.sources import filesystem
-from nightlag.sources.csv import BATCH_CSV
+from nightlag.sources.csv import BATCH_CSV, DATE_COLUMNS
 from nightlag.sources.database import Database
-from nightlag.sources.files import stream_files
+from nightlag.sources.files import FolderStream, stream_files
 from nightlag.sources.scratch import write_table
 from nightlag.sources.sinks import write_csv
-from nightlag.sources.tables import FILES, SCHEMAS
+from nightlag.sources.tables import FILES, SCHEMAS, stream_parquet
 from nightlag.streaming import grid, scheduler
 from nightlag.streaming.runner import Upkeep
 
@@ -45,6 +45,8 @@ _OPTIONS = {
     "tables": {"help": "location of the stored tables"},
     "output": {"help": "folder in which a new folder is made for the results"},
     "targets": {"nargs": "+", "metavar": "JOB", "help": "the jobs to analyse"},
+    "date-columns": {"nargs": "+", "default": DATE_COLUMNS, "metavar": "NAME", "help": "CSV headers of the day"},
+    "in-database": {"action": "store_true", "help": "let the database sum the batches, by its own collation"},
     "every": {"help": "keep running at an interval such as '5 minutes', instead of stopping when caught up"},
     "max-bytes": {"type": int, "help": "most bytes of input to take into one micro-batch"},
     "window": {"type": int, "default": DEFAULT_RULE.window, "help": "rows of recent history"},
@@ -68,31 +70,39 @@ def _job(options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job(f"batches {_SOURCE} dump? output {_RULE}")
+@_job(f"batches {_SOURCE} dump? output {_RULE} date-columns?")
 def two_stage(spark: SparkSession, args: Namespace) -> JobResult:
     """Flag unusual batches and find the slow trades in them."""
     sources = {"primary": _source(args, required=False), "dump": args.dump}
-    return detection.detect_in_two_stages(spark, args.batches, args.output, **sources, rule=_rule(args))
+    return detection.detect_in_two_stages(spark, args.batches, args.output, **sources, **_detection_options(args))
 
 
-@_job(f"batches {_SOURCE} output {_RULE}")
+@_job(f"batches {_SOURCE} output {_RULE} date-columns?")
 def full_history(spark: SparkSession, args: Namespace) -> JobResult:
     """Find the slow trades in the whole history."""
-    return detection.detect_over_full_history(spark, args.batches, _source(args), args.output, rule=_rule(args))
+    options = _detection_options(args)
+    return detection.detect_over_full_history(spark, args.batches, _source(args), args.output, **options)
 
 
-@_job(f"{_SOURCE} output")
+@_job(f"input output {_RULE} date-columns?")
+def screen_uploads(spark: SparkSession, args: Namespace) -> JobResult:
+    """Find the unusual batches or slow trades of each uploaded CSV file."""
+    return detection.screen_uploads(spark, args.input, args.output, **_detection_options(args))
+
+
+@_job(f"{_SOURCE} in-database? output")
 def batch_summary(spark: SparkSession, args: Namespace) -> JobResult:
     """Sum measurements into a CSV file of batch summaries."""
-    result = JobResult(history.summarise_batches(spark, _source(args)), filesystem.new_folder(args.output, "batches"))
+    summary = history.summarise_batches(spark, _source(args), in_database=args.in_database)
+    result = JobResult(summary, filesystem.new_folder(args.output, "batches"))
     write_csv(BATCH_CSV.with_headers(result.rows), result.folder)
     return result
 
 
-@_job(f"{_SOURCE} dump tables")
+@_job(f"{_SOURCE} dump tables date-columns?")
 def backfill(spark: SparkSession, args: Namespace) -> JobResult:
     """Complete the stored measurement history with the slices that it lacks."""
-    return history.backfill(spark, _source(args), args.dump, args.tables)
+    return history.backfill(spark, _source(args), args.dump, args.tables, args.date_columns)
 
 
 @_job(f"{_SOURCE} output")
@@ -101,10 +111,10 @@ def export_measurements(spark: SparkSession, args: Namespace) -> JobResult:
     return history.export_sorted(spark, _source(args), args.output)
 
 
-@_job("input kind output")
+@_job("input kind output date-columns?")
 def load_uploads(spark: SparkSession, args: Namespace) -> JobResult:
     """Load users' CSV files into one Parquet table."""
-    result = loading.load_uploads(spark, args.input, args.kind, args.output)
+    result = loading.load_uploads(spark, args.input, args.kind, args.output, args.date_columns)
     result.rows.write.parquet(f"{result.folder}/records")
     return result
 
@@ -133,6 +143,13 @@ def parse_all_runs(spark: SparkSession, args: Namespace) -> JobResult:
     return loading.parse_all_runs(spark, args.exports, args.output)
 
 
+@_job("logs output")
+def split_logs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Cut exported logs into one dated log for each run."""
+    written = write_table(loading.split_logs(spark, args.logs), filesystem.new_folder(args.output, "run_logs"))
+    return JobResult(written.rows, written.path)
+
+
 @_job("tables dependency-json runs-csv logs?")
 def append(spark: SparkSession, args: Namespace) -> JobResult:
     """Append dependency maps, run CSV files and logs to the stored tables."""
@@ -172,6 +189,12 @@ def flow_report(spark: SparkSession, args: Namespace) -> JobResult:
     return flow_analysis.report_stored_flows(spark, args.tables, args.targets, args.baseline_runs, args.output)
 
 
+@_job("tables targets output baseline-runs?")
+def replay_reports(spark: SparkSession, args: Namespace) -> JobResult:
+    """Rebuild every past night's findings from the stored tables."""
+    return flow_analysis.replay_stored_flows(spark, args.tables, args.targets, args.output, args.baseline_runs)
+
+
 @_job("crawls exports output baseline-runs?")
 def folder_report(spark: SparkSession, args: Namespace) -> JobResult:
     """Report on each crawled flow from its own folders."""
@@ -187,37 +210,37 @@ def nightly_flows(spark: SparkSession, args: Namespace) -> JobResult:
 @_job(_STREAM)
 def stream_summaries(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep batch summaries current from a folder of Parquet measurements."""
-    return _keep_current(grid.batch_summaries(), _arrivals(spark, args, "calc_statistics"), args)
+    return _keep_current(spark, grid.batch_summaries(), _arrivals(spark, args, "calc_statistics"), args)
 
 
 @_job(f"{_STREAM} {_RULE}")
 def stream_alerts(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep batch alerts current from a folder of Parquet batch summaries."""
-    return _keep_current(grid.batch_alerts(_rule(args)), _arrivals(spark, args, "batch_feed"), args)
+    return _keep_current(spark, grid.batch_alerts(_rule(args)), _arrivals(spark, args, "batch_feed"), args)
 
 
 @_job(f"{_STREAM} {_RULE}")
 def stream_trades(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep slow trades current from a folder of Parquet measurements."""
-    return _keep_current(grid.slow_trades(_rule(args)), _arrivals(spark, args, "calc_statistics"), args)
+    return _keep_current(spark, grid.slow_trades(_rule(args)), _arrivals(spark, args, "calc_statistics"), args)
 
 
 @_job(_STREAM)
 def stream_runs(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep runs current from a folder of run reports."""
-    return _keep_current(scheduler.current_runs(), _arrivals(spark, args, "run_reports"), args)
+    return _keep_current(spark, scheduler.current_runs(), _arrivals(spark, args, "run_reports"), args)
 
 
 @_job(_STREAM)
 def stream_dependencies(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep dependencies current from a folder of job definitions."""
-    return _keep_current(scheduler.current_dependencies(), _arrivals(spark, args, "job_definitions"), args)
+    return _keep_current(spark, scheduler.current_dependencies(), _arrivals(spark, args, "job_definitions"), args)
 
 
 @_job(f"{_STREAM} baseline-runs?")
 def stream_delays(spark: SparkSession, args: Namespace) -> JobResult:
     """Keep job delays current from a folder of Parquet runs."""
-    return _keep_current(scheduler.job_delays(args.baseline_runs), _arrivals(spark, args, "job_runs"), args)
+    return _keep_current(spark, scheduler.job_delays(args.baseline_runs), _arrivals(spark, args, "job_runs"), args)
 
 
 @_job("name data output")
@@ -232,6 +255,10 @@ def _rule(args: Namespace) -> SpikeRule:
     return SpikeRule(args.window, args.min_history, args.threshold)
 
 
+def _detection_options(args: Namespace) -> dict:
+    return {"rule": _rule(args), "date_columns": args.date_columns}
+
+
 def _source(args: Namespace, *, required: bool = True) -> MeasurementSource | None:
     given = [source for source in (args.measurements, args.database) if source]
     if len(given) > 1 or (required and not given):
@@ -239,17 +266,17 @@ def _source(args: Namespace, *, required: bool = True) -> MeasurementSource | No
     return Database(json.loads(Path(args.database).read_text())) if args.database else args.measurements
 
 
-def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    options = {"maxBytesPerTrigger": str(args.max_bytes)} if args.max_bytes else {}
+def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame | FolderStream:
     if SCHEMAS[table] == FILES:
-        return stream_files(spark, args.input, options)
+        return stream_files(spark, args.input, args.max_bytes)
     filesystem.require(spark, args.input, "input folder")
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(args.input)
+    options = {"maxBytesPerTrigger": str(args.max_bytes)} if args.max_bytes else {}
+    return stream_parquet(spark, args.input, SCHEMAS[table], options)
 
 
-def _keep_current(upkeep: Upkeep, stream: DataFrame, args: Namespace) -> JobResult:
+def _keep_current(spark: SparkSession, upkeep: Upkeep, stream: DataFrame | FolderStream, args: Namespace) -> JobResult:
     upkeep.start(stream, args.tables, args.every).awaitTermination()
-    return JobResult(upkeep.read(stream.sparkSession, args.tables), args.tables)
+    return JobResult(upkeep.read(spark, args.tables), args.tables)
 
 
 def build_parser() -> ArgumentParser:

@@ -1,19 +1,22 @@
-"""The two detection jobs of the grid, each of which ends in the daily report."""
+"""The detection jobs of the grid, each of which ends in the daily report."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightlag.jobs import JobResult
-from nightlag.plans import batches, daily_report, drilldown
+from nightlag.plans import batches, daily_report, drilldown, uploads
 from nightlag.plans.drilldown import MeasurementSource
 from nightlag.plans.instruments import Evidence, History
 from nightlag.plans.measurements import slices_without
 from nightlag.session import run_together
 from nightlag.settings import DEFAULT_RULE, SpikeRule
 from nightlag.sources import filesystem
-from nightlag.sources.csv import BATCH_CSV, INSTRUMENT_CSV, read_csv
-from nightlag.sources.scratch import pin, write_table
+from nightlag.sources.csv import BATCH_CSV, DATE_COLUMNS, INSTRUMENT_CSV, read_csv
+from nightlag.sources.files import Files, read_files, spread
+from nightlag.sources.scratch import Written, pin, write_table
 from nightlag.sources.sinks import report_problems
 
 _log = logging.getLogger(__name__)
@@ -27,15 +30,20 @@ def load_flagged_slices(
     primary: MeasurementSource | None = None,
     dump: DataFrame | str | None = None,
     rule: SpikeRule = DEFAULT_RULE,
+    date_columns: Sequence[str] = DATE_COLUMNS,
 ) -> JobResult:
     """Flag unusual batches and fetch only their measurements, each with its ``origin``.
 
-    ``feed`` and ``dump`` are DataFrames or CSV files with a header. The dump serves the slices that
-    ``primary`` lacks, or all of them if that fails. The job writes the tables ``flagged_batches`` and
-    ``batches_without_instruments``.
+    ``feed`` and ``dump`` are DataFrames, or CSV files whose day stands under the first of ``date_columns`` that
+    they have, or else under ``date``. The dump serves the slices that ``primary`` lacks, or all of them if that
+    cannot be read. The job writes the tables ``flagged_batches`` and ``batches_without_instruments``, and after
+    such a fallback ``source_failures``.
     """
     folder = filesystem.new_folder(output, "drill_down")
-    return JobResult(_drill_down(_find_anomalies(_open_feed(spark, feed), rule), primary, dump, folder), folder)
+    anomalies = _find_anomalies(_open_feed(spark, feed, date_columns), rule)
+    flagged, fetched = _drill_down(anomalies, primary, _open_dump(spark, dump, date_columns), folder)
+    _report_unserved(flagged, fetched, folder)
+    return JobResult(fetched, folder)
 
 
 def detect_in_two_stages(
@@ -46,12 +54,18 @@ def detect_in_two_stages(
     primary: MeasurementSource | None = None,
     dump: DataFrame | str | None = None,
     rule: SpikeRule = DEFAULT_RULE,
+    date_columns: Sequence[str] = DATE_COLUMNS,
 ) -> JobResult:
     """Do what ``load_flagged_slices`` does, find the slow trades within each slice, and write the report."""
     folder = filesystem.new_folder(output, "two_stage")
-    anomalies = _find_anomalies(_open_feed(spark, feed), rule)
-    evidence = Evidence.gather(_drill_down(anomalies, primary, dump, folder), History.SAME_SLICE, rule)
-    return JobResult(_write_report(folder, anomalies, evidence.slow_trades()), folder)
+    anomalies = _find_anomalies(_open_feed(spark, feed, date_columns), rule)
+    flagged, fetched = _drill_down(anomalies, primary, _open_dump(spark, dump, date_columns), folder)
+    trades, _ = run_together(
+        spark,
+        lambda: _write_report(folder, anomalies, Evidence.gather(fetched, History.SAME_SLICE, rule).slow_trades()),
+        lambda: _report_unserved(flagged, fetched, folder),
+    )
+    return JobResult(trades, folder)
 
 
 def detect_over_full_history(
@@ -61,10 +75,12 @@ def detect_over_full_history(
     output: str,
     *,
     rule: SpikeRule = DEFAULT_RULE,
+    date_columns: Sequence[str] = DATE_COLUMNS,
 ) -> JobResult:
     """Judge every instrument against its peers and its own history in each phase, flagged batch or not."""
     folder = filesystem.new_folder(output, "full_history")
-    summaries, rows = _open_feed(spark, feed), drilldown.open_measurements(spark, measurements, repeatable=True)
+    summaries = _open_feed(spark, feed, date_columns)
+    rows = drilldown.open_measurements(spark, measurements, repeatable=True)
     anomalies, evidence = run_together(
         spark, lambda: _find_anomalies(summaries, rule), lambda: Evidence.gather(rows, History.SAME_PHASE, rule)
     )
@@ -72,16 +88,41 @@ def detect_over_full_history(
     return JobResult(_write_report(folder, anomalies, trades), folder)
 
 
-def _open_feed(spark: SparkSession, feed: DataFrame | str) -> DataFrame:
-    return batches.as_batches(feed if isinstance(feed, DataFrame) else read_csv(spark, feed, BATCH_CSV))
+def screen_uploads(
+    spark: SparkSession,
+    files: Files,
+    output: str,
+    *,
+    rule: SpikeRule = DEFAULT_RULE,
+    date_columns: Sequence[str] = DATE_COLUMNS,
+) -> JobResult:
+    """Judge each uploaded CSV file on its own, and return its anomalous batches or its slow trades.
+
+    The job writes the report's four tables with a ``file_path`` column, and ``rejected_files``.
+    """
+    folder, found = filesystem.new_folder(output, "upload_screen"), read_files(spark, files)
+    rejected = uploads.rejections(found, list(uploads.LAYOUTS), date_columns)
+    anomalies, trades, _ = run_together(
+        spark,
+        lambda: pin(uploads.anomalous_batches(spread(found), date_columns, rule)).rows,
+        lambda: uploads.slow_trades(spread(found), date_columns, rule),
+        lambda: report_problems(rejected, f"{folder}/rejected_files", "uploads are rejected"),
+    )
+    trades = _write_report(folder, anomalies, trades, uploads.accepted(found, date_columns))
+    return JobResult(uploads.findings(anomalies, trades), folder)
+
 
+def _open_feed(spark: SparkSession, feed: DataFrame | str, date_columns: Sequence[str]) -> DataFrame:
+    rows = feed if isinstance(feed, DataFrame) else read_csv(spark, feed, BATCH_CSV.dated_by(date_columns))
+    return batches.as_batches(rows)
 
-def _open_dump(spark: SparkSession, dump: DataFrame | str | None) -> DataFrame | None:
+
+def _open_dump(spark: SparkSession, dump: DataFrame | str | None, date_columns: Sequence[str]) -> DataFrame | None:
     """The dump is only a fallback, so the job goes on without one that cannot be used."""
     if dump is None or isinstance(dump, DataFrame):
         return dump
     try:
-        return read_csv(spark, dump, INSTRUMENT_CSV)
+        return read_csv(spark, dump, INSTRUMENT_CSV.dated_by(date_columns))
     except (FileNotFoundError, ValueError) as error:
         _log.warning("going on without the instrument dump: %s", error)
         return None
@@ -92,24 +133,35 @@ def _find_anomalies(feed: DataFrame, rule: SpikeRule) -> DataFrame:
 
 
 def _drill_down(
-    anomalies: DataFrame, primary: MeasurementSource | None, dump: DataFrame | str | None, folder: str
-) -> DataFrame:
+    anomalies: DataFrame, primary: MeasurementSource | None, dump: DataFrame | None, folder: str
+) -> tuple[Written, DataFrame]:
+    """The flagged slices and their measurements."""
+
+    def record(reason: str) -> None:
+        anomalies.sparkSession.range(1).select(F.lit(reason).alias("reason")).write.parquet(f"{folder}/source_failures")
+
     flagged = write_table(batches.flagged_slices(anomalies), f"{folder}/flagged_batches")
     _log.info("%d batches are flagged; see %s", flagged.count, flagged.path)
-    fetched = drilldown.fetch_slices(flagged, primary, _open_dump(anomalies.sparkSession, dump))
+    return flagged, drilldown.fetch_slices(flagged, primary, dump, record)
+
+
+def _report_unserved(flagged: Written, fetched: DataFrame, folder: str) -> None:
     unserved = slices_without(flagged.rows, fetched)
     report_problems(unserved, f"{folder}/batches_without_instruments", "flagged batches have no instrument data")
-    return fetched
 
 
-def _write_report(folder: str, anomalies: DataFrame, trades: DataFrame) -> DataFrame:
-    """Write the report's four tables, computing the slow trades once, and return those."""
-    written = write_table(trades, f"{folder}/slow_trades")
+def _write_report(folder: str, anomalies: DataFrame, trades: DataFrame, each: DataFrame | None = None) -> DataFrame:
+    """Write the report's four tables, as a whole or for ``each`` of some keys, and return the slow trades."""
+    spark, keys = trades.sparkSession, [] if each is None else each.columns
+    written, _ = run_together(
+        spark,
+        lambda: write_table(trades, f"{folder}/slow_trades"),
+        lambda: daily_report.anomalous_batches(anomalies, keys).write.parquet(f"{folder}/anomalous_batches"),
+    )
     _log.info("%d slow trades; see %s", written.count, written.path)
     run_together(
-        trades.sparkSession,
-        lambda: daily_report.summary(anomalies, written.rows).write.parquet(f"{folder}/summary"),
-        lambda: daily_report.anomalous_batches(anomalies).write.parquet(f"{folder}/anomalous_batches"),
-        lambda: daily_report.top_trades(written.rows).write.parquet(f"{folder}/top_trades"),
+        spark,
+        lambda: daily_report.summary(anomalies, written.rows, each).write.parquet(f"{folder}/summary"),
+        lambda: daily_report.top_trades(written.rows, within=keys).write.parquet(f"{folder}/top_trades"),
     )
     return written.rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightlag.jobs import JobResult
 from nightlag.jobs.exports import Targets, as_targets
 from nightlag.jobs.ingest import EDGES, RUNS, open_tables
-from nightlag.plans import critical_paths, flow_text, folder_flows
+from nightlag.plans import critical_paths, flow_text, folder_flows, replay
 from nightlag.plans import runs as run_history
 from nightlag.session import run_together
 from nightlag.settings import BASELINE_RUNS, require_count
@@ -66,11 +66,28 @@ def write_flow_report(version: Version, targets: DataFrame, baseline_runs: int,
     report, _ = run_together(
         version.spark,
         lambda: write_table(critical_paths.delay_attribution(paths, durations), f"{folder}/flow_report"),
-        lambda: _report_blocked(paths, folder),
+        lambda: _report_blocked(critical_paths.blocked_roots(paths), folder),
     )
     return JobResult(report.rows, folder)
 
 
+def replay_stored_flows(
+    spark: SparkSession, location: str, targets: Targets, output: str, baseline_runs: int = BASELINE_RUNS
+) -> JobResult:
+    """Rebuild every past night's findings from the stored tables, as ``nightly_findings`` and ``blocked_roots``."""
+    version, roots = open_tables(spark, location), as_targets(spark, targets)
+    folder, edges = filesystem.new_folder(output, "replay"), critical_paths.edges_above(version.read(EDGES), roots)
+
+    def write_history() -> DataFrame:
+        findings = replay.nightly_findings(edges, version.read(RUNS), roots, baseline_runs)
+        return write_table(findings, f"{folder}/nightly_findings").rows
+
+    history, _ = run_together(
+        spark, write_history, lambda: _report_blocked(roots.subtract(critical_paths.unblocked(edges, roots)), folder)
+    )
+    return JobResult(history, folder)
+
+
 def report_folder_flows(
     spark: SparkSession, crawls: Files, run_exports: Files, output: str, baseline_runs: int = BASELINE_RUNS
 ) -> JobResult:
@@ -97,7 +114,7 @@ def report_folder_flows(
         spark,
         write_reports,
         lambda: _write_durations(folder_flows.with_plain_names(durations.rows), ["root_job", "job"], folder),
-        lambda: _report_blocked(paths, folder),
+        lambda: _report_blocked(critical_paths.blocked_roots(paths), folder),
     )
     return JobResult(report, folder)
 
@@ -110,6 +127,5 @@ def _write_durations(durations: DataFrame, keys: list[str], folder: str) -> None
     run_together(durations.sparkSession, *writes)
 
 
-def _report_blocked(paths: DataFrame, folder: str) -> int:
-    blocked = critical_paths.blocked_roots(paths)
+def _report_blocked(blocked: DataFrame, folder: str) -> int:
     return report_problems(blocked, f"{folder}/blocked_roots", "targets are on or downstream of a cycle")

@@ -1,6 +1,7 @@
 """Jobs that summarise, complete and export the history of measurements."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,30 +13,46 @@ from nightlag.plans import batches, measurements
 from nightlag.plans.drilldown import MeasurementSource, open_measurements
 from nightlag.plans.measurements import DATABASE, DUMP, SLICE
 from nightlag.sources import filesystem
-from nightlag.sources.csv import INSTRUMENT_CSV, read_csv
+from nightlag.sources.csv import DATE_COLUMNS, INSTRUMENT_CSV, read_csv
+from nightlag.sources.database import Database
 from nightlag.sources.sinks import write_csv
 from nightlag.sources.store import Store, Table
-from nightlag.sources.tables import MEASUREMENTS
+from nightlag.sources.tables import BATCHES, MEASUREMENTS, conform
 
 _log = logging.getLogger(__name__)
 
 HISTORY = Table("measurement_history", f"{MEASUREMENTS}, origin string", keys=tuple(SLICE))
 
 
-def summarise_batches(spark: SparkSession, source: MeasurementSource) -> DataFrame:
-    """The batch summary of a measurement source, ordered by day and phase."""
-    summary = batches.roll_up(open_measurements(spark, source))
+def summarise_batches(spark: SparkSession, source: MeasurementSource, *, in_database: bool = False) -> DataFrame:
+    """The batch summary of a measurement source, ordered by day and phase.
+
+    With ``in_database``, the database sums the batches and no measurement is fetched. Its collation may then
+    merge names that differ only in case or padding.
+    """
+    if in_database and not isinstance(source, Database):
+        raise ValueError("only a database can sum its batches itself")
+    if in_database:
+        summary = conform(source.read_batches(spark), BATCHES)
+    else:
+        summary = batches.roll_up(open_measurements(spark, source))
     return measurements.with_weekday(summary).orderBy(*ascending(*SLICE))
 
 
-def backfill(spark: SparkSession, primary: MeasurementSource, dump: DataFrame | str, location: str) -> JobResult:
+def backfill(
+    spark: SparkSession,
+    primary: MeasurementSource,
+    dump: DataFrame | str,
+    location: str,
+    date_columns: Sequence[str] = DATE_COLUMNS,
+) -> JobResult:
     """Make the stored history hold the primary source, plus the dump's whole slices that this lacks.
 
-    The slices appear all at once or, after a stop, not at all. A later run writes only the slices for
-    which the primary source has other row counts by then, and the dump's new ones. Returns the totals
+    The slices appear all at once or, after a stop, not at all. A later run writes only the slices whose
+    rows in the primary source are no longer the stored ones, and the dump's new ones. Returns the totals
     of each slice of the history.
     """
-    dumped = dump if isinstance(dump, DataFrame) else read_csv(spark, dump, INSTRUMENT_CSV)
+    dumped = dump if isinstance(dump, DataFrame) else read_csv(spark, dump, INSTRUMENT_CSV.dated_by(date_columns))
     measured, spare = (
         measurements.in_any_slice(open_measurements(spark, source, repeatable=True)).withColumn("origin", F.lit(origin))
         for source, origin in ((primary, DATABASE), (dumped, DUMP))
@@ -43,8 +60,8 @@ def backfill(spark: SparkSession, primary: MeasurementSource, dump: DataFrame |
     store = Store(spark, location)
     with store.change() as change:
         if change.holds(HISTORY):
-            sizes, stored_sizes = (rows.groupBy(*SLICE, "origin").count() for rows in (measured, change.read(HISTORY)))
-            measured = join_lookup(measured, sizes.subtract(stored_sizes).select(*SLICE), SLICE, "left_semi")
+            differing = _digests(measured).subtract(_digests(change.read(HISTORY)))
+            measured = join_lookup(measured, differing.select(*SLICE), SLICE, "left_semi")
         restated = change.upsert(HISTORY, measured)
         held = measurements.slices_of(change.read(HISTORY))
         inserted = change.append(HISTORY, join_lookup(spare, held, SLICE, "left_anti"))
@@ -58,3 +75,10 @@ def export_sorted(spark: SparkSession, source: MeasurementSource, output: str) -
     ordered = measurements.in_export_order(open_measurements(spark, source, repeatable=True))
     write_csv(INSTRUMENT_CSV.with_headers(ordered), folder)
     return JobResult(ordered, folder)
+
+
+def _digests(history: DataFrame) -> DataFrame:
+    """For each slice, a sum of hashes that changes with any of its rows but not with their order."""
+    # Hashes pass over nulls, so the places of the nulls are hashed as well.
+    row_hash = F.xxhash64(*measurements.COLUMNS, *(F.col(name).isNull() for name in measurements.COLUMNS))
+    return history.groupBy(*SLICE, "origin").agg(F.sum(row_hash.cast("decimal(20, 0)")).alias("digest"))

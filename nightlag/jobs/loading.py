@@ -1,29 +1,35 @@
 """Jobs that turn raw files into typed tables. Each takes a file table or the path of a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightlag.jobs import JobResult
-from nightlag.plans import flow_files, run_reports, uploads
+from nightlag.plans import flow_files, run_logs, run_reports, uploads
 from nightlag.session import run_together
 from nightlag.sources import filesystem
-from nightlag.sources.files import Files, read_files, spread
+from nightlag.sources.csv import DATE_COLUMNS
+from nightlag.sources.files import Files, list_files, read_files, spread, with_bodies
 from nightlag.sources.scratch import pin
 from nightlag.sources.sinks import report_problems, write_csv
 
 
-def load_uploads(spark: SparkSession, files: Files, file_name: str, output: str) -> JobResult:
+def load_uploads(
+    spark: SparkSession, files: Files, file_name: str, output: str, date_columns: Sequence[str] = DATE_COLUMNS
+) -> JobResult:
     """Load the uploads of one kind, and name those without a date column in ``rejected_files``."""
     if file_name not in uploads.LAYOUTS:
         raise ValueError(f"uploads are called {' or '.join(uploads.LAYOUTS)}, not {file_name}")
     folder, found = filesystem.new_folder(output, "uploads"), read_files(spark, files)
-    report_problems(uploads.rejections(found, file_name), f"{folder}/rejected_files", "uploads are rejected")
-    return JobResult(uploads.records(spread(found), file_name), folder)
+    rejected = uploads.rejections(found, [file_name], date_columns)
+    report_problems(rejected, f"{folder}/rejected_files", "uploads are rejected")
+    return JobResult(uploads.records(spread(found), file_name, date_columns), folder)
 
 
 def load_dependency_maps(spark: SparkSession, files: Files, output: str) -> JobResult:
     """Load the edges of ``.json`` dependency maps, and name the broken files in ``unreadable_files``."""
-    folder, maps = filesystem.new_folder(output, "dependency_maps"), with_extension(spark, files, ".json")
+    folder, maps = filesystem.new_folder(output, "dependency_maps"), with_bodies(with_extension(spark, files, ".json"))
     report_problems(flow_files.unreadable_json(maps), f"{folder}/unreadable_files", "dependency maps are unreadable")
     return JobResult(flow_files.json_edges(maps), folder)
 
@@ -35,9 +41,16 @@ def load_dependency_lists(spark: SparkSession, files: Files, output: str) -> Job
     return JobResult(flow_files.listed_dependencies(found).drop("folder"), folder)
 
 
+def load_parent_maps(spark: SparkSession, files: Files, output: str) -> JobResult:
+    """Load the parent maps of crawls, and keep their malformed lines in ``lines_set_aside``."""
+    folder, found = filesystem.new_folder(output, "parent_maps"), read_files(spark, files)
+    report_problems(flow_files.malformed_map_lines(found), f"{folder}/lines_set_aside", "map lines are set aside")
+    return JobResult(flow_files.mapped_dependencies(found), folder)
+
+
 def load_run_files(spark: SparkSession, files: Files) -> DataFrame:
     """The runs of ``.csv`` files, whose columns may differ."""
-    return flow_files.csv_runs(spread(with_extension(spark, files, ".csv")))
+    return flow_files.csv_runs(spread(with_bodies(with_extension(spark, files, ".csv"))))
 
 
 def load_logs(spark: SparkSession, files: Files | None) -> DataFrame:
@@ -45,6 +58,11 @@ def load_logs(spark: SparkSession, files: Files | None) -> DataFrame:
     return flow_files.logs(read_files(spark, files, optional=True))
 
 
+def split_logs(spark: SparkSession, files: Files) -> DataFrame:
+    """A row for each run that the log files tell of, with its own part of them."""
+    return run_logs.logs_of_runs(spread(read_files(spark, files)))
+
+
 def parse_finished_runs(spark: SparkSession, files: Files, output: str) -> JobResult:
     """Write the finished runs of detailed reports as CSV, and name the files that yield none."""
     entries = run_reports.paired_entries(spread(read_files(spark, files)))
@@ -64,8 +82,8 @@ def report_empty_reports(entries: DataFrame, folder: str) -> int:
 
 
 def with_extension(spark: SparkSession, files: Files, extension: str) -> DataFrame:
-    """The file table of those files whose names end in an extension."""
-    return read_files(spark, files).where(F.col("file_name").endswith(extension))
+    """The listing of those files whose names end in an extension."""
+    return list_files(spark, files).where(F.col("file_name").endswith(extension))
 
 
 def _write_runs(entries: DataFrame, columns: list[str], folder: str) -> JobResult:

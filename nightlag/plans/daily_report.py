@@ -1,21 +1,26 @@
 """The tables of the daily report on the grid."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.functions.text import two_decimals
-from nightlag.operators.ordered import ascending, descending, top_rows
+from nightlag.operators.ordered import ascending, descending, first_per_group, top_rows
 from nightlag.plans.batches import anomalies
 from nightlag.plans.measurements import SLICE
 from nightlag.settings import TOP_TRADES
 
 
-def summary(judged_batches: DataFrame, slow_trades: DataFrame) -> DataFrame:
-    """One row of headline figures, which are 0 when there is nothing to count."""
-    findings = slow_trades.select("sec_id", "slow_score").unionByName(
-        anomalies(judged_batches).select("batch_anomaly"), allowMissingColumns=True
+def summary(judged_batches: DataFrame, slow_trades: DataFrame, each: DataFrame | None = None) -> DataFrame:
+    """One row of headline figures, or one for ``each`` of some keys. They are 0 when there is nothing to count."""
+    keys = [] if each is None else each.columns
+    findings = slow_trades.select(*keys, "sec_id", "slow_score").unionByName(
+        anomalies(judged_batches).select(*keys, "batch_anomaly"), allowMissingColumns=True
     )
-    return findings.agg(
+    if each is not None:
+        findings = findings.unionByName(each, allowMissingColumns=True)
+    return findings.groupBy(*keys).agg(
         F.count("batch_anomaly").alias("batch_anomaly_count"),
         F.count("slow_score").alias("slow_trade_count"),
         F.count_distinct("sec_id").alias("affected_instruments"),
@@ -24,9 +29,10 @@ def summary(judged_batches: DataFrame, slow_trades: DataFrame) -> DataFrame:
     )
 
 
-def anomalous_batches(judged_batches: DataFrame) -> DataFrame:
+def anomalous_batches(judged_batches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The anomalous batches, formatted for display."""
     return anomalies(judged_batches).select(
+        *within,
         *SLICE,
         two_decimals(F.col("cpu_time_seconds")).alias("cpu_time_text"),
         "total_grid_calls",
@@ -34,9 +40,9 @@ def anomalous_batches(judged_batches: DataFrame) -> DataFrame:
     )
 
 
-def top_trades(slow_trades: DataFrame, count: int = TOP_TRADES) -> DataFrame:
-    """The slow trades with the highest scores, formatted for display."""
+def top_trades(slow_trades: DataFrame, count: int = TOP_TRADES, within: Sequence[str] = ()) -> DataFrame:
+    """The slow trades with the highest scores, of all or ``within`` each value of some keys, formatted for display."""
     order = [*descending("slow_score"), *ascending("sec_id", *SLICE, "num_calls", "cpu_time")]
-    return top_rows(slow_trades, order, count).select(
-        "place", *SLICE, "sec_id", "num_calls", two_decimals(F.col("cpu_time")).alias("cpu_time_text"), "slow_score"
-    )
+    top = first_per_group(slow_trades, within, order, count, "place") if within else top_rows(slow_trades, order, count)
+    cpu_time = two_decimals(F.col("cpu_time")).alias("cpu_time_text")
+    return top.select(*within, "place", *SLICE, "sec_id", "num_calls", cpu_time, "slow_score")

@@ -1,6 +1,7 @@
 """From flagged batches down to their instruments, without touching the rest of the history."""
 
 import logging
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from nightlag.functions.numbers import ratio, steady_sum
 from nightlag.plans.measurements import DATABASE, DUMP, SLICE, as_measurements, in_slices, slices_without
 from nightlag.sources import filesystem
-from nightlag.sources.database import Database, narrow_to_slices
+from nightlag.sources.database import Database
 from nightlag.sources.scratch import Written, pin
 from nightlag.sources.tables import MEASUREMENTS, empty_table
 
@@ -22,6 +23,8 @@ MeasurementSource = DataFrame | Database | str
 # The origin of a flagged batch that neither source has.
 NOWHERE = "none"
 
+_READ_ERRORS = (FileNotFoundError, PySparkException, Py4JJavaError)
+
 
 def open_measurements(spark: SparkSession, source: MeasurementSource, *, repeatable: bool = False) -> DataFrame:
     """The measurements of any kind of source.
@@ -37,30 +40,52 @@ def open_measurements(spark: SparkSession, source: MeasurementSource, *, repeata
     return as_measurements(spark.read.parquet(source))
 
 
-def fetch_slices(slices: Written, primary: MeasurementSource | None, dump: DataFrame | None) -> DataFrame:
+def fetch_slices(
+    slices: Written,
+    primary: MeasurementSource | None,
+    dump: DataFrame | None,
+    on_fallback: Callable[[str], None] = lambda reason: None,
+) -> DataFrame:
     """The measurements of some distinct slices, with their ``origin``.
 
-    A slice comes from the primary source if that has any row of it, and otherwise from the dump. The
-    primary source is read once, here; if that fails, the failure is logged and the dump serves all slices.
+    A slice comes from the primary source if that has any row of it, and otherwise from the dump. The primary
+    source is read once, here. If it cannot be read, the dump serves all slices, and the reason is logged and
+    given to ``on_fallback``. Any other failure, such as one of the scratch space, is raised.
     """
-    fetched = _fetch_primary(slices, primary)
+    fetched = empty_table(slices.rows.sparkSession, f"{MEASUREMENTS}, origin string")
+    if primary is not None:
+        try:
+            fetched = pin(in_slices(_around_slices(primary, slices), slices, DATABASE)).rows
+        except _READ_ERRORS:
+            reason = _why_unreadable(primary, slices)
+            if reason is None:
+                raise
+            _log.warning("the primary source cannot be read, so only the dump is used: %s", reason)
+            on_fallback(reason)
     if dump is None:
         return fetched
     missing = slices_without(slices.rows, fetched)
     return fetched.unionByName(pin(in_slices(as_measurements(dump), missing, DUMP)).rows)
 
 
-def _fetch_primary(slices: Written, source: MeasurementSource | None) -> DataFrame:
-    spark = slices.rows.sparkSession
-    if source is not None:
-        try:
-            rows = open_measurements(spark, source)
-            if isinstance(source, Database):
-                rows = narrow_to_slices(rows, slices)
-            return pin(in_slices(rows, slices, DATABASE)).rows
-        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
-            _log.warning("the primary source cannot be read, so only the dump is used: %s", error)
-    return empty_table(spark, f"{MEASUREMENTS}, origin string")
+def _around_slices(source: MeasurementSource, slices: Written) -> DataFrame:
+    if isinstance(source, Database):
+        return as_measurements(source.read_slices(slices))
+    return open_measurements(slices.rows.sparkSession, source)
+
+
+def _why_unreadable(source: MeasurementSource, slices: Written) -> str | None:
+    """Read the source alone, with no join and no write, to tell whether a failure was its own."""
+
+    def read_through(rows: DataFrame) -> None:
+        rows.write.format("noop").mode("append").save()
+
+    read_through(slices.rows)
+    try:
+        read_through(_around_slices(source, slices))
+    except _READ_ERRORS as error:
+        return str(error).partition("\n\tat ")[0]
+    return None
 
 
 def slow_cpu_shares(slices: DataFrame, judged: DataFrame) -> DataFrame:

@@ -82,9 +82,7 @@ def listed_dependencies(files: DataFrame) -> DataFrame:
 def mapped_dependencies(files: DataFrame) -> DataFrame:
     """The edges on the ``JOB: P1 P2`` lines of parent maps; a job without parents has ``parent_no`` 0."""
     return (
-        numbered_lines(files.where(F.col("file_name") == PARENT_MAP))
-        .withColumn("words", words(F.col("line")))
-        .withColumn("job", before_suffix(F.get("words", 0), ":"))
+        _map_lines(files)
         .where(F.col("job").isNotNull())
         .select("*", F.posexplode_outer(F.slice("words", 2, F.size("words"))).alias("index", "parent"))
         .select("file_path", "line_no", "job", F.coalesce(F.col("index") + 1, F.lit(0)).alias("parent_no"), "parent")
@@ -97,6 +95,20 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", "line")
 
 
+def malformed_map_lines(files: DataFrame) -> DataFrame:
+    """The lines of parent maps that are not blank but don't start with ``JOB:``."""
+    lines = _map_lines(files).where(F.col("job").isNull() & (F.size("words") > 0))
+    return lines.select("file_path", "line_no", "line")
+
+
+def _map_lines(files: DataFrame) -> DataFrame:
+    return (
+        numbered_lines(files.where(F.col("file_name") == PARENT_MAP))
+        .withColumn("words", words(F.col("line")))
+        .withColumn("job", before_suffix(F.get("words", 0), ":"))
+    )
+
+
 def _list_lines(files: DataFrame) -> DataFrame:
     expected = F.when(F.col("file_name") == EDGE_LIST, 2).otherwise(1)
     return (

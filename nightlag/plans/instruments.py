@@ -33,6 +33,7 @@ class History(Enum):
     ALL_PHASES = ("sec_id",)
     SAME_PHASE = ("sec_id", "phase")
     SAME_SLICE = ("sec_id", "phase", "eod_date")
+    SAME_FILE = ("sec_id", "file_path")
 
 
 def peer_thresholds(measurements: DataFrame) -> DataFrame:

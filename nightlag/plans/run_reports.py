@@ -34,9 +34,9 @@ _EVENT = r"(?d)Event:\s*(\w+).*Event Time:\s*([0-9-]+ [0-9:]+)"
 _STARTING_EVENT = "STARTED"
 _ENDING_EVENTS = ["SUCCESS", "FAILURE", "TERMINATED"]
 
-# A row of a history in columns: the job's name if it has a column, the start, the end or dashes,
+# A row of a history in columns: the job's name if it has a column, the start and the end or dashes,
 # the status code, and the run's number before that of the try.
-_COLUMN_TIME = r"(\d{2}/\d{2}/\d{4}\h+\d{2}:\d{2}:\d{2}|-{2,})"
+_COLUMN_TIME = r"((?:\d{2}/\d{2}/\d{4}|\d{4}-\d{2}-\d{2})(?:\h+\d{2}:\d{2}:\d{2})?|-{2,})"
 _COLUMN_ROW = rf"(?md)^\h*(?:(\S+)\h+)??{_COLUMN_TIME}\h+{_COLUMN_TIME}\h+([A-Za-z]{{2}})\b\S*(?:\h+(\d+))?"
 
 # The two-letter status codes of those rows.
@@ -155,8 +155,9 @@ def column_runs(files: DataFrame) -> DataFrame:
     """The runs of histories that are laid out in columns, in ``EXTENDED_COLUMNS``.
 
     One layout starts every row with its job, and may list the members of a box; the other has only
-    the file's own job. Dates have the month first. A row that never started is no run, and neither
-    layout tells when a run became eligible.
+    the file's own job. Dates have the month or the year first; a bare date or an impossible time
+    is null, and the run is kept. A row that never started is no run, and neither layout tells when a run
+    became eligible.
     """
 
     def field(group: int) -> Column:

@@ -15,24 +15,24 @@ from nightlag.sources.tables import REPORTED_RUNS, conform
 RUN_KEY = ["job", "start_time"]
 
 # Of two runs, the newer is the greater by these columns, in which null is less than any value.
-_RECENCY = ["start_time", "end_time", "duration_seconds"]
+RECENCY = ["start_time", "end_time", "duration_seconds"]
 
 
 def _newest_known(column: str) -> Column:
     """Aggregate: the column's value in the newest run that has one."""
-    return F.max(F.when(F.col(column).isNotNull(), F.struct(*_RECENCY)))[column]
+    return F.max(F.when(F.col(column).isNotNull(), F.struct(*RECENCY)))[column]
 
 
 def newest_runs(runs: DataFrame, count: int) -> DataFrame:
     """Each job's ``count`` newest rows, numbered from 1 in ``run_no``."""
     require_count("the number of runs", count)
-    newest = first_per_group(runs, ["job"], descending(*_RECENCY, "status"), count, "run_no")
-    return newest.select("job", "run_no", *_RECENCY, "status")
+    newest = first_per_group(runs, ["job"], descending(*RECENCY, "status"), count, "run_no")
+    return newest.select("job", "run_no", *RECENCY, "status")
 
 
 def last_runs(runs: DataFrame) -> DataFrame:
     """Each job's newest row as it is, even if that run is still going; the latest start comes first."""
-    newest = runs.groupBy("job").agg(F.max(F.struct(*_RECENCY)).alias("run"))
+    newest = runs.groupBy("job").agg(F.max(F.struct(*RECENCY)).alias("run"))
     whole = newest.select("job", "run.duration_seconds", "run.start_time", "run.end_time")
     return whole.orderBy(*descending("start_time"), "job")
 
@@ -55,8 +55,8 @@ def durations(runs: DataFrame, baseline_runs: int = BASELINE_RUNS) -> DataFrame:
     """
     require_count("baseline_runs", baseline_runs)
     kinds = ["job", F.col("duration_seconds").isNull()]
-    kept = first_per_group(runs, kinds, descending(*_RECENCY), baseline_runs, "place")
-    newest_first = F.sort_array(F.collect_list(F.struct(*_RECENCY)), asc=False)["duration_seconds"]
+    kept = first_per_group(runs, kinds, descending(*RECENCY), baseline_runs, "place")
+    newest_first = F.sort_array(F.collect_list(F.struct(*RECENCY)), asc=False)["duration_seconds"]
     return (
         kept.groupBy("job")
         .agg(
@@ -91,11 +91,11 @@ def waits(runs: DataFrame) -> DataFrame:
 
 def delay_history(runs: DataFrame, baseline_runs: int = BASELINE_RUNS) -> DataFrame:
     """Every started run against the baseline that held when it ran."""
-    started = runs.select("job", *_RECENCY).where(F.col("start_time").isNotNull())
+    started = runs.select("job", *RECENCY).where(F.col("start_time").isNotNull())
     replayed = with_trailing(
         started,
         Groups.measure(started, ["job"]),
-        [F.asc_nulls_first(column) for column in _RECENCY],
+        [F.asc_nulls_first(column) for column in RECENCY],
         require_count("baseline_runs", baseline_runs),
         lambda frame: {"baseline_duration": F.avg("duration_seconds").over(frame)},
         position="run_no",

@@ -1,43 +1,95 @@
-"""CSV files that users send in: checking them, and loading those that can be used."""
+"""CSV files that users send in: checking them, and loading and judging those that can be used."""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.functions.text import csv_fields, non_empty
 from nightlag.functions.times import parse_day
-from nightlag.plans.measurements import with_weekday
+from nightlag.plans import batches
+from nightlag.plans.instruments import Evidence, History
+from nightlag.plans.measurements import COLUMNS, SLICE, with_weekday
+from nightlag.settings import SpikeRule
 from nightlag.sources.csv import (
     BATCH_CSV,
-    DATE_HEADERS,
+    DATE_COLUMNS,
     INSTRUMENT_CSV,
     parse_csv_files,
     place_in_header,
     split_csv_files,
 )
+from nightlag.sources.scratch import pin
 
 INSTRUMENT_UPLOAD = "instrument_data.csv"
 BATCH_UPLOAD = "batch_summary.csv"
 LAYOUTS = {INSTRUMENT_UPLOAD: INSTRUMENT_CSV, BATCH_UPLOAD: BATCH_CSV}
 
+# A finding is labelled with its instrument or, in a file without that column, with its trade.
+_LABELLED_CSV = replace(
+    INSTRUMENT_CSV,
+    schema=f"{INSTRUMENT_CSV.schema}, point_label string",
+    headers={**INSTRUMENT_CSV.headers, "point_label": ["secId", "trade_id"]},
+)
+
 
-def records(files: DataFrame, file_name: str) -> DataFrame:
+def records(files: DataFrame, file_name: str, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """The typed records of all uploads of one kind that have a date column, with their weekday."""
-    return with_weekday(parse_csv_files(files.where(F.col("file_name") == file_name), LAYOUTS[file_name]))
+    layout = LAYOUTS[file_name].dated_by(date_columns)
+    return with_weekday(parse_csv_files(files.where(F.col("file_name") == file_name), layout))
 
 
-def rejections(files: DataFrame, file_name: str) -> DataFrame:
-    """The uploads of one kind that cannot be used, each with the ``reason``."""
-    reason = F.when(F.col("header").isNull(), "the file is empty").otherwise(LAYOUTS[file_name].rejection)
+def rejections(files: DataFrame, file_names: Sequence[str], date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """The uploads of some kinds that cannot be used, each with the ``reason``."""
+    layout = BATCH_CSV.dated_by(date_columns)
+    reason = F.when(F.col("header").isNull(), "the file is empty").otherwise(layout.rejection)
     return (
-        split_csv_files(files.where(F.col("file_name") == file_name))
-        .where(place_in_header(DATE_HEADERS).isNull())
+        split_csv_files(files.where(F.col("file_name").isin(file_names)))
+        .where(place_in_header(layout.headers_of("eod_date")).isNull())
         .select("file_path", reason.alias("reason"))
     )
 
 
+def accepted(files: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """The ``file_path`` of each upload that can be used."""
+    dated = place_in_header(BATCH_CSV.dated_by(date_columns).headers_of("eod_date")).isNotNull()
+    return split_csv_files(files.where(F.col("file_name").isin(*LAYOUTS))).where(dated).select("file_path")
+
+
+def anomalous_batches(files: DataFrame, date_columns: Sequence[str], rule: SpikeRule) -> DataFrame:
+    """The records of batch uploads that are anomalies against their own file alone."""
+    feed = _phases_by_file(records(files, BATCH_UPLOAD, date_columns))
+    return _plain_phases(batches.anomalies(batches.judge_feed(feed, rule)))
+
+
+def slow_trades(files: DataFrame, date_columns: Sequence[str], rule: SpikeRule) -> DataFrame:
+    """The records of instrument uploads that are slow against their own file alone, with their ``point_label``."""
+    rows = parse_csv_files(files.where(F.col("file_name") == INSTRUMENT_UPLOAD), _LABELLED_CSV.dated_by(date_columns))
+    slow = Evidence.gather(_phases_by_file(rows), History.SAME_FILE, rule).verdicts(only_slow=True)
+    return _plain_phases(slow).select("file_path", *COLUMNS, "point_label", "slow_score")
+
+
+def findings(anomalies: DataFrame, trades: DataFrame) -> DataFrame:
+    """Anomalous batches and slow trades in one table, told apart by their ``kind``."""
+    as_points = anomalies.withColumnsRenamed({"total_grid_calls": "num_calls", "cpu_time_seconds": "cpu_time"})
+    of_batches = as_points.withColumns({"kind": F.lit("batch"), "point_label": F.col("phase")})
+    both = trades.withColumn("kind", F.lit("instrument")).unionByName(of_batches, allowMissingColumns=True)
+    return both.select("file_path", "kind", *SLICE, "point_label", "num_calls", "cpu_time", "slow_score")
+
+
+def _phases_by_file(rows: DataFrame) -> DataFrame:
+    """Make each file's phases its own, so that all files go through one analysis and yet none meets another."""
+    return pin(rows.where(F.col("phase").isNotNull()).withColumn("phase", F.struct("file_path", "phase"))).rows
+
+
+def _plain_phases(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"file_path": F.col("phase.file_path"), "phase": F.col("phase.phase")})
+
+
 def date_checks(files: DataFrame) -> DataFrame:
     """Per file: its date column, its number of records, and how many dates are missing or unreadable."""
-    place = place_in_header(DATE_HEADERS)
+    place = place_in_header(BATCH_CSV.headers_of("eod_date"))
     lines = (
         split_csv_files(files)
         .withColumns({"place": place, "date_column": F.get("header", place)})

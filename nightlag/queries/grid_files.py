@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightlag.jobs import history, loading
+from nightlag.jobs import detection, history, loading
 from nightlag.plans import uploads
 from nightlag.queries import grid_sql, text_sql
 from nightlag.queries.inputs import dump, measurements
@@ -80,3 +80,41 @@ CHECK_CSV_UPLOADS_SQL = f"""
         SELECT file_path, count(*) FILTER ({_DATE_TEXT} IS NULL) AS missing,
                count(*) FILTER ({_DATE_TEXT} IS NOT NULL AND eod_date IS NULL) AS bad
         FROM {_DATED_RECORDS} GROUP BY file_path) USING (file_path)"""
+
+
+# What the desks call the business day in their uploads, in order of preference.
+_UPLOAD_DATE_COLUMNS = ["eodDate", "cob", "EODDATE", "Date"]
+
+
+def upload_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screening job: the unusual batches or slow trades of each uploaded file, judged on its own."""
+    files = read_table(spark, data_dir, "csv_uploads")
+    return detection.screen_uploads(spark, files, shared_folder(spark), date_columns=_UPLOAD_DATE_COLUMNS).rows
+
+
+def _first_field(names: list[str]) -> str:
+    choices = " ".join(f"WHEN list_contains(header, '{name}') THEN {text_sql.field(name)}" for name in names)
+    return f"(CASE {choices} END)"
+
+
+# Here a phase goes by its file's path, a line break and its own name.
+_OWN_RECORDS = f"""(
+    SELECT *, {text_sql.day(_first_field([*_UPLOAD_DATE_COLUMNS, "date"]))} AS eod_date,
+           {text_sql.field("phase")} AS own_phase, file_path || chr(10) || own_phase AS phase
+    FROM {text_sql.csv_records("csv_uploads")} WHERE list_has_any(header, {[*_UPLOAD_DATE_COLUMNS, "date"]}))"""
+_OWN_BATCHES = f"""(
+    SELECT file_path, eod_date, own_phase, phase, {text_sql.whole_field("total_grid_calls")} AS total_grid_calls,
+           {text_sql.decimal_field("cpu_time_seconds")} AS cpu_time_seconds, {text_sql.whole_field("cnt")} AS cnt
+    FROM {_OWN_RECORDS} WHERE file_name = 'batch_summary.csv')"""
+_OWN_MEASUREMENTS = f"""(
+    SELECT file_path, eod_date, own_phase, phase, {text_sql.field("secId")} AS sec_id,
+           {_first_field(["secId", "trade_id"])} AS point_label,
+           {text_sql.whole_field("num_calls")} AS num_calls, {text_sql.decimal_field("cpu_time")} AS cpu_time
+    FROM {_OWN_RECORDS} WHERE file_name = 'instrument_data.csv' AND eod_date IS NOT NULL AND phase IS NOT NULL)"""
+
+UPLOAD_DETECTION_SQL = f"""
+    SELECT file_path, 'instrument' AS kind, eod_date, own_phase AS phase, point_label, num_calls, cpu_time, slow_score
+    FROM {grid_sql.judged_measurements(_OWN_MEASUREMENTS, "file_path, sec_id")} WHERE slow_trade
+    UNION ALL
+    SELECT file_path, 'batch', eod_date, own_phase, own_phase, total_grid_calls, cpu_time_seconds, NULL
+    FROM {grid_sql.judged_batches(_OWN_BATCHES)} WHERE batch_anomaly"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightlag.jobs import flow_analysis
-from nightlag.plans import critical_paths
+from nightlag.plans import critical_paths, releases
 from nightlag.plans.runs import durations, waits
 from nightlag.queries import flow_sql as sql
 from nightlag.queries import text_sql
@@ -165,6 +165,53 @@ LONGEST_CHAIN_SQL = f"""{sql.with_paths()},
     QUALIFY row_number() OVER (PARTITION BY root_job ORDER BY chain_seconds DESC, source) = 1"""
 
 
+def replay_nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfill job: each target's findings on every past night, from only the runs known by then."""
+    location = stored_tables(spark, data_dir)
+    return flow_analysis.replay_stored_flows(spark, location, targets(spark, data_dir), shared_folder(spark)).rows
+
+
+# Here a job goes by a report's date and then its own name.
+_NIGHT = "(start_time - INTERVAL 75 MINUTE)::DATE + 1"
+_NIGHTS = f"(SELECT DISTINCT {_NIGHT} AS night FROM job_runs WHERE start_time IS NOT NULL)"
+_NIGHTLY_EDGES = f"(SELECT night || job AS job, night || parent AS parent FROM job_dependencies, {_NIGHTS})"
+_NIGHTLY_RUNS = f"(SELECT * REPLACE (night || job AS job) FROM job_runs JOIN {_NIGHTS} ON {_NIGHT} <= night)"
+_NIGHTLY_ROOTS = f"(SELECT night || root_job AS root_job FROM flow_targets, {_NIGHTS})"
+
+REPLAY_NIGHTLY_REPORTS_SQL = f"""{sql.with_paths(_NIGHTLY_EDGES, _NIGHTLY_RUNS, _NIGHTLY_ROOTS)}
+    SELECT root_job[11:] AS root_job, root_job[:10]::DATE AS report_date, path_seconds, path_jobs,
+           job[11:] AS top_delay_job, delay_seconds,
+           coalesce(names <> lag(names) OVER (PARTITION BY report.root_job[11:] ORDER BY report.root_job), false)
+               AS path_changed
+    FROM report JOIN (SELECT root_job, count(*)::INT AS path_jobs, list(job[11:] ORDER BY back) AS names
+                      FROM steps GROUP BY root_job) USING (root_job)
+    WHERE delay_rank = 1"""
+
+
+def trace_release_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's latest finished run, traced back through the parent runs that it really waited for."""
+    return releases.release_chains(*(read(spark, data_dir) for read in (edges, runs, targets)))
+
+
+TRACE_RELEASE_CHAIN_SQL = f"""{sql.with_paths()},
+    finished AS (
+        SELECT job, start_time, max(end_time) AS end_time FROM job_runs WHERE end_time >= start_time GROUP BY ALL),
+    released AS (
+        SELECT r.*, p.job AS by_job, p.start_time AS by_start, epoch(r.start_time - p.end_time) AS gap_seconds
+        FROM finished r LEFT JOIN (SELECT e.job AS child, f.* FROM edges e JOIN finished f ON f.job = e.parent) p
+            ON child = r.job AND p.end_time <= r.start_time
+        QUALIFY row_number() OVER (PARTITION BY r.job, r.start_time
+                                   ORDER BY p.end_time DESC, p.job, p.start_time DESC) = 1),
+    chain(root_job, hops, job, start_time) AS (
+        SELECT job, 0, job, max(start_time) FROM finished
+        WHERE job IN (FROM roots) AND job NOT IN (FROM blocked) GROUP BY job
+        UNION ALL
+        SELECT root_job, hops + 1, by_job, by_start FROM chain JOIN released USING (job, start_time)
+        WHERE by_job IS NOT NULL)
+    SELECT root_job, hops, job, start_time, end_time, epoch(end_time - start_time) AS duration_seconds, gap_seconds
+    FROM chain JOIN released USING (job, start_time)"""
+
+
 def _weighted_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return edges(spark, data_dir), durations(runs(spark, data_dir)), targets(spark, data_dir)
 

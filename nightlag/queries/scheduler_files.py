@@ -51,6 +51,12 @@ def parse_native_run_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("file_path", "run_no", *run_reports.EXTENDED_COLUMNS)
 
 
+def parse_run_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same records from the exported histories of single jobs and whole flows, in both column layouts."""
+    runs = run_reports.column_runs(spread(read_table(spark, data_dir, "run_histories")))
+    return runs.select("file_path", "run_no", *run_reports.EXTENDED_COLUMNS)
+
+
 def unparsed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run reports that yield no run, and why, so that their format or export can be fixed."""
     return run_reports.reports_without_runs(run_reports.paired_entries(spread(_reports(spark, data_dir))))
@@ -140,7 +146,7 @@ LOAD_DEPENDENCY_TEXT_SQL = f"SELECT * EXCLUDE (folder) FROM {sql.LIST_LINES}"
 
 def load_parent_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawls' parent maps read back, with each job's parents in the order written."""
-    return flow_files.mapped_dependencies(read_table(spark, data_dir, "flow_files"))
+    return loading.load_parent_maps(spark, read_table(spark, data_dir, "flow_files"), shared_folder(spark)).rows
 
 
 LOAD_PARENT_MAPS_SQL = f"""
@@ -157,3 +163,28 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _named_parents(spark: SparkSession, data_dir: str, rule: definitions.ParentRule) -> DataFrame:
     parsed = definitions.parse(spread(read_table(spark, data_dir, "job_definitions")), rule)
     return definitions.named_parents(parsed).select("file_path", "parent_no", "job", "parent")
+
+
+def split_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dated log for each run, with its warnings and errors, cut from the overlapping log exports."""
+    return loading.split_logs(spark, read_table(spark, data_dir, "log_files"))
+
+
+SPLIT_RUN_LOGS_SQL = rf"""
+    WITH stamped AS (
+        SELECT *, regexp_replace(line, '\r$', '') AS said, {sql.time("said[:19]")} AS stamp,
+               if(stamp IS NULL, '', said[20:]) AS rest
+        FROM {sql.lines("log_files")} WHERE file_name SIMILAR TO '.+_logs\.txt' AND said <> ''),
+    numbered AS (
+        SELECT *, count(*) FILTER (regexp_full_match(rest, ' INFO run [0-9]+ opened'))
+                      OVER (PARTITION BY file_path ORDER BY line_no) AS section
+        FROM stamped)
+    SELECT file_name[:-10] AS job, first(stamp ORDER BY line_no) AS run_date,
+           first(rest ORDER BY line_no)[11:-8] AS run_id,
+           count(*) FILTER (starts_with(rest, ' WARN ')) AS warn_lines,
+           count(*) FILTER (starts_with(rest, ' ERROR ')) AS error_lines,
+           first(rest[8:] ORDER BY line_no) FILTER (starts_with(rest, ' ERROR ')) AS first_error,
+           string_agg(said, chr(10) ORDER BY line_no) AS log_text
+    FROM numbered WHERE section > 0 GROUP BY file_path, file_name, modified_at, section
+    QUALIFY row_number() OVER (PARTITION BY job, run_date
+                               ORDER BY modified_at DESC, file_path DESC, section DESC) = 1"""

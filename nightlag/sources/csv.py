@@ -41,6 +41,12 @@ class Layout:
         """This layout with one more header name for a column, which is tried first."""
         return replace(self, headers={**self.headers, column: [header, *self.headers_of(column)]})
 
+    def dated_by(self, date_columns: Sequence[str]) -> "Layout":
+        """This layout with ``eod_date`` under the first of these headers that a file has, or else under ``date``."""
+        if isinstance(date_columns, str) or not all(date_columns):
+            raise ValueError("the date columns must be a list of header names")
+        return replace(self, headers={**self.headers, "eod_date": [*date_columns, "date"]})
+
     def with_headers(self, rows: DataFrame) -> DataFrame:
         """The table's columns under their preferred header names, ready to be written."""
         columns = StructType.fromDDL(self.schema).names
@@ -52,9 +58,9 @@ class Layout:
         return f"the header has no {' or '.join(map(repr, self.headers_of(self.required)))} column"
 
 
-DATE_HEADERS = ["eodDate", "date"]
-BATCH_CSV = Layout(BATCHES, {"eod_date": DATE_HEADERS}, required="eod_date")
-INSTRUMENT_CSV = Layout(MEASUREMENTS, {"eod_date": DATE_HEADERS, "sec_id": ["secId"]}, required="eod_date")
+DATE_COLUMNS = ("eodDate",)
+BATCH_CSV = Layout(BATCHES, required="eod_date").dated_by(DATE_COLUMNS)
+INSTRUMENT_CSV = Layout(MEASUREMENTS, {"sec_id": ["secId"]}, required="eod_date").dated_by(DATE_COLUMNS)
 RUN_CSV = Layout(RUNS)
 
 

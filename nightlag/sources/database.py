@@ -1,37 +1,133 @@
-"""The grid's measurement table in a SQL database, read over JDBC."""
+"""The grid's measurement table in a SQL database, read over JDBC by a task for each range of days."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from nightlag.sources.scratch import Written
+from nightlag.sources.tables import standard_name
 
 # The longest list of phases to put into a query; some databases accept no more.
 MAX_PUSHED_PHASES = 1000
 
+# The most queries into which a read of the whole table is divided.
+MAX_DAY_RANGES = 512
+
+# Times are read as they stand in the database, whatever the zones of the JVM and the session.
+DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
+_TABLE_OPTIONS = {"dbtable", "query", "partitioncolumn", "lowerbound", "upperbound", "numpartitions"}
+
+
+@dataclass(frozen=True)
+class DayColumn:
+    """The database's column of the business day, as it is quoted there, and conditions on it.
+
+    The conditions are half-open ranges on the bare column, so that an index serves them and times of day count.
+    """
+
+    quoted: str
+    has_time: bool = True
+
+    def on(self, day: date) -> str:
+        """The condition for one day."""
+        return self._between(day, day + timedelta(days=1))
+
+    def cut_at(self, days: Sequence[date]) -> list[str]:
+        """Conditions that divide all rows, those without a day too, at up to ``MAX_DAY_RANGES`` of the days."""
+        step = len(days) // MAX_DAY_RANGES + 1
+        cuts = sorted(days)[step::step]
+        if not cuts:
+            return ["1 = 1"]
+        first = f"{self.quoted} < {self._literal(cuts[0])} OR {self.quoted} IS NULL"
+        last = f"{self.quoted} >= {self._literal(cuts[-1])}"
+        return [first, *(self._between(*span) for span in pairwise(cuts)), last]
+
+    def _between(self, first: date, after_last: date) -> str:
+        return f"{self.quoted} >= {self._literal(first)} AND {self.quoted} < {self._literal(after_last)}"
+
+    def _literal(self, day: date) -> str:
+        """A JDBC escape, which every database's client turns into its own dialect."""
+        return f"{{ts '{day} 00:00:00'}}" if self.has_time else f"{{d '{day}'}}"
+
 
 @dataclass(frozen=True)
 class Database:
     """A table named by the options of Spark's JDBC reader, such as ``url`` and ``dbtable``.
 
-    Give ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` to read in parallel.
+    It is read in ranges of days, unless the options name a ``partitionColumn`` of their own.
     """
 
     options: Mapping[str, str] = field(repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table. Spark hands simple filters and the choice of columns on to the database."""
-        return spark.read.format("jdbc").option("fetchsize", 10_000).options(**self.options).load()
+        if "partitioncolumn" in self._given:
+            return spark.read.format("jdbc").options(**{**DEFAULT_OPTIONS, **self.options}).load()
+        day = self._day_column(spark)
+        found = self._select(spark, f"SELECT DISTINCT CAST({day.quoted} AS DATE) AS eod_date FROM {self._table}")
+        days = [row[0] for row in found.select(found[0].cast("date")).dropna().collect()]
+        return self._where_any(spark, day.cut_at(days))
 
+    def read_slices(self, slices: Written) -> DataFrame:
+        """Only the days of some slices, and only their phases. A join must follow, to pair the two."""
+        spark = slices.rows.sparkSession
+        day = self._day_column(spark)
+        days = sorted(row.eod_date for row in slices.rows.select("eod_date").distinct().collect())
+        rows = self._where_any(spark, [day.on(one) for one in days] or ["1 = 0"])
+        phases = [row.phase for row in slices.rows.select("phase").distinct().take(MAX_PUSHED_PHASES + 1)]
+        return rows.where(F.col("phase").isin(phases)) if len(phases) <= MAX_PUSHED_PHASES else rows
 
-def narrow_to_slices(measurements: DataFrame, slices: Written) -> DataFrame:
-    """Filter by the span of days and the phases of some slices, in a form that a source can apply itself.
+    def read_batches(self, spark: SparkSession) -> DataFrame:
+        """The batch summary, summed by the database, whose collation then decides which names are equal."""
+        summed = self._select(spark, batch_summary_sql(self._table, self._quoted_columns(spark)))
+        return summed.toDF(*map(str.lower, summed.columns))
 
-    More than those slices may be left, so a join must follow.
-    """
-    first, last = slices.rows.agg(F.min("eod_date"), F.max("eod_date")).first()
-    narrowed = measurements.where(F.col("eod_date").between(first, last))
-    phases = [row.phase for row in slices.rows.select("phase").distinct().take(MAX_PUSHED_PHASES + 1)]
-    return narrowed.where(F.col("phase").isin(phases)) if len(phases) <= MAX_PUSHED_PHASES else narrowed
+    @property
+    def connection(self) -> dict[str, str]:
+        """The options without those that choose and divide the table."""
+        own = {name: str(value) for name, value in self.options.items() if name.lower() not in _TABLE_OPTIONS}
+        return {**DEFAULT_OPTIONS, **own}
+
+    @property
+    def _given(self) -> dict[str, str]:
+        return {name.lower(): value for name, value in self.options.items()}
+
+    @property
+    def _table(self) -> str:
+        if "url" not in self._given or not self._given.keys() & {"dbtable", "query"}:
+            raise ValueError("the database options need a url, and a dbtable or a query")
+        return self._given.get("dbtable") or f"({self._given['query']}) measurements"
+
+    def _where_any(self, spark: SparkSession, conditions: list[str]) -> DataFrame:
+        table = self._table
+        return spark.read.jdbc(self._given["url"], table, predicates=conditions, properties=self.connection)
+
+    def _select(self, spark: SparkSession, statement: str) -> DataFrame:
+        return spark.read.jdbc(self._given["url"], f"({statement}) selected", properties=self.connection)
+
+    def _quoted_columns(self, spark: SparkSession) -> dict[str, str]:
+        columns = self._where_any(spark, ["1 = 0"]).columns
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._given["url"])
+        return {standard_name(name): dialect.quoteIdentifier(name) for name in columns}
+
+    def _day_column(self, spark: SparkSession) -> DayColumn:
+        types = {standard_name(column.name): column.dataType for column in self._where_any(spark, ["1 = 0"]).schema}
+        if "eod_date" not in types:
+            raise ValueError("the database table has no column eodDate or eod_date")
+        return DayColumn(self._quoted_columns(spark)["eod_date"], types["eod_date"] != DateType())
+
+
+def batch_summary_sql(table: str, columns: Mapping[str, str]) -> str:
+    """The statement that sums a table into batches, given what the database calls the measurements' columns."""
+    day, phase = f"CAST({columns['eod_date']} AS DATE)", columns["phase"]
+    return (
+        f"SELECT {day} AS eod_date, {phase} AS phase, SUM({columns['num_calls']}) AS total_grid_calls, "
+        f"SUM({columns['cpu_time']}) AS cpu_time_seconds, COUNT(DISTINCT {columns['sec_id']}) AS cnt "
+        f"FROM {table} GROUP BY {day}, {phase}"
+    )

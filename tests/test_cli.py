@@ -9,7 +9,7 @@ import pytest
 
 from nightlag.cli import main
 from nightlag.jobs.ingest import adopt_tables
-from nightlag.queries import grid_files, ingest, lineage, paths, runs, slow_trades
+from nightlag.queries import grid_files, ingest, lineage, paths, runs, scheduler_files, slow_trades
 from nightlag.sources.tables import FILES, SCHEMAS, table_path
 from tests.support import assert_matches_sql, data_dir, write_files
 
@@ -38,6 +38,12 @@ STATED = [
     ("flow-report --tables {stored} --targets @{in}/targets --output {new}", "flow_report", paths.JOB_FLOW_REPORT_SQL),
     ("folder-report --crawls {in} --exports {in} --output {new}", "flow_report", paths.FOLDER_FLOW_REPORT_SQL),
     ("export-runs --tables {stored} --targets @{in}/targets --output {new}", "", lineage.EXPORT_LINEAGE_RUNS_SQL),
+    (
+        "replay-reports --tables {stored} --targets @{in}/targets --output {new}",
+        "nightly_findings",
+        paths.REPLAY_NIGHTLY_REPORTS_SQL,
+    ),
+    ("split-logs --logs {in}/log_files --output {new}", "", scheduler_files.SPLIT_RUN_LOGS_SQL),
     ("query --name slowest_jobs --data {data} --output {new}", "", runs.SLOWEST_JOBS_SQL),
 ]
 
@@ -46,6 +52,7 @@ WRITING = {
     "batch-summary --measurements {in}/calc_statistics --output {new}": "*.csv",
     "export-measurements --measurements {in}/calc_statistics --output {new}": "*.csv",
     "backfill --measurements {in}/calc_statistics --dump {in}/dump.csv --tables {new}": "measurement_history/*",
+    "screen-uploads --input {in}/csv_uploads --date-columns eodDate cob --output {new}": "summary/*.parquet",
     "crawl --exports {in}/job_definitions --targets A B --output {new}": "folder=deps_B/file_name=deps_map.txt/*.txt",
     "crawl-json --exports {in}/job_definitions --targets A --output {new}": "*/file_name=deps.json/*.txt",
     "parse-runs --exports {in}/run_reports --output {new}": "runs/*.csv",
@@ -67,6 +74,7 @@ REFUSED = {
     "two-stage --batches {in}/feed.csv --min-history 9 --output {new}": "min_history (9) cannot exceed window (7)",
     "full-history --batches {in}/feed.csv --output {new}": "give either --measurements or --database",
     "batch-summary --measurements {in}/absent --output {new}": "measurement table not found",
+    "batch-summary --measurements {in}/calc_statistics --in-database --output {new}": "only a database can sum",
     "flow-report --tables {new} --targets A": "there are no stored tables",
     "runtimes --tables {stored} --baseline-runs 0 --output {new}": "baseline_runs must be a whole number",
 }

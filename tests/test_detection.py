@@ -1,21 +1,24 @@
 """The grid's detection jobs on a small worked example, from CSV files and a database to the report."""
 
 import math
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from nightlag import SpikeRule
+from nightlag.cli import main
 from nightlag.jobs import history
-from nightlag.jobs.detection import detect_in_two_stages, detect_over_full_history
-from nightlag.plans import batches, daily_report
-from nightlag.plans.drilldown import open_measurements
+from nightlag.jobs.detection import detect_in_two_stages, detect_over_full_history, screen_uploads
+from nightlag.plans import batches, daily_report, drilldown
+from nightlag.plans.drilldown import fetch_slices, open_measurements
 from nightlag.plans.instruments import Evidence, History
 from nightlag.plans.measurements import as_measurements, in_slice
-from nightlag.sources.database import Database, narrow_to_slices
-from nightlag.sources.scratch import pin
+from nightlag.sources import database as database_source
+from nightlag.sources.database import Database, DayColumn
+from nightlag.sources.scratch import pin, write_table
 from nightlag.sources.tables import BATCHES, MEASUREMENTS
-from tests.support import assert_same_rows, physical_plan, rows_of, table, write_files
+from tests.support import assert_same_rows, file_table, physical_plan, rows_of, settings, table, write_files
 
 FRIDAY = date(2024, 1, 5)
 
@@ -154,8 +157,54 @@ def test_the_dump_serves_when_the_primary_source_fails(spark, inputs, database,
         "broken file": spark.read.schema(MEASUREMENTS).parquet(f"{inputs}/undated.csv"),
     }[fault]
     sources = {"primary": primary, "dump": f"{inputs}/dump.csv"}
-    assert rows_of(detect_in_two_stages(spark, f"{inputs}/batches.csv", str(tmp_path), **sources).rows) == [SLOW_TRADE]
+    result = detect_in_two_stages(spark, f"{inputs}/batches.csv", str(tmp_path), **sources)
+    assert rows_of(result.rows) == [SLOW_TRADE]
     assert "the primary source cannot be read" in caplog.text
+    ((reason,),) = output(spark, result, "source_failures")
+    assert reason in caplog.text
+
+
+def test_a_failed_scratch_write_is_not_blamed_on_the_source(spark, inputs, monkeypatch):
+    wanted = pin(table(spark, "eod_date date, phase string", [(FRIDAY, "A")]))
+    monkeypatch.setattr(drilldown, "pin", lambda rows: write_table(rows, f"{inputs}/dump.csv/under_a_file"))
+    with pytest.raises(Exception, match="dump.csv"):
+        fetch_slices(wanted, table(spark, MEASUREMENTS, SLICE_ROWS), None)
+
+
+def test_the_caller_names_the_date_columns(spark, tmp_path, capsys):
+    files = {
+        "batches.csv": as_csv("cob,phase,total_grid_calls,cpu_time_seconds,cnt", FEED),
+        "dump.csv": as_csv("asOf,phase,secId,num_calls,cpu_time", SLICE_ROWS),
+    }
+    folder = write_files(tmp_path, files)
+    command = f"two-stage --batches {folder}/batches.csv --dump {folder}/dump.csv --output {folder}"
+    assert main([*command.split(), "--date-columns", "cob", "asOf"]) == 0
+    written = capsys.readouterr().out.strip()
+    assert rows_of(spark.read.parquet(f"{written}/slow_trades")) == [SLOW_TRADE]
+    assert not os.path.exists(f"{written}/source_failures")
+
+
+def test_each_upload_is_screened_on_its_own(spark, tmp_path):
+    header = "cob,phase,total_grid_calls,cpu_time_seconds,cnt"
+    files = {
+        "1/batch_summary.csv": as_csv(header, FEED),
+        "2/batch_summary.csv": as_csv(header, FEED[4:6]),
+        "2/instrument_data.csv": as_csv("date,phase,trade_id,num_calls,cpu_time", SLICE_ROWS),
+        "3/instrument_data.csv": as_csv("date,phase,trade_id,num_calls,cpu_time,secId", SLICE_ROWS),
+        "4/instrument_data.csv": as_csv("eodDate,phase,secId,num_calls,cpu_time", SLICE_ROWS),
+    }
+    result = screen_uploads(spark, file_table(spark, files), str(tmp_path), date_columns=["cob"])
+    expected = [
+        ("1/batch_summary.csv", "batch", FRIDAY, "A", "A", 150, 700.0, None),
+        ("2/instrument_data.csv", "instrument", FRIDAY, "A", "S005", 3, 70.0, 45),
+        ("3/instrument_data.csv", "instrument", FRIDAY, "A", None, 3, 70.0, 45),
+    ]
+    assert_same_rows(result.rows, expected)
+    rejection = ("4/instrument_data.csv", "the header has no 'cob' or 'date' column")
+    assert output(spark, result, "rejected_files") == [rejection]
+    counts = {file_path: figures[:2] for file_path, *figures in output(spark, result, "summary")}
+    assert counts == dict(zip(files, [[1, 0], [0, 0], [0, 1], [0, 1]]))
+    assert [place for _, place, *_ in output(spark, result, "top_trades")] == [1, 1]
 
 
 def test_full_history_from_the_database(spark, inputs, database, tmp_path):
@@ -164,18 +213,41 @@ def test_full_history_from_the_database(spark, inputs, database, tmp_path):
     assert output(spark, result, "summary") == [(1, 1, 1, 45, False)]
 
 
-def test_batch_summary_from_the_database_is_ordered(spark, database):
+@pytest.mark.parametrize("in_database", [False, True])
+def test_batch_summary_from_the_database_is_ordered(spark, database, in_database):
     expected = [(date(2024, 1, 4), "B", 2, 4.0, 1, "Thursday"), (FRIDAY, "A", 41, 136.0, 5, "Friday")]
-    assert rows_of(history.summarise_batches(spark, database)) == expected
+    assert rows_of(history.summarise_batches(spark, database, in_database=in_database)) == expected
 
 
 def test_slice_filters_reach_the_database(spark, database):
     rows = open_measurements(spark, database)
     wanted = pin(table(spark, "eod_date date, phase string", [(FRIDAY, "A")]))
-    for narrowed in (in_slice(rows, FRIDAY, "A"), narrow_to_slices(rows, wanted)):
-        plan = physical_plan(narrowed)
-        assert all(test in plan for test in ("*GreaterThanOrEqual(eodDate", "*LessThan(eodDate", "*EqualTo(phase,A)"))
-        assert narrowed.count() == len(COSTS)
+    plan = physical_plan(in_slice(rows, FRIDAY, "A"))
+    assert all(test in plan for test in ("*GreaterThanOrEqual(eodDate", "*LessThan(eodDate", "*EqualTo(phase,A)"))
+    assert "*EqualTo(phase,A)" in physical_plan(database.read_slices(wanted))
+    assert in_slice(rows, FRIDAY, "A").count() == database.read_slices(wanted).count() == len(COSTS)
+
+
+def test_a_database_is_read_by_day_whatever_the_time_zone(spark, database):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Honolulu"}):
+        rows = open_measurements(spark, database)
+        assert rows.rdd.getNumPartitions() == 2
+        assert {row.eod_date for row in rows.collect()} == {date(2024, 1, 4), FRIDAY}
+    around_a_day = pin(table(spark, "eod_date date, phase string", [(date(2024, 1, 3), "B"), (FRIDAY, "B")]))
+    assert database.read_slices(around_a_day).count() == 0
+
+
+def test_conditions_on_days(monkeypatch):
+    assert DayColumn("d").on(FRIDAY) == "d >= {ts '2024-01-05 00:00:00'} AND d < {ts '2024-01-06 00:00:00'}"
+    assert DayColumn("d").cut_at([]) == DayColumn("d").cut_at([FRIDAY]) == ["1 = 1"]
+    monkeypatch.setattr(database_source, "MAX_DAY_RANGES", 3)
+    assert DayColumn("d", has_time=False).cut_at([date(2024, 1, day) for day in (5, 4, 3, 2, 1)]) == [
+        "d < {d '2024-01-03'} OR d IS NULL",
+        "d >= {d '2024-01-03'} AND d < {d '2024-01-05'}",
+        "d >= {d '2024-01-05'}",
+    ]
+    options = Database({"url": "jdbc:x", "dbTable": "t", "fetchsize": 5}).connection
+    assert options == {"url": "jdbc:x", "fetchsize": "5", "preferTimestampNTZ": "true"}
 
 
 def test_the_report_with_more_trades_than_it_lists(spark):

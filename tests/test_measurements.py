@@ -15,7 +15,7 @@ from nightlag.plans import batches, charts, regression
 from nightlag.sources.csv import INSTRUMENT_CSV, read_csv
 from nightlag.sources.store import Store
 from nightlag.sources.tables import MEASUREMENTS
-from tests.support import assert_same_rows, rows_of, stopping_before_publishing, table
+from tests.support import assert_same_rows, rows_of, stopping_before_publishing, table, watching_writes
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
 
@@ -82,6 +82,18 @@ def test_backfill_adds_whole_slices_once(spark, tmp_path):
         assert_same_rows(totals, [(MONDAY, "A", "database", 2, 2, 4.0), (TUESDAY, "A", "dump", 2, 7, None)])
 
 
+def test_backfill_takes_corrections_that_keep_the_row_count(spark, tmp_path):
+    def run(cpu_time):
+        rows = [(MONDAY, "A", "x", 1, cpu_time)] * 3 + [(TUESDAY, "A", "x", 1, 1.0)]
+        with watching_writes() as writes:
+            sources = table(spark, MEASUREMENTS, rows), table(spark, MEASUREMENTS, [])
+            result = history.backfill(spark, *sources, str(tmp_path))
+        stored = sum(written.count for _, written in writes if history.HISTORY.name in written.path)
+        return stored, sorted(total for *_, total in rows_of(result.rows))
+
+    assert [run(cpu_time) for cpu_time in (1.0, 5.0, 5.0)] == [(4, [1.0, 3.0]), (3, [1.0, 15.0]), (0, [1.0, 15.0])]
+
+
 def test_the_sorted_export_reads_back_exactly(spark, tmp_path):
     chance = random.Random(8)
     names = [None, " padded ", 'say "x", y', "back\\slash", "日次", "#1", "Z", "a"]
