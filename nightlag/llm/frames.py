@@ -84,4 +84,5 @@ def with_total_before(
     sums = rows.groupBy(*place).agg(F.sum("_amount").alias("_amount"))
     starts = sums.select(*place, earlier(Window.partitionBy(*keys).orderBy("_stretch")).alias("_start"))
     within = rows.withColumn(name, earlier(Window.partitionBy(*place).orderBy(*order)))
-    return within.join(starts, place).withColumn(name, F.col(name) + F.col("_start")).drop("_stretch", "_amount", "_start")
+    totals = within.join(starts, place).withColumn(name, F.col(name) + F.col("_start"))
+    return totals.drop("_stretch", "_amount", "_start")

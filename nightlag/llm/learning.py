@@ -61,7 +61,8 @@ def predict(tree: Split | float, features: np.ndarray) -> np.ndarray:
     """The value of the leaf that each row falls into."""
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature] <= tree.threshold, predict(tree.low, features), predict(tree.high, features))
+    is_low = features[:, tree.feature] <= tree.threshold
+    return np.where(is_low, predict(tree.low, features), predict(tree.high, features))
 
 
 def tree_sql(tree: Split | float, features: str) -> str:
@@ -72,7 +73,9 @@ def tree_sql(tree: Split | float, features: str) -> str:
     return f"if({features}[{tree.feature}] <= {tree.threshold}, {low}, {high})"
 
 
-def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(
+    features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Split | float:
     """Split where the histograms of residuals and curvatures promise most, down to ``depth`` levels."""
     residual, curvature = residuals.sum(), curvatures.sum() + _LEAF_PENALTY
     best_gain, best = 1.0, None
@@ -89,4 +92,5 @@ def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, d
     if best is None:
         return round(float(rate * residual / curvature), 6)
     low = features[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(features[side], residuals[side], curvatures[side], depth - 1, rate) for side in (low, ~low)))
+    branches = (_grow(features[side], residuals[side], curvatures[side], depth - 1, rate) for side in (low, ~low))
+    return Split(*best, *branches)

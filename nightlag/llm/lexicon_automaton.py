@@ -112,7 +112,9 @@ def _advance(active: dict[_Node, int], letter: str | None, root: _Node) -> dict[
     """The nodes after one more letter, which matches, replaces a letter or is extra; then letters may be left out."""
     offers = []
     for node, edits in active.items():
-        offers += [(child, edits + (own != letter)) for own, child in node.children.items() if own == letter or node is not root]
+        for own, child in node.children.items():
+            if own == letter or node is not root:
+                offers.append((child, edits + (own != letter)))
         offers.append((node, edits + 1))
     reached: dict[_Node, int] = {}
     while offers:

@@ -89,7 +89,7 @@ WORDINGS = _rules(0.95, """
     postgresql         permission to use copy modify and distribute this software ~10 without a written agreement
     hpnd               permission to use copy modify and distribute this software and its documentation
     bsd-4-clause       redistribution and use in source and binary forms ~80 all advertising materials mentioning
-    bsd-3-clause       redistribution and use in source and binary forms ~75 (neither the names? of|the name of the author)
+    bsd-3-clause       redistribution and use in source and binary forms ~80 (neither the names?|name of the author)
     bsd-2-clause       redistribution and use in source and binary forms ~45 redistributions in binary form must
     bsd                redistribution and use in source and binary forms
     zlib               altered source versions must be plainly marked as such

@@ -64,7 +64,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     sound = F.exists(vector, lambda value: value != 0) & ~F.exists(vector, broken)
     kept = rows.where(F.col("vec_id").isNotNull() & sound)
-    return kept.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), F.size(vector).alias("length"))
+    return kept.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", "size(embedding) AS length")
 
 
 def _pieces(rows: DataFrame, block_values: int) -> int:

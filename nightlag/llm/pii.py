@@ -71,7 +71,8 @@ _UNRIVALLED = f"""filter(likely, own -> own.certain OR NOT exists(likely, rival
 # Texts are cut by bytes, since finding a code point would mean reading them from the start each time.
 _REDACTED = let(
     """array_join(transform(sequence(0, size(chosen)), gap -> concat(
-        string(substring(content, resumes[gap] + 1, coalesce(get(chosen, gap).first_byte, length(content)) - resumes[gap])),
+        string(substring(
+            content, resumes[gap] + 1, coalesce(get(chosen, gap).first_byte, length(content)) - resumes[gap])),
         if(get(chosen, gap).end_byte > resumes[gap], concat('[', upper(chosen[gap].kind), ']'), ''))), '')""",
     content="binary(text)",
     resumes="""concat(array(0), flatten(transform(clusters, cluster ->
@@ -81,7 +82,7 @@ _REDACTED = let(
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Trees over ``FEATURES``; the intercept and slope that turn their sum into a probability; and the least to redact."""
+    """Trees over ``FEATURES``, the intercept and slope that make their sum a probability, and the least to redact."""
 
     trees: tuple[Split | float, ...]
     calibration: tuple[float, float]
@@ -98,7 +99,8 @@ def fit_pii(labelled: DataFrame, max_candidates: int = 50_000, min_precision: fl
     candidate = F.explode(F.flatten(find_candidates(F.col("text")))).alias("c")
     found = labelled.select(F.xxhash64("text").alias("lot"), "spans", candidate)
     is_true = "exists(spans, s -> s.kind = c.kind AND s.start = c.start AND s.end = c.end) IS TRUE"
-    described = found.where("NOT c.certain").selectExpr("lot", f"{_FEATURE_ARRAY} AS features", f"int({is_true}) AS label")
+    doubtful = found.where("NOT c.certain")
+    described = doubtful.selectExpr("lot", f"{_FEATURE_ARRAY} AS features", f"int({is_true}) AS label")
     sample = described.orderBy("lot", "features", "label").take(max_candidates)
     features = np.array([row.features for row in sample], int).reshape(len(sample), len(FEATURES))
     labels, held_out = np.array([row.label for row in sample]), np.array([row.lot % 4 == 0 for row in sample], bool)
@@ -131,7 +133,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     leaves = ", ".join(tree_sql(tree, "features") for tree in model.trees)
     margin = let(f"aggregate(array({leaves}), 0D, (total, leaf) -> total + leaf)", features=_FEATURE_ARRAY)
     scored = f"""transform(cluster, (c, place) -> named_struct(
-        'place', place, 'kind', c.kind, 'start', c.start, 'end', c.end, 'first_byte', c.first_byte, 'end_byte', c.end_byte,
+        'place', place, 'kind', c.kind, 'start', c.start, 'end', c.end,
+        'first_byte', c.first_byte, 'end_byte', c.end_byte,
         'certain', c.certain, 'score', if(c.certain, 1D, 1 / (1 + exp(-({intercept!r}D + {slope!r}D * {margin}))))))"""
     standing = let(_UNRIVALLED, likely=f"filter({scored}, s -> s.certain OR s.score >= {model.threshold!r}D)")
     record = let(
@@ -153,4 +156,5 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 def describe_spans(spans: Column) -> Column:
     """Spans as one text of comma-joined ``kind:start:end``."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")

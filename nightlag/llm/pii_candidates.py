@@ -139,8 +139,10 @@ def _clusters(text: str) -> list[list[tuple]]:
         if start >= reached:
             clusters.append([])
         place, first_byte, reached = start, first_byte + len(text[place:start].encode()), max(reached, end)
-        value, before, after = text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-        clusters[-1].append((start, end, first_byte, first_byte + len(value.encode()), *passed, KINDS[kind], value, before, after))
+        value = text[start:end]
+        context = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+        end_byte = first_byte + len(value.encode())
+        clusters[-1].append((start, end, first_byte, end_byte, *passed, KINDS[kind], value, *context))
     return clusters
 
 

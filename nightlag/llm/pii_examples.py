@@ -34,7 +34,7 @@ _RECIPES = (
     ("ip", "2001:db8:&{4}:&{3}:&{4}:&{4}:&{2}:&{4}|fe80::&{4}:&{4}:&{3}|2001:db8::&{4}", "|IP address |login from "),
     ("card", _CARDS, "|card number |paid with Visa |Kreditkarte: |tarjeta "),
     ("phone", _PHONES, "|at |or "),
-    ("phone", f"{_PHONES}|{_NUMBERS}", "Phone: |call me at |Tel. |mobile |fax |Telefon: |my phone number is |appelez le "),
+    ("phone", f"{_PHONES}|{_NUMBERS}", "Phone: |call me at |Tel. |mobile |fax |Telefon: |phone number is |appelez le "),
     ("ssn", "%0#-%#-%###", "|number "),
     ("ssn", "%0#-%#-%###|%0# %# %###|%0#%#%###", "SSN: |SSN |social security number |taxpayer id "),
     ("iban", "DE## #### #### #### #### ##|FR#{25}|GB## ^^^^ #### #### #### ##|ES#{22}", "|IBAN: |transfer to |Konto "),
@@ -68,7 +68,7 @@ def made_up_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
 def _example(chance: random.Random) -> dict:
     kind, shapes, leads = chance.choices(_RECIPES, [1 if kind else 2 for kind, *_ in _RECIPES])[0]
     value = _value(chance.choice(shapes.split("|")), kind, chance)
-    before = "".join(f"{word} " for word in chance.choices(_FILLER, k=chance.randrange(6))) + chance.choice(leads.split("|"))
+    before = " ".join([*chance.choices(_FILLER, k=chance.randrange(6)), chance.choice(leads.split("|"))])
     after = chance.choice(_ENDINGS)
     if after:
         after += " ".join(chance.choices(_FILLER, k=chance.randrange(6)))

@@ -76,5 +76,6 @@ def _spans(span_sentences: int, min_words: int, long_words: int) -> str:
         f"transform(filter(runs, run -> run.stop <= size(plain)), run -> {hashed})",
         plain=rf"transform({_SENTENCES}, one -> lower(trim(regexp_replace(one, r'\s{{2,}}|[\t-\r]', ' '))))",
         sizes="transform(plain, one -> octet_length(one) - octet_length(replace(one, ' ', '')) + int(one != ''))",
-        runs=f"transform(plain, (one, start) -> named_struct('start', start, 'stop', start + CASE {usual} ELSE {longer} END))",
+        runs=f"""transform(plain, (one, start) ->
+            named_struct('start', start, 'stop', start + CASE {usual} ELSE {longer} END))""",
     )

@@ -66,7 +66,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, *, max_sorted
     whole = recurring.selectExpr("document", "start", "start + length AS stop")
     partly = settle(_repeats_among_distinct(dictionary, texts, shape, max_sorted_phrases)).rows
 
-    pieces = "transform(kept, run -> string(substring(content, run.start + 1, coalesce(run.stop, n_bytes) - run.start)))"
+    pieces = """transform(kept, run ->
+        string(substring(content, run.start + 1, coalesce(run.stop, n_bytes) - run.start)))"""
     cut = with_merged_ranges(texts, whole.unionByName(partly)).withColumn("n_bytes", F.length("content"))
     return cut.selectExpr(
         "document.doc_id", "bigint(n_bytes)", "n_removed", "removed", f"binary(array_join({pieces}, '')) AS kept"
@@ -76,7 +77,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, *, max_sorted
 def _repeats_among_distinct(dictionary: DataFrame, texts: DataFrame, shape: "_Shape", limit: int) -> DataFrame:
     """The ranges that different entries of the dictionary have in common."""
     sizes = dictionary.groupBy("trigger").agg(F.count("*").alias("entries"), F.min("recurs").alias("settled"))
-    unsettled = sizes.where("entries > 1 AND NOT settled").select("trigger", (F.col("entries") > limit).alias("crowded"))
+    unsettled = sizes.where("entries > 1 AND NOT settled").selectExpr("trigger", f"entries > {limit} AS crowded")
     wanted = (
         join_lookup(dictionary, unsettled, ["trigger"])
         .groupBy(F.col("example.document").alias("document"))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from nightlag.llm.batches import slices_by_size, use_small_batches
 from nightlag.llm.frames import table_literal, with_fields
@@ -34,16 +35,17 @@ _WINDOW_CHARS = 120
 _SAME_SENTENCE = r"[^.!?\n]*\z"
 _REPORTED = (
     r"(?iU)\b(called|calling|said|says|wrote|writes|tweeted|shouted|quoted?|the (word|term|insult|slur)s?|"
-    r"(words|terms|insults|slurs) (like|such as)|nannte|sagte|beschimpfte|traité|qualifié|llamó|dijo)\b" + _SAME_SENTENCE
+    r"(words|terms|insults|slurs) (like|such as)|nannte|sagte|beschimpfte|traité|qualifié|llamó|dijo)\b"
+    + _SAME_SENTENCE
 )
 _DENIED = r"(?iU)(\bnot|\bnever|n['’]t)( \w+){0,2} \z"
 _ADDRESSED = r"(?iU)\b(you|your|yourself|du bist|ihr seid|tu es|vous êtes|espèce de?|eres una?)\b"
 _QUOTED_WEIGHT, _REPORTED_WEIGHT, _DENIED_WEIGHT, _ADDRESSED_WEIGHT = 0.2, 0.3, 0.3, 2.0
 
 _HIT = pa.struct(
-    {"term": pa.int32(), "edits": pa.int32(), "start": pa.int32(), "word": pa.string(), "before": pa.string(), "after": pa.string()}
+    dict.fromkeys(["term", "edits", "start"], pa.int32()) | dict.fromkeys(["word", "before", "after"], pa.string())
 )
-_SCAN = "n_words int, hits array<struct<term: int, edits: int, start: int, word: string, before: string, after: string>>"
+_SCAN = pa.struct({"n_words": pa.int32(), "hits": pa.list_(_HIT)})
 _BYTES_AT_ONCE = 250_000
 
 
@@ -126,11 +128,11 @@ def find_terms(text: Column, model: ToxicityModel) -> Column:
     """A text's n_words, and its hits: term, edits, start, word, and the windows before and after it."""
     automaton, innocent = LexiconAutomaton.build(model.terms), frozenset(model.innocent)
 
-    @F.arrow_udf(_SCAN)
+    @F.arrow_udf(from_arrow_type(_SCAN))
     def scan(texts: pa.Array) -> pa.Array:
-        kind = pa.struct({"n_words": pa.int32(), "hits": pa.list_(_HIT)})
         runs = (texts[some].fill_null("").to_pylist() for some in slices_by_size(texts, _BYTES_AT_ONCE))
-        return pa.chunked_array([pa.array(_scan(run, automaton, innocent), kind) for run in runs], kind).combine_chunks()
+        scans = [pa.array(_scan(run, automaton, innocent), _SCAN) for run in runs]
+        return pa.chunked_array(scans, _SCAN).combine_chunks()
 
     return scan(text)
 
@@ -150,6 +152,7 @@ def _scan(texts: list[str], automaton: LexiconAutomaton, innocent: frozenset[str
             if joined[start:stop].lower() not in innocent:
                 left = stops[word - WINDOW_WORDS - 1] if word - WINDOW_WORDS > first else begin
                 right = starts[word + WINDOW_WORDS + 1] if word + WINDOW_WORDS + 1 < last else end
-                window = joined[max(left, start - _WINDOW_CHARS) : start], joined[stop : min(right, stop + _WINDOW_CHARS)]
+                left, right = max(left, start - _WINDOW_CHARS), min(right, stop + _WINDOW_CHARS)
+                window = joined[left:start], joined[stop:right]
                 hits.append((terms[word], edits[word], start - begin - 1, joined[start:stop], *window))
         yield last - first, hits

@@ -18,7 +18,7 @@ from nightlag.llm.toxicity import ToxicityModel, features, find_terms, hit_weigh
 from nightlag.operators.ordered import first_per_group
 
 # Near copies nearly always share their least shingle hash. Only one of them is used, lest their words look toxic.
-_FAMILY = let("array_min(transform(words, (word, place) -> xxhash64(slice(words, place + 1, 5))))", words="split(text, ' ')")
+_FAMILY = let("array_min(transform(words, (word, n) -> xxhash64(slice(words, n + 1, 5))))", words="split(text, ' ')")
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 24)
 _MIN_SHARE_OF_WORDS = 1 / 500
@@ -43,7 +43,8 @@ def fit_toxicity(
     if len(class_rows) < 2:
         return model
     learned = [term for term in _learn_terms(sample, max_terms) if term not in model.terms]
-    model = replace(model, terms=(*model.terms, *learned), weights=model.weights[:1] * (len(model.terms) + len(learned)))
+    terms = (*model.terms, *learned)
+    model = replace(model, terms=terms, weights=model.weights[:1] * len(terms))
 
     scans = settle(sample.select("lot", "toxic", find_terms(F.col("text"), model).alias("scan"))).rows
     hits = scans.select("lot", "toxic", "scan.n_words", F.explode_outer("scan.hits").alias("hit"))
@@ -106,7 +107,7 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> list[Term]:
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch], only: frozenset[str] | None = None) -> Iterator[pa.RecordBatch]:
-    """For each text, how often its words and their stems occur, if not just in passing. A whole word ends in a space."""
+    """How often each text has its words and their stems, if not just in passing. A whole word ends in a space."""
     kinds = {"lot": pa.int64(), "toxic": pa.int32(), "n_words": pa.int32()}
     schema = pa.schema({**kinds, "terms": pa.list_(pa.string()), "counts": pa.list_(pa.int32())})
     for batch in batches:
@@ -132,7 +133,8 @@ def _innocent_words(hits: DataFrame) -> list[str]:
 def _term_weights(hits: DataFrame, model: ToxicityModel) -> tuple[tuple[float, float], ...]:
     """Lower each weight by the share of its hits that lie in clean texts."""
     kinds = hits.where("hit IS NOT NULL").groupBy("hit.term", F.least("hit.edits", F.lit(1)).alias("misspelled"))
-    trust = {(term, misspelled): share for term, misspelled, share in kinds.agg(F.expr("(sum(toxic) + 1) / (count(*) + 1)")).collect()}
+    shares = kinds.agg(F.expr("(sum(toxic) + 1) / (count(*) + 1)")).collect()
+    trust = {(term, misspelled): share for term, misspelled, share in shares}
     return tuple(
         tuple(weight * trust.get((term, misspelled), 1.0) ** 2 for misspelled, weight in enumerate(weights))
         for term, weights in enumerate(model.weights)
@@ -146,5 +148,6 @@ def _curve(hits: DataFrame, model: ToxicityModel, class_rows: dict[int, int]) ->
     rows = sorted(seen.collect())
     labels = np.array([row.toxic for row in rows])
     weights = (np.array([class_rows[0], class_rows[1]]) / np.bincount(labels))[labels]
-    fitted = fit_logistic(np.array([row.features for row in rows]), labels, model.coefficients, weights / weights.mean())
+    inputs = np.array([row.features for row in rows])
+    fitted = fit_logistic(inputs, labels, model.coefficients, weights / weights.mean())
     return tuple(fitted.tolist())
