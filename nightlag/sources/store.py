@@ -86,7 +86,8 @@ class Version:
             return empty_table(self.spark, table.schema)
         if near is None or not table.partitioning:
             return self._live_rows(table, layers)
-        return self._live_rows(table, layers, [row[0] for row in near.selectExpr(table.partitioning).distinct().collect()])
+        parts = [row[0] for row in near.selectExpr(table.partitioning).distinct().collect()]
+        return self._live_rows(table, layers, parts)
 
     def _live_rows(self, table: Table, layers: list[Layer], parts: Sequence[int] | None = None) -> DataFrame:
         if len(layers) == 1:
