@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from nightlag.llm.batches import slices_by_size
+from nightlag.llm.batches import slices_by_size, use_small_batches
 from nightlag.llm.frames import let, table_literal, whole_text
 
 # The pattern by which the public byte-level vocabularies split a text into words.
@@ -32,7 +32,9 @@ _POSITION_BITS = 8
 _LONG_WORD = 2**_POSITION_BITS - 1
 _NO_MERGE = 2 ** (31 - _POSITION_BITS) - 1
 
-_BYTES_AT_ONCE = 6_000_000
+_BYTES_AT_ONCE = 5_000_000
+_BYTES_PER_WORD = 16
+_NUMBERS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
@@ -74,19 +76,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, max_known_words: int = 1_
 
     Larger partitions share more words. A task that knows ``max_known_words`` starts afresh, which bounds its memory.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     numbered, encoded = (
         StructType([texts.schema["doc_id"], *StructType.fromDDL(fields)])
         for fields in ("words array<int>", "token_ids array<int>, packed_ids binary")
     )
-    block = StructType.fromDDL("n_known int, short_words array<binary>, long_ids array<array<int>>")
+    block = StructType.fromDDL("n_known int, new_words array<binary>, long_ids array<array<int>>")
     number = partial(_number_words, vocabulary=vocabulary, max_known=max_known_words)
     blocks = texts.mapInArrow(number, block.add("docs", ArrayType(numbered)))
 
-    folded = let(f"transform(short_words, word -> {_merged(len(vocabulary.ranks))})", ranks="rank_map")
-    with_ids = blocks.withColumn("rank_map", _rank_map(vocabulary.ranks)).selectExpr(
-        "n_known", f"{folded} AS short_ids", "long_ids", "docs"
-    )
+    of_word = f"coalesce(long_ids[number], {_merged(len(vocabulary.ranks))})"
+    new_ids = F.expr(let(f"transform(new_words, (word, number) -> {of_word})", ranks="rank_map")).alias("new_ids")
+    with_ids = blocks.withColumn("rank_map", _rank_map(vocabulary.ranks)).select("n_known", new_ids, "docs")
     return with_ids.mapInArrow(_gather_ids, encoded)
 
 
@@ -94,7 +96,8 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null and unknown ids stand for none, and a null array gives null."""
     pieces = table_literal(list(map(_base64, vocabulary.pieces)), "array<binary>")
     # Spark joins only strings in linear time. The casts leave the bytes as they are, valid UTF-8 or not.
-    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)).cast("array<string>"), "").cast("binary")
+    of_tokens = F.transform(token_ids, lambda token: F.get(pieces, token))
+    return F.array_join(of_tokens.cast("array<string>"), "").cast("binary")
 
 
 def _base64(piece: bytes) -> str:
@@ -111,7 +114,8 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
         return F.transform_keys(F.str_to_map(entries).cast("map<string, int>"), lambda piece, _: F.unhex(piece))
 
     # One text is far cheaper to plan with and to send to tasks than an object for each entry.
-    return F.transform(F.array(F.lit(";".join(map(",".join, buckets)))), lambda text: F.transform(F.split(text, ";"), as_map))[0]
+    written = F.lit(";".join(map(",".join, buckets)))
+    return F.transform(F.array(written), lambda text: F.transform(F.split(text, ";"), as_map))[0]
 
 
 def _merged(buckets: int) -> str:
@@ -147,59 +151,68 @@ def _merged(buckets: int) -> str:
     return f"if({rank('word')} IS NULL, {folded}, array({rank('word')}))"
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, max_known: int) -> Iterator[pa.RecordBatch]:
+def _number_words(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, max_known: int
+) -> Iterator[pa.RecordBatch]:
     """A row for each block of texts: the words that are new to the task, and each text as numbers of words."""
-    known = pa.array([], pa.binary())
+    find_words = regex.compile(vocabulary.pattern).findall
+    nothing = pa.array([], pa.string()), pa.array([], _NUMBERS), pa.array([], pa.binary())
+    chunks, words_of_chunks, words = nothing
     for batch in batches:
         for block in slices_by_size(batch["text"], _BYTES_AT_ONCE):
-            known = known if len(known) < max_known else known[:0]
-            distinct, texts = _distinct_words(batch["text"][block], vocabulary.pattern)
-            places = pc.index_in(known, distinct).fill_null(-1).to_numpy()
-            numbers = np.full(len(distinct), -1, np.int32)
-            numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
-
-            is_long = pc.binary_length(distinct).to_numpy() >= _LONG_WORD
-            short, long = (np.flatnonzero((numbers < 0) & kind) for kind in (~is_long, is_long))
-            numbers[np.append(short, long)] = len(known) + np.arange(len(short) + len(long))
-            words = pa.ListArray.from_arrays(texts.offsets, numbers[texts.values.to_numpy()])
-            long_ids = [_merge_with_heap(word, vocabulary.ranks) for word in distinct.take(long).to_pylist()]
-            lists = {
-                "short_words": distinct.take(short),
-                "long_ids": pa.array(long_ids, pa.list_(pa.int32())),
-                "docs": pa.StructArray.from_arrays([batch["doc_id"][block], words], ["doc_id", "words"]),
-            }
+            if max(len(chunks), len(words)) >= max_known or chunks.nbytes >= _BYTES_PER_WORD * max_known:
+                chunks, words_of_chunks, words = nothing
+            texts, new_chunks = _numbered(_chunks(batch["text"][block]), chunks)
+            split = pa.array(map(find_words, new_chunks.to_numpy(False)), pa.list_(pa.binary()))
+            of_new_chunks, new_words = _numbered(split, words)
+            words_of_chunks = pa.concat_arrays([words_of_chunks, of_new_chunks])
+
+            long_ids = (
+                _merge_with_heap(word, vocabulary.ranks) if len(word) >= _LONG_WORD else None
+                for word in new_words.to_numpy(False)
+            )
+            of_texts = _expanded(texts, words_of_chunks)
+            docs = pa.StructArray.from_arrays([batch["doc_id"][block], of_texts], ["doc_id", "words"])
+            lists = {"new_words": new_words, "long_ids": pa.array(long_ids, _NUMBERS), "docs": docs}
             row = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
-            yield pa.record_batch({"n_known": pa.array([len(known)], pa.int32()), **row})
-            known = pa.concat_arrays([known, distinct.take(short), distinct.take(long)])
+            yield pa.record_batch({"n_known": pa.array([len(words)], pa.int32()), **row})
+            chunks, words = pa.concat_arrays([chunks, new_chunks]), pa.concat_arrays([words, new_words])
 
 
-def _distinct_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
-    """The distinct words of some texts, and each text as places among them.
+def _chunks(texts: pa.Array) -> pa.ListArray:
+    """Cut texts before each space that follows a visible character, so that the pattern need only read distinct chunks.
 
-    The texts are first cut before each space that follows a visible character, so that the pattern need only read
-    the distinct chunks. No white space has a lead byte from 0xC3 to 0xDF, or from 0xE4 on.
+    No white space has a lead byte from 0xC3 to 0xDF, or from 0xE4 on.
     """
     contents = texts.cast(pa.binary()).to_pylist()
     joined, borders = b"".join(contents), np.cumsum([0, *map(len, contents)])
     data = np.frombuffer(bytes(3) + joined + b" ", np.uint8)
     third, second, last = data[:-3], data[1:-2], data[2:-1]
-    is_cut = (data[3:] == 0x20) & ((last > 0x20) & (last < 0x7F) | (last >= 0x80) & ((second >= 0xC3) | (third >= 0xE4)))
+    is_visible = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & ((second >= 0xC3) | (third >= 0xE4))
+    is_cut = is_visible & (data[3:] == 0x20)
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)).dictionary_encode()
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, borders).astype(np.int32), chunks)
+
 
-    split = pa.array(map(regex.compile(pattern).findall, chunks.dictionary.to_numpy(False)), pa.list_(pa.binary()))
-    words = split.values.dictionary_encode()
-    of_texts = pa.ListArray.from_arrays(np.searchsorted(cuts, borders).astype(np.int32), chunks.indices)
-    return words.dictionary, _expanded(of_texts, pa.ListArray.from_arrays(split.offsets, words.indices))
+def _numbered(lists: pa.ListArray, known: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+    """The lists with each item's place among the known values followed by the new ones, and those new ones."""
+    items = lists.values.dictionary_encode()
+    places = pc.index_in(known, items.dictionary).fill_null(-1).to_numpy()
+    numbers = np.full(len(items.dictionary), -1, np.int32)
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+    new = np.flatnonzero(numbers < 0)
+    numbers[new] = len(known) + np.arange(len(new))
+    return pa.ListArray.from_arrays(lists.offsets, numbers[items.indices.to_numpy()]), items.dictionary.take(new)
 
 
 def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the ids of the task's words as they come, and put each document's together."""
-    known = pa.array([], pa.list_(pa.int32()))
+    known = pa.array([], _NUMBERS)
     for batch in batches:
-        for n_known, short_ids, long_ids, docs in zip(*batch.columns):
-            known = pa.concat_arrays([known[: n_known.as_py()], *(new.values.cast(known.type) for new in (short_ids, long_ids))])
+        for n_known, new_ids, docs in zip(*batch.columns):
+            known = pa.concat_arrays([known[: n_known.as_py()], new_ids.values.cast(_NUMBERS)])
             doc_ids, words = docs.values.flatten()
             ids = _expanded(words, known)
             buffers = pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy().astype("<u4"))
