@@ -28,8 +28,8 @@ class Mix:
     """A planned mix.
 
     ``schedule`` has a row for each run of a document's words that the mix takes: slot, offset (within the
-    slot), source, doc_id, epoch (from 0), first_word (from 0) and words, with the keys ``origin``, ``document``
-    and ``copy``. Read in order of slot and offset, it is the mixed stream. Slot numbers have gaps.
+    slot), source, doc_id, epoch (from 0), first_word (from 0), words and the document's size, with the keys
+    ``origin``, ``document`` and ``copy``. In order of slot and offset, it is the mixed stream. Slot numbers have gaps.
     """
 
     sizes: DataFrame
@@ -48,13 +48,21 @@ class Mix:
 
         The last document of a source is cut after the word that meets the target.
         """
-        passes = self.schedule.groupBy(*_ROW, "copy", "epoch").agg(F.sum("words").alias("words"))
-        rows = _number_copies(docs.select(*_row_keys(), F.struct("*").alias("row")), [F.to_json("row")])
+        passes = (
+            self.schedule.groupBy(*_ROW, "copy", "epoch", "size")
+            .agg(F.sum("words").alias("words"))
+            .groupBy(*_ROW)
+            .agg(F.expr("collect_list(named_struct('copy', copy, 'cut', int(nullif(words, size)))) AS passes"))
+        )
+        keyed = docs.select(*_row_keys(), F.struct("*").alias("row"))
+        rows = _number_copies(keyed, [F.to_json(F.col("row").dropFields("text"))]).join(passes, _ROW)
+        taken = rows.selectExpr("row", "explode(filter(passes, one -> one.copy = copy).cut) AS cut")
+
         # Each piece is a word with the white space after it; only the first may be white space alone.
-        pieces = F.split("row.text", r"(?<=\s)(?=\S)")
-        wanted = F.col("words").cast("int") + F.col("row.text").rlike(r"^\s").cast("int")
-        taken = F.col("row").withField("text", F.array_join(F.slice(pieces, 1, wanted), ""))
-        return rows.join(passes, [*_ROW, "copy"]).withColumn("row", taken).select("row.*")
+        text, cut = F.col("row.text"), F.col("cut")
+        pieces = F.slice(F.split(text, r"(?<=\s)(?=\S)"), 1, cut + text.rlike(r"^\s").cast("int"))
+        shown = F.when(cut.isNull(), text).otherwise(F.array_join(pieces, ""))
+        return taken.withColumn("row", F.col("row").withField("text", shown)).select("row.*")
 
 
 def plan_mix(
@@ -91,7 +99,7 @@ def plan_mix(
 
     pieces = _pieces_of_blocks(join_lookup(sizes.rows, sources, ["origin"]), _root(sizes.count), block_words, seed)
     schedule = pieces.join(_slots(sources), ["origin", "block"])
-    shown = ["slot", "offset", "origin.source", "document.doc_id", "epoch", "first_word", "words"]
+    shown = ["slot", "offset", "origin.source", "document.doc_id", "epoch", "first_word", "words", "size"]
     return Mix(sizes.rows, sources, schedule.select(*shown, *_ROW, "copy"))
 
 
