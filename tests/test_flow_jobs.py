@@ -11,7 +11,7 @@ from nightlag.jobs import exports, flow_analysis, ingest, loading
 from nightlag.jobs.nightly import run_nightly
 from nightlag.plans import runs as run_history
 from nightlag.sources import tables
-from nightlag.sources.files import read_files
+from nightlag.sources.files import list_files, read_files
 from nightlag.sources.store import Store
 from tests.support import (
     assert_same_rows,
@@ -96,15 +96,20 @@ def test_files_taken_in_before_are_not_read_again(spark, tmp_path):
     store = Store(spark, str(tmp_path / "tables"))
 
     def take(name, second):
+        """Take in a file while the others, though listed, cannot be opened."""
         write_files(tmp_path / "in", {name: "text"})
         os.utime(tmp_path / "in" / name, (second, second))
+        listed = list_files(spark, str(tmp_path / "in"))
+        for other in sorted(tmp_path.glob("in/a/*.txt")):
+            other.rename(other if other.match(name) else other.with_suffix(".away"))
         with store.change() as change:
-            return ingest.take_new_files(change, {"log": read_files(spark, str(tmp_path / "in"))})["log"]
+            taken = rows_of(ingest.take_new_files(change, {"log": listed})["log"].select("file_path", "body"))
+        for other in sorted(tmp_path.glob("in/a/*.away")):
+            other.rename(other.with_suffix(".txt"))
+        return taken
 
     for name, second in [("a/first.txt", 2000), ("a/late.txt", 1000), ("a/first.txt", 3000.5)]:
-        new = take(name, second)
-        assert rows_of(new.select("file_path")) == [(name,)]
-    assert "GreaterThanOrEqual(modificationTime" in physical_plan(new)
+        assert take(name, second) == [(name, "text")]
 
 
 def test_a_night_without_new_files_rewrites_no_table(spark, tmp_path):
