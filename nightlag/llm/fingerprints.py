@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from nightlag.llm.frames import let, table_literal, whole_text
 
 _DIGITS = 4
+# Samples are aggregated in bands of this many. More would make a generated method too long for the JVM to compile.
+_BAND = 16
 # Gamma draws are read from a table of this many quantiles, which spares three logarithms for each.
 _QUANTILE_BITS = 10
 _OFFSET_BITS = 64 - 2 * _QUANTILE_BITS
@@ -34,27 +36,30 @@ def fingerprint_documents(docs: DataFrame, samples: int = 64, seed: int = 0) ->
     1 + ln n. Equal texts have equal fingerprints; null, empty and blank texts all share one. ``doc_id`` may be
     of any groupable type, or null. Rows with the same id and text give one row. Other columns are ignored.
 
-    Terms are sampled in the task that reads them, so only one short row for each document is shuffled.
+    Terms are sampled in the task that reads them, so only a few short rows for each document are shuffled.
     """
-    if samples < 1:
-        raise ValueError("a fingerprint needs at least one sample")
+    if samples < 1 or samples % _BAND:
+        raise ValueError(f"the number of samples must be a positive multiple of {_BAND}")
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.hash("text"))
     terms = texts.select("doc_id", "text_hash", F.inline(F.expr(_TERMS)))
     count = F.col("occurrences")
     weighted = terms.withColumn("log_weight", F.when(count == 1, 0.0).otherwise(F.log1p(F.log(count))))
 
     quantiles = [_gamma_quantile((place + 0.5) / 2**_QUANTILE_BITS) for place in range(2**_QUANTILE_BITS)]
-    tables = weighted.withColumns(
+    first_samples = F.sequence(F.lit(seed * samples), F.lit((seed + 1) * samples - 1), F.lit(_BAND))
+    bands = weighted.withColumn("band", F.explode(first_samples)).withColumns(
         {
             "gamma": table_literal([round(value, 6) for value in quantiles], "array<double>"),
             "log_gamma": table_literal([round(math.log(value), 6) for value in quantiles], "array<double>"),
         }
     )
-    least = ", ".join(f"min({_log_a(seed * samples + sample)})" for sample in range(samples))
-    drawn = tables.groupBy("doc_id", "text_hash").agg(F.expr(f"array({least})").alias("least"))
     # ln a is a function of the term and t alone, so its hash identifies the sample.
-    digits = f"lpad(hex(xxhash64(log_a) & {16**_DIGITS - 1}), {_DIGITS}, '0')"
-    return drawn.selectExpr("doc_id", f"lower(array_join(transform(least, log_a -> {digits}), '')) AS fingerprint")
+    least = (f"min({_log_a(sample)})" for sample in range(_BAND))
+    codes = (f"lpad(hex(xxhash64({log_a}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for log_a in least)
+    drawn = bands.groupBy("doc_id", "text_hash", "band").agg(F.expr(f"concat({', '.join(codes)})").alias("digits"))
+    in_order = F.sort_array(F.collect_list(F.struct("band", "digits")))["digits"]
+    fingerprint = F.lower(F.array_join(in_order, "")).alias("fingerprint")
+    return drawn.groupBy("doc_id", "text_hash").agg(fingerprint).drop("text_hash")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -65,8 +70,8 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _log_a(sample: int) -> str:
-    """SQL for a term's ln a in one sample. One hash supplies the bits of all three draws."""
-    bits, mask = f"xxhash64(term ^ {sample}L)", 2**_QUANTILE_BITS - 1
+    """SQL for a term's ln a in one sample of a band. One hash supplies the bits of all three draws."""
+    bits, mask = f"xxhash64(term ^ band ^ {sample})", 2**_QUANTILE_BITS - 1
     r = f"gamma[{bits} & {mask}]"
     log_c = f"log_gamma[shiftright({bits}, {_QUANTILE_BITS}) & {mask}]"
     b = f"(shiftrightunsigned({bits}, {2 * _QUANTILE_BITS}) * {2.0**-_OFFSET_BITS}D)"
