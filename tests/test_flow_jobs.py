@@ -16,7 +16,6 @@ from nightlag.sources.store import Store
 from tests.support import (
     assert_same_rows,
     file_table,
-    physical_plan,
     rows_of,
     stopping_before_publishing,
     table,
