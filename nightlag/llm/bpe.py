@@ -177,6 +177,7 @@ def _number_words(
             row = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
             yield pa.record_batch({"n_known": pa.array([len(words)], pa.int32()), **row})
             chunks, words = pa.concat_arrays([chunks, new_chunks]), pa.concat_arrays([words, new_words])
+            pa.default_memory_pool().release_unused()
 
 
 def _chunks(texts: pa.Array) -> pa.ListArray:
@@ -218,6 +219,7 @@ def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             buffers = pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy().astype("<u4"))
             packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *buffers])
             yield pa.record_batch({"doc_id": doc_ids, "token_ids": ids, "packed_ids": packed})
+            pa.default_memory_pool().release_unused()
 
 
 def _expanded(lists: pa.ListArray, meanings: pa.ListArray) -> pa.ListArray:

@@ -49,7 +49,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.drop(*replaced) if replaced else widened
 
 
-def with_large_partitions(rows: DataFrame, partition_bytes: int = 128 * 2**20) -> DataFrame:
+def with_large_partitions(rows: DataFrame, partition_bytes: int = 64 * 2**20) -> DataFrame:
     """Join the splits of a scan, without a shuffle, into partitions of about this size, but one for each core."""
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
