@@ -7,6 +7,7 @@ with probability sum(min(w, w')) / sum(max(w, w')), their generalised Jaccard si
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +30,22 @@ _TERMS = let(
 )
 
 
-def fingerprint_documents(docs: DataFrame, samples: int = 64, seed: int = 0) -> DataFrame:
-    """Each document's ``doc_id`` and ``fingerprint``, which has four hex digits for each sample.
+def fingerprint_documents(
+    docs: DataFrame, samples: int = 64, seed: int = 0, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Each document's ``keys`` and ``fingerprint``, which has four hex digits for each sample.
 
     The terms are the lower-cased runs of anything but ASCII white space, and a term that occurs n times weighs
-    1 + ln n. Equal texts have equal fingerprints; null, empty and blank texts all share one. ``doc_id`` may be
-    of any groupable type, or null. Rows with the same id and text give one row. Other columns are ignored.
+    1 + ln n. Equal texts have equal fingerprints; null, empty and blank texts all share one. Keys may be
+    null, and are fastest as numbers. Rows with the same keys and text give one row. Other columns are ignored.
 
     Terms are sampled in the task that reads them, so only a few short rows for each document are shuffled.
     """
     if samples < 1 or samples % _BAND:
         raise ValueError(f"the number of samples must be a positive multiple of {_BAND}")
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.hash("text"))
-    terms = texts.select("doc_id", "text_hash", F.inline(F.expr(_TERMS)))
+    document = [f"key_{place}" for place in range(len(keys) + 1)]
+    texts = docs.select(*keys, F.hash(whole_text()), whole_text()).toDF(*document, "text")
+    terms = texts.select(*document, F.inline(F.expr(_TERMS)))
     count = F.col("occurrences")
     weighted = terms.withColumn("log_weight", F.when(count == 1, 0.0).otherwise(F.log1p(F.log(count))))
 
@@ -54,12 +58,12 @@ def fingerprint_documents(docs: DataFrame, samples: int = 64, seed: int = 0) ->
         }
     )
     # ln a is a function of the term and t alone, so its hash identifies the sample.
-    least = (f"min({_log_a(sample)})" for sample in range(_BAND))
+    least = (f"min(float({_log_a(sample)}))" for sample in range(_BAND))
     codes = (f"lpad(hex(xxhash64({log_a}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for log_a in least)
-    drawn = bands.groupBy("doc_id", "text_hash", "band").agg(F.expr(f"concat({', '.join(codes)})").alias("digits"))
+    drawn = bands.groupBy(*document, "band").agg(F.expr(f"concat({', '.join(codes)})").alias("digits"))
     in_order = F.sort_array(F.collect_list(F.struct("band", "digits")))["digits"]
     fingerprint = F.lower(F.array_join(in_order, "")).alias("fingerprint")
-    return drawn.groupBy("doc_id", "text_hash").agg(fingerprint).drop("text_hash")
+    return drawn.groupBy(*document).agg(fingerprint).drop(document[-1]).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
