@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from nightlag.llm.frames import settle
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, about_links: int | None = None) -> DataFrame:
     """For each node in ``links`` (one, other): node, and root, the smallest node of its component.
 
     In each round every node takes its smallest neighbour as its parent, and every link is moved to the parents
     of its ends (Liu and Tarjan, 2019). Paths halve and the links never become more, until only stars are left.
     Hubs are reduced by partial aggregation before each shuffle, and the joins are of the kind that adaptive
     execution splits. Each round is written to shared storage, so a lost executor repeats one round at most.
+    ``about_links``, an estimate of the number of links, only sets the number of tasks.
     """
-    edges = settle(_downhill(links.select("one", "other").where("one != other")).distinct()).rows
+    written = settle(_downhill(links.select("one", "other").where("one != other")).distinct(), from_rows=about_links)
+    edges = written.rows
     while True:
         parents = edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
         sides = edges.join(parents.toDF("node", "own_parent"), "node").join(
@@ -26,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         start = F.when(F.col("root") == F.col("own_parent"), F.col("node")).otherwise(F.col("own_parent"))
         moved = (start != F.col("node")) | (above != F.col("root"))
         stepped = _downhill(sides.select(start.alias("one"), above.alias("other"), moved.alias("moved")))
-        written = settle(stepped.groupBy("node", "root").agg(F.max("moved").alias("moved")), F.col("moved"))
+        distinct = stepped.groupBy("node", "root").agg(F.max("moved").alias("moved"))
+        written = settle(distinct, F.col("moved"), from_rows=written.count)
         edges = written.rows.where("node != root").drop("moved")
         if not written.marked:
             return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightlag.session import tasks_for
 from nightlag.sources.scratch import Written, pin
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -56,8 +57,13 @@ def with_large_partitions(rows: DataFrame, partition_bytes: int = 64 * 2**20) ->
     return rows.coalesce(min(cores * max(1, math.ceil(size / partition_bytes / cores)), 2**31 - 1))
 
 
-def settle(rows: DataFrame, mark: Column | None = None) -> Written:
-    """Pin rows on shared storage and free the shuffle files that went into them, which no retry needs."""
+def settle(rows: DataFrame, mark: Column | None = None, *, from_rows: int | None = None) -> Written:
+    """Pin rows on shared storage and free the shuffle files that went into them, which no retry needs.
+
+    If the last step reads about ``from_rows`` rows, it gets no more tasks, and so files, than that many need.
+    """
+    if from_rows is not None:
+        rows = rows.coalesce(tasks_for(rows.sparkSession, from_rows))
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

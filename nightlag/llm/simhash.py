@@ -26,6 +26,7 @@ from nightlag.llm.components import connected_components, join_trees
 from nightlag.llm.frames import document_key, settle, whole_text
 from nightlag.operators.ordered import first_per_group
 from nightlag.operators.skew import join_lookup
+from nightlag.session import tasks_for
 from nightlag.sources.scratch import Written
 
 _AXES = 32
@@ -90,34 +91,36 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
     use_small_batches(docs.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
-    prints = settle(docs.select(document_key().alias("document"), fingerprint)).rows
+    prints = settle(docs.select(document_key().alias("document"), fingerprint))
+    settled = partial(settle, from_rows=prints.count)
     seniority = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document")
-    distinct = settle(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
+    distinct = settled(prints.rows.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
 
-    roots = connected_components(fingerprint_links(distinct, max_distance, tile_rows))
-    linked = settle(distinct.rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")).rows
-    leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
+    # A fingerprint gets about one link from each grid at most.
+    about_links = distinct.count * len(_grid_masks(distinct.count, max_distance, tile_rows))
+    roots = connected_components(fingerprint_links(distinct, max_distance, tile_rows), about_links)
+    linked = settled(distinct.rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")).rows
+    leaders = settled(linked.groupBy("root").agg(F.min("first").alias("leader")))
     led = join_lookup(linked.drop("first"), leaders, ["root"])
     leader = F.coalesce("leader", "first")["document"].alias("leader")
-    firsts = distinct.rows.join(led, "fingerprint", "left").select("fingerprint", leader)
-    return join_lookup(prints, firsts, ["fingerprint"]).withColumns(
+    firsts = settled(distinct.rows.join(led, "fingerprint", "left").select("fingerprint", leader))
+    return join_lookup(prints.rows, firsts, ["fingerprint"]).withColumns(
         {"component_id": F.col("leader.doc_id"), "is_first": F.col("leader") == F.col("document")}
     )
 
 
 def fingerprint_links(distinct: Written, max_distance: int, tile_rows: int) -> DataFrame:
     """Links (one, other) that connect all distinct fingerprints within ``max_distance`` bits, directly or not."""
-    if not 0 <= max_distance < _AXES or tile_rows < 1:
-        raise ValueError(f"max_distance must lie between 0 and {_AXES - 1}, and tile_rows be positive")
-    masks = ", ".join(f"{mask}L" for mask in _grid_masks(distinct.count, max_distance, tile_rows))
+    masks = [f"{mask}L" for mask in _grid_masks(distinct.count, max_distance, tile_rows)]
     # The sum of each pair of bits, written as its carry and its low bit so that it cannot overflow.
     high = "shiftrightunsigned(fingerprint, 1)"
     counts = f"shiftleft(fingerprint & {high} & {_LOW_BITS}L, 1) | ((fingerprint ^ {high}) & {_LOW_BITS}L)"
-    placed = distinct.rows.selectExpr("fingerprint", f"explode(array({masks})) AS axes")
+    placed = distinct.rows.selectExpr("fingerprint", f"explode(array({', '.join(masks)})) AS axes")
     placed = placed.selectExpr("fingerprint", f"xxhash64(axes, ({counts}) & axes) AS cell")
 
     sizes = placed.groupBy("cell").count().where(F.col("count") > tile_rows)
-    crowded = settle(sizes.select("cell", F.ceil(F.col("count") / tile_rows).alias("parts")))
+    parts = F.ceil(F.col("count") / tile_rows).alias("parts")
+    crowded = settle(sizes.select("cell", parts), from_rows=len(masks) * distinct.count)
     # Each part of a crowded cell meets each other part in a tile of its own.
     tiles = """if(parts IS NULL, array(cell), transform(array_remove(sequence(0L, parts - 1), part), partner ->
         xxhash64(cell, least(part, partner), greatest(part, partner))))"""
@@ -126,12 +129,15 @@ def fingerprint_links(distinct: Written, max_distance: int, tile_rows: int) -> D
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
         .selectExpr(f"explode({tiles}) AS tile", "fingerprint")
     )
-    together = tiled.repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    tasks = tasks_for(tiled.sparkSession, len(masks) * distinct.count)
+    together = tiled.repartition("tile").coalesce(tasks).sortWithinPartitions("tile", "fingerprint")
     return together.mapInArrow(partial(_link_tiles, max_distance=max_distance), "one long, other long")
 
 
 def _grid_masks(points: int, max_distance: int, tile_rows: int) -> list[int]:
     """The axes of each grid, as signed bit masks. More points get more and finer grids; the links are the same."""
+    if not 0 <= max_distance < _AXES or tile_rows < 1:
+        raise ValueError(f"max_distance must lie between 0 and {_AXES - 1}, and tile_rows be positive")
     bands = min(max_distance + 2, _AXES)
 
     def usual_cell_size() -> float:

@@ -63,7 +63,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFram
     named = drawn.select(F.xxhash64("text", "toxic").alias("lot"), "toxic", "text", F.expr(_FAMILY).alias("family"))
     spread = named.repartition(docs.sparkSession.sparkContext.defaultParallelism, "family")
     sample = first_per_group(spread, ["family", "toxic"], [F.col("lot")], 1, "place").select("lot", "toxic", "text")
-    return settle(sample).rows, dict(known.groupBy("toxic").count().collect())
+    return settle(sample, from_rows=2 * max_rows).rows, dict(known.groupBy("toxic").count().collect())
 
 
 def _learn_terms(sample: DataFrame, max_terms: int) -> list[Term]:
