@@ -4,19 +4,30 @@ A span of a few consecutive sentences starts at every sentence. Only the spans'
 counted, with partial counts before the shuffle, and those that repeat are joined back to their places.
 """
 
+import re
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nightlag.llm.frames import document_key, let, settle, whole_text, with_fields
+from nightlag.llm.batches import each_value, slices_by_size, use_small_batches
+from nightlag.llm.frames import document_key, settle, whole_text
 from nightlag.llm.ranges import with_merged_ranges
 from nightlag.operators.skew import join_lookup
 
 # A sentence takes the white space after it, so the sentences of a text add up to that text.
-_SENTENCE = (
-    r"(?=[\s\S])\s*+(?:[^.!?。！？\n]++|[.!?]++(?![\x22\x27”’»)\]]*+(?:\s|\z)))*+"
-    r"[.!?。！？]*+[\x22\x27”’»)\]]*+\s*+"
+_SENTENCE = re.compile(
+    r"(?=[\s\S])\s*+(?:[^.!?。！？\n]++|[.!?]++(?![\x22\x27”’»)\]]*+(?:\s|\Z)))*+"
+    r"[.!?。！？]*+[\x22\x27”’»)\]]*+\s*+",
+    re.ASCII,
 )
-_SENTENCES = f"regexp_extract_all(text, r'{_SENTENCE}', 0)"
+_BYTES_AT_ONCE = 2_000_000
 
 
 def remove_repeated_spans(
@@ -37,8 +48,11 @@ def remove_repeated_spans(
     """
     if min(span_sentences, min_words, long_words) < 1:
         raise ValueError("a span needs at least one sentence and one word")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    spans = settle(texts.select("document", F.inline(F.expr(_spans(span_sentences, min_words, long_words))))).rows
+    hash_spans = partial(_hash_spans, span_sentences=span_sentences, min_words=min_words, long_words=long_words)
+    span = StructType([texts.schema["document"], *StructType.fromDDL("start int, stop int, hash long, check int")])
+    spans = settle(texts.mapInArrow(hash_spans, span)).rows
 
     repeated = settle(spans.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = settle(join_lookup(spans, repeated, ["hash"], "left_semi")).rows
@@ -46,36 +60,61 @@ def remove_repeated_spans(
     firsts = suspects.groupBy("hash", "check").agg(F.min(place).alias("first"))
     later = join_lookup(suspects, firsts, ["hash", "check"]).where(place != F.col("first"))
 
-    result = let(
-        """named_struct(
-            'text', array_join(flatten(transform(kept, run ->
-                slice(sentences, run.start + 1, coalesce(run.stop, size(sentences)) - run.start))), ''),
-            'n_sentences', bigint(size(sentences)))""",
-        sentences=_SENTENCES,
-    )
-    cut = with_fields(with_merged_ranges(texts, later), F.expr(result))
-    return cut.select("document.doc_id", "text", "n_sentences", "n_removed", "removed")
-
-
-def _spans(span_sentences: int, min_words: int, long_words: int) -> str:
-    """SQL for a text's spans: start, stop, and two independent hashes of 96 bits in all."""
-    # A sentence has a word at least, so no span needs more sentences than this.
-    longest = max(span_sentences, min_words)
-
-    def is_span(length: str) -> str:
-        words = f"aggregate(slice(sizes, start + 1, {length}), 0, (total, size) -> total + size)"
-        return f"{words} >= if({length} >= {span_sentences}, {min(min_words, long_words)}, {long_words})"
-
-    usual = " ".join(f"WHEN {is_span(str(length))} THEN {length}" for length in range(1, span_sentences + 1))
-    longer = f"get(filter(sequence({span_sentences}, {longest}), length -> {is_span('length')}), 0)"
-    hashed = let(
-        "named_struct('start', run.start, 'stop', run.stop, 'hash', xxhash64(words), 'check', hash(words))",
-        words="array_join(slice(plain, run.start + 1, run.stop - run.start), ' ')",
-    )
-    return let(
-        f"transform(filter(runs, run -> run.stop <= size(plain)), run -> {hashed})",
-        plain=rf"transform({_SENTENCES}, one -> lower(trim(regexp_replace(one, r'\s{{2,}}|[\t-\r]', ' '))))",
-        sizes="transform(plain, one -> octet_length(one) - octet_length(replace(one, ' ', '')) + int(one != ''))",
-        runs=f"""transform(plain, (one, start) ->
-            named_struct('start', start, 'stop', start + CASE {usual} ELSE {longer} END))""",
-    )
+    marked = with_merged_ranges(texts, later).select("document.doc_id", "text", "n_removed", "removed")
+    doc_id, text, *removals = marked.schema
+    return marked.mapInArrow(_cut_runs, StructType([doc_id, text, *StructType.fromDDL("n_sentences long"), *removals]))
+
+
+def _hash_spans(
+    batches: Iterator[pa.RecordBatch], span_sentences: int, min_words: int, long_words: int
+) -> Iterator[pa.RecordBatch]:
+    """A row for each span of each text: document, start, stop, and 96 bits of the hash of its words."""
+    for rows in (batch[block] for batch in batches for block in slices_by_size(batch["text"], _BYTES_AT_ONCE)):
+        lowered = map(str.lower, each_value(rows["text"]))
+        sentences = pa.array(map(_SENTENCE.findall, lowered), pa.list_(pa.string()))
+        if not len(sentences.values):
+            continue
+        stream, bytes_before, words_before = _word_stream(sentences.values)
+        borders, owners = sentences.offsets.to_numpy(), sentences.value_parent_indices().to_numpy()
+
+        starts = np.arange(len(owners))
+        enough, plenty = (np.searchsorted(words_before, words_before[:-1] + words) for words in (min_words, long_words))
+        stops = np.minimum(np.maximum(starts + span_sentences, enough), plenty)
+        fits = stops <= borders[owners + 1]
+        owners, starts, stops = owners[fits], starts[fits], stops[fits]
+
+        places = zip(bytes_before[starts].tolist(), bytes_before[stops].tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(stream[begin:end]) for begin, end in places])
+        yield pa.record_batch(
+            {
+                "document": rows["document"].take(owners),
+                "start": (starts - borders[owners]).astype(np.int32),
+                "stop": (stops - borders[owners]).astype(np.int32),
+                "hash": np.frombuffer(digests, "<i8")[::2],
+                "check": np.frombuffer(digests, "<i4")[2::4],
+            }
+        )
+
+
+def _word_stream(sentences: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All words with one space after each, and how many bytes and words lie before each sentence and the end."""
+    trimmed = pc.ascii_trim_whitespace(sentences)
+    words = pc.ascii_split_whitespace(trimmed)
+    spaced = pc.binary_join_element_wise(pc.binary_join(words, " "), "", " ")
+    sizes = pc.binary_length(spaced), pc.if_else(pc.equal(trimmed, ""), 0, pc.list_value_length(words))
+    bytes_before, words_before = (np.append(0, np.cumsum(size.to_numpy())) for size in sizes)
+    return spaced.buffers()[2].to_pybytes(), bytes_before, words_before
+
+
+def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the ``removed`` runs of sentences out of each text, and count the sentences that it had."""
+    for batch in batches:
+        kept, counts = [], []
+        for text, runs in zip(each_value(batch["text"]), each_value(batch["removed"])):
+            sentences = _SENTENCE.findall(text)
+            counts.append(len(sentences))
+            for run in reversed(runs):
+                sentences[run["start"] : run["stop"]] = [""] * (run["stop"] - run["start"])
+            kept.append("".join(sentences))
+        cut = batch.set_column(1, "text", pa.array(kept, batch["text"].type))
+        yield cut.add_column(2, "n_sentences", pa.array(counts, pa.int64()))

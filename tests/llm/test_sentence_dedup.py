@@ -48,5 +48,17 @@ def test_odd_rows(spark):
     assert_same_rows(found.drop("removed"), expected)
 
 
+def test_spans_match_across_case_and_spacing_but_not_across_word_borders(spark):
+    rows = [(1, "École d’été。Straße\tzwei.”\vΟΔΟΣ drei"), (2, " \nécole  D’ÉTÉ。 straße zwei.” οδος drei\r\n")]
+    rows.append((3, "École d’été。Straßez wei.” ΟΔΟΣ drei"))
+    found = remove_repeated_spans(documents(spark, rows), min_words=6)
+    assert_same_rows(found.drop("removed"), [(*rows[0], 3, 0), (2, "", 3, 3), (*rows[2], 3, 0)])
+
+
+def test_blank_texts_have_no_span_even_of_one_word(spark):
+    found = remove_repeated_spans(documents(spark, [(1, " "), (2, " ")]), span_sentences=1, min_words=1)
+    assert_same_rows(found.drop("removed"), [(1, " ", 1, 0), (2, " ", 1, 0)])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
