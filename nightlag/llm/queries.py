@@ -97,7 +97,7 @@ def mix_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three sentences that came before in the corpus."""
+    """Each document without the runs of three sentences, or of over 50 words, that came before in the corpus."""
     return remove_repeated_spans(read_documents(spark, data_dir), span_sentences=3).drop("removed")
 
 

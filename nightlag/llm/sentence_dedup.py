@@ -2,11 +2,17 @@
 
 A span of a few consecutive sentences starts at every sentence. Only the spans' hashes are shuffled: they are
 counted, with partial counts before the shuffle, and those that repeat are joined back to their places.
+
+Long passages are also found wherever they start and end. Every window of so many words has an anchor, a shorter
+run of its words that depends on the window's content alone, and neighbouring windows with the same anchor form a
+stretch. Stretches are matched like spans. Only where different stretches share an anchor, as at the ends of a
+repeated passage, are their windows compared one by one. No repeated window is missed.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +26,7 @@ from nightlag.llm.batches import each_value, slices_by_size, use_small_batches
 from nightlag.llm.frames import document_key, settle, whole_text
 from nightlag.llm.ranges import with_merged_ranges
 from nightlag.operators.skew import join_lookup
+from nightlag.sources.scratch import unpin
 
 # A sentence takes the white space after it, so the sentences of a text add up to that text.
 _SENTENCE = re.compile(
@@ -27,94 +34,184 @@ _SENTENCE = re.compile(
     r"[.!?。！？]*+[\x22\x27”’»)\]]*+\s*+",
     re.ASCII,
 )
+_WORD = re.compile(r"\s*+\S++\s*+", re.ASCII)
 _BYTES_AT_ONCE = 2_000_000
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeated_spans(
-    docs: DataFrame, span_sentences: int = 3, min_words: int = 12, long_words: int = 25
+    docs: DataFrame, span_sentences: int = 3, min_words: int = 12, long_words: int = 25, passage_words: int = 51
 ) -> DataFrame:
-    """Remove every sentence that lies in a repeated span other than that span's first occurrence.
+    """Remove all but the first occurrence of every repeated span, and of every repeated run of ``passage_words`` words.
 
     A sentence ends at a line break, at ``。！？``, or at ``.!?`` before white space. A span is the shortest run
     that has ``span_sentences`` sentences and ``min_words`` words, so that a few curt sentences don't match by
-    chance; or that has ``long_words`` words, so that a passage of one or two long sentences does. Spans match
-    if their words do, whatever the case and white space. The first occurrence is the earliest in the document
-    with the smallest ``doc_id``, null first; repeats within a document count.
-
-    Returns, for each input row: doc_id, text (what is left), n_sentences, n_removed, and removed, the maximal
-    runs of removed sentences as (start, stop), counted from 0 with ``stop`` exclusive. A null text counts as
-    empty. Rows with the same id and text are one document and get the same result; different texts under one
-    id are ordered by their hashes. Other columns are ignored.
+    chance; or that has ``long_words`` words, so that a passage of one or two long sentences does. A run of
+    ``passage_words`` words may start and end inside a sentence, which then keeps its other words. Spans and runs
+    match if their words do, whatever the case and white space. The first occurrence is the earliest in the document
+    with the smallest ``doc_id``, null first; repeats within a document count, even if they overlap.
+
+    Returns, for each input row: doc_id, text (what is left), n_sentences, n_removed (the sentences removed in whole
+    or in part), and removed, their maximal runs as (start, stop), counted from 0 with ``stop`` exclusive. A null text
+    counts as empty. Rows with the same id and text are one document and get the same result; different texts under
+    one id are ordered by their hashes. Other columns are ignored.
     """
-    if min(span_sentences, min_words, long_words) < 1:
+    if min(span_sentences, min_words, long_words, passage_words) < 1:
         raise ValueError("a span needs at least one sentence and one word")
     use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    hash_spans = partial(_hash_spans, span_sentences=span_sentences, min_words=min_words, long_words=long_words)
-    span = StructType([texts.schema["document"], *StructType.fromDDL("start int, stop int, hash long, check int")])
-    spans = settle(texts.mapInArrow(hash_spans, span)).rows
-
-    repeated = settle(spans.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = settle(join_lookup(spans, repeated, ["hash"], "left_semi")).rows
-    place = F.struct("document", "start")
-    firsts = suspects.groupBy("hash", "check").agg(F.min(place).alias("first"))
-    later = join_lookup(suspects, firsts, ["hash", "check"]).where(place != F.col("first"))
-
-    marked = with_merged_ranges(texts, later).select("document.doc_id", "text", "n_removed", "removed")
+    lengths = {"span_sentences": span_sentences, "min_words": min_words, "long_words": long_words}
+    span = StructType([texts.schema["document"], *StructType.fromDDL("start int, stop int, hash long, check long")])
+    later, firsts = _repeats(texts.mapInArrow(partial(_hash_spans, **lengths, passage_words=passage_words), span))
+
+    shared_anchors = settle(firsts.groupBy("hash").count().where("count > 1").select("hash"))
+    unsettled = join_lookup(firsts, shared_anchors, ["hash"], "left_semi").select("first.*")
+    stretches = settle(unsettled.groupBy("document").agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
+    hash_windows = partial(_hash_windows, passage_words=passage_words)
+    later_windows, _ = _repeats(join_lookup(texts, stretches, ["document"]).mapInArrow(hash_windows, span))
+
+    marked = with_merged_ranges(texts, later.union(later_windows))
+    marked = marked.select("document.doc_id", "text", "n_removed", "removed")
     doc_id, text, *removals = marked.schema
     return marked.mapInArrow(_cut_runs, StructType([doc_id, text, *StructType.fromDDL("n_sentences long"), *removals]))
 
 
-def _hash_spans(
-    batches: Iterator[pa.RecordBatch], span_sentences: int, min_words: int, long_words: int
-) -> Iterator[pa.RecordBatch]:
-    """A row for each span of each text: document, start, stop, and 96 bits of the hash of its words."""
-    for rows in (batch[block] for batch in batches for block in slices_by_size(batch["text"], _BYTES_AT_ONCE)):
-        lowered = map(str.lower, each_value(rows["text"]))
-        sentences = pa.array(map(_SENTENCE.findall, lowered), pa.list_(pa.string()))
-        if not len(sentences.values):
-            continue
-        stream, bytes_before, words_before = _word_stream(sentences.values)
-        borders, owners = sentences.offsets.to_numpy(), sentences.value_parent_indices().to_numpy()
-
-        starts = np.arange(len(owners))
-        enough, plenty = (np.searchsorted(words_before, words_before[:-1] + words) for words in (min_words, long_words))
-        stops = np.minimum(np.maximum(starts + span_sentences, enough), plenty)
-        fits = stops <= borders[owners + 1]
-        owners, starts, stops = owners[fits], starts[fits], stops[fits]
+def _repeats(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the runs whose ``hash`` repeats: the places of those that came before, and the ``first`` place of each."""
+    runs = settle(hashed)
+    repeated = settle(runs.rows.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = settle(join_lookup(runs.rows, repeated, ["hash"], "left_semi")).rows
+    unpin(runs, repeated)
+    place = F.struct("document", "start", "stop")
+    firsts = settle(suspects.groupBy("hash", "check").agg(F.min(place).alias("first")))
+    later = join_lookup(suspects, firsts, ["hash", "check"]).where(place != F.col("first"))
+    return later.select("document", "start", "stop"), firsts.rows
+
 
-        places = zip(bytes_before[starts].tolist(), bytes_before[stops].tolist())
+class _Words:
+    """The lower-cased words of some documents, numbered in one sequence."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        lowered = map(str.lower, each_value(rows["text"]))
+        self.documents = rows["document"]
+        self.sentences = pa.array(map(_SENTENCE.findall, lowered), pa.list_(pa.string()))
+        self.stream, self.before_sentence = _word_stream(self.sentences.values)
+        self.before_document = self.before_sentence[self.sentences.offsets.to_numpy()]
+        edges = np.flatnonzero(np.diff(np.frombuffer(self.stream, np.uint8) != ord(" "), prepend=False))
+        self.begins, self.ends = edges[::2], edges[1::2]
+
+    def digests(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The two halves of the 128-bit hashes of some runs of words."""
+        stream, places = self.stream, zip(self.begins[starts].tolist(), self.ends[stops - 1].tolist())
         digests = b"".join([xxhash.xxh3_128_digest(stream[begin:end]) for begin, end in places])
-        yield pa.record_batch(
+        return np.frombuffer(digests, "<i8").reshape(-1, 2).T
+
+    def rows(self, starts: np.ndarray, stops: np.ndarray, hashes: np.ndarray, checks: np.ndarray) -> pa.RecordBatch:
+        """A row for each run of words, with its place counted within its document."""
+        owners = np.searchsorted(self.before_document, starts, side="right") - 1
+        return pa.record_batch(
             {
-                "document": rows["document"].take(owners),
-                "start": (starts - borders[owners]).astype(np.int32),
-                "stop": (stops - borders[owners]).astype(np.int32),
-                "hash": np.frombuffer(digests, "<i8")[::2],
-                "check": np.frombuffer(digests, "<i4")[2::4],
+                "document": self.documents.take(owners),
+                "start": (starts - self.before_document[owners]).astype(np.int32),
+                "stop": (stops - self.before_document[owners]).astype(np.int32),
+                "hash": hashes,
+                "check": checks,
             }
         )
 
 
-def _word_stream(sentences: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """All words with one space after each, and how many bytes and words lie before each sentence and the end."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[block] for batch in batches for block in slices_by_size(batch["text"], _BYTES_AT_ONCE))
+
+
+def _hash_spans(
+    batches: Iterator[pa.RecordBatch], span_sentences: int, min_words: int, long_words: int, passage_words: int
+) -> Iterator[pa.RecordBatch]:
+    """A row for each span and each stretch of each text. A stretch has the ``hash`` of its anchor."""
+    for words in map(_Words, _blocks(batches)):
+        borders, owners = words.sentences.offsets.to_numpy(), words.sentences.value_parent_indices().to_numpy()
+        before, starts = words.before_sentence, np.arange(len(owners))
+        enough, plenty = (np.searchsorted(before, before[:-1] + count) for count in (min_words, long_words))
+        stops = np.minimum(np.maximum(starts + span_sentences, enough), plenty)
+        fits = stops <= borders[owners + 1]
+        starts, stops = before[starts[fits]], before[stops[fits]]
+        yield words.rows(starts, stops, *words.digests(starts, stops))
+        yield from _hash_stretches(words, passage_words)
+
+
+def _hash_stretches(words: _Words, passage_words: int) -> Iterator[pa.RecordBatch]:
+    """Join the windows that have the same anchor, and hash both the anchor and all their words."""
+    document_ends = np.repeat(words.before_document[1:], np.diff(words.before_document))
+    windows = np.flatnonzero(np.arange(len(document_ends)) + passage_words <= document_ends)
+    if not len(windows):
+        return
+    anchor_words = max(1, passage_words // 3)
+    anchors = _anchors(words, anchor_words, passage_words)[windows]
+    firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
+    starts, stops = windows[firsts], np.maximum.reduceat(windows, firsts) + passage_words
+    # The second half of the anchor's hash keeps it apart from a span of the same words.
+    _, hashes = words.digests(anchors[firsts], anchors[firsts] + anchor_words)
+    checks, _ = words.digests(starts, stops)
+    yield words.rows(starts, stops, hashes, checks)
+
+
+def _anchors(words: _Words, anchor_words: int, passage_words: int) -> np.ndarray:
+    """For the window at each word, the start of its first run of ``anchor_words`` words with the least checksum."""
+    codes = np.add.reduceat(np.frombuffer(words.stream, np.uint8), words.begins, dtype=np.uint32) * _SCRAMBLER
+    totals = np.cumsum(np.append(np.uint64(0), (codes ^ codes >> 29) * _SCRAMBLER))
+    sums = totals[anchor_words:] - totals[:-anchor_words]
+    least = sums >> 32 << 32 | np.arange(len(sums), dtype=np.uint64)
+    compared, choices = 1, passage_words - anchor_words + 1
+    while compared < choices:
+        step = min(compared, choices - compared)
+        least, compared = np.minimum(least[:-step], least[step:]), compared + step
+    return (least & 2**32 - 1).astype(np.int64)
+
+
+def _hash_windows(batches: Iterator[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
+    """A row for each window in the ``stretches`` of each text."""
+    for rows in _blocks(batches):
+        words = _Words(rows)
+        windows = [
+            np.arange(before + stretch["start"], before + stretch["stop"] - passage_words + 1)
+            for before, stretches in zip(words.before_document.tolist(), each_value(rows["stretches"]))
+            for stretch in stretches
+        ]
+        starts = np.concatenate(windows)
+        yield words.rows(starts, starts + passage_words, *words.digests(starts, starts + passage_words))
+
+
+def _word_stream(sentences: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All words with one space after each, and how many words lie before each sentence and the end."""
+    if not len(sentences):
+        return b"", np.zeros(1, np.int64)
     trimmed = pc.ascii_trim_whitespace(sentences)
     words = pc.ascii_split_whitespace(trimmed)
     spaced = pc.binary_join_element_wise(pc.binary_join(words, " "), "", " ")
-    sizes = pc.binary_length(spaced), pc.if_else(pc.equal(trimmed, ""), 0, pc.list_value_length(words))
-    bytes_before, words_before = (np.append(0, np.cumsum(size.to_numpy())) for size in sizes)
-    return spaced.buffers()[2].to_pybytes(), bytes_before, words_before
+    counts = pc.if_else(pc.equal(trimmed, ""), 0, pc.list_value_length(words))
+    stream = spaced.buffers()[2][: pc.sum(pc.binary_length(spaced)).as_py()]
+    return stream.to_pybytes(), np.append(0, np.cumsum(counts.to_numpy()))
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the ``removed`` runs of sentences out of each text, and count the sentences that it had."""
-    for batch in batches:
-        kept, counts = [], []
-        for text, runs in zip(each_value(batch["text"]), each_value(batch["removed"])):
-            sentences = _SENTENCE.findall(text)
-            counts.append(len(sentences))
-            for run in reversed(runs):
-                sentences[run["start"] : run["stop"]] = [""] * (run["stop"] - run["start"])
-            kept.append("".join(sentences))
-        cut = batch.set_column(1, "text", pa.array(kept, batch["text"].type))
-        yield cut.add_column(2, "n_sentences", pa.array(counts, pa.int64()))
+    """Take the ``removed`` runs of words out of each text, and report them as runs of sentences."""
+    for batch in filter(len, batches):
+        schema = batch.schema.insert(2, pa.field("n_sentences", pa.int64()))
+        columns = zip(*map(_cut, each_value(batch["text"]), each_value(batch["removed"])))
+        yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, schema.types[1:])], schema)
+
+
+def _cut(text: str, runs: list[dict]) -> tuple[str, int, int, list[tuple]]:
+    """What is left of a text, how many sentences it had, how many of them lost words, and the runs of those."""
+    sentences = _SENTENCE.findall(text)
+    if not runs:
+        return text, len(sentences), 0, []
+    words = list(map(_WORD.findall, sentences))
+    before = np.cumsum([0, *map(len, words)])
+    stays = np.ones(before[-1], bool)
+    for run in runs:
+        stays[run["start"] : run["stop"]] = False
+    shortened = ~np.logical_and.reduceat(stays, before[:-1])
+    edges = np.flatnonzero(np.diff(shortened, prepend=False, append=False)).tolist()
+    kept = "".join(compress(chain.from_iterable(words), stays.tolist()))
+    return kept, len(sentences), int(shortened.sum()), list(zip(edges[::2], edges[1::2]))

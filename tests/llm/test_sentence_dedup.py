@@ -1,14 +1,17 @@
 """The removal of repeated sentence spans against one pass over all spans in order."""
 
 import random
+import re
+
+import pytest
 
 from nightlag.llm.sentence_dedup import remove_repeated_spans
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows
 
 
-def brute_force(corpus):
-    seen = set()
+def brute_force(corpus, passage_words=51):
+    seen, seen_windows = set(), set()
     for doc_id, sentences in enumerate(corpus):
         gone = set()
         for start in range(len(sentences)):
@@ -18,8 +21,15 @@ def brute_force(corpus):
                     gone |= set(range(start, stop)) if words in seen else set()
                     seen.add(words)
                     break
-        kept = (sentence for place, sentence in enumerate(sentences) if place not in gone)
-        yield doc_id, "".join(kept), len(sentences), len(gone)
+        pieces = [(place, piece) for place, one in enumerate(sentences) for piece in re.findall(r"\s*\S+\s*", one)]
+        cut = {number for number, (place, _) in enumerate(pieces) if place in gone}
+        plain = [piece.strip().lower() for _, piece in pieces]
+        for start in range(len(pieces) - passage_words + 1):
+            window = tuple(plain[start : start + passage_words])
+            cut |= set(range(start, start + passage_words)) if window in seen_windows else set()
+            seen_windows.add(window)
+        kept = (piece for number, (_, piece) in enumerate(pieces) if number not in cut)
+        yield doc_id, "".join(kept), len(sentences), len({pieces[number][0] for number in cut})
 
 
 def test_all_but_the_first_occurrence_go(spark, any_size):
@@ -37,13 +47,40 @@ def test_all_but_the_first_occurrence_go(spark, any_size):
     assert_same_rows(found.drop("removed"), expected)
 
 
+def test_a_long_passage_goes_wherever_it_starts_and_ends(spark):
+    chance = random.Random(14)
+    across = f"{prose(chance, 31)}. {prose(chance, 11)}. {prose(chance, 11)}."
+    inside, too_short = prose(chance, 51), prose(chance, 50)
+    rows = [(1, f"One {across} Two."), (2, f"Hello. Three {across} Four."), (3, f"Five {inside} six.")]
+    rows += [(4, f"Seven {inside.upper()} eight."), (5, f"Nine {too_short} ten."), (6, f"Eleven {too_short} twelve.")]
+    expected = [(*rows[0], 4, 0, []), (2, "Hello. Three Four.", 5, 3, [(1, 4)]), (*rows[2], 1, 0, [])]
+    expected += [(4, "Seven eight.", 1, 1, [(0, 1)]), (*rows[4], 1, 0, []), (*rows[5], 1, 0, [])]
+    assert sorted(remove_repeated_spans(documents(spark, rows)).collect()) == expected
+
+
+@pytest.mark.parametrize("passage_words", [8, 51])
+def test_no_repeated_window_is_missed(spark, as_if_large, passage_words):
+    chance = random.Random(15)
+    pool = [word + chance.choice([" "] * 30 + [".\n"]) for word in prose(chance, 9000).split()]
+    pool[500:600] = ["la "] * 100
+    corpus = []
+    for _ in range(80):
+        runs = (pool[start : start + chance.randint(1, 120)] for start in chance.choices(range(len(pool)), k=3))
+        corpus.append("".join(word for run in runs for word in run).splitlines(keepends=True))
+    found = remove_repeated_spans(documents(spark, enumerate(map("".join, corpus))), passage_words=passage_words)
+    assert_same_rows(found.drop("removed"), list(brute_force(corpus, passage_words)))
+
+
 def test_odd_rows(spark):
     line, unbroken = "one two three four\n", "no stop " * 100_000
     rows = [(1, None), (2, ""), (3, " \n"), (4, line * 5000), (None, line * 3)]
     rows += [(5, unbroken), (5, unbroken), (6, unbroken)]
     rows.append((7, "...一。二！ three"))
     expected = [(1, "", 0, 0), (2, "", 0, 0), (3, " \n", 1, 0), (4, "", 5000, 5000), (None, line * 3, 3, 0)]
-    expected += [(5, unbroken, 1, 0), (5, unbroken, 1, 0), (6, "", 1, 1), (7, "...一。二！ three", 3, 0)]
+    expected += [(5, "no stop ", 1, 1), (5, "no stop ", 1, 1), (6, "", 1, 1), (7, "...一。二！ three", 3, 0)]
+    varied = " ".join(map(str, range(200_000)))
+    rows += [(8, varied), (8, varied), (9, varied)]
+    expected += [(8, varied, 1, 0), (8, varied, 1, 0), (9, "", 1, 1)]
     found = remove_repeated_spans(documents(spark, rows, clashing="kept hash sentences"))
     assert_same_rows(found.drop("removed"), expected)
 
