@@ -94,10 +94,9 @@ class FolderStream:
     folder: str
     max_bytes: int | None = None
 
-    def changes(self) -> DataFrame:
-        """A stream that has a micro-batch whenever a file has come, gone or been written again."""
-        self.spark.dataSource.register(folders.FolderChanges)
-        return self.spark.readStream.format(folders.FolderChanges.name()).load(folder=self.folder)
+    def ticks(self) -> DataFrame:
+        """A stream that has a micro-batch at every trigger, in which tasks can look for new files."""
+        return self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
 
 def files_of_jobs(files: DataFrame, *suffixes: str) -> DataFrame:

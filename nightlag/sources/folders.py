@@ -7,14 +7,12 @@ with ``_`` or ``.``, and they hold the whole listing in the application's main p
 import re
 import sys
 from collections.abc import Iterator
-from hashlib import blake2b
 from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 # Tasks carry this module's code, so the executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,37 +96,3 @@ def read_bytes(addresses: pa.Array, files: pa.Array) -> pa.Array:
                 yield stream.readall()
 
     return pa.array(map(b"".join, map(read, addresses.to_pylist(), files.to_pylist())), pa.binary())
-
-
-class FolderChanges(DataSource):
-    """A stream with one row whenever the files under the option ``folder`` are not what they were."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "folder_changes"
-
-    def schema(self) -> str:
-        return "digest string"
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ChangeReader(self.options["folder"])
-
-
-class _ChangeReader(DataSourceStreamReader):
-    """The stream's position is a digest of all names, times and sizes, so it takes no memory for each file."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def initialOffset(self) -> dict:
-        return {"digest": "0"}
-
-    def latestOffset(self) -> dict:
-        hashes = (blake2b(repr(entry).encode(), digest_size=16) for entry in walk(*split_location(self.folder)))
-        return {"digest": f"{sum(int(one.hexdigest(), 16) for one in hashes):x}"}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(end["digest"])]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        yield (partition.value,)

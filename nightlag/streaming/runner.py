@@ -36,7 +36,7 @@ class Upkeep:
     def start(self, stream: DataFrame | FolderStream, location: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream: at an interval such as ``"5 minutes"``, or else until it has caught up."""
         of_folder = isinstance(stream, FolderStream)
-        batches = stream.changes() if of_folder else self.prepare(stream)
+        batches = stream.ticks() if of_folder else self.prepare(stream)
         store = Store(batches.sparkSession, location)
         name, progress = self.result.name, f"{store.location}/_streams/{self.result.name}"
         if earlier := store.current().notes.get(name):
@@ -45,7 +45,9 @@ class Upkeep:
             filesystem.require(store.spark, progress, "the record of which input the tables hold is")
 
         take = partial(self._take_new_files, stream, store) if of_folder else partial(self._take_batch, store)
-        writer = batches.writeStream.outputMode("update").option("checkpointLocation", progress)
+        # Ticks have a folder of their own, as they could not read a position that another kind of source has left.
+        checkpoint = f"{progress}/ticks" if of_folder else progress
+        writer = batches.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.foreachBatch(take).start()
 

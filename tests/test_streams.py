@@ -161,6 +161,29 @@ def test_reports_in_a_folder_complete_unfinished_runs(spark, tmp_path):
     assert_same_rows(unparsed, [("B", "no_start"), ("_C", "empty")])
 
 
+def await_a_whole_batch(query):
+    """Wait for the end of a micro-batch that has not begun yet."""
+
+    def finished():
+        return max((progress.batchId for progress in query.recentProgress), default=-1)
+
+    under_way = finished() + 1
+    for _ in range(1200):
+        if finished() > under_way:
+            return
+        query.awaitTermination(0.1)
+    pytest.fail("the stream finished no further micro-batch")
+
+
+def test_a_stream_over_a_folder_lists_nothing_to_find_its_position(spark, tmp_path):
+    upkeep, location = scheduler.current_dependencies(), str(tmp_path / "tables")
+    folder = write_files(tmp_path / "in", {"1/J_def.txt": "condition: s(A)"})
+    query = upkeep.start(stream_files(spark, folder), location)
+    assert query.awaitTermination(120)
+    assert ["RatePerMicroBatch" in progress.sources[0].description for progress in query.recentProgress] == [True]
+    assert rows_of(upkeep.read(spark, location).select("job", "parent")) == [("J", "A")]
+
+
 def test_a_running_stream_over_a_folder_takes_old_hidden_and_empty_files(spark, tmp_path):
     upkeep, location, folder = scheduler.current_dependencies(), str(tmp_path / "tables"), tmp_path / "in"
     folder.mkdir()
@@ -168,7 +191,7 @@ def test_a_running_stream_over_a_folder_takes_old_hidden_and_empty_files(spark,
 
     def deliver(name, files):
         os.rename(write_files(tmp_path / name, files), folder / name)
-        query.processAllAvailable()
+        await_a_whole_batch(query)
         return sorted(rows_of(upkeep.read(spark, location).select("job", "parent")))
 
     try:
