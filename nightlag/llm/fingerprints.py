@@ -6,20 +6,16 @@ ln a = ln c - r (t - b + 1), and the sample is the (term, t) with the least a. T
 with probability sum(min(w, w')) / sum(max(w, w')), their generalised Jaccard similarity.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightlag.llm.frames import let, table_literal, whole_text
+from nightlag.llm.frames import let, whole_text
 
 _DIGITS = 4
 # Samples are aggregated in bands of this many. More would make a generated method too long for the JVM to compile.
 _BAND = 16
-# Gamma draws are read from a table of this many quantiles, which spares three logarithms for each.
-_QUANTILE_BITS = 10
-_OFFSET_BITS = 64 - 2 * _QUANTILE_BITS
 
 # Terms are counted within the row, by sorting their hashes. A text without words has the one term ''.
 _TERMS = let(
@@ -47,19 +43,13 @@ def fingerprint_documents(
     texts = docs.select(*keys, F.hash(whole_text()), whole_text()).toDF(*document, "text")
     terms = texts.select(*document, F.inline(F.expr(_TERMS)))
     count = F.col("occurrences")
-    weighted = terms.withColumn("log_weight", F.when(count == 1, 0.0).otherwise(F.log1p(F.log(count))))
+    weighted = terms.withColumn("weight", F.coalesce(F.when(count > 1, 1 + F.log(count)), F.lit(1.0)))
 
-    quantiles = [_gamma_quantile((place + 0.5) / 2**_QUANTILE_BITS) for place in range(2**_QUANTILE_BITS)]
     first_samples = F.sequence(F.lit(seed * samples), F.lit((seed + 1) * samples - 1), F.lit(_BAND))
-    bands = weighted.withColumn("band", F.explode(first_samples)).withColumns(
-        {
-            "gamma": table_literal([round(value, 6) for value in quantiles], "array<double>"),
-            "log_gamma": table_literal([round(math.log(value), 6) for value in quantiles], "array<double>"),
-        }
-    )
-    # ln a is a function of the term and t alone, so its hash identifies the sample.
-    least = (f"min(float({_log_a(sample)}))" for sample in range(_BAND))
-    codes = (f"lpad(hex(xxhash64({log_a}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for log_a in least)
+    bands = weighted.withColumn("band", F.explode(first_samples))
+    # a is a function of the term and t alone, so its hash identifies the sample.
+    least = (f"min(float({_a(sample)}))" for sample in range(_BAND))
+    codes = (f"lpad(hex(xxhash64({a}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for a in least)
     drawn = bands.groupBy(*document, "band").agg(F.expr(f"concat({', '.join(codes)})").alias("digits"))
     in_order = F.sort_array(F.collect_list(F.struct("band", "digits")))["digits"]
     fingerprint = F.lower(F.array_join(in_order, "")).alias("fingerprint")
@@ -73,20 +63,21 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(agreeing) / F.size(starts)
 
 
-def _log_a(sample: int) -> str:
-    """SQL for a term's ln a in one sample of a band. One hash supplies the bits of all three draws."""
-    bits, mask = f"xxhash64(term ^ band ^ {sample})", 2**_QUANTILE_BITS - 1
-    r = f"gamma[{bits} & {mask}]"
-    log_c = f"log_gamma[shiftright({bits}, {_QUANTILE_BITS}) & {mask}]"
-    b = f"(shiftrightunsigned({bits}, {2 * _QUANTILE_BITS}) * {2.0**-_OFFSET_BITS}D)"
-    t = f"if(log_weight = 0, 0, floor(log_weight / {r} + {b}))"
-    return f"{log_c} - {r} * ({t} - {b} + 1)"
+def _a(sample: int) -> str:
+    """SQL for a term's a in one sample of a band, from four hashed uniforms.
+
+    r = -ln(u1 u2), b = -ln(u1) / r and c = -ln(u3 u4) are independent and have just the distributions wanted. With
+    them a = c u2 (u1 u2)^t, where t is the least power that takes w u2 (u1 u2)^t below 1. That is mostly 0 or 1,
+    so c is usually the only logarithm.
+    """
+    (u1, u2), (u3, u4) = (_uniforms(f"xxhash64(term ^ band ^ {salt})") for salt in (sample, ~sample))
+    step = f"({u1} * {u2})"
+    t = f"floor(ln(weight * {u2}) / -ln({step})) + 1"
+    power = f"if(weight * {u2} < 1, 1D, if(weight * {u2} * {step} < 1, {step}, pow({step}, {t})))"
+    return f"-ln({u3} * {u4}) * {u2} * {power}"
 
 
-def _gamma_quantile(probability: float) -> float:
-    """Invert the distribution function of Gamma(2, 1), 1 - (1 + x) exp(-x), by bisection."""
-    low, high = 0.0, 64.0
-    for _ in range(40):
-        middle = (low + high) / 2
-        low, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < probability else (low, middle)
-    return low
+def _uniforms(bits: str) -> list[str]:
+    """SQL for two numbers strictly between 0 and 1, from the halves of a 64-bit hash."""
+    halves = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1})"
+    return [f"(({half} + 0.5D) * {2.0**-32}D)" for half in halves]

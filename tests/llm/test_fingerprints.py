@@ -35,6 +35,14 @@ def test_collisions_follow_the_weighted_similarity(spark):
     assert all(abs(sum(half) / 60) < 3 * deviation / math.sqrt(60) for half in (errors[::2], errors[1::2]))
 
 
+def test_collisions_follow_the_similarity_among_very_many_distinct_terms(spark):
+    frequent = "".join(f"both{number} " * 20 for number in range(20_000))
+    pair = [frequent + " ".join(f"{side}{number}" for number in range(60_000)) for side in ("left", "right")]
+    prints = dict(rows_of(fingerprint_documents(documents(spark, enumerate(pair)), samples=512)))
+    (estimate,) = spark.range(1).select(likeness(F.lit(prints[0]), F.lit(prints[1]))).first()
+    assert abs(estimate - jaccard(*pair)) < 3 * math.sqrt(0.25 / 512)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n\x0b"), (4, "a b"), (4, "a b"), (None, "\tB  A\r\n")]
     rows += [(5, "a b " * 100_000), (5, "c")]
