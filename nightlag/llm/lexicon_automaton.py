@@ -2,7 +2,7 @@
 
 It is the intersection of the lexicon's trie with a Levenshtein automaton: a state is the set of trie nodes
 that the letters so far can lead to, each with the fewest edits that it takes. Built once and stored as a table,
-it reads all words of a text side by side, and most words are rejected after a letter or two.
+it reads all words of a text side by side, and most words are rejected after a few letters.
 """
 
 from collections.abc import Sequence
@@ -46,10 +46,10 @@ class LexiconAutomaton:
 
     @classmethod
     def build(cls, terms: Sequence[Term]) -> "LexiconAutomaton":
-        """Accept each word that has a term's first letter and is within ``max_edits`` of it in the rest."""
+        """Accept each word that is within ``max_edits`` of a term, wherever the edits lie."""
         root, letters = _trie(terms), sorted({letter for term in terms for letter in term.text})
         column = {letter: place for place, letter in enumerate(letters, _OTHER_LETTER + 1)}
-        states: list[tuple[dict[_Node, int], int | None]] = [({}, None), ({root: 0}, None)]
+        states: list[tuple[dict[_Node, int], int | None]] = [({}, None), (_reach({}, [(root, 0)]), None)]
         numbers = {}
 
         def closest(active: dict[_Node, int], stem: int | None, at_end: bool) -> int | None:
@@ -73,10 +73,16 @@ class LexiconAutomaton:
         moves = []
         while len(moves) < len(states):
             active, stem = states[len(moves)]
-            row = [move(_advance(active, None, root), stem)] * (len(letters) + 2)
+            # A letter may be extra or replace another, whatever it is; only then does it matter which it matches.
+            edited = _reach({}, [(to, edits + 1) for at, edits in active.items() for to in (at, *at.children.values())])
+            row = [move(edited, stem)] * (len(letters) + 2)
             row[_BOUNDARY] = move({}, closest(active, stem, at_end=True))
-            for letter in sorted({letter for node in active for letter in node.children}):
-                row[column[letter]] = move(_advance(active, letter, root), stem)
+            matches = {}
+            for node, edits in active.items():
+                for letter, child in node.children.items():
+                    matches.setdefault(letter, []).append((child, edits))
+            for letter in sorted(matches):
+                row[column[letter]] = move(_reach(dict(edited), matches[letter]), stem)
             moves.append(row)
         characters = map(chr, range(_PLANE))
         symbols = [column.get(one.lower(), _OTHER_LETTER) if one.isalnum() else _BOUNDARY for one in characters]
@@ -98,7 +104,7 @@ class LexiconAutomaton:
 
 
 def _trie(terms: Sequence[Term]) -> _Node:
-    root = _Node()
+    root = _Node(max_edits=max((term.max_edits for term in terms), default=0))
     for number, term in enumerate(terms):
         node = root
         for letter in term.text:
@@ -108,18 +114,12 @@ def _trie(terms: Sequence[Term]) -> _Node:
     return root
 
 
-def _advance(active: dict[_Node, int], letter: str | None, root: _Node) -> dict[_Node, int]:
-    """The nodes after one more letter, which matches, replaces a letter or is extra; then letters may be left out."""
-    offers = []
-    for node, edits in active.items():
-        for own, child in node.children.items():
-            if own == letter or node is not root:
-                offers.append((child, edits + (own != letter)))
-        offers.append((node, edits + 1))
-    reached: dict[_Node, int] = {}
+def _reach(reached: dict[_Node, int], offers: list[tuple[_Node, int]]) -> dict[_Node, int]:
+    """Add the offered nodes, and those that leaving out letters leads to, each with its fewest edits."""
     while offers:
         node, edits = offers.pop()
         if edits < reached.get(node, node.max_edits + 1):
             reached[node] = edits
-            offers += [(child, edits + 1) for child in node.children.values()]
+            if edits < node.max_edits:
+                offers += [(child, edits + 1) for child in node.children.values()]
     return reached

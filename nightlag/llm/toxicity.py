@@ -60,7 +60,10 @@ class ToxicityModel:
     terms: tuple[Term, ...] = COMMON_INSULTS
     weights: tuple[tuple[float, float], ...] = ((1.0, 0.8),) * len(COMMON_INSULTS)
     innocent: tuple[str, ...] = tuple(
-        "batch birch botch butch idiom idioms laser loner looser lose loses lover lower mormon wander walker".split()
+        """
+        batch birch botch butch idiom idioms laser loner looser lose loses lover lower mormon wander walker
+        aitch banker boron canker closer ditch hanker hitch itch pitch poser ranker tanker witch
+        """.split()
     )
     coefficients: tuple[float, float, float] = (-4.0, 8.0, 1.0)
 

@@ -48,8 +48,8 @@ def closest(word, terms):
     found = []
     for number, term in enumerate(terms):
         ends = range(1, len(word) + 1) if term.is_stem else [len(word)]
-        edits = min(distance(word[1:end], term.text[1:]) for end in ends)
-        found += [(edits, number)] if word[0] == term.text[0] and edits <= term.max_edits else []
+        edits = min(distance(word[:end], term.text) for end in ends)
+        found += [(edits, number)] if edits <= term.max_edits else []
     return min(found, default=(-1, -1))
 
 
@@ -71,6 +71,15 @@ def test_context_tells_abuse_from_quotation(spark):
     assert [term[:3] for term in scored[1].toxic_terms] == [("stupd", 7, 1), ("l0ser", 13, 1)]
 
 
+def test_an_edit_at_the_first_letter_hides_no_term(spark):
+    # These misspellings are made up for the test.
+    words = ["1diot", "5tupid", "tupid", "xmoron"]
+    texts = [*(f"You {word}!" for word in words), "Pitch your tent closer to the ditch."]
+    *abusive, harmless = score_toxicity(documents(spark, enumerate(texts))).collect()
+    assert [[term[:3] for term in row.toxic_terms] for row in abusive] == [[(word, 4, 1)] for word in words]
+    assert all(row.toxicity >= 0.5 for row in abusive) and harmless.toxic_terms == []
+
+
 def test_odd_rows(spark):
     late_abuse = "fine " * 100_000 + "you idiot " * 2000
     harmless = [(1, None), (2, ""), (None, "fine"), (None, "fine"), (3, "i" * 300_000), (4, "😀")]
