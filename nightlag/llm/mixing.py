@@ -46,23 +46,19 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The planned rows of ``docs``, once for each time that they are taken.
 
-        The last document of a source is cut after the word that meets the target.
+        No text is cut. The document in which a source meets its target is taken whole if at least half of its
+        words are planned, and left out otherwise, so a source is within half of that document of its target.
         """
         passes = (
             self.schedule.groupBy(*_ROW, "copy", "epoch", "size")
             .agg(F.sum("words").alias("words"))
+            .where("2 * words >= size")
             .groupBy(*_ROW)
-            .agg(F.expr("collect_list(named_struct('copy', copy, 'cut', int(nullif(words, size)))) AS passes"))
+            .agg(F.collect_list("copy").alias("passes"))
         )
         keyed = docs.select(*_row_keys(), F.struct("*").alias("row"))
         rows = _number_copies(keyed, [F.to_json(F.col("row").dropFields("text"))]).join(passes, _ROW)
-        taken = rows.selectExpr("row", "explode(filter(passes, one -> one.copy = copy).cut) AS cut")
-
-        # Each piece is a word with the white space after it; only the first may be white space alone.
-        text, cut = F.col("row.text"), F.col("cut")
-        pieces = F.slice(F.split(text, r"(?<=\s)(?=\S)"), 1, cut + text.rlike(r"^\s").cast("int"))
-        shown = F.when(cut.isNull(), text).otherwise(F.array_join(pieces, ""))
-        return taken.withColumn("row", F.col("row").withField("text", shown)).select("row.*")
+        return rows.selectExpr("row", "explode(filter(passes, one -> one = copy))").select("row.*")
 
 
 def plan_mix(

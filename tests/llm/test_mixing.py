@@ -64,10 +64,17 @@ def test_the_mixed_documents_are_the_words_taken_whatever_the_partitioning(rows,
     assert mixed.columns == docs.columns
     texts, words = {doc_id: text for doc_id, text, _ in rows}, Counter()
     for row in mixed.collect():
-        assert texts[row.doc_id].startswith(row.text)
+        assert texts[row.doc_id] == row.text
         words[row.doc_id] += len(row.text.encode().split())
     again = plan_mix(docs.repartition(3), (5, 2, 1), block_words=8).ledger()
-    assert words == Counter(dict(rows_of(again.groupBy("doc_id").sum("taken"))))
+    whole = again.where("size > 0").selectExpr("doc_id", "size * bigint(round(taken / size)) AS taken")
+    assert words == Counter(dict(rows_of(whole.groupBy("doc_id").sum("taken"))))
+
+
+def test_the_last_document_of_a_source_is_taken_or_left_whole_whichever_is_nearer(spark):
+    docs = documents(spark, [(1, "w " * 10, "a"), (2, "x " * 10, "b")])
+    mixed = plan_mix(docs, (17, 13)).documents(docs)
+    assert_same_rows(mixed, [(1, "w " * 10, "a"), (1, "w " * 10, "a"), (2, "x " * 10, "b")])
 
 
 def test_weights_from_a_table_and_a_very_long_text(spark):

@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import corpus_pipeline
+from nightlag.llm.queries import standard_mix
 from nightlag.sources.scratch import pin
 from nightlag.sources.tables import table_path
 from tests.llm.corpus import prose
@@ -39,7 +40,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert [(row.text, row.n_chars) for row in results["pii"] if row.doc_id == 12] == [("Write to [EMAIL]", 16)]
     assert all(ids["source_mix"][number] == 2 for number in range(10)) and 10 not in ids["source_mix"]
     words = [sum(len((row.text or "").split()) for row in results[name]) for name in ("pii", "source_mix")]
-    assert words[1] == int(1.5 * words[0])
+    ledger = standard_mix(spark.createDataFrame(results["pii"], DOCUMENTS)).ledger().where("size > 0").collect()
+    assert sum(row.taken for row in ledger) == int(1.5 * words[0])
+    assert words[1] == sum(row.size * int(row.taken / row.size + 0.5) for row in ledger)
+    assert set(results["source_mix"]) <= set(results["pii"])
     assert all(row[5:] == (7, "kept", 7) for row in results["source_mix"] if row.lang)
     digests = [(row.doc_id, sha256(row.text.encode()).hexdigest()) for row in results["source_mix"]]
     assert_same_rows([(row.doc_id, row.decoded_sha256) for row in results["byte_bpe"]], digests)
