@@ -32,7 +32,7 @@ _DURATIONS = ["latest_duration", "baseline_duration"]
 def weigh_all_jobs(edges: DataFrame, durations: DataFrame, targets: DataFrame) -> DataFrame:
     """Every job of the graph with the durations and delay that path analysis gives it."""
     known = dependencies.all_jobs(edges, targets).join(durations.withColumn("has_runs", F.lit(True)), "job", "left")
-    return _with_delay(known).fillna(False, ["has_runs"]).select("job", *_DURATIONS, "delay_seconds", "has_runs")
+    return with_delay(known).fillna(False, ["has_runs"]).select("job", *_DURATIONS, "delay_seconds", "has_runs")
 
 
 def to_targets(edges: DataFrame, durations: DataFrame, targets: DataFrame) -> DataFrame:
@@ -64,11 +64,21 @@ def blocked_roots(paths: DataFrame) -> DataFrame:
 
 def unblocked(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The distinct targets that lie neither on nor downstream of a cycle."""
-    weightless = edges.limit(0).selectExpr("job AS node", "0D AS weight")
-    blocked = longest_paths(towards_children(edges), weightless).where(F.col("total").isNull())
+    blocked = _weightless_paths(edges).where(F.col("total").isNull())
     return targets.select("root_job").subtract(blocked.select("node"))
 
 
+def levels(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``job`` of the edges and targets that no cycle blocks, with the most edges on a path to it as ``level``."""
+    found = _weightless_paths(edges).selectExpr("node AS job", "level").union(targets.select("root_job", F.lit(0)))
+    jobs = found.groupBy("job").agg(F.max("level").alias("level"), F.bool_or(F.isnull("level")).alias("blocked"))
+    return jobs.where(~F.col("blocked")).drop("blocked")
+
+
+def _weightless_paths(edges: DataFrame) -> DataFrame:
+    return longest_paths(towards_children(edges), edges.limit(0).selectExpr("job AS node", "0D AS weight"))
+
+
 def described(paths: DataFrame) -> DataFrame:
     """Each target's path as text, with its number of jobs, its total and whether a cycle blocks it."""
     return paths.select(
@@ -84,7 +94,7 @@ def delay_attribution(paths: DataFrame, durations: DataFrame | Written) -> DataF
     """A row for each job on each path, with its ``step_no``, its delay and its ``delay_rank`` on that path."""
     steps = paths.select("root_job", "path_seconds", F.posexplode("path").alias("index", "job"))
     by_delay = Window.partitionBy("root_job").orderBy(F.desc("delay_seconds"), "job")
-    return _with_delay(join_lookup(steps, durations, ["job"], "left")).select(
+    return with_delay(join_lookup(steps, durations, ["job"], "left")).select(
         "root_job",
         "job",
         (F.col("index") + 1).alias("step_no"),
@@ -239,5 +249,6 @@ def _longest_paths(edges: DataFrame, durations: DataFrame, targets: DataFrame |
     return longest_paths(towards_children(edges), weights)
 
 
-def _with_delay(jobs: DataFrame) -> DataFrame:
+def with_delay(jobs: DataFrame) -> DataFrame:
+    """Add ``delay_seconds`` to the latest and baseline durations, of which a missing one counts as 0."""
     return jobs.fillna(0.0, _DURATIONS).withColumn("delay_seconds", delay(*map(F.col, _DURATIONS)))

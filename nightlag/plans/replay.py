@@ -1,21 +1,50 @@
 """Every past night's flow report, rebuilt from only the runs that had started by that night.
 
-Each night is a copy of the graph with that night's durations, and all copies go through one path analysis.
+The graph is the same on all nights, so it is walked once, level by level. A job hands its children one array with
+a *way* for each night: what the report needs to know of its critical path. No path is ever listed.
+
+That takes a step for each level. For the rare target that lies very deep, each night is instead a copy of its
+flow, and all copies go through the path analysis that doubles its reach.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlag.operators.ordered import descending, first_per_group
+from nightlag.operators.skew import Groups, join_salted
+from nightlag.operators.traversal import read_all
 from nightlag.plans import critical_paths
 from nightlag.plans.dependencies import EDGE, all_jobs
 from nightlag.plans.runs import RECENCY
+from nightlag.session import run_together
 from nightlag.settings import BASELINE_RUNS, require_count
-from nightlag.sources.scratch import pin
+from nightlag.sources.scratch import Written, pin, unpin
+
+# Targets with more edges than this on a path to them are not reached level by level.
+MAX_WALKED_LEVEL = 100
+
+# About this many parents' ways are compared at once. A job with more parents takes several turns.
+PARENTS_AT_ONCE = 500
 
 # The nightly report is made at 01:15, so a run belongs to the date that it is this much later.
 _UNTIL_REPORT_DATE = "INTERVAL 22 HOURS 45 MINUTES"
 
+# The level at which the ways of the targets are wanted: that of the report, after all jobs.
+_REPORT_LEVEL = 2**31 - 1
+
+# Totals and delays are negated, so the least way is the critical one and the least ``worst`` is the top delay.
+_WAYS = "array<struct<deficit double, job string, jobs int, worst struct<gain double, job string>, changed boolean>>"
+
+# On each night, the best way to a parent, continued to the job. A path changes with its parent or that one's path.
+_CONTINUED = """transform(arriving, (way, night) -> struct(
+    coalesce(way.deficit, 0D) - coalesce(get(seconds, night), 0D) AS deficit,
+    job,
+    coalesce(way.jobs, 0) + 1 AS jobs,
+    least(way.worst, struct(0D - coalesce(get(delays, night), 0D) AS gain, job)) AS worst,
+    coalesce(way.changed OR way.job <> get(arriving, night - 1).job, false) AS changed))"""
+
 
 def nightly_findings(
     edges: DataFrame, runs: DataFrame, targets: DataFrame, baseline_runs: int = BASELINE_RUNS
@@ -27,14 +56,111 @@ def nightly_findings(
     require_count("baseline_runs", baseline_runs)
     night = F.expr(f"date(start_time + {_UNTIL_REPORT_DATE})")
     started = runs.where(F.col("start_time").isNotNull()).select("job", *RECENCY, night.alias("night"))
-    nights = F.lit(sorted(row.night for row in started.select("night").distinct().collect())).cast("array<date>")
-    graph = edges.select(*EDGE).distinct()
+    graph = pin(edges.select(*EDGE).distinct()).rows
+    dates, levels = run_together(
+        edges.sparkSession,
+        started.select("night").distinct().collect,
+        lambda: pin(critical_paths.levels(graph, targets)).rows,
+    )
+    nights = F.lit(sorted(row.night for row in dates)).cast("array<date>")
+    standing = _durations_by_night(started, baseline_runs)
+
+    too_deep = F.col("level") > MAX_WALKED_LEVEL
+    roots = pin(levels.join(targets.selectExpr("root_job AS job"), "job", "left_semi"), mark=too_deep)
+    found = _level_by_level(graph, levels.where(~too_deep), standing, roots.rows.where(~too_deep), nights)
+    if not roots.marked:
+        return found
+    deep = roots.rows.where(too_deep).selectExpr("job AS root_job")
+    return found.unionByName(_copy_by_copy(critical_paths.edges_above(graph, deep), standing, deep, nights))
+
+
+def _level_by_level(
+    graph: DataFrame, levels: DataFrame, standing: DataFrame, roots: DataFrame, nights: Column
+) -> DataFrame:
+    """The findings of the ``roots``, from ways that cross each edge once.
+
+    A job's ways are stored under each level that wants them, so a step shuffles only those of its own parents.
+    """
+    links = pin(join_salted(graph, levels, Groups.measure(graph, ["job"])).sortWithinPartitions("level"))
+    asked = links.rows.selectExpr("parent AS job", "level").union(roots.select("job", F.lit(_REPORT_LEVEL)))
+    wanted = levels.join(asked.groupBy("job").agg(F.collect_set("level").alias("wanted_at")), "job")
+    parent_counts = links.rows.groupBy("level", "job").count()
+    jobs, hubs, most_parents, depth = run_together(
+        graph.sparkSession,
+        lambda: pin(wanted.join(_nightly_figures(standing, nights), "job", "left").sortWithinPartitions("level")),
+        lambda: Groups.measure(links.rows, ["parent"]),
+        lambda: dict(parent_counts.groupBy("level").max("count").collect()),
+        lambda: roots.agg(F.max("level")).first()[0] or 0,
+    )
+
+    no_ways = F.array_repeat(F.lit(None), F.size(nights)).cast(_WAYS)
+    best = F.aggregate(F.collect_list("ways"), no_ways, lambda one, other: F.zip_with(one, other, _lesser))
+    steps: list[Written] = []
+    for level in range(depth + 1):
+        own = jobs.rows.where(F.col("level") == level)
+        if steps:
+            known = read_all(steps).where(F.col("wanted_at") == level).selectExpr("job AS parent", "ways")
+            # Ways are far larger in memory than in their files, by whose size Spark would choose to broadcast them.
+            leading = links.rows.where(F.col("level") == level).hint("shuffle_hash")
+            offers = _thinned(join_salted(leading, known, hubs), best, most_parents.get(level, 0))
+            figures = (F.any_value(name, True).alias(name) for name in ("wanted_at", "seconds", "delays"))
+            gathered = own.unionByName(offers, allowMissingColumns=True).groupBy("job")
+            reached = gathered.agg(best.alias("arriving"), *figures)
+        else:
+            reached = own.withColumn("arriving", no_ways)
+        continued = reached.selectExpr("job", f"{_CONTINUED} AS ways", "wanted_at")
+        steps.append(pin(continued.withColumn("wanted_at", F.explode("wanted_at")).sortWithinPartitions("wanted_at")))
+    unpin(links, jobs)
+
+    reported = read_all(steps).where(F.col("wanted_at") == _REPORT_LEVEL)
+    return reported.select("job", F.posexplode("ways").alias("night", "way")).select(
+        F.col("job").alias("root_job"),
+        F.get(nights, "night").alias("report_date"),
+        (0.0 - F.col("way.deficit")).alias("path_seconds"),
+        F.col("way.jobs").alias("path_jobs"),
+        F.col("way.worst.job").alias("top_delay_job"),
+        (0.0 - F.col("way.worst.gain")).alias("delay_seconds"),
+        F.col("way.changed").alias("path_changed"),
+    )
+
+
+def _lesser(one: Column, other: Column) -> Column:
+    return F.least(one, other)
+
+
+def _thinned(offers: DataFrame, best: Column, most_parents: int) -> DataFrame:
+    """The ``ways`` that parents offer to each ``job``, combined in bundles until no job has too many of them."""
+    offers, bundles = offers.withColumn("bundle", F.xxhash64("parent")), most_parents
+    while bundles > PARENTS_AT_ONCE:
+        bundles = math.ceil(bundles / PARENTS_AT_ONCE)
+        offers = offers.groupBy("job", F.pmod("bundle", F.lit(bundles)).alias("bundle")).agg(best.alias("ways"))
+    return offers.select("job", "ways")
+
+
+def _nightly_figures(standing: DataFrame, nights: Column) -> DataFrame:
+    """Each job's latest duration and its delay on all nights, as ``seconds`` and ``delays``; null before it ran."""
+    first = F.array_position(nights, F.col("night"))
+    end = F.coalesce(F.array_position(nights, F.col("until")), F.size(nights) + 1)
+    span = F.struct(first.alias("first"), (end - first).cast("int").alias("length"), "seconds", "delay_seconds")
+    figures = critical_paths.with_delay(standing.withColumn("seconds", F.col("latest_duration")))
+    spans = figures.groupBy("job").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+    def on_all_nights(figure: str) -> Column:
+        before = F.array_repeat(F.lit(None).cast("double"), (F.col("spans")[0]["first"] - 1).cast("int"))
+        return F.concat(before, F.flatten(F.transform("spans", lambda one: F.array_repeat(one[figure], one["length"]))))
+
+    arrays = {"seconds": on_all_nights("seconds"), "delays": on_all_nights("delay_seconds")}
+    return spans.withColumns(arrays).drop("spans")
+
+
+def _copy_by_copy(graph: DataFrame, standing: DataFrame, targets: DataFrame, nights: Column) -> DataFrame:
+    """The findings of the ``targets``, from a copy of their flows for each night."""
 
     def each_night(rows: DataFrame, dates: Column, *names: str) -> DataFrame:
         copies = rows.withColumn("report_date", F.explode(dates))
         return copies.withColumns({name: F.struct("report_date", F.col(name).alias("name")) for name in names})
 
-    standing = _durations_by_night(started, baseline_runs).join(all_jobs(graph, targets), "job", "left_semi")
+    standing = standing.join(all_jobs(graph, targets), "job", "left_semi")
     in_force = F.filter(nights, lambda date: (date >= F.col("night")) & F.coalesce(date < F.col("until"), F.lit(True)))
     durations = pin(each_night(standing, in_force, "job").select("job", "latest_duration", "baseline_duration"))
     copied = each_night(graph, nights, *EDGE), durations.rows, each_night(targets, nights, "root_job")
