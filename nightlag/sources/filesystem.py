@@ -68,6 +68,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} has been written by another job in the meantime")
 
 
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its name; raise ``FileExistsError`` if that is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} has been written by another job in the meantime")
+
+
 def new_folder(parent: str, label: str) -> str:
     """A path ``<parent>/<label>_<date>_<time>_<random>`` that no earlier run has used."""
     if not parent:

@@ -1,18 +1,20 @@
-"""Listing and reading raw files inside tasks, through Arrow's file systems.
+"""Listing and reading raw files inside tasks, through Arrow's file systems, and writing many small ones.
 
 Spark's own file sources cannot do this work: they pass over files of zero bytes and over names that start
 with ``_`` or ``.``, and they hold the whole listing in the application's main process.
 """
 
+import os
 import re
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # Tasks carry this module's code, so the executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +30,10 @@ _WRITTEN_FILE = re.compile(r"(?s)(.*)/folder=([^/]*)/file_name=([^/]*)")
 # What Spark and Hadoop leave beside the files that they write, and what they have not finished writing.
 _BOOKKEEPING = re.compile(r"(?s)_SUCCESS|_temporary|\..*\.crc|.*\._COPYING_")
 
+# What Spark escapes in the name of a partition's folder, and what it calls the partition without a value.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 _ENTRIES_AT_ONCE = 10_000
 
 
@@ -96,3 +102,25 @@ def read_bytes(addresses: pa.Array, files: pa.Array) -> pa.Array:
                 yield stream.readall()
 
     return pa.array(map(b"".join, map(read, addresses.to_pylist(), files.to_pylist())), pa.binary())
+
+
+def write_lines(batches: Iterator[pa.RecordBatch], root: str, drafts: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's sorted rows of folder, file name and line as its part of each file, and count the files.
+
+    A part is moved out of ``drafts`` when it is whole, and is named after the task, so a retry only replaces it.
+    """
+    task, count = TaskContext.get(), 0
+    draft = f"{drafts}/{task.taskAttemptId()}/part"
+    os.makedirs(os.path.dirname(draft))
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for count, ((folder, name), lines) in enumerate(groupby(rows, itemgetter(0, 1)), start=1):
+        with open(draft, "wb") as part:
+            part.writelines((line or b"") + b"\n" for _, _, line in lines)
+        place = f"{root}/folder={_escaped(folder)}/file_name={_escaped(name)}"
+        os.makedirs(place, exist_ok=True)
+        os.replace(draft, f"{place}/part-{task.partitionId():05d}.txt")
+    yield pa.record_batch({"files": [count]})
+
+
+def _escaped(value: str | None) -> str:
+    return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) if value else _NO_VALUE

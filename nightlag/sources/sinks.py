@@ -1,12 +1,14 @@
 """Writers of CSV and text. None of them writes over an existing folder."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightlag.operators.skew import Groups
 from nightlag.session import shuffle_partitions
+from nightlag.sources import filesystem, folders
 from nightlag.sources.scratch import Written, write_table
 
 _log = logging.getLogger(__name__)
@@ -34,16 +36,32 @@ def write_text_files(lines: DataFrame, path: str) -> None:
     by its folder and name again. A file has one part unless it is too long for one task; its parts
     then hold its lines in the order of their names.
     """
-    file = ["folder", "file_name"]
+    spark, file = lines.sparkSession, ["folder", "file_name"]
     too_long = Groups.measure(lines, file).heavy
     cuts = file if too_long is None else [*file, F.when(too_long, F.col("line_order"))]
-    (
-        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *cuts)
-        .sortWithinPartitions(*file, "line_order")
-        .select(*file, "line")
-        .write.partitionBy(*file)
-        .text(path)
-    )
+    in_order = lines.repartitionByRange(shuffle_partitions(spark), *cuts).sortWithinPartitions(*file, "line_order")
+    location = filesystem.qualified(spark, path)
+    if location.startswith("file:"):
+        _write_mounted(in_order.select(*file, F.col("line").cast("binary")), location)
+    else:
+        in_order.select(*file, "line").write.partitionBy(*file).text(path)
+
+
+def _write_mounted(lines: DataFrame, location: str) -> None:
+    """Have the tasks write their files straight to a mounted file system, and publish all with one rename.
+
+    There, Spark's own writer starts a process to set the mode of each file, checksum and folder unless Hadoop's
+    native library is installed, and the application's main process then moves the folders one by one.
+    """
+    spark = lines.sparkSession
+    if filesystem.exists(spark, location):
+        raise FileExistsError(f"{location} already exists")
+    with filesystem.temporary_folder(spark, location.rpartition("/")[0]) as staging:
+        _, unfinished = folders.split_location(f"{staging}/_temporary")
+        write = partial(folders.write_lines, root=f"{unfinished}/files", drafts=f"{unfinished}/drafts")
+        lines.mapInArrow(write, "files long").collect()
+        filesystem.publish_text(spark, f"{staging}/_temporary/files/_SUCCESS", "")
+        filesystem.publish_folder(spark, f"{staging}/_temporary/files", location)
 
 
 def report_problems(rows: DataFrame, path: str, what: str) -> int:

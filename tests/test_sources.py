@@ -19,6 +19,7 @@ from nightlag.sources.tables import FILES
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, table, write_files
 
 NOTES = Table("notes", "key string, value int", keys=("key",))
+LINES = "folder string, file_name string, line_order int, line string"
 
 
 def test_a_folder_is_read_with_odd_names_and_empty_files(spark, tmp_path):
@@ -74,6 +75,31 @@ def test_written_text_files_read_back_from_any_folder_above(spark, tmp_path, as_
             assert (len(parts) > 1) == (file == ("long #+%=", "list.txt"))
 
 
+def test_text_files_lie_where_spark_puts_them_without_any_side_files(spark, tmp_path):
+    names = [None, "é 日", *(f"a{chr(code)}b" for code in range(1, 128) if not chr(code).isalnum())]
+    rows = table(spark, LINES, [(name, "list.txt", n, line) for name in names for n, line in enumerate(["x", None])])
+    write_text_files(rows, str(tmp_path / "own"))
+    rows.drop("line_order").coalesce(1).write.partitionBy("folder", "file_name").text(str(tmp_path / "plain"))
+
+    def texts(root):
+        return {part.parent.relative_to(root): part.read_bytes() for part in root.glob("*/*/part-*.txt")}
+
+    assert texts(tmp_path / "own") == texts(tmp_path / "plain")
+    assert len(list(tmp_path.glob("own/*/*/*"))) == len(names)
+    assert sorted(os.listdir(tmp_path)) == ["own", "plain"]
+
+
+def test_text_files_appear_together_and_replace_nothing(spark, tmp_path):
+    rows = table(spark, LINES, [("a", "list.txt", 1, "x"), ("b" * 5000, "list.txt", 1, "y")])
+    with pytest.raises(Exception, match="too long"):
+        write_text_files(rows, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    write_text_files(rows.limit(0), str(tmp_path / "out"))
+    assert (tmp_path / "out/_SUCCESS").exists()
+    with pytest.raises(FileExistsError):
+        write_text_files(rows.limit(1), str(tmp_path / "out"))
+
+
 def test_pinned_rows_lie_in_the_shared_folder_and_know_their_size(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16KB"}):
         assert broadcast_bytes(spark) == 16_384
