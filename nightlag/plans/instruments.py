@@ -15,7 +15,6 @@ from nightlag.operators.quantiles import Quantile, estimated_quantiles, exact_qu
 from nightlag.operators.rolling import RollingNames, with_zscores
 from nightlag.operators.skew import MAX_HEAVY_GROUPS, Groups, join_lookup
 from nightlag.plans.measurements import COLUMNS, SLICE, in_any_slice
-from nightlag.session import run_together
 from nightlag.settings import DEFAULT_RULE, HIGH_CPU_QUANTILE, LOW_CALLS_QUANTILE, SpikeRule
 from nightlag.sources.scratch import Written, pin
 
@@ -77,7 +76,10 @@ def _with_cpu_history(rows: DataFrame, series: Groups, rule: SpikeRule, position
 
 @dataclass(frozen=True)
 class Evidence:
-    """All that a verdict needs: measurements with their history, and the thresholds of their slices."""
+    """All that a verdict needs: measurements with their history, and the thresholds of their slices.
+
+    Rows that have ``cross_anomaly`` have met their thresholds already, and are not joined to them again.
+    """
 
     rows: DataFrame
     thresholds: Written
@@ -88,19 +90,20 @@ class Evidence:
         """The evidence on every measurement that lies in a slice."""
         rows = in_any_slice(measurements)
         slices, series = Groups.measure_each(rows, SLICE, history.value)
-        with_history, thresholds = run_together(
-            rows.sparkSession,
-            lambda: _with_cpu_history(rows, series, rule),
-            lambda: pin(exact_quantiles(rows, slices, _THRESHOLDS)),
-        )
-        return cls(with_history, thresholds, slices)
+        thresholds = pin(exact_quantiles(rows, slices, _THRESHOLDS))
+        return cls(_with_cpu_history(_with_cross_anomaly(rows, thresholds), series, rule), thresholds, slices)
 
     def verdicts(self, *, only_slow: bool = False) -> DataFrame:
         """The measurements with both kinds of anomaly, ``slow_trade`` if either holds, and ``slow_score``."""
-        cross_anomaly, ts_anomaly = stands_out(), F.col("ts_anomaly")
+        compared = "cross_anomaly" in self.rows.columns
+        cross_anomaly, ts_anomaly = F.col("cross_anomaly") if compared else stands_out(), F.col("ts_anomaly")
         slow = cross_anomaly | ts_anomaly
-        return _with_thresholds(self.rows, self.thresholds, self.slices, keep=slow if only_slow else None).select(
-            *self.rows.drop(*_ROLLING, "ts_anomaly").columns,
+        if compared:
+            rows = self.rows.where(slow) if only_slow else self.rows
+        else:
+            rows = _with_thresholds(self.rows, self.thresholds, self.slices, keep=slow if only_slow else None)
+        return rows.select(
+            *self.rows.drop(*_ROLLING, "cross_anomaly", "ts_anomaly").columns,
             weekday_name(F.col("eod_date")).alias("day_of_week"),
             cross_anomaly.alias("cross_anomaly"),
             *_ROLLING,
@@ -127,6 +130,25 @@ class Evidence:
         return number_within(trades, Groups.measure(trades, SLICE), order, "place").select(*SLICE, "place", *facts)
 
 
+def _with_cross_anomaly(rows: DataFrame, thresholds: Written) -> DataFrame:
+    """Add ``cross_anomaly`` to rows that are cheap to read twice, before their history makes them wide.
+
+    If there are too many slices to broadcast, a bounded number of the largest still is, and only the rows of the
+    others are shuffled.
+    """
+    if thresholds.fits_broadcast:
+        joined = join_lookup(rows, thresholds, SLICE)
+    else:
+        largest = F.broadcast(pin(_of_largest_slices(thresholds)).rows)
+        others = rows.join(largest, SLICE, "left_anti").join(thresholds.rows, SLICE)
+        joined = rows.join(largest, SLICE).unionByName(others)
+    return joined.select(*rows.drop("cross_anomaly").columns, stands_out().alias("cross_anomaly"))
+
+
+def _of_largest_slices(thresholds: Written) -> DataFrame:
+    return thresholds.rows.orderBy(F.desc("row_count"), *SLICE).limit(MAX_HEAVY_GROUPS)
+
+
 def _with_thresholds(
     rows: DataFrame, thresholds: Written, slices: Sequence[str] | Groups, keep: Column | None
 ) -> DataFrame:
@@ -136,7 +158,7 @@ def _with_thresholds(
     the largest is then broadcast first, so that their rows are tested before the shuffle.
     """
     if keep is not None and not thresholds.fits_broadcast:
-        largest = thresholds.rows.orderBy(F.desc("row_count"), *SLICE).limit(MAX_HEAVY_GROUPS)
+        largest = _of_largest_slices(thresholds)
         tested = rows.join(F.broadcast(largest), SLICE, "left").where(F.col("row_count").isNull() | keep)
         rows = tested.select(*rows.columns)
     joined = join_lookup(rows, thresholds, slices).drop("row_count")

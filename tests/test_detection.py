@@ -10,7 +10,7 @@ from nightlag import SpikeRule
 from nightlag.cli import main
 from nightlag.jobs import history
 from nightlag.jobs.detection import detect_in_two_stages, detect_over_full_history, screen_uploads
-from nightlag.plans import batches, daily_report, drilldown
+from nightlag.plans import batches, daily_report, drilldown, instruments
 from nightlag.plans.drilldown import fetch_slices, open_measurements
 from nightlag.plans.instruments import Evidence, History
 from nightlag.plans.measurements import as_measurements, in_slice
@@ -111,6 +111,24 @@ def test_what_counts_as_an_instruments_history(spark, history_of, slow):
     assert {row.sec_id for row in found.collect()} == slow
 
 
+def test_verdicts_are_not_shuffled_once_they_have_their_history(spark, monkeypatch):
+    monkeypatch.setattr(instruments, "MAX_HEAVY_GROUPS", 2)
+    rows = [
+        (FRIDAY + timedelta(day), phase, f"S{number}", 50 - number, float(number * (day + 1) ** 3))
+        for day in range(6)
+        for phase, size in {"wide": 30 + day, "desk": 12}.items()
+        for number in range(size)
+    ]
+    measured = table(spark, MEASUREMENTS, rows)
+    expected = Evidence.gather(measured, History.ALL_PHASES).verdicts().collect()
+    assert {row.phase for row in expected if row.cross_anomaly} == {"wide", "desk"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        verdicts = Evidence.gather(measured, History.ALL_PHASES).verdicts()
+        shuffles = [step for step in physical_plan(verdicts).split("\n\n") if ") Exchange\n" in step]
+        assert shuffles and not any("roll_" in step for step in shuffles)
+        assert_same_rows(verdicts, expected)
+
+
 def test_two_stages_from_csv_files(spark, inputs, tmp_path):
     result = detect_in_two_stages(spark, f"{inputs}/batches.csv", str(tmp_path), dump=f"{inputs}/dump.csv")
     assert rows_of(result.rows) == output(spark, result, "slow_trades") == [SLOW_TRADE]
