@@ -1,6 +1,6 @@
 """What a run really waited for: the chain of parent runs whose ends released it, and the time lost in between."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightlag.functions.times import seconds_between
@@ -22,47 +22,57 @@ def release_chains(edges: DataFrame, runs: DataFrame, targets: DataFrame) -> Dat
     """
     above = pin(critical_paths.edges_above(edges, targets).select(*EDGE).distinct()).rows
     finished = runs.where("end_time >= start_time").groupBy(*RUN_KEY).agg(F.max("end_time").alias("end_time"))
-    finished = pin(join_lookup(finished, all_jobs(above, targets), Groups.measure(runs, ["job"]), "left_semi")).rows
+    finished = join_lookup(finished, all_jobs(above, targets), Groups.measure(runs, ["job"]), "left_semi")
+    # Chains are followed by the numbers of their runs, which are far shorter than a name and a time.
+    finished = pin(finished.withColumn("node", F.monotonically_increasing_id())).rows
     pointers, roots = run_together(
         edges.sparkSession, lambda: pin(_releasers(above, finished)), lambda: critical_paths.unblocked(above, targets)
     )
-    latest = finished.groupBy("job").agg(F.max("start_time").alias("start_time"))
-    starts = latest.join(roots.toDF("job"), "job", "left_semi").select(F.struct(*RUN_KEY).alias("start"))
-    return join_lookup(follow(starts, pointers), pointers, ["node"]).select(
-        F.col("start.job").alias("root_job"),
+    latest = finished.groupBy("job").agg(F.max_by("node", "start_time").alias("start"))
+    starts = pin(latest.withColumnRenamed("job", "root_job").join(roots, "root_job", "left_semi"))
+    visited = join_lookup(follow(starts.rows, pointers), starts, ["start"])
+    chains = join_salted(visited, finished, Groups.measure(visited, ["node"]))
+    released_at = F.lead("end_time").over(Window.partitionBy("root_job").orderBy("hops"))
+    return chains.withColumn("released_at", released_at).select(
+        "root_job",
         F.col("hops").cast("int"),
-        "node.*",
+        *RUN_KEY,
         "end_time",
-        seconds_between(F.col("node.start_time"), F.col("end_time")).alias("duration_seconds"),
-        seconds_between(F.col("released_at"), F.col("node.start_time")).alias("gap_seconds"),
+        seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
+        seconds_between(F.col("released_at"), F.col("start_time")).alias("gap_seconds"),
     )
 
 
 def _releasers(edges: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each run as ``node``, with its ``end_time``, its releaser as ``next`` and that one's end as ``released_at``.
+    """The ``node`` of each run that has a releaser, with that of the releaser as ``next``.
 
-    A job's starts and its parents' ends are sorted together day by day, so that no task gets a job's whole history.
-    The last end before each day comes from a table with one row for each job and day.
+    A job's starts and its parents' ends are sorted together. If they are too many for one task, that is done day by
+    day, and the last end before each day comes from a table with one row for each such job and day.
     """
     as_parents = runs.withColumnRenamed("job", "parent")
     of_parents = join_salted(as_parents, edges, Groups.measure(as_parents, ["parent"]))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    end, epoch = F.col("end_time"), F.lit("1970-01-01").cast("timestamp_ntz")
+    ends = of_parents.select("job", end.alias("time"), "node", "parent", (end - F.col("start_time")).alias("length"))
+    events = ends.unionByName(runs.selectExpr("job", "start_time AS time", "node"), allowMissingColumns=True)
+    is_start = F.col("parent").isNull()
     # The least of these ended last, is the first by name, and started last.
-    claim = F.struct(epoch - F.col("end_time"), "parent", epoch - F.col("start_time"), "start_time", "end_time")
-    ends = of_parents.select("job", F.col("end_time").alias("time"), claim.alias("claim"))
-    starts = runs.select("job", F.col("start_time").alias("time"), "end_time")
-    events = ends.unionByName(starts, allowMissingColumns=True).withColumn("day", F.col("time").cast("date"))
+    claim = F.when(~is_start, F.struct(epoch - F.col("time"), "parent", "length", "node"))
 
+    def released(rows: DataFrame, *keys: str) -> DataFrame:
+        claims = rows.repartition(*keys).sortWithinPartitions(*keys, "time").withColumn("claim", claim)
+        so_far = Window.partitionBy(*keys).orderBy("time")
+        return claims.withColumn("releaser", F.min("claim").over(so_far)).where(is_start)
+
+    def pointers(started: DataFrame, releaser: Column) -> DataFrame:
+        return started.select("node", releaser["node"].alias("next")).where(F.col("next").isNotNull())
+
+    busy = Groups.measure(events, ["job"]).heavy
+    usual = pointers(released(events if busy is None else events.where(~busy), "job"), F.col("releaser"))
+    if busy is None:
+        return usual
+    dated = events.where(busy).withColumn("day", F.col("time").cast("date"))
     days_before = Window.partitionBy("job").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = events.groupBy("job", "day").agg(F.min("claim").alias("claim"))
+    daily = dated.groupBy("job", "day").agg(F.min(claim).alias("claim"))
     carried = daily.select("job", "day", F.min("claim").over(days_before).alias("earlier"))
-    in_day = Window.partitionBy("job", "day").orderBy("time")
-    started = events.withColumn("today", F.min("claim").over(in_day)).where(F.col("claim").isNull())
-    releaser = F.coalesce("today", "earlier")
-    released_by = F.struct(releaser["parent"].alias("job"), releaser["start_time"].alias("start_time"))
-    return started.join(carried, ["job", "day"]).select(
-        F.struct("job", F.col("time").alias("start_time")).alias("node"),
-        F.when(releaser.isNotNull(), released_by).alias("next"),
-        "end_time",
-        releaser["end_time"].alias("released_at"),
-    )
+    by_day = released(dated, "job", "day").join(carried, ["job", "day"])
+    return usual.union(pointers(by_day, F.coalesce("releaser", "earlier")))
