@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, and joining in spite of them."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -86,6 +87,24 @@ def _largest_groups(rows: DataFrame, fingerprints: Sequence[str], above: float)
     return [{row.key: row.size for row in found if row.grouping == place} for place in range(len(fingerprints))]
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by keys that seldom repeat, so that an aggregation by them holds a bounded number in each task.
+
+    Spark would aggregate before the shuffle, with an entry in memory for nearly every row of an input split. Keys
+    that do repeat very often are spread as their input is. Rows that come from no file, such as those of a
+    database, are not read twice to be counted, and get the tasks of a whole shuffle.
+    """
+    spark = rows.sparkSession
+    if not rows.inputFiles():
+        return rows.repartition(shuffle_partitions(spark), *keys)
+    needed = math.ceil(rows.count() / max_group_rows(spark))
+    if needed <= 1:
+        return rows
+    repeated = Groups.measure(rows, keys).heavy
+    salt = [] if repeated is None else [F.when(repeated, F.spark_partition_id())]
+    return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys, *salt)
+
+
 def with_group_values(rows: DataFrame, groups: Groups, aggregates: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of each row's group, whose keys must not be null.
 

@@ -7,7 +7,7 @@ from nightlag.functions.numbers import exceeds, finite, ratio, steady_sum
 from nightlag.operators.ordered import ascending
 from nightlag.operators.quantiles import Quantile, exact_quantiles
 from nightlag.operators.rolling import RollingNames, with_zscores
-from nightlag.operators.skew import Groups, join_salted
+from nightlag.operators.skew import Groups, in_bounded_tasks, join_salted
 from nightlag.plans.measurements import SLICE, in_any_slice, slices_of, with_weekday
 from nightlag.settings import DEFAULT_RULE, SpikeRule
 
@@ -31,7 +31,8 @@ def as_batches(feed: DataFrame) -> DataFrame:
 
 def roll_up(measurements: DataFrame) -> DataFrame:
     """Calls, CPU time and distinct instruments per batch. A null day or phase groups like any value."""
-    return measurements.groupBy(*SLICE).agg(*_sums(), F.count_distinct("sec_id").alias("cnt"))
+    dealt = in_bounded_tasks(measurements, [*SLICE, "sec_id"])
+    return dealt.groupBy(*SLICE).agg(*_sums(), F.count_distinct("sec_id").alias("cnt"))
 
 
 def roll_up_roughly(measurements: DataFrame) -> DataFrame:
