@@ -46,3 +46,11 @@ def test_more_measurements_get_more_tasks_before_they_are_counted(spark, tmp_pat
 def test_an_instrument_that_is_measured_very_often_counts_once(spark, tmp_path):
     folder = write_measurements(tmp_path, 5, copies=500)
     assert_matches_sql(batches.batch_rollup(spark, folder), batches.BATCH_ROLLUP_SQL, folder)
+
+
+def test_batches_are_flagged_from_tasks_of_bounded_size(spark, tmp_path):
+    folder = write_measurements(tmp_path, 120)
+    flagged = batches.rollup_flagged_batches(spark, folder)
+    assert tasks_of_first_aggregation(flagged) == [12]
+    assert flagged.count() == 1
+    assert_matches_sql(flagged, batches.ROLLUP_FLAGGED_BATCHES_SQL, folder)
